@@ -45,6 +45,19 @@ class Moments:
         """The moments stored by ``columns(prefix)``."""
         return cls(*(F.col(name) for name in cls.names(prefix)))
 
+    @classmethod
+    def of_array(cls, values: Column) -> Column:
+        """The moments of an array of non-null values, as one struct for ``unpacked``."""
+        nothing = cls(F.lit(0).cast("bigint"), *[F.lit(0).cast(TOTAL_TYPE)] * 2)
+        return F.aggregate(
+            values, nothing._packed(), lambda sums, one: (cls.unpacked(sums) + cls.of(one))._packed()
+        )
+
+    @classmethod
+    def unpacked(cls, sums: Column) -> Moments:
+        """The moments in a struct that ``of_array`` made."""
+        return cls(*(sums[name] for name in cls.names("all")))
+
     @staticmethod
     def names(prefix: str) -> list[str]:
         """The names of the three columns under ``prefix``."""
@@ -78,11 +91,16 @@ class Moments:
         """The mean; null without values."""
         return F.try_divide(self.total.cast("double"), self.count * _PER_UNIT)
 
+    @property
+    def scatter(self) -> Column:
+        """n (n - 1) times the variance, in hundredths squared."""
+        return F.abs(co_scatter(self.count, self.total, self.total, self.squares))
+
     @property
     def sigma(self) -> Column:
         """The sample standard deviation (divisor n - 1); null with fewer than two values."""
         count = self.count.cast("double")
-        return F.when(count > 1, F.sqrt(self._scatter() / (count * (count - 1))) / _PER_UNIT)
+        return F.when(count > 1, F.sqrt(self.scatter / (count * (count - 1))) / _PER_UNIT)
 
     def excludes(self, value: Column, sigmas: float) -> Column:
         """Whether ``value`` is strictly more than ``sigmas`` deviations from the mean.
@@ -91,7 +109,7 @@ class Moments:
         """
         count = self.count.cast("double")
         offset = self._offset(value).cast("double")
-        return offset * offset * (count - 1) > self._scatter() * count * (sigmas * sigmas)
+        return offset * offset * (count - 1) > self.scatter * count * (sigmas * sigmas)
 
     def is_below(self, value: Column) -> Column:
         """Whether the mean is less than ``value``."""
@@ -100,12 +118,19 @@ class Moments:
     def _parts(self) -> tuple[Column, Column, Column]:
         return self.count, self.total, self.squares
 
+    def _packed(self) -> Column:
+        return F.struct(*self.aliased("all"))
+
     def _offset(self, value: Column) -> Column:
         """n times the distance of ``value`` from the mean, in hundredths."""
         return hundredths(value).cast(TOTAL_TYPE) * self.count - self.total
 
-    def _scatter(self) -> Column:
-        """n (n - 1) times the variance. Floating point takes over only beyond 38 digits."""
-        exact = F.try_multiply(self.squares, self.count) - F.try_multiply(self.total, self.total)
-        rough = self.squares.cast("double") * self.count - F.pow(self.total.cast("double"), 2)
-        return F.coalesce(exact.cast("double"), F.greatest(rough, F.lit(0.0)))
+
+def co_scatter(count: Column, first: Column, second: Column, products: Column) -> Column:
+    """n (n - 1) times the covariance of two variables, from their totals and that of their products.
+
+    The subtraction is exact; floating point takes over only beyond 38 digits.
+    """
+    exact = F.try_subtract(F.try_multiply(products, count), F.try_multiply(first, second))
+    rough = products.cast("double") * count - first.cast("double") * second.cast("double")
+    return F.coalesce(exact.cast("double"), rough)

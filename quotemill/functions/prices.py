@@ -17,8 +17,7 @@ def percent_of(part: Column, base: Column, *, strict: bool = False) -> Column:
     percent = F.round(F.try_divide(part * 100, base), 2).cast(PERCENT_TYPE)
     if not strict:
         return percent
-    undefined = (base == 0) & part.isNotNull()
-    return F.when(undefined, F.raise_error("percentage of a zero rate")).otherwise(percent)
+    return F.when(base == 0, F.raise_error("percentage of a zero rate")).otherwise(percent)
 
 
 def percent_over(price: Column, base: Column, *, strict: bool = False) -> Column:
