@@ -30,20 +30,19 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def whole_units(microseconds: Column, unit: timedelta) -> Column:
-    """How many ``unit`` fit into ``microseconds``, rounded down, in exact integer arithmetic."""
-    size = F.lit(micros(unit)).cast("bigint")
-    return F.call_function("div", microseconds - F.pmod(microseconds, size), size)
+def whole_seconds(microseconds: Column) -> Column:
+    """A non-negative length of time in seconds, rounded down."""
+    return F.call_function("div", microseconds, F.lit(micros(SECOND)))
 
 
 def time_slot(instant: Column, width: timedelta) -> Column:
-    """The number of the slot of ``width`` that holds ``instant``, counted from the epoch."""
-    return whole_units(F.unix_micros(instant), width)
+    """The number of the slot that holds ``instant``, for slots of ``width`` in whole seconds."""
+    return F.floor(F.unix_seconds(instant) / (width // SECOND))
 
 
 def slot_start(instant: Column, width: timedelta) -> Column:
     """The instant at which the slot of ``width`` around ``instant`` begins."""
-    return F.timestamp_micros(time_slot(instant, width) * micros(width))
+    return F.timestamp_seconds(time_slot(instant, width) * (width // SECOND))
 
 
 def utc_day(instant: Column) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.binding import let
 
-# Like the boundary of a multipart message: a key that no document can contain by accident or design.
+# Like the boundary of a multipart message: a key that no document contains by accident or design.
 _BOUNDARY = f"boundary_{uuid.uuid4().hex}"
 
 _RFC_8259 = {
@@ -33,7 +33,7 @@ _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let VARIANT keep the last of repeated object keys, as ``from_json`` does, instead of failing.
+    """Let VARIANT keep the last of repeated object keys, as ``from_json`` does, and not fail.
 
     Spark offers this only as a session setting. ``parse_document`` and ``contains_fragment``
     need it.
@@ -46,6 +46,11 @@ def is_json(text: Column) -> Column:
     return let(_framed(text, "string"), _is_whole)
 
 
+def digest(text: Column) -> Column:
+    """The 32 bytes of SHA-256 that stand in for ``text`` wherever only its identity matters."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def parse_document(text: Column, layout: str) -> Column:
     """Read ``text`` by the declared ``layout`` (a DDL type).
 
@@ -60,7 +65,7 @@ def parse_document(text: Column, layout: str) -> Column:
 
 
 def quote_numbers(text: Column, keys: tuple[str, ...]) -> Column:
-    """Put quotes around the numbers stored under ``keys``, so that parsing keeps them as written."""
+    """Put quotes around the numbers under ``keys``, so that parsing keeps them as written."""
     member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
     return F.regexp_replace(text, member, '$1"$2"')
 

@@ -7,7 +7,8 @@ be started again with the same or more files, and neither loses nor doubles a do
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -19,7 +20,7 @@ from quotemill.operators.changes import union_labelled
 from quotemill.plans import ingest
 from quotemill.session import in_parallel, together
 from quotemill.sources.landing import read_feed_folder
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -29,60 +30,74 @@ StatusCounts = dict[tuple[str, str], int]
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The documents ``added``, as stored and with their feed, and the offers per feed and status."""
+    """The documents ``added``, as stored and with their feed, and the offers by feed and status."""
 
     added: DataFrame
     counts: StatusCounts
 
 
+@dataclass(frozen=True)
 class Load:
-    """One load of some ``offers``. Making it settles every outcome, but changes no table yet."""
+    """A load whose ``outcomes`` are settled, against the raw tables as they were ``stored``."""
 
-    def __init__(self, warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS) -> None:
-        self._warehouse = warehouse
-        self._stored = {feed: warehouse.raw[require_feed(feed)].read() for feed in feeds}
-        self._offers = offers.where(~F.col("feed").isin([f for f in FEEDS if f not in feeds]))
-        screened = materialize(ingest.screen_offers(self._offers))
-        self.outcomes = materialize(ingest.load_outcomes(screened, self._stored))
+    warehouse: Warehouse
+    stored: Mapping[str, DataFrame]
+    offers: DataFrame
+    outcomes: DataFrame
+    counts: StatusCounts
 
     def store(self) -> DataFrame:
         """Append the new documents to the raw tables and return them as stored."""
-        inserted = ingest.offers_with_status(self._offers, self.outcomes, ingest.INSERTED)
+        inserted = ingest.offers_with_status(self.offers, self.outcomes, ingest.INSERTED)
 
         def append(feed: str) -> DataFrame:
-            offers = inserted.where(F.col("feed") == feed)
-            return self._warehouse.raw[feed].append(ingest.as_raw_documents(offers, self._stored[feed]))
+            if (feed, ingest.INSERTED) not in self.counts:
+                return self.stored[feed].limit(0)
+            new = ingest.as_raw_documents(inserted.where(F.col("feed") == feed), self.stored[feed])
+            return self.warehouse.raw[feed].append(new)
 
-        return union_labelled(in_parallel(self._warehouse.spark, append, self._stored), "feed")
+        return union_labelled(in_parallel(self.warehouse.spark, append, self.stored), "feed")
 
-    def record(self) -> StatusCounts:
+    def record(self) -> None:
         """Write the load log, and set the malformed files aside."""
-        (_, counts), _ = together(
-            self._warehouse.spark,
-            lambda: log_outcomes(self._warehouse, self.outcomes),
-            self._set_aside,
-        )
-        return counts
+        log = self.warehouse.load_log
+        together(self.warehouse.spark, lambda: log.append(self.outcomes), self._set_aside)
 
     def _set_aside(self) -> None:
-        """Keep each broken text of a name once, although every run is offered it again."""
-        quarantine = self._warehouse.malformed_files
-        identity = [*ingest.FILE_KEY, "digest"]
-        broken = (
-            ingest.offers_with_status(self._offers, self.outcomes, ingest.MALFORMED)
-            .withColumn("digest", F.sha2(F.coalesce("file_text", F.lit("")), 256))
-            .groupBy(*identity)
-            .agg(F.min("offered_at").alias("offered_at"), F.max("file_text").alias("file_text"))
-        )
+        if all(status != ingest.MALFORMED for _, status in self.counts):
+            return
+        quarantine = self.warehouse.malformed_files
+        malformed = ingest.offers_with_status(self.offers, self.outcomes, ingest.MALFORMED)
+        broken = ingest.distinct_texts(malformed)
         if quarantine.exists():
-            broken = broken.join(quarantine.read(), identity, "left_anti")
+            broken = broken.join(quarantine.read(), ingest.TEXT_KEY, "left_anti")
         quarantine.append(broken)
 
 
-def load_offers(warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS) -> LoadResult:
+@contextmanager
+def begin_load(
+    warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS
+) -> Iterator[Load]:
+    """Settle and report what becomes of each offer, but change no table yet.
+
+    Offers of the other feeds are left for their own load.
+    """
+    stored = {feed: warehouse.raw[require_feed(feed)].read() for feed in feeds}
+    offers = offers.where(~F.col("feed").isin([feed for feed in FEEDS if feed not in feeds]))
+    with Scratch(warehouse.spark) as scratch:
+        screened = scratch.keep("screened", ingest.screen_offers(offers))
+        outcomes = scratch.keep("outcomes", ingest.load_outcomes(screened, stored))
+        yield Load(warehouse, stored, offers, outcomes, report_outcomes(outcomes))
+
+
+def load_offers(
+    warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS
+) -> LoadResult:
     """Load the offered files of ``feeds``. Malformed ones are set aside and the load goes on."""
-    load = Load(warehouse, offers, feeds)
-    return LoadResult(added=load.store(), counts=load.record())
+    with begin_load(warehouse, offers, feeds) as load:
+        added = load.store()
+        load.record()
+    return LoadResult(added, load.counts)
 
 
 def load_feed(warehouse: Warehouse, feed: str, offers: DataFrame) -> LoadResult:
@@ -98,16 +113,12 @@ def load_folder(
     return load_feed(warehouse, feed, offers)
 
 
-def log_outcomes(warehouse: Warehouse, outcomes: DataFrame) -> tuple[DataFrame, StatusCounts]:
-    """Append ``outcomes`` to the load log; return them as stored, and their counts.
-
-    Folders that belong to no feed are counted together as ``other``.
-    """
-    logged = warehouse.load_log.append(outcomes)
-    feed = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("other")
-    tallies = logged.groupBy(feed, "status").count().collect()
+def report_outcomes(outcomes: DataFrame) -> StatusCounts:
+    """Log and return the count of each feed and status. Folders of no feed count as ``other``."""
+    folder = F.when(F.col("feed").isin(*FEEDS), F.col("feed")).otherwise("other")
+    tallies = outcomes.groupBy(folder, "status").count().collect()
     counts = {(feed, status): count for feed, status, count in sorted(tallies)}
     for (feed, status), count in counts.items():
         level = logging.WARNING if status == ingest.MALFORMED else logging.INFO
         logger.log(level, "feed %s: %d files with status %s", feed, count, status)
-    return logged, counts
+    return counts

@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.feeds import RATE_FEEDS
 from quotemill.operators.changes import DELETE, INSERT, changed_rows
-from quotemill.plans import marts, staging
-from quotemill.sources.scratch import materialize
+from quotemill.plans import marts
+from quotemill.plans.staging import stage_rates
+from quotemill.sources.scratch import cached, materialize
 from quotemill.sources.warehouse import Warehouse
 
 
-def publish_staging_views(warehouse: Warehouse, *, strict: bool = False) -> None:
-    """Offer ``stage_official``, ``stage_parallel`` and ``stage_series`` as SQL views.
-
-    They hold no data, and show each document as soon as this warehouse has loaded it.
-    """
-    for feed, model in staging.MODELS.items():
-        warehouse.raw[feed].follow(f"stage_{feed}", partial(model, strict=strict))
-
-
 def rebuild_daily_rates(
     warehouse: Warehouse, staged: Mapping[str, DataFrame], as_of: date
 ) -> DataFrame:
@@ -36,37 +29,37 @@ def rebuild_daily_spreads(
 ) -> DataFrame:
     """Replace the spreads table, from the stored daily rates, and return it as stored."""
     spreads = marts.daily_spreads(warehouse.daily_rates.read(), strict=strict)
-    return warehouse.daily_spreads.replace(spreads.withColumn("calculated_at", F.lit(calculated_at)))
+    stamped = spreads.withColumn("calculated_at", F.lit(calculated_at))
+    return warehouse.daily_spreads.replace(stamped)
 
 
 def replay_spreads(
-    warehouse: Warehouse, staged: Mapping[str, DataFrame], cutoff: datetime, as_of: date
+    warehouse: Warehouse, raw: Mapping[str, DataFrame], cutoff: datetime, as_of: date
 ) -> DataFrame:
     """Write the spreads as they stood just before ``cutoff``, apart from the current marts.
 
     Both states come from one pass over the documents.
     """
     last_day = (cutoff.astimezone(UTC) - timedelta.resolution).date()
-    divided = materialize(marts.observations_around(staged, cutoff))
+    divided = materialize(marts.observations_around(stage_rates(raw), cutoff))
     return warehouse.replayed_spreads.replace(marts.replayed_spreads(divided, last_day, as_of))
 
 
-def merge_daily_rates(
-    warehouse: Warehouse, staged: Mapping[str, DataFrame], as_of: date
-) -> DataFrame:
-    """Take newly staged documents into the daily rates table, and return the rows that changed.
+def merge_daily_rates(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
+    """Take new ``raw`` documents into the daily rates table, and return the rows that changed.
 
     The table's observations are stored beside it, so documents of earlier merges are never parsed
     again, and only changed days are written. The first merge must be given all documents. Giving
     a document twice changes nothing, so a merge that stopped midway can simply be repeated.
     """
     known, table = warehouse.observations, warehouse.daily_rates
+    fresh = marts.observations(stage_rates(raw))
     if known.exists():
-        fresh = materialize(marts.observations(staged))
-        rivals = known.read().join(fresh, marts.DAY_KEY, "left_semi")
-        known.upsert(marts.newest_reports(rivals.unionByName(fresh)))
+        with cached(fresh):
+            rivals = known.read().join(fresh, marts.DAY_KEY, "left_semi")
+            known.upsert(marts.newest_reports(rivals.unionByName(fresh)))
     else:
-        known.replace(marts.observations(staged))
+        known.replace(fresh)
 
     rates = marts.daily_rates(known.read(), as_of)
     if not table.exists():
@@ -74,3 +67,14 @@ def merge_daily_rates(
     changes = materialize(changed_rows(table.read(), rates, marts.DAY_KEY))
     table.upsert(changes.withColumn("change", F.col("change") == DELETE), deleted="change")
     return changes
+
+
+def catch_up_daily_rates(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """Merge the documents loaded since the last call, and return the rows that changed."""
+    bookmark = warehouse.merged_versions
+    merged = dict(bookmark.read().collect()) if bookmark.exists() else dict.fromkeys(RATE_FEEDS, 0)
+    reached = [warehouse.raw[feed].version() for feed in RATE_FEEDS]
+    changes = merge_daily_rates(warehouse, warehouse.raw_added_since(merged), as_of)
+    versions = pa.table({"feed": RATE_FEEDS, "version": reached})
+    bookmark.replace(warehouse.spark.createDataFrame(versions))
+    return changes

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.checks import ERROR, PASS, failing_rows, run_checks
-from quotemill.plans import marts, quality, staging
-from quotemill.session import in_parallel
-from quotemill.sources.scratch import materialize
+from quotemill.plans import marts, quality
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,29 +37,37 @@ class QualityError(RuntimeError):
     """At least one blocking check failed."""
 
 
-def stage_once(raw: Mapping[str, DataFrame], *, strict: bool = False) -> dict[str, DataFrame]:
-    """Stage each feed to shared storage, so that marts and checks do not both parse it."""
-    spark = next(iter(raw.values())).sparkSession
-    return in_parallel(
-        spark, lambda feed: materialize(staging.MODELS[feed](raw[feed], strict=strict)), raw
-    )
-
-
-def critical_checks(
+def run_critical_checks(
     warehouse: Warehouse, staged: Mapping[str, DataFrame], markets: DataFrame
 ) -> DataFrame:
-    """The report rows of every check but the one for anomalies, on the stored marts."""
+    """Write and return the report of all checks but the one for anomalies, on the stored marts."""
     suites = [
         *quality.staging_suites(staged),
         *quality.mart_suites(warehouse.daily_rates.read(), warehouse.daily_spreads.read()),
     ]
-    return run_checks(suites, markets)
+    return warehouse.critical_report.replace(run_checks(suites, markets))
 
 
-def anomaly_check(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
-    """Flag the anomalies of the stored spreads, and return the report rows of that one check."""
+def run_anomaly_check(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
+    """Write the anomalies of the stored spreads; write and return the report of that one check."""
     anomalies = flag_anomalies(warehouse, warehouse.daily_spreads.read())
-    return run_checks([quality.anomaly_suite(anomalies)], markets)
+    return warehouse.anomaly_report.replace(run_checks([quality.anomaly_suite(anomalies)], markets))
+
+
+def run_all_checks(
+    warehouse: Warehouse, staged: Mapping[str, DataFrame], markets: DataFrame
+) -> DataFrame:
+    """Run the critical checks and then, whatever became of them, the anomaly check."""
+    try:
+        run_critical_checks(warehouse, staged, markets)
+    finally:
+        run_anomaly_check(warehouse, markets)
+    return read_report(warehouse)
+
+
+def read_report(warehouse: Warehouse) -> DataFrame:
+    """The stored result of every check in every market."""
+    return warehouse.critical_report.read().union(warehouse.anomaly_report.read())
 
 
 def flag_anomalies(warehouse: Warehouse, spreads: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def flag_anomalies(warehouse: Warehouse, spreads: DataFrame) -> DataFrame:
 
 
 def findings(report: DataFrame) -> list[Finding]:
-    """Log and return the checks that did not pass everywhere: at most two entries per check."""
+    """Log and return the checks that did not pass everywhere, one entry for each."""
     summary = (
         report.where(F.col("status") != PASS)
         .groupBy("status", "model", "column_name", "test")

@@ -7,24 +7,28 @@ repaired by running it again. Scheduling and retries belong to whatever starts t
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from quotemill.feeds import FEEDS, RATE_FEEDS
+from quotemill.feeds import FEEDS
 from quotemill.jobs import quality
-from quotemill.jobs.load import load_feed
+from quotemill.jobs.load import load_feed, load_offers
 from quotemill.jobs.marts import rebuild_daily_rates, rebuild_daily_spreads
 from quotemill.operators.checks import ERROR
 from quotemill.plans.quality import markets_with_documents
+from quotemill.plans.staging import stage_rates
 from quotemill.session import in_parallel
+from quotemill.sources.scratch import Scratch
+from quotemill.sources.tables import for_parsing
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-OfferSource = Callable[[str], DataFrame]
+# Gives the offered files of some feeds, or raises if those of one cannot be reached.
+OfferSource = Callable[[Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -48,12 +52,12 @@ def refresh(
     *,
     strict: bool = False,
 ) -> RunReport:
-    """Run every step on the files that ``offers_of`` gives for each feed.
+    """Run every step on the files that ``offers_of`` gives.
 
     Failed checks remove no rows and skip no step; they make the report ``failed``.
     """
     failed_feeds = load_every_feed(warehouse, offers_of)
-    raw = {feed: warehouse.documents(feed) for feed in RATE_FEEDS}
+    raw = warehouse.rate_documents()
     checks = rebuild_and_check(warehouse, raw, as_of, calculated_at, strict=strict)
     report = RunReport(failed_feeds, quality.findings(checks))
     if report.failed:
@@ -62,18 +66,27 @@ def refresh(
 
 
 def load_every_feed(warehouse: Warehouse, offers_of: OfferSource) -> dict[str, Exception]:
-    """Load the feeds side by side and return those that failed; their files stay for next time."""
+    """Load all feeds and return those that failed; their files stay for the next run.
 
-    def attempt(feed: str) -> Exception | None:
+    They are loaded in one pass. Only if that fails is each tried by itself, so that a broken feed
+    holds up no other.
+    """
+
+    def load_alone(feed: str) -> Exception | None:
         try:
-            load_feed(warehouse, feed, offers_of(feed))
+            load_feed(warehouse, feed, offers_of([feed]))
         except Exception as error:
             logger.error("feed %s was not loaded: %s", feed, error)
             return error
         return None
 
-    errors = in_parallel(warehouse.spark, attempt, FEEDS)
-    return {feed: error for feed, error in errors.items() if error is not None}
+    try:
+        load_offers(warehouse, offers_of(FEEDS))
+    except Exception as error:
+        logger.warning("loading the feeds one by one, as their joint load failed: %s", error)
+        errors = in_parallel(warehouse.spark, load_alone, FEEDS)
+        return {feed: error for feed, error in errors.items() if error is not None}
+    return {}
 
 
 def rebuild_and_check(
@@ -84,10 +97,13 @@ def rebuild_and_check(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Replace both marts, the anomalies and the quality report; return the report as stored."""
-    staged = quality.stage_once(raw, strict=strict)
-    rebuild_daily_rates(warehouse, staged, as_of)
-    rebuild_daily_spreads(warehouse, calculated_at, strict=strict)
-    markets = markets_with_documents(raw)
-    critical = quality.critical_checks(warehouse, staged, markets)
-    return warehouse.quality_report.replace(critical.union(quality.anomaly_check(warehouse, markets)))
+    """Replace both marts, the anomalies and the quality report; return the report as stored.
+
+    The staged rows are written to shared storage, so that marts and checks do not both parse.
+    """
+    parsed = stage_rates(for_parsing(raw), strict=strict)
+    with Scratch(warehouse.spark) as scratch:
+        staged = in_parallel(warehouse.spark, lambda feed: scratch.keep(feed, parsed[feed]), parsed)
+        rebuild_daily_rates(warehouse, staged, as_of)
+        rebuild_daily_spreads(warehouse, calculated_at, strict=strict)
+        return quality.run_all_checks(warehouse, staged, markets_with_documents(raw))

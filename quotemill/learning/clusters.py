@@ -70,7 +70,8 @@ def _assign(points: DataFrame, features: Sequence[str], centers: np.ndarray) ->
 
 def _summary(points: DataFrame, features: Sequence[str]) -> np.ndarray:
     """At most ``_SUMMARIES * _SUMMARY_POINTS`` rows of coordinates, each ending in its weight."""
-    weighted = points.select(*(F.col(name).cast("double") for name in features), F.lit(1.0))
+    coordinates = (F.col(name).cast("double") for name in features)
+    weighted = points.select(*coordinates, F.lit(1.0).alias("_weight"))
     first = weighted.mapInArrow(_condense_batches, weighted.schema)
     second = first.repartition(_SUMMARIES, *features).mapInArrow(_condense_batches, weighted.schema)
     enough = first if points.rdd.getNumPartitions() <= _SUMMARIES else second

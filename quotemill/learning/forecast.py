@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.medians import median_of
 from quotemill.plans.marts import DAY_KEY
 from quotemill.sources.stored import Table
 
@@ -47,19 +48,22 @@ def examples(spreads: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("market_id").orderBy("fecha")
     spread = F.col("spread_pct").cast("double")
 
-    def median_before(value: Column, days: int) -> Column:
-        return F.median(value).over(by_day.rowsBetween(-days, -1))
+    def before(value: Column, days: int) -> Column:
+        return F.collect_list(value).over(by_day.rowsBetween(-days, -1))
 
-    past = spreads.withColumn("step", F.abs(spread - F.lag(spread).over(by_day))).select(
+    histories = spreads.withColumn("step", F.abs(spread - F.lag(spread).over(by_day))).select(
         *DAY_KEY,
         F.col("spread_pct").alias("actual_pct"),
         F.lag("spread_pct").over(by_day).alias("previous_pct"),
         F.lag(spread, 2).over(by_day).alias("before"),
-        median_before(spread, _RECENT_DAYS).alias("recent"),
-        median_before(spread, _LEVEL_DAYS).alias("level"),
-        median_before(F.col("step"), _LEVEL_DAYS).alias("usual_step"),
+        before(spread, _RECENT_DAYS).alias("recent"),
+        before(spread, _LEVEL_DAYS).alias("level"),
+        before(F.col("step"), _LEVEL_DAYS).alias("usual_step"),
         F.datediff("fecha", F.lag("fecha").over(by_day)).alias("gap"),
     )
+    past = histories.withColumns(
+        {name: median_of(F.col(name)) for name in ("recent", "level", "usual_step")}
+    )
     last, recent, start = F.col("previous_pct").cast("double"), F.col("recent"), F.col("start")
     usual_step = F.coalesce("usual_step", F.lit(0.0)) + _LEAST_STEP
     cap = F.least(_STEPS_PER_PULL * usual_step, F.lit(_TYPO))
@@ -72,7 +76,7 @@ def examples(spreads: DataFrame) -> DataFrame:
         past.where(last.isNotNull())
         .withColumn("start", F.when(F.abs(last - recent) < _TYPO, last).otherwise(recent))
         .withColumns({f"to_{anchor}": pull(anchor) for anchor in ("before", "recent", "level")})
-        .withColumns({f"{name}_after_gap": F.col(name) * faded for name in ("to_recent", "to_level")})
+        .withColumns({f"{to}_after_gap": F.col(to) * faded for to in ("to_recent", "to_level")})
         .select(*DAY_KEY, "actual_pct", "previous_pct", "start", *PULLS)
     )
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import TRADING_DAYS
+from quotemill.operators.medians import median_of
 from quotemill.plans.series import SERIES
 from quotemill.plans.volatility import returns
 from quotemill.session import ship_with_tasks
@@ -62,10 +64,11 @@ def without_typos(days: DataFrame) -> DataFrame:
 
     A slipped decimal point gives two returns that would outweigh years of real ones.
     """
-    nearby = Window.partitionBy(*SERIES).orderBy("fecha").rowsBetween(-2, 2)
+    in_order = Window.partitionBy(*SERIES).orderBy("fecha")
     value = F.col("valor").cast("double")
-    compared = days.where(value > 0).withColumn("_ratio", value / F.median(value).over(nearby))
-    return compared.where(F.col("_ratio").between(1 / _TYPO_FACTOR, _TYPO_FACTOR)).drop("_ratio")
+    nearby = F.collect_list(value).over(in_order.rowsBetween(-2, 2))
+    is_plausible = F.abs(F.log(value / median_of(F.col("_nearby")))) <= log(_TYPO_FACTOR)
+    return days.where(value > 0).withColumn("_nearby", nearby).where(is_plausible).drop("_nearby")
 
 
 def _fit_batches(min_returns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +81,8 @@ def _fit_batches(min_returns: int, batches: Iterator[pa.RecordBatch]) -> Iterato
         unit = np.where(moves, long_run, 1.0)
         is_fitted = moves & (lengths >= min_returns)
 
-        alpha, beta, loss, upcoming = _search(squares / np.repeat(unit, lengths), lengths, is_fitted)
+        scaled = squares / np.repeat(unit, lengths)
+        alpha, beta, loss, upcoming = _search(scaled, lengths, is_fitted)
         likelihood = -0.5 * (loss + lengths * np.log(2 * np.pi * unit))
         yield pa.record_batch(
             {

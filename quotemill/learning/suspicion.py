@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.feeds import QUOTE_TYPES
-from quotemill.functions.clock import utc_day
+from quotemill.operators.medians import median_of
 from quotemill.operators.ordering import Ordering, following, previous
+from quotemill.operators.partitioning import look_up
 from quotemill.plans.marts import DAY_KEY
-from quotemill.plans.quotes import QUOTE_SERIES, day_prices, identified, ticks
+from quotemill.plans.quotes import QUOTE_SERIES, ticks, with_day
+from quotemill.sources.scratch import materialize
 
 FEATURES = ("jump", "margin", "distance")
 
@@ -23,7 +25,7 @@ FEATURES = ("jump", "margin", "distance")
 SUSPICIOUS_SCORE = 12.5
 
 # Features are binned finely near zero and ever more coarsely in the tails. With the bins limited
-# and all unknown types taken as one, a model has at most 8 * 3 * 321 rows.
+# and all unknown types taken as one, a model has at most 8 * 3 * 321 rows and can be broadcast.
 _FINEST_BIN, _BINS_PER_E_FOLD, _LAST_BIN = 1e-3, 12, 160
 _LEAST_PRICE = 1e-4
 
@@ -32,27 +34,18 @@ def tick_features(quotes: DataFrame) -> DataFrame:
     """Each tick with a sell price, and three logarithms of that price over another.
 
     ``jump`` is against the nearer of the ticks before and after, so the neighbours of a typo stay
-    clean. ``margin`` is against the buy price, ``distance`` against the median day price of the
-    market's quote types. A price of zero or less counts as a tiny one.
+    clean. ``margin`` is against the buy price, ``distance`` against the median of the day's mean
+    prices of the market's quote types. A price of zero or less counts as a tiny one.
     """
-    price, instant = F.col("venta"), F.col("fecha_utc")
-    ranked = F.sort_array(F.array_compact(F.array(*QUOTE_TYPES)))
-    middle = F.get(ranked, (F.size(ranked) / 2).cast("int"))
-    consensus = day_prices(quotes.where(price > 0)).select(*DAY_KEY, middle.alias("consensus"))
-    by_time = Ordering(identified(quotes), QUOTE_SERIES, ["fecha_utc"])
+    price = F.col("venta")
+    by_time = Ordering(quotes, QUOTE_SERIES, ["fecha_utc"])
     priced = ticks(quotes).where(price.isNotNull())
-    compared = (
-        by_time.scan(priced, before=previous(price), after=following(price))
-        .withColumn("fecha", utc_day(instant))
-        .join(consensus, DAY_KEY, "left")
-    )
+    linked = by_time.scan(priced, before=previous(price), after=following(price))
+    compared = look_up(with_day(linked), materialize(_consensus(quotes)), DAY_KEY)
     back, ahead = _log_ratio(price, F.col("before")), _log_ratio(price, F.col("after"))
     jump = F.when(F.abs(ahead) < F.abs(back), ahead).otherwise(F.coalesce(back, ahead))
     return compared.select(
-        *QUOTE_SERIES,
-        "fecha_utc",
-        "compra",
-        "venta",
+        *priced.columns,
         jump.alias("jump"),
         _log_ratio(price, F.col("compra")).alias("margin"),
         _log_ratio(price, F.col("consensus")).alias("distance"),
@@ -80,14 +73,14 @@ def score(features: DataFrame, model: DataFrame, threshold: float = SUSPICIOUS_S
 
     A value unlike any that the model was trained on is suspicious by itself.
     """
+    scored = features.withColumn("kind", _kind())
     surprises = {}
-    scored = features
     for name in FEATURES:
-        known = model.where(F.col("feature") == name).alias(name + "_model")
-        kind, bin_, surprise = (F.col(f"{name}_model.{part}") for part in ("kind", "bin", "surprise"))
-        scored = scored.join(F.broadcast(known), (kind == _kind()) & (bin_ == _bin(name)), "left")
+        known = model.where(F.col("feature") == name).select("kind", "bin", "surprise")
+        lookup = F.broadcast(known.withColumnRenamed("surprise", f"{name}_surprise"))
+        scored = scored.withColumn("bin", _bin(name)).join(lookup, ["kind", "bin"], "left")
         unseen = F.when(F.col(name).isNotNull(), threshold).otherwise(0.0)
-        surprises[name] = F.coalesce(surprise, unseen)
+        surprises[name] = F.coalesce(f"{name}_surprise", unseen)
     total = sum(surprises.values())
     ranked = (F.struct(s.alias("surprise"), F.lit(n).alias("name")) for n, s in surprises.items())
     return scored.select(
@@ -98,9 +91,16 @@ def score(features: DataFrame, model: DataFrame, threshold: float = SUSPICIOUS_S
     )
 
 
+def _consensus(quotes: DataFrame) -> DataFrame:
+    means = (F.avg(F.when(F.col("casa") == casa, F.col("venta"))) for casa in QUOTE_TYPES)
+    days = with_day(quotes).where(F.col("venta") > 0).groupBy(*DAY_KEY)
+    prices = days.agg(F.array(*means).cast("array<double>").alias("prices"))
+    return prices.select(*DAY_KEY, median_of(F.array_compact("prices")).alias("consensus"))
+
+
 def _log_ratio(price: Column, other: Column) -> Column:
-    numerator, denominator = (F.greatest(p.cast("double"), F.lit(_LEAST_PRICE)) for p in (price, other))
-    return F.when(other.isNotNull(), F.log(numerator / denominator))
+    above, below = (F.greatest(one.cast("double"), F.lit(_LEAST_PRICE)) for one in (price, other))
+    return F.when(other.isNotNull(), F.log(above / below))
 
 
 def _kind() -> Column:
@@ -108,6 +108,6 @@ def _kind() -> Column:
 
 
 def _bin(feature: str) -> Column:
-    number = F.rint(F.asinh(F.col(feature) / _FINEST_BIN) * _BINS_PER_E_FOLD)
-    limited = F.when(F.abs(number) > _LAST_BIN, F.signum(number) * _LAST_BIN).otherwise(number)
-    return limited.cast("int")
+    number = F.rint(F.asinh(F.col(feature) / _FINEST_BIN) * _BINS_PER_E_FOLD).cast("int")
+    limited = F.greatest(F.least(number, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
+    return F.when(F.col(feature).isNotNull(), limited)

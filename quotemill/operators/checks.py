@@ -160,4 +160,5 @@ def _selected(suite: Suite, by: Sequence[str], first_number: int) -> DataFrame:
         value = F.lit(None) if check.counts is Counts.ROWS else F.col(check.column)
         entry = F.struct(F.lit(number).alias("_check"), value.cast("string").alias("_value"))
         entries.append(F.when(check.selects, entry))
-    return suite.rows.select(*by, F.inline(F.array(*entries))).where(F.col("_check").isNotNull())
+    selected = suite.rows.where(fails_any(suite.checks))
+    return selected.select(*by, F.inline(F.array(*entries))).where(F.col("_check").isNotNull())

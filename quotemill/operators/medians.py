@@ -1,4 +1,4 @@
-"""Exact medians of percentages with two decimal places."""
+"""Exact medians: of short arrays, and of percentages with two decimal places."""
 
 from __future__ import annotations
 
@@ -7,9 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.binding import let
 from quotemill.functions.moments import hundredths
 
 
+def median_of(values: Column) -> Column:
+    """The median of an array of doubles without nulls; null if it is empty."""
+
+    def middle(ascending: Column) -> Column:
+        size = F.size(ascending)
+        lower, upper = (F.get(ascending, F.shiftright(count, 1)) for count in (size - 1, size))
+        return (lower + upper) / 2
+
+    return let(F.sort_array(values), middle)
+
+
 def distribution_summary(
     rows: DataFrame, by: Sequence[str], value: str, **counted: Column
 ) -> DataFrame:

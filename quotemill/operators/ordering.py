@@ -13,7 +13,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -21,10 +20,12 @@ from pyspark.sql import functions as F
 from quotemill.operators.partitioning import task_count
 
 BLOCK_ROWS_SETTING = "spark.quotemill.minBlockRows"
-_MIN_BLOCK_ROWS = 20_000
+_MIN_BLOCK_ROWS = 25_000
 _BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 32_768
-_SAMPLES_PER_BLOCK = 24
+_SAMPLES_PER_BLOCK = 32
+
+# Bounds both broadcasts: the cuts, and the carries, of which there are at most two per cut.
+_MAX_CUTS = 65_536
 
 
 @dataclass(frozen=True)
@@ -84,48 +85,45 @@ class Ordering:
         if self._cuts is None:
             window = Window.partitionBy(*self.by).orderBy(*self.order)
             return _with_scans(rows, scans, window, lambda _: F.lit(None))
-        blocked = self._with_blocks(rows, "left")
-        primed = blocked.join(F.broadcast(self._carries(rows, scans)), "_block", "left")
+        carries = F.broadcast(self._carries(rows, scans))
+        is_own_block = F.struct(*self.by, "_block") == F.col("_into")
+        primed = self._with_blocks(rows, "left").join(carries, is_own_block, "left")
         window = Window.partitionBy(*self.by, "_block").orderBy(*self.order)
         scanned = _with_scans(primed, scans, window, lambda name: F.col("_carry")[name])
-        return scanned.drop("_block", "_carry")
+        return scanned.drop("_block", "_into", "_carry")
 
     def _choose_cuts(self, source: DataFrame) -> tuple[DataFrame | None, int]:
-        """The sorted cuts of each oversized key, and their number: fewer than ``_MAX_BLOCKS``."""
+        """Every so many sampled rows of a key make a cut, so that short keys get none."""
         spark = source.sparkSession
         total = source.count()
-        block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-        blocks = min(total // block_rows, task_count(spark) * _BLOCKS_PER_TASK, _MAX_BLOCKS)
-        if blocks < 2:
+        blocks = min(task_count(spark) * _BLOCKS_PER_TASK, _MAX_CUTS // 2)
+        least_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+        block_rows = max(total // blocks, least_rows)
+        if total <= block_rows:
             return None, 0
-        sample = source.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / total), seed=0).toArrow()
-        ascending = [(name, "ascending") for name in sample.column_names]
-        sample = sample.sort_by(ascending, null_placement="at_start")
-        marks = sample[:: max(1, ceil(len(sample) / blocks))]
-        keys = marks.select(self.by)
-        inside = [at for at in range(1, len(marks)) if keys[at : at + 1] == keys[at - 1 : at]]
-        if not inside:
+        step = min(_SAMPLES_PER_BLOCK, block_rows)
+        rank = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
+        ranked = source.sample(step / block_rows, seed=0).withColumn("_rank", rank)
+        cuts = ranked.where(F.col("_rank") % step == 0).limit(_MAX_CUTS).toArrow()
+        if not cuts.num_rows:
             return None, 0
-        cuts = spark.createDataFrame(marks.take(inside).append_column("_number", [inside]))
-        by_key = cuts.groupBy(F.struct(*self.by).alias("_key")).agg(
-            F.sort_array(F.collect_list(F.struct(*self.order))).alias("_cuts"),
-            F.min("_number").alias("_first_block"),
-        )
-        return by_key, len(inside)
+        by_key = spark.createDataFrame(cuts).groupBy(F.struct(*self.by).alias("_key"))
+        ascending = F.sort_array(F.collect_list(F.struct(*self.order)))
+        return by_key.agg(ascending.alias("_cuts")), cuts.num_rows
 
     def _with_blocks(self, rows: DataFrame, join: str) -> DataFrame:
-        """Number the blocks by a binary search in the key's cuts; null for keys that have none."""
+        """A row's ``_block`` is how many of its key's cuts it has reached, by binary search."""
         found = rows.join(F.broadcast(self._cuts), F.struct(*self.by) == F.col("_key"), join)
-        found = found.withColumn("_passed", F.lit(0))
+        found = found.withColumn("_block", F.lit(0))
+        block, position = F.col("_block"), F.struct(*self.order)
         for power in reversed(range(self.cut_count.bit_length())):
-            further = F.col("_passed") + 2**power
-            reaches = F.get("_cuts", further - 1) <= F.struct(*self.order)
-            found = found.withColumn("_passed", F.when(reaches, further).otherwise(F.col("_passed")))
-        block = F.col("_first_block") + F.col("_passed")
-        return found.select(*rows.columns, block.alias("_block"))
+            further = block + 2**power
+            reaches = F.get("_cuts", further - 1) <= position
+            found = found.withColumn("_block", F.coalesce(F.when(reaches, further), block))
+        return found.drop("_key", "_cuts")
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """What each block needs from the other blocks of its key: at most two rows per cut."""
+        """What each block of an oversized key needs from the key's other blocks."""
         position = F.struct(*self.order)
         summaries = (
             self._with_blocks(rows, "inner")
@@ -133,8 +131,10 @@ class Ordering:
             .agg(*(scan.block_summary(position).alias(name) for name, scan in scans.items()))
         )
         blocks = Window.partitionBy(*self.by).orderBy("_block")
-        carry = (scan.across_blocks(F.col(name), blocks).alias(name) for name, scan in scans.items())
-        return summaries.select("_block", F.struct(*carry).alias("_carry"))
+        carry = F.struct(
+            *(scan.across_blocks(F.col(name), blocks).alias(name) for name, scan in scans.items())
+        )
+        return summaries.select(F.struct(*self.by, "_block").alias("_into"), carry.alias("_carry"))
 
 
 def _with_scans(

@@ -56,13 +56,16 @@ def with_trailing_sigma_test(
     """
     tested = F.col(value)
     calendar = Window.partitionBy(*by).orderBy("_day_number")
-    trailing = Moments.named("_own").summed(calendar.rangeBetween(-window_days, -1))
+    earlier, expired = (
+        Moments.named("_own").summed(calendar.rangeBetween(Window.unboundedPreceding, -age))
+        for age in (1, window_days + 1)
+    )
     history = Moments.named("_history")
     is_enough = history.count >= min_days
     is_anomaly = F.coalesce(is_enough & history.excludes(tested, sigmas), F.lit(False))
     return (
         days.withColumns({"_day_number": F.unix_date(day), **Moments.of(tested).columns("_own")})
-        .withColumns(trailing.columns("_history"))
+        .withColumns((earlier - expired).columns("_history"))
         .select(
             *days.columns,
             history.count.alias("history_days"),

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_SETTING = "spark.quotemill.maxBroadcastRows"
-_BROADCAST_ROWS = 2_000_000
-_MAX_SALTS = 256
+_BROADCAST_ROWS = 1_000_000
+_MAX_SALTS = 2_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -29,16 +31,21 @@ def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column)
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a narrow ``dimension`` to ``facts``, however many of them share one key.
+def look_up(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join a ``dimension`` of short rows to ``facts``, however many of them share one key.
 
-    The dimension is counted first and broadcast only if it is small. Otherwise its rows are
-    repeated under several salts, and each input partition of the facts joins with one of them.
+    The dimension is counted first and broadcast only if it is small. Otherwise the keys that would
+    overfill a task, of which there are no more than tasks, are salted: their facts are dealt over
+    all tasks, and only their dimension rows are repeated.
     """
     spark = facts.sparkSession
     if dimension.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
-        return facts.join(F.broadcast(dimension), key, "left")
+        return facts.join(F.broadcast(dimension), list(key), "left")
+
     salts = min(task_count(spark), _MAX_SALTS)
-    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.join(repeated, [key, "_salt"], "left").drop("_salt")
+    hashed = F.xxhash64(*key)
+    hot_keys = facts.select(hashed.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
+    copies = F.when(hashed.isin(hot_keys), salts).otherwise(1)
+    repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
+    return salted.join(repeated, [*key, "_salt"], "left").drop("_salt")

@@ -1,53 +1,65 @@
-"""The catalogue of variables that each market publishes, now and over time."""
+"""The catalogue of variables that each market publishes, now and over time.
+
+An *edition* is a catalogue document that lists anything. Of its entries with one id, the last
+counts.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.documents import allow_repeated_keys, parse_document
+from quotemill.functions.documents import allow_repeated_keys, digest, parse_document
 from quotemill.functions.readers import read_int
 from quotemill.operators.latest import latest_by
-from quotemill.operators.ordering import Ordering, previous
+from quotemill.operators.ordering import Ordering, following, previous
 
 CATALOG_LAYOUT = (
     "struct<results:array<struct<idVariable:string, descripcion:string, categoria:string>>>"
 )
-_DOCUMENT_ORDER = ["ingested_at", "source_file", "id"]
+_EDITION_ORDER = ["ingested_at", "source_file", "id"]
 
 
-def current_variables(raw: DataFrame) -> DataFrame:
-    """The variables in each market's newest catalogue that lists anything."""
-    newest = latest_by(_usable(raw), ["market_id"], _DOCUMENT_ORDER)
-    entries = _entries(newest, "results").select(
-        "market_id",
-        "id_variable",
-        "entry.descripcion",
-        "entry.categoria",
-        "source_file",
-        "ingested_at",
-        "position",
-    )
-    return latest_by(entries, ["market_id", "id_variable"], ["position"]).drop("position")
+def read_editions(raw: DataFrame) -> DataFrame:
+    """The editions, parsed. The generator keeps the filter from parsing them a second time."""
+    allow_repeated_keys(raw.sparkSession)
+    payload = F.col("raw_payload")
+    results = F.inline(F.array(parse_document(payload, CATALOG_LAYOUT)))
+    parsed = raw.select("market_id", *_EDITION_ORDER, digest(payload).alias("digest"), results)
+    return parsed.where(F.size("results") > 0)
 
 
-def variable_changes(raw: DataFrame) -> DataFrame:
-    """The variables added, removed or redescribed from each catalogue to the market's next."""
-    in_order = Ordering(raw, ["market_id"], _DOCUMENT_ORDER)
-    pairs = in_order.scan(_usable(raw), before=previous(F.col("results")))
-    both = pairs.where(F.col("before") != F.col("results")).select(
-        "market_id",
-        "id",
-        "source_file",
-        F.size("before").alias("old_entries"),
-        F.concat("before", "results").alias("entries"),
+def current_variables(editions: DataFrame) -> DataFrame:
+    """The variables in each market's newest edition."""
+    newest = latest_by(editions.drop("digest"), ["market_id"], _EDITION_ORDER)
+    variables = latest_by(_entries(newest), ["market_id", "id_variable"], ["position"])
+    texts = ("entry.descripcion", "entry.categoria")
+    return variables.select("market_id", "id_variable", *texts, "source_file", "ingested_at")
+
+
+def variable_changes(editions: DataFrame) -> DataFrame:
+    """The variables added, removed or redescribed from each edition to the market's next.
+
+    An edition is the new side of its own comparison and the old side of the next one's. Where two
+    neighbours have the same text, as most do, neither is unnested for it.
+    """
+    own = F.struct("id", "source_file", "digest")
+    in_order = Ordering(editions, ["market_id"], _EDITION_ORDER)
+    linked = in_order.scan(editions, before=previous(F.col("digest")), after=following(own))
+    sides = F.array(
+        F.when(F.col("after.digest") != F.col("digest"), F.col("after")),
+        F.when(F.col("before") != F.col("digest"), own),
     )
-    is_old = F.col("position") < F.col("old_entries")
-    listing = F.struct("position", "entry.descripcion")
+    compared = linked.withColumn("later", F.explode(sides)).where(F.col("later").isNotNull())
+
+    is_new, listing = F.col("later.id") == F.col("id"), F.struct("position", "entry.descripcion")
     variables = (
-        _entries(both, "entries")
-        .groupBy("market_id", "id", "source_file", "id_variable")
-        .agg(F.max(F.when(is_old, listing)).alias("old"), F.max(F.when(~is_old, listing)).alias("new"))
+        _entries(compared)
+        .groupBy("market_id", "later.id", "id_variable", "later.source_file")
+        .agg(
+            F.max(F.when(~is_new, listing)).alias("old"),
+            F.max(F.when(is_new, listing)).alias("new"),
+        )
     )
     old, new = F.col("old"), F.col("new")
     change = (
@@ -65,15 +77,8 @@ def variable_changes(raw: DataFrame) -> DataFrame:
     )
 
 
-def _usable(raw: DataFrame) -> DataFrame:
-    """The documents whose ``results`` has entries. The generator keeps the filter from reparsing."""
-    allow_repeated_keys(raw.sparkSession)
-    parsed = F.inline(F.array(parse_document(F.col("raw_payload"), CATALOG_LAYOUT)))
-    return raw.select("market_id", *_DOCUMENT_ORDER, parsed).where(F.size("results") > 0)
-
-
-def _entries(documents: DataFrame, array: str) -> DataFrame:
-    """One row per ``entry`` of ``array`` that has a readable id, with its ``position``."""
-    entries = documents.select("*", F.posexplode(array).alias("position", "entry")).drop(array)
+def _entries(editions: DataFrame) -> DataFrame:
+    """One row per ``entry`` that has a readable id, with its ``position``."""
+    entries = editions.select("*", F.posexplode("results").alias("position", "entry"))
     numbered = entries.withColumn("id_variable", read_int(F.col("entry.idVariable")))
-    return numbered.where(F.col("id_variable").isNotNull())
+    return numbered.where(F.col("id_variable").isNotNull()).drop("results")

@@ -58,11 +58,10 @@ def summary_table(spreads: DataFrame) -> DataFrame:
 
 def fill_coverage(rates: DataFrame) -> DataFrame:
     """Per market, month and rate, how many days are real, filled and missing."""
-    labels = (F.struct(F.lit(rate).alias("rate"), provenance(rate).alias("label")) for rate in FLAGS)
-    days = rates.select(
-        "market_id", F.trunc("fecha", "month").alias("month"), F.inline(F.array(*labels))
-    )
+    labels = [provenance(rate).alias(rate) for rate in FLAGS]
+    month, label = F.trunc("fecha", "month").alias("month"), F.col("label")
+    days = rates.unpivot(["market_id", month], labels, "rate", "label")
     return days.groupBy("market_id", "month", "rate").agg(
         F.count("*").alias("days"),
-        *(F.count_if(F.col("label") == kind).alias(f"{kind}_days") for kind in (REAL, FILLED, MISSING)),
+        *(F.count_if(label == kind).alias(f"{kind}_days") for kind in (REAL, FILLED, MISSING)),
     )

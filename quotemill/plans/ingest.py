@@ -9,12 +9,17 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, FILE_STEMS
 from quotemill.functions.clock import utc_day, utc_stamp
-from quotemill.functions.documents import is_json
+from quotemill.functions.documents import digest, is_json
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.latest import latest_by
+from quotemill.operators.ordering import Ordering, following, last_known
 
 INSERTED, SKIPPED, MALFORMED, IGNORED = "inserted", "skipped", "error", "ignored"
 FILE_KEY = ["feed", "market_id", "file_name"]
+TEXT_KEY = [*FILE_KEY, "digest"]
+
+# The HTTP statuses of an overloaded feed, after which another try may succeed.
+_PASSING_FAULTS = (429, 500, 502, 503, 504)
 
 
 def pull_failure() -> Column:
@@ -27,10 +32,37 @@ def pull_failure() -> Column:
     )
 
 
+def judged_pulls(pulls: DataFrame) -> DataFrame:
+    """The pulls without their bodies, and the ``reason`` why each that does not land fails."""
+    return pulls.withColumn("reason", pull_failure()).drop("body")
+
+
 def failed_pulls(pulls: DataFrame) -> DataFrame:
     """The pulls that do not land, each with the ``reason``."""
-    judged = pulls.withColumn("reason", pull_failure()).drop("body")
-    return judged.where(F.col("reason").isNotNull())
+    return judged_pulls(pulls).where(F.col("reason").isNotNull())
+
+
+def outages(judged: DataFrame) -> DataFrame:
+    """One row per run of failed pulls of a feed, and when it ``recovered_at``, if it has.
+
+    ``retryable_pulls`` counts those that got no answer or a status that is worth another try.
+    """
+    key, order = ["market_id", "feed"], ["fetched_at", "pull_id"]
+    pulls = judged.where(F.col("feed").isin(*FEEDS))
+    has_failed, status = F.col("reason").isNotNull(), F.col("http_status")
+    linked = Ordering(pulls, key, order).scan(
+        pulls,
+        last_success=last_known(F.when(~has_failed, F.col("pull_id"))),
+        next_pull=following(F.col("fetched_at")),
+    )
+    runs = linked.where(has_failed).groupBy(*key, "last_success")
+    return runs.agg(
+        F.min("fetched_at").alias("first_failure"),
+        F.max("fetched_at").alias("last_failure"),
+        F.count("*").alias("failed_pulls"),
+        F.count_if(status.isNull() | status.isin(*_PASSING_FAULTS)).alias("retryable_pulls"),
+        F.max_by("next_pull", F.struct(*order)).alias("recovered_at"),
+    ).drop("last_success")
 
 
 def snapshots(pulls: DataFrame) -> DataFrame:
@@ -79,6 +111,15 @@ def offers_with_status(offers: DataFrame, outcomes: DataFrame, status: str) -> D
     return offers.join(outcomes.where(F.col("status") == status), "offer_id", "left_semi")
 
 
+def distinct_texts(offers: DataFrame) -> DataFrame:
+    """Each text that a name was offered with, once, and when it was first offered."""
+    return (
+        offers.withColumn("digest", digest(F.coalesce("file_text", F.lit(""))))
+        .groupBy(*TEXT_KEY)
+        .agg(F.min("offered_at").alias("offered_at"), F.max("file_text").alias("file_text"))
+    )
+
+
 def as_raw_documents(offers: DataFrame, stored: DataFrame) -> DataFrame:
     """``offers`` as rows of a raw table, with ids above those of the ``stored`` rows."""
     greatest_id = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
@@ -91,14 +132,14 @@ def as_raw_documents(offers: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def document_counts(states: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
-    """Per feed and market, the documents in each named state of the raw tables, and the last file."""
-    by_state = {state: union_labelled(raw, "feed") for state, raw in states.items()}
+def document_counts(parts: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
+    """Per feed and market, the documents in each named part of the raw tables; the last file."""
+    by_part = {part: union_labelled(raw, "feed") for part, raw in parts.items()}
     return (
-        union_labelled(by_state, "state")
+        union_labelled(by_part, "part")
         .groupBy("feed", "market_id")
         .agg(
-            *(F.count_if(F.col("state") == state).alias(state) for state in states),
+            *(F.count_if(F.col("part") == part).alias(part) for part in parts),
             F.max("source_file").alias("last_file"),
         )
     )

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from datetime import date, datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FIX_SERIES, INTERBANK_SERIES
@@ -58,17 +58,20 @@ def observations(staged: Mapping[str, DataFrame]) -> DataFrame:
     return newest_reports(rate_reports(staged))
 
 
+def since_first_official_day(observed: DataFrame) -> DataFrame:
+    """The observations from each market's first official report on, whatever its value."""
+    has_begun = F.count("bcra_oficial").over(so_far(["market_id"], "fecha")) > 0
+    return observed.withColumn("_has_begun", has_begun).where("_has_begun").drop("_has_begun")
+
+
 def daily_rates(observed: DataFrame, as_of: date, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
     """One row per market and day, from its first official day through ``as_of``.
 
     A rate is carried for up to ``max_gap`` days and flagged. A rate that is missing when the
     calendar opens is flagged just as long, although it has no value to show.
     """
-    has_begun = F.count("bcra_oficial").over(so_far(["market_id"], "fecha")) > 0
-    begun = observed.withColumn("_has_begun", has_begun).where("_has_begun")
-    filled = forward_fill(
-        _values(begun, *FLAGS), ["market_id"], "fecha", list(FLAGS), end=as_of, max_gap=max_gap
-    )
+    days = _values(since_first_official_day(observed), *FLAGS)
+    filled = forward_fill(days, ["market_id"], "fecha", list(FLAGS), end=as_of, max_gap=max_gap)
     is_opening = F.datediff("fecha", "first_day") <= max_gap
     flags = (
         F.coalesce(F.col(f"{rate}_day") < F.col("fecha"), is_opening).alias(flag)
@@ -105,7 +108,8 @@ def spread_anomalies(spreads: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
 def observations_around(staged: Mapping[str, DataFrame], cutoff: datetime) -> DataFrame:
     """Observations of the documents loaded before ``cutoff`` (``is_early``) and of the others."""
     loaded_at = F.coalesce(*(F.col(rate)["ingested_at"] for rate in FLAGS))
-    return newest_reports(rate_reports(staged).withColumn("is_early", loaded_at < cutoff), "is_early")
+    divided = rate_reports(staged).withColumn("is_early", loaded_at < cutoff)
+    return newest_reports(divided, "is_early")
 
 
 def replayed_spreads(divided: DataFrame, then: date, now: date) -> DataFrame:
@@ -120,12 +124,12 @@ def replayed_spreads(divided: DataFrame, then: date, now: date) -> DataFrame:
 def cross_rates(rates: DataFrame) -> DataFrame:
     """The first currency's price of the second, at the official and at the parallel rate."""
 
-    def per_fix(rate: str, name: str):
+    def per_fix(rate: str, name: str) -> Column:
         return F.round(F.try_divide(rate, "mxn_fix"), 4).cast("decimal(20,4)").alias(name)
 
     carried = (F.col(rate).isNotNull() & F.col(flag) for rate, flag in FLAGS.items())
-    priced = rates.where(F.col("mxn_fix") > 0).dropna(how="all", subset=["bcra_oficial", "dolar_blue"])
-    return priced.select(
+    priced = rates.dropna(how="all", subset=["bcra_oficial", "dolar_blue"])
+    return priced.where(F.col("mxn_fix") > 0).select(
         *DAY_KEY,
         per_fix("bcra_oficial", "cross_oficial"),
         per_fix("dolar_blue", "cross_blue"),
@@ -136,10 +140,10 @@ def cross_rates(rates: DataFrame) -> DataFrame:
 def fix_interbank_spread(series: DataFrame) -> DataFrame:
     """The percentage of the second currency's interbank rate over its fix, on published days."""
     rates = {"mxn_fix": FIX_SERIES, "mxn_interbank": INTERBANK_SERIES}
-    wanted = series.where(F.col("id_serie").isin(*rates.values()))
+    code, report = F.col("id_serie"), F.col("report")
+    wanted = series.where(code.isin(*rates.values()))
     reports = _reports(wanted, "valor", "report", "id_serie").select(
-        *DAY_KEY,
-        *(F.when(F.col("id_serie") == code, F.col("report")).alias(rate) for rate, code in rates.items()),
+        *DAY_KEY, *(F.when(code == rates[rate], report).alias(rate) for rate in rates)
     )
     days = _values(newest_reports(reports), *rates).dropna(how="all", subset=list(rates))
     return days.withColumn("spread_pct", percent_over(F.col("mxn_interbank"), F.col("mxn_fix")))

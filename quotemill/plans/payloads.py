@@ -11,8 +11,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import SECOND, micros_between, whole_units
-from quotemill.functions.documents import allow_repeated_keys, contains_fragment, parse_document
+from quotemill.functions.clock import micros_between, whole_seconds
+from quotemill.functions.documents import (
+    allow_repeated_keys,
+    contains_fragment,
+    digest,
+    parse_document,
+)
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.ordering import Ordering, last_known, previous
 from quotemill.operators.runs import mark_run_starts
@@ -71,7 +76,7 @@ def fingerprints(raw: Mapping[str, DataFrame]) -> DataFrame:
         *FEED_KEY,
         "source_file",
         "id",
-        F.unhex(F.sha2("raw_payload", 256)).alias("digest"),
+        digest(F.col("raw_payload")).alias("digest"),
         F.char_length("raw_payload").cast("bigint").alias("payload_length"),
     )
 
@@ -111,7 +116,7 @@ def freshness(
         .agg(
             F.sum("count").alias("documents"),
             F.max("ingested_at").alias("last_loaded"),
-            whole_units(F.max(silence), SECOND).alias("longest_silence_s"),
+            whole_seconds(F.max(silence)).alias("longest_silence_s"),
         )
     )
     expected = markets.select("market_id", F.explode(F.lit(list(raw))).alias("feed"))

@@ -35,24 +35,34 @@ def identified(quotes: DataFrame) -> DataFrame:
     return quotes.where(F.col("casa").isNotNull() & F.col("fecha_utc").isNotNull())
 
 
+def with_day(quotes: DataFrame) -> DataFrame:
+    """The ``identified`` quotes, with their UTC day ``fecha``."""
+    return identified(quotes).withColumn("fecha", utc_day(F.col("fecha_utc")))
+
+
+def by_type_and(time: str) -> list[str]:
+    """A key to group quotes by. Spark sorts by it, fastest when the text comes last."""
+    return ["market_id", time, "casa"]
+
+
 def ticks(quotes: DataFrame) -> DataFrame:
     """The newest version of each quote."""
-    key = [*QUOTE_SERIES, "fecha_utc"]
-    winners = latest_by(identified(quotes), key, [*_LOAD_ORDER, "venta", "compra"])
-    return winners.select(*key, "compra", "venta")
+    order = [*_LOAD_ORDER, "venta", "compra"]
+    winners = latest_by(identified(quotes), by_type_and("fecha_utc"), order)
+    return winners.select(*QUOTE_SERIES, "fecha_utc", "compra", "venta")
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
     """The whole row that was loaded last for each market, type and UTC day."""
-    key = [*QUOTE_SERIES, "fecha"]
-    winners = latest_by(_with_day(quotes), key, [*_LOAD_ORDER, "venta", "compra", "fecha_utc"])
-    return winners.select(*key, "compra", "venta", "fecha_utc", *_LOAD_ORDER)
+    order = [*_LOAD_ORDER, "venta", "compra", "fecha_utc"]
+    winners = latest_by(with_day(quotes), by_type_and("fecha"), order)
+    return winners.select(*QUOTE_SERIES, "fecha", "compra", "venta", "fecha_utc", *_LOAD_ORDER)
 
 
 def day_prices(quotes: DataFrame, types: Sequence[str] = QUOTE_TYPES) -> DataFrame:
     """One row per market and day with any quote, and the day price of each of ``types``."""
     return pivot_latest(
-        _with_day(quotes),
+        with_day(quotes),
         ["market_id", "fecha"],
         on="casa",
         labels=types,
@@ -81,26 +91,27 @@ def type_spreads(quotes: DataFrame) -> DataFrame:
 
 def local_day_prices(quotes: DataFrame, markets: DataFrame) -> DataFrame:
     """Day prices by the market's own calendar, and how many quotes ``moved`` off their UTC day."""
-    zoned = look_up(identified(quotes), market_zones(markets), "market_id")
+    zoned = look_up(identified(quotes), market_zones(markets), ["market_id"])
     instant = F.col("fecha_utc")
     dated = zoned.withColumn("fecha_local", local_day(instant, F.coalesce("zone", F.lit("UTC"))))
-    return dated.groupBy(*QUOTE_SERIES, "fecha_local").agg(
+    days = dated.groupBy(*by_type_and("fecha_local")).agg(
         F.max(F.struct(*_LOAD_ORDER, "venta"))["venta"].alias("venta"),
         F.count("*").alias("quotes"),
         F.count_if(utc_day(instant) != F.col("fecha_local")).alias("moved"),
     )
+    return days.select(*QUOTE_SERIES, "fecha_local", "venta", "quotes", "moved")
 
 
 def filled_ticks(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
     """Ticks whose missing prices are taken from the last known ones, and flagged."""
     prices = ["compra", "venta"]
-    by_time = Ordering(identified(quotes), QUOTE_SERIES, ["fecha_utc"])
+    by_time = Ordering(quotes, QUOTE_SERIES, ["fecha_utc"])
     filled = carry_forward(ticks(quotes), by_time, prices, max_age)
-    flags = (
-        F.coalesce(F.col(f"{price}_at") < F.col("fecha_utc"), F.lit(False)).alias(f"{price}_is_filled")
+    flags = {
+        f"{price}_is_filled": F.coalesce(F.col(f"{price}_at") < F.col("fecha_utc"), F.lit(False))
         for price in prices
-    )
-    return filled.select(*QUOTE_SERIES, "fecha_utc", *prices, *flags)
+    }
+    return filled.withColumns(flags).select(*QUOTE_SERIES, "fecha_utc", *prices, *flags)
 
 
 def intraday_spreads(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
@@ -125,8 +136,8 @@ def intraday_spreads(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFra
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """Each day's opening, closing and extreme sell price, and its realised volatility."""
     key = [*QUOTE_SERIES, "fecha"]
-    by_time = Ordering(_with_day(quotes), key, ["fecha_utc"])
-    priced = _with_day(ticks(quotes)).where(F.col("venta") > 0)
+    by_time = Ordering(with_day(quotes), key, ["fecha_utc"])
+    priced = with_day(ticks(quotes)).where(F.col("venta") > 0)
     step = log_return(F.col("venta"), F.col("before"))
     return (
         by_time.scan(priced, before=previous(F.col("venta")))
@@ -184,7 +195,3 @@ def distinct_tick_estimates(quotes: DataFrame) -> DataFrame:
         F.sum("quotes").alias("quotes"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
-
-
-def _with_day(quotes: DataFrame) -> DataFrame:
-    return identified(quotes).withColumn("fecha", utc_day(F.col("fecha_utc")))

@@ -15,6 +15,7 @@ from quotemill.functions.prices import percent_over
 from quotemill.functions.readers import PRICE_TYPE
 from quotemill.operators.calendar import forward_fill, missing_runs, on_calendar, so_far
 from quotemill.operators.latest import latest_by
+from quotemill.operators.medians import distribution_summary
 from quotemill.operators.ordering import Ordering, following, running_sum
 from quotemill.operators.partitioning import look_up
 from quotemill.operators.runs import mark_run_starts
@@ -40,9 +41,10 @@ def day_values(history: DataFrame) -> DataFrame:
 def calendar(days: DataFrame, as_of: date) -> DataFrame:
     """Every day of each series through ``as_of``: observed, published blank, or absent."""
     is_published = F.col("fecha") == F.col("row_day")
-    state = F.when(~is_published, "absent").when(F.col("valor").isNull(), "blank").otherwise("observed")
+    value = F.when(is_published, F.col("valor"))
+    state = F.when(~is_published, "absent").when(value.isNull(), "blank").otherwise("observed")
     return on_calendar(days, SERIES, "fecha", as_of).select(
-        "series_id", "fecha", F.when(is_published, F.col("valor")).alias("valor"), state.alias("state")
+        "series_id", "fecha", value.alias("valor"), state.alias("state")
     )
 
 
@@ -74,6 +76,32 @@ def missing_day_runs(days: DataFrame, as_of: date, max_gap: int = MAX_GAP_DAYS)
     return runs.withColumn("unfilled_days", F.greatest(F.col("days") - covered, F.lit(0)))
 
 
+def fill_errors(days: DataFrame, max_age: int = 7) -> DataFrame:
+    """How far off a carried value is, by its age, judged on the days whose real value is known.
+
+    One row per series and ``age_days``, with the median and the worst error in percent.
+    """
+    in_order = Window.partitionBy(*SERIES).orderBy("fecha")
+    point = F.struct("fecha", "valor")
+    earlier = F.array(*(F.lag(point, back).over(in_order) for back in range(1, max_age + 1)))
+    trials = (
+        days.where(F.col("valor") > 0)
+        .withColumn("earlier", earlier)
+        .withColumn("carried", F.explode("earlier"))
+        .withColumn("age_days", F.datediff("fecha", "carried.fecha"))
+        .where(F.col("age_days") <= max_age)
+        .withColumn("error", F.abs(percent_over(F.col("carried.valor"), F.col("valor"))))
+    )
+    summary = distribution_summary(trials, [*SERIES, "age_days"], "error")
+    return summary.select(
+        *SERIES,
+        "age_days",
+        F.col("count").alias("days"),
+        F.col("median").alias("median_error_pct"),
+        F.col("greatest").alias("max_error_pct"),
+    )
+
+
 def lookback_window(history: DataFrame, as_of: date, lookback_days: int = 7) -> DataFrame:
     """The days that a pull on ``as_of`` covers, with how often and since when each was pulled."""
     recent = F.col("fecha_local").between(as_of - timedelta(days=lookback_days), as_of)
@@ -93,7 +121,7 @@ def lookback_window(history: DataFrame, as_of: date, lookback_days: int = 7) ->
 def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFrame) -> DataFrame:
     """The instant at which each published day closed, by the wall clock of the series' market."""
     timed = series_info.where(F.col("close_minute").between(0, DAY // MINUTE - 1))
-    clocks = look_up(timed, market_zones(markets), "market_id")
+    clocks = look_up(timed, market_zones(markets), ["market_id"])
     close = wall_clock_to_utc(F.col("fecha_local"), F.col("close_minute"), F.col("zone"))
     published = _dated(history).select(*_SERIES_DAY).distinct()
     return published.join(clocks, "series_id", "left").select(*_SERIES_DAY, close.alias("close_utc"))
@@ -101,9 +129,8 @@ def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFr
 
 def value_versions(history: DataFrame) -> DataFrame:
     """Every value that a series' day has had, numbered, with the span in which it was current."""
-    dated = _dated(history)
-    by_load_time = Ordering(dated, _SERIES_DAY, ["ingested_at"])
-    loads = latest_by(dated, [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
+    by_load_time = Ordering(history, _SERIES_DAY, ["ingested_at"])
+    loads = latest_by(_dated(history), [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
     starts = mark_run_starts(loads, by_load_time, "valor").where("starts_run")
     versions = by_load_time.scan(
         starts, version=running_sum(F.lit(1)), valid_to=following(F.col("ingested_at"))

@@ -72,7 +72,13 @@ def trailing_anomalies(
 ) -> DataFrame:
     """Every spread with its verdict against the days before it, so no later data is used."""
     return outliers.with_trailing_sigma_test(
-        spreads, MARKET, "fecha", "spread_pct", sigmas=sigmas, window_days=window_days, min_days=min_days
+        spreads,
+        MARKET,
+        "fecha",
+        "spread_pct",
+        sigmas=sigmas,
+        window_days=window_days,
+        min_days=min_days,
     )
 
 
@@ -96,10 +102,11 @@ def anomaly_episodes(spreads: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Runs of successive spreads that are all too high or all too low, one row for each."""
     tested = outliers.with_sigma_test(spreads, MARKET, "spread_pct", sigmas)
     turns = ~F.col("side").eqNullSafe(F.lag("side").over(_by_day()))
-    numbered = tested.withColumn("turns", turns).withColumn("run", F.count_if("turns").over(_by_day()))
     peak = F.when(F.col("side") == "high", F.max("spread_pct")).otherwise(F.min("spread_pct"))
     episodes = (
-        numbered.where(F.col("side").isNotNull())
+        tested.withColumn("turns", turns)
+        .withColumn("run", F.count_if("turns").over(_by_day()))
+        .where(F.col("side").isNotNull())
         .groupBy("market_id", "run", "side")
         .agg(
             F.min("fecha").alias("first_day"),
@@ -163,7 +170,8 @@ def reversion_fit(spreads: DataFrame, min_pairs: int = 10) -> DataFrame:
     return (
         sums.where((x.count >= min_pairs) & (x.scatter > 0))
         .withColumn("slope", co_scatter(x.count, x.total, y.total, F.col("products")) / x.scatter)
-        .select("market_id", x.count.alias("pairs"), (y.mean - slope * x.mean).alias("intercept"), slope)
+        .withColumn("intercept", y.mean - slope * x.mean)
+        .select("market_id", x.count.alias("pairs"), "intercept", "slope")
         .withColumn("long_run_spread", F.when(reverts, F.col("intercept") / (1 - slope)))
         .withColumn("half_life_days", F.when(reverts, log(0.5) / F.log(slope)))
     )

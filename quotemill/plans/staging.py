@@ -8,47 +8,76 @@ keeps its row; with ``strict`` it stops the job and names its file.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import feeds
-from quotemill.functions import readers
 from quotemill.functions.clock import utc_day, wall_clock_to_utc
 from quotemill.functions.documents import allow_repeated_keys, parse_document, quote_numbers
+from quotemill.functions.readers import (
+    Reader,
+    is_unreadable,
+    read_day_first_date,
+    read_instant,
+    read_int,
+    read_iso_date,
+    read_price,
+    strictly,
+)
 from quotemill.operators.changes import union_labelled
 
-OFFICIAL_LAYOUT = (
+
+@dataclass(frozen=True, eq=False)
+class Layout:
+    """Where the values of a feed lie in its documents, and how those that are no text are read.
+
+    ``path`` leads to the outer array. If its elements hold the values in an array of their own,
+    ``inner`` is the key of that one.
+    """
+
+    schema: str
+    readers: Mapping[str, Reader]
+    path: tuple[str, ...] = ()
+    inner: str | None = None
+    first_only: bool = False
+
+
+OFFICIAL = Layout(
     "struct<results:array<struct<"
-    "idVariable:string, detalle:array<struct<fecha:string, valor:string>>>>>"
+    "idVariable:string, detalle:array<struct<fecha:string, valor:string>>>>>",
+    {"idVariable": read_int, "fecha": read_iso_date, "valor": read_price},
+    path=("results",),
+    inner="detalle",
+    first_only=True,
 )
-PARALLEL_LAYOUT = (
+PARALLEL = Layout(
     "array<struct<"
-    "casa:string, nombre:string, compra:string, venta:string, fechaActualizacion:string>>"
+    "casa:string, nombre:string, compra:string, venta:string, fechaActualizacion:string>>",
+    {"compra": read_price, "venta": read_price, "fechaActualizacion": read_instant},
 )
-SERIES_LAYOUT = (
+SELL_PRICES = Layout(
+    "array<struct<casa:string, venta:string, fechaActualizacion:string>>",
+    {"venta": read_price, "fechaActualizacion": read_instant},
+)
+SERIES = Layout(
     "struct<bmx:struct<series:array<struct<"
-    "idSerie:string, titulo:string, datos:array<struct<fecha:string, dato:string>>>>>>"
+    "idSerie:string, titulo:string, datos:array<struct<fecha:string, dato:string>>>>>>",
+    {"fecha": read_day_first_date, "dato": read_price},
+    path=("bmx", "series"),
+    inner="datos",
 )
 
-# How the dated values of each feed are typed, by JSON key.
-_READERS: dict[str, dict[str, readers.Reader]] = {
-    "official": {"fecha": readers.read_iso_date, "valor": readers.read_price},
-    "parallel": {
-        "compra": readers.read_price,
-        "venta": readers.read_price,
-        "fechaActualizacion": readers.read_instant,
-    },
-    "series": {"fecha": readers.read_day_first_date, "dato": readers.read_price},
-}
+_LAYOUTS = {"official": OFFICIAL, "parallel": PARALLEL, "series": SERIES}
 _ORIGIN = ("raw_id", "market_id", "source_file", "ingested_at")
 
 
 def stage_official(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The official rates in each document's first result, dated at the local close."""
-    values = _typed("official", raw, strict, idVariable=readers.read_int)
     close = wall_clock_to_utc(F.col("fecha"), feeds.OFFICIAL_CLOSE_MINUTE, feeds.OFFICIAL_ZONE)
-    return values.select(
+    return _typed(raw, OFFICIAL, strict).select(
         *_ORIGIN,
         F.col("idVariable").alias("id_variable"),
         F.col("fecha").alias("fecha_local"),
@@ -61,21 +90,12 @@ def stage_official(raw: DataFrame, *, strict: bool = False) -> DataFrame:
 
 def stage_parallel(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The buy and sell price of every quote in each snapshot, dated by its UTC day."""
-    return _typed("parallel", raw, strict).select(
-        *_ORIGIN,
-        "casa",
-        "nombre",
-        "compra",
-        "venta",
-        F.col("fechaActualizacion").alias("fecha_utc"),
-        utc_day(F.col("fechaActualizacion")).alias("fecha_local"),
-        F.lit("ARS").alias("moneda"),
-    )
+    return _dated(_typed(raw, PARALLEL, strict)).withColumn("moneda", F.lit("ARS"))
 
 
 def stage_series(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The values of every series in each document, dated at local midnight."""
-    return _typed("series", raw, strict).select(
+    return _typed(raw, SERIES, strict).select(
         *_ORIGIN,
         F.col("idSerie").alias("id_serie"),
         "titulo",
@@ -89,24 +109,40 @@ def stage_series(raw: DataFrame, *, strict: bool = False) -> DataFrame:
 MODELS = {"official": stage_official, "parallel": stage_parallel, "series": stage_series}
 
 
-def stage(raw: Mapping[str, DataFrame], *, strict: bool = False) -> dict[str, DataFrame]:
-    """The staged rows of each of the given rate feeds."""
-    return {feed: MODELS[feed](documents, strict=strict) for feed, documents in raw.items()}
+def stage_rates(raw: Mapping[str, DataFrame], *, strict: bool = False) -> dict[str, DataFrame]:
+    """The staged rows of the given rate feeds, as far as the marts and their checks use them.
+
+    Catalyst prunes unused columns but not the layout of a parse, so the names and buy prices of
+    the quotes, a quarter of the work, are left out here.
+    """
+    return {
+        feed: _dated(_typed(documents, SELL_PRICES, strict))
+        if feed == "parallel"
+        else MODELS[feed](documents, strict=strict)
+        for feed, documents in raw.items()
+    }
+
+
+def as_quotes(parallel: DataFrame) -> DataFrame:
+    """Parallel snapshots as the rows of a quote history, which the intraday models take."""
+    columns = ("raw_id", "market_id", "ingested_at", "casa", "compra", "venta", "fecha_utc")
+    return stage_parallel(parallel).select(*columns)
 
 
 def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The dates and prices that are present but unreadable, counted per document, as written."""
     rejects = {}
     for feed, documents in raw.items():
-        fields = _READERS[feed]
-        texts = _texts(feed, documents, quote_numbers(F.col("raw_payload"), tuple(fields)))
+        layout = _LAYOUTS[feed]
         unreadable = (
             F.when(
-                readers.is_unreadable(F.col(key), reader),
+                is_unreadable(F.col(key), reader),
                 F.struct(F.lit(key).alias("field"), F.col(key).alias("raw_text")),
             )
-            for key, reader in fields.items()
+            for key, reader in layout.readers.items()
+            if reader is not read_int
         )
+        texts = _texts(documents, layout, verbatim=True)
         rejects[feed] = texts.select("raw_id", "market_id", F.inline(F.array(*unreadable)))
     return (
         union_labelled(rejects, "feed")
@@ -116,30 +152,43 @@ def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _typed(feed: str, raw: DataFrame, strict: bool, **more: readers.Reader) -> DataFrame:
-    fields = {**_READERS[feed], **more}
-    if strict:
-        origin = F.format_string("%s of market %d", "source_file", "market_id")
-        fields = {key: readers.strictly(reader, origin) for key, reader in fields.items()}
-    # The parser takes a bare number through a double. That changes its rounding only if it lies
-    # just below a tie, as 1.00004999999999999 does, so only such documents pay for quoting.
-    payload = F.col("raw_payload")
-    exact = F.when(payload.contains("999"), quote_numbers(payload, tuple(fields))).otherwise(payload)
-    return _texts(feed, raw, exact).withColumns(
-        {key: reader(F.col(key)) for key, reader in fields.items()}
-    )
+def _dated(quotes: DataFrame) -> DataFrame:
+    renamed = quotes.withColumnRenamed("fechaActualizacion", "fecha_utc")
+    return renamed.withColumn("fecha_local", utc_day(F.col("fecha_utc")))
+
 
+def _typed(raw: DataFrame, layout: Layout, strict: bool) -> DataFrame:
+    return _texts(raw, layout, verbatim=False).withColumns(_typed_columns(layout, strict))
 
-def _texts(feed: str, raw: DataFrame, payload: Column) -> DataFrame:
+
+def _texts(raw: DataFrame, layout: Layout, *, verbatim: bool) -> DataFrame:
     """One row per innermost element, with a text column for each JSON key around or in it."""
     allow_repeated_keys(raw.sparkSession)
     documents = raw.withColumnRenamed("id", "raw_id")
-    if feed == "parallel":
-        return documents.select(*_ORIGIN, F.inline(parse_document(payload, PARALLEL_LAYOUT)))
-    if feed == "official":
-        outer = F.slice(parse_document(payload, OFFICIAL_LAYOUT)["results"], 1, 1)
-        inner = "detalle"
-    else:
-        outer = parse_document(payload, SERIES_LAYOUT)["bmx"]["series"]
-        inner = "datos"
-    return documents.select(*_ORIGIN, F.inline(outer)).select("*", F.inline(inner)).drop(inner)
+    rows = documents.select(*_ORIGIN, F.inline(_outer_array(layout, verbatim)))
+    return rows.select("*", F.inline(layout.inner)).drop(layout.inner) if layout.inner else rows
+
+
+@cache
+def _outer_array(layout: Layout, verbatim: bool) -> Column:
+    """With ``verbatim`` every number keeps its spelling; otherwise only its rounded value.
+
+    The parser takes a bare number through a double. That changes its rounding only if it lies just
+    below a tie, as 1.00004999999999999 does, so only documents with such digits need quoting.
+    """
+    payload = F.col("raw_payload")
+    quoted = quote_numbers(payload, tuple(layout.readers))
+    text = quoted if verbatim else F.when(payload.contains("999"), quoted).otherwise(payload)
+    array = parse_document(text, layout.schema)
+    for key in layout.path:
+        array = array[key]
+    return F.slice(array, 1, 1) if layout.first_only else array
+
+
+@cache
+def _typed_columns(layout: Layout, strict: bool) -> dict[str, Column]:
+    origin = F.format_string("%s of market %d", "source_file", "market_id")
+    return {
+        key: (strictly(reader, origin) if strict else reader)(F.col(key))
+        for key, reader in layout.readers.items()
+    }

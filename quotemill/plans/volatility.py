@@ -46,7 +46,8 @@ def jumps(days: DataFrame, sigmas: float = SIGMAS, min_returns: int = 20) -> Dat
     series = Window.partitionBy(*SERIES)
     offset = F.col("log_return") - F.avg("log_return").over(series)
     score = F.try_divide(offset, F.stddev_samp("log_return").over(series))
-    scored = returns(days).withColumn("score", F.when(F.count("*").over(series) >= min_returns, score))
+    is_long_enough = F.count("*").over(series) >= min_returns
+    scored = returns(days).withColumn("score", F.when(is_long_enough, score))
     return scored.where(F.abs("score") > sigmas).select(
         "series_id", "fecha", "valor", "previous_valor", "score"
     )

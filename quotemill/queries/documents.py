@@ -7,13 +7,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.feeds import RATE_FEEDS
+from quotemill.feeds import FEEDS
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.shapes import path_profile
 from quotemill.plans import catalog, payloads, staging
 from quotemill.queries import inputs
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import read_raw, read_raw_for_parsing, read_table
+from quotemill.sources.tables import read_raw, read_table
 from quotemill.sources.warehouse import Warehouse
 
 # What a document looks like, in each feed, when a rate of the daily table comes without a value.
@@ -25,33 +25,33 @@ MISSING_RATE_FRAGMENTS = {
 
 def stage_official(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Unnest and type the official rates, each dated at the local close."""
-    return inputs.staged(spark, data_dir, "official", strict=strict)["official"]
+    return _staging_view(spark, data_dir, "official", strict)
 
 
 def stage_parallel(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Unnest and type the parallel snapshots, one row per quote."""
-    return inputs.staged(spark, data_dir, "parallel", strict=strict)["parallel"]
+    return _staging_view(spark, data_dir, "parallel", strict)
 
 
 def stage_series(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Unnest and type the second currency's series, each value dated at local midnight."""
-    return inputs.staged(spark, data_dir, "series", strict=strict)["series"]
+    return _staging_view(spark, data_dir, "series", strict)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the values that would stop a strict staging run, with their documents."""
-    rejects = staging.rejected_values(read_raw_for_parsing(spark, data_dir, RATE_FEEDS))
+    rejects = staging.rejected_values(inputs.documents(spark, data_dir))
     return Warehouse.temporary(spark).rejected_values.replace(rejects)
 
 
 def payload_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records in each raw document, to spot empty or short pulls."""
-    return payloads.record_counts(read_raw_for_parsing(spark, data_dir))
+    return payloads.record_counts(inputs.documents(spark, data_dir, *FEEDS))
 
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every JSON path and kind of value, to see when a feed changed its layout."""
-    documents = union_labelled(read_raw_for_parsing(spark, data_dir), "feed")
+    documents = union_labelled(inputs.documents(spark, data_dir, *FEEDS), "feed")
     return path_profile(documents, ["feed"], "raw_payload", "ingested_at")
 
 
@@ -59,7 +59,7 @@ def payload_search(
     spark: SparkSession, data_dir: str, fragments: Mapping[str, str] = MISSING_RATE_FRAGMENTS
 ) -> DataFrame:
     """Find the documents that contain a JSON fragment, to trace a bad value to its files."""
-    return payloads.search(read_raw_for_parsing(spark, data_dir, fragments), fragments)
+    return payloads.search(read_raw(spark, data_dir, fragments), fragments)
 
 
 def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,10 +77,18 @@ def feed_freshness(
 
 def catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each market's newest usable catalogue of variables as a lookup table."""
-    variables = catalog.current_variables(read_table(spark, data_dir, "raw_catalog"))
-    return Warehouse.temporary(spark).catalog.replace(variables)
+    editions = catalog.read_editions(read_table(spark, data_dir, "raw_catalog"))
+    return Warehouse.temporary(spark).catalog.replace(catalog.current_variables(editions))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace the variables added, removed or redescribed between successive catalogues."""
-    return catalog.variable_changes(read_table(spark, data_dir, "raw_catalog"))
+    editions = catalog.read_editions(inputs.documents(spark, data_dir, "catalog")["catalog"])
+    return catalog.variable_changes(materialize(editions))
+
+
+def _staging_view(spark: SparkSession, data_dir: str, feed: str, strict: bool) -> DataFrame:
+    """The view ``stage_<feed>`` holds no data; ``REFRESH TABLE`` shows files added to the table."""
+    staged = staging.MODELS[feed](inputs.documents(spark, data_dir, feed)[feed], strict=strict)
+    staged.createOrReplaceTempView(f"stage_{feed}")
+    return staged

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import RATE_FEEDS
 from quotemill.plans import series, spreads, staging
-from quotemill.sources.tables import read_raw, read_raw_for_parsing, read_table
+from quotemill.sources.tables import for_parsing, read_raw, read_table
 from quotemill.sources.warehouse import Warehouse
 
 # The day that the queries take as today unless they are given another.
@@ -45,9 +45,19 @@ def day_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.day_values(series_history(spark, data_dir))
 
 
-def staged(spark: SparkSession, data_dir: str, *feeds: str, strict: bool = False) -> dict[str, DataFrame]:
-    """The staged rows of ``feeds``, or of all three rate feeds."""
-    return staging.stage(read_raw_for_parsing(spark, data_dir, feeds or RATE_FEEDS), strict=strict)
+def documents(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, DataFrame]:
+    """The raw tables of ``feeds``, or of the three rate feeds, ready for parsing."""
+    return for_parsing(read_raw(spark, data_dir, feeds or RATE_FEEDS))
+
+
+def staged(spark: SparkSession, data_dir: str, *feeds: str) -> dict[str, DataFrame]:
+    """The staged rates of ``feeds``, or of the three rate feeds."""
+    return staging.stage_rates(documents(spark, data_dir, *feeds))
+
+
+def offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every file that a run has offered to the loader."""
+    return read_table(spark, data_dir, "landing_files")
 
 
 def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:

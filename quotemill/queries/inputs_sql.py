@@ -70,7 +70,7 @@ def price(text: str) -> str:
 
 def whole_number(text: str) -> str:
     """Text as a 32-bit integer; null if it is none."""
-    form = r"'\s*[+-]?\d+(\.0*)?\s*'"
+    form = r"'\s*[+-]?\d+\s*'"
     return f"CASE WHEN regexp_full_match({text}, {form}) THEN TRY_CAST({text} AS INTEGER) END"
 
 

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.feeds import RATE_FEEDS
 from quotemill.jobs.land import land_pulls
-from quotemill.jobs.load import Load, load_offers, log_outcomes
+from quotemill.jobs.load import begin_load, load_offers, report_outcomes
 from quotemill.jobs.marts import rebuild_daily_rates
+from quotemill.jobs.quality import read_report
 from quotemill.jobs.refresh import load_every_feed, refresh
-from quotemill.plans import ingest, staging
+from quotemill.plans import ingest
 from quotemill.plans.quality import checked_spreads
+from quotemill.plans.staging import stage_rates
 from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
 from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import read_raw, read_table
+from quotemill.sources.tables import for_parsing, read_raw, read_table
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -28,17 +30,24 @@ def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_pulls(warehouse, pulls, f"{warehouse.root}/landing_zone")
 
 
+def pull_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each feed's successive failed pulls into outages, and tell which have ended."""
+    pulls = read_table(spark, data_dir, "feed_pulls")
+    return ingest.outages(materialize(ingest.judged_pulls(pulls)))
+
+
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the offered files into the raw tables, each name once, and return the new documents."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
-    return load_offers(warehouse, read_table(spark, data_dir, "landing_files")).added.drop("id")
+    return load_offers(warehouse, inputs.offers(spark, data_dir)).added.drop("id")
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log whether each offered file is inserted, skipped, refused as malformed or ignored."""
-    screened = materialize(ingest.screen_offers(read_table(spark, data_dir, "landing_files")))
+    screened = materialize(ingest.screen_offers(inputs.offers(spark, data_dir)))
     outcomes = ingest.load_outcomes(screened, read_raw(spark, data_dir))
-    logged, _ = log_outcomes(Warehouse.temporary(spark), outcomes)
+    logged = Warehouse.temporary(spark).load_log.append(outcomes)
+    report_outcomes(logged)
     return logged.drop("offered_at")
 
 
@@ -46,36 +55,31 @@ def load_resume_after_stop(
     spark: SparkSession, data_dir: str, stopped_at: datetime = inputs.start_of(AS_OF)
 ) -> DataFrame:
     """Stop a load before it records its success, start it again, and count what each one added."""
-    offers = read_table(spark, data_dir, "landing_files")
+    offers = inputs.offers(spark, data_dir)
     stopped = inputs.warehouse_with_raw(spark, data_dir)
-    at_first = stopped.read_raw()
-    Load(stopped, offers.where(F.col("offered_at") < stopped_at)).store()
+    at_start = stopped.raw_versions()
+    with begin_load(stopped, offers.where(F.col("offered_at") < stopped_at)) as unrecorded:
+        unrecorded.store()
 
     restarted = Warehouse(spark, stopped.root)
-    at_restart = restarted.read_raw()
+    at_restart = restarted.raw_versions()
+    added_first = restarted.raw_added_since(at_start)
     load_offers(restarted, offers)
-
-    states = {"at_first": at_first, "at_restart": at_restart, "documents": restarted.read_raw()}
-    return ingest.document_counts(states).select(
-        "feed",
-        "market_id",
-        "documents",
-        (F.col("at_restart") - F.col("at_first")).alias("added_first"),
-        (F.col("documents") - F.col("at_restart")).alias("added_second"),
-        "last_file",
+    return ingest.document_counts(
+        {
+            "documents": restarted.read_raw(),
+            "added_first": added_first,
+            "added_second": restarted.raw_added_since(at_restart),
+        }
     )
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Run the whole refresh; return the spreads with their anomaly flags and check statuses."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
-    offers = read_table(spark, data_dir, "landing_files")
-    refresh(warehouse, lambda _: offers, as_of, inputs.end_of(as_of))
-    return checked_spreads(
-        warehouse.daily_spreads.read().drop("calculated_at"),
-        warehouse.spread_anomalies.read(),
-        warehouse.quality_report.read(),
-    )
+    refresh(warehouse, lambda _: inputs.offers(spark, data_dir), as_of, inputs.end_of(as_of))
+    spreads = warehouse.daily_spreads.read().drop("calculated_at")
+    return checked_spreads(spreads, warehouse.spread_anomalies.read(), read_report(warehouse))
 
 
 def refresh_with_feed_down(
@@ -84,11 +88,11 @@ def refresh_with_feed_down(
     """Load while one feed cannot be reached, and build the daily rates from what there is."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
 
-    def offers_of(feed: str) -> DataFrame:
-        if feed == down:
-            raise ConnectionError(f"the files of feed {feed} cannot be reached")
-        return read_table(spark, data_dir, "landing_files")
+    def offers_of(feeds: Sequence[str]) -> DataFrame:
+        if down in feeds:
+            raise ConnectionError(f"the files of feed {down} cannot be reached")
+        return inputs.offers(spark, data_dir)
 
     load_every_feed(warehouse, offers_of)
-    staged = staging.stage({feed: warehouse.documents(feed) for feed in RATE_FEEDS})
+    staged = stage_rates(for_parsing(warehouse.rate_documents()))
     return rebuild_daily_rates(warehouse, staged, as_of)

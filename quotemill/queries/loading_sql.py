@@ -18,6 +18,27 @@ WHERE feed IN {FEEDS} AND http_status < 400 AND {is_json("body")}
 GROUP BY ALL
 """
 
+PULL_OUTAGES = f"""
+WITH judged AS (
+    SELECT *, coalesce(http_status < 400 AND {is_json("body")}, false) AS has_landed
+    FROM feed_pulls WHERE feed IN {FEEDS}
+),
+spells AS (
+    SELECT *, count(*) FILTER (has_landed) OVER (
+        PARTITION BY market_id, feed ORDER BY fetched_at DESC, pull_id DESC
+    ) AS spell
+    FROM judged
+)
+SELECT market_id, feed,
+    min(fetched_at) FILTER (NOT has_landed) AS first_failure,
+    max(fetched_at) FILTER (NOT has_landed) AS last_failure,
+    count(*) FILTER (NOT has_landed) AS failed_pulls,
+    count(*) FILTER (http_status IS NULL OR http_status IN (429, 500, 502, 503, 504))
+    AS retryable_pulls,
+    max(fetched_at) FILTER (has_landed) AS recovered_at
+FROM spells GROUP BY market_id, feed, spell HAVING failed_pulls > 0
+"""
+
 _OUTCOMES = f"""
 loaded AS ({STORED_DOCUMENTS}),
 screened AS (
@@ -44,7 +65,9 @@ added AS (
     FROM outcomes WHERE status = 'inserted'
 )"""
 
-LOAD_OUTCOMES = f"WITH {_OUTCOMES} SELECT offer_id, market_id, feed, file_name, status FROM outcomes"
+LOAD_OUTCOMES = f"""
+WITH {_OUTCOMES} SELECT offer_id, market_id, feed, file_name, status FROM outcomes
+"""
 
 LOAD_RAW_FILES = f"WITH {_OUTCOMES} SELECT * EXCLUDE (id) FROM added"
 

@@ -11,10 +11,10 @@ from quotemill.feeds import RATE_FEEDS
 from quotemill.jobs import marts as jobs
 from quotemill.jobs import quality
 from quotemill.jobs.refresh import rebuild_and_check
-from quotemill.plans import dashboard, marts
+from quotemill.plans import dashboard, lineage, marts
 from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
-from quotemill.sources.tables import read_raw_for_parsing
+from quotemill.sources.tables import read_raw
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -33,7 +33,8 @@ def daily_spreads_mart(
 ) -> DataFrame:
     """Write the daily rates, and from them the spread of the parallel over the official rate."""
     warehouse = _with_daily_rates(spark, data_dir, as_of)
-    return jobs.rebuild_daily_spreads(warehouse, calculated_at or inputs.end_of(as_of), strict=strict)
+    instant = calculated_at or inputs.end_of(as_of)
+    return jobs.rebuild_daily_spreads(warehouse, instant, strict=strict)
 
 
 def spread_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -42,10 +43,18 @@ def spread_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return quality.flag_anomalies(Warehouse.temporary(spark), spreads)
 
 
-def quality_report(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Run the 22 checks on each market's staged rows and marts, and write the report."""
-    raw = read_raw_for_parsing(spark, data_dir, RATE_FEEDS)
-    return rebuild_and_check(Warehouse.temporary(spark), raw, as_of, inputs.end_of(as_of))
+def quality_report(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, *, gate: bool = False
+) -> DataFrame:
+    """Run the 22 checks on each market's staged rows and marts, and write the report.
+
+    With ``gate`` a check with status error raises ``QualityError``; warnings are only logged.
+    """
+    raw = read_raw(spark, data_dir, RATE_FEEDS)
+    report = rebuild_and_check(Warehouse.temporary(spark), raw, as_of, inputs.end_of(as_of))
+    if gate:
+        quality.enforce(quality.findings(report))
+    return report
 
 
 def replay_marts_as_of(
@@ -56,7 +65,7 @@ def replay_marts_as_of(
 ) -> DataFrame:
     """Rebuild the spreads as they stood before ``cutoff``, and show which have changed since."""
     warehouse = Warehouse.temporary(spark)
-    return jobs.replay_spreads(warehouse, inputs.staged(spark, data_dir), cutoff, as_of)
+    return jobs.replay_spreads(warehouse, inputs.documents(spark, data_dir), cutoff, as_of)
 
 
 def incremental_rates_merge(
@@ -64,10 +73,10 @@ def incremental_rates_merge(
 ) -> DataFrame:
     """Store the daily rates of an earlier day, merge in what came since, and return the changes."""
     warehouse = Warehouse.temporary(spark)
-    staged = inputs.staged(spark, data_dir)
+    raw = inputs.documents(spark, data_dir)
     is_new = F.col("ingested_at") >= inputs.start_of(stored_as_of + timedelta(days=1))
-    earlier = {feed: rows.where(~is_new) for feed, rows in staged.items()}
-    arrivals = {feed: rows.where(is_new) for feed, rows in staged.items()}
+    earlier = {feed: documents.where(~is_new) for feed, documents in raw.items()}
+    arrivals = {feed: documents.where(is_new) for feed, documents in raw.items()}
     jobs.merge_daily_rates(warehouse, earlier, stored_as_of)
     return jobs.merge_daily_rates(warehouse, arrivals, as_of)
 
@@ -97,6 +106,16 @@ def fill_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     return dashboard.fill_coverage(_daily_rates(spark, data_dir, as_of))
 
 
+def rate_lineage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Trace every value of the daily table to the day and the file that it came from."""
+    return lineage.rate_sources(marts.observations(inputs.staged(spark, data_dir)), as_of)
+
+
+def stale_rate_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which an old file, loaded late, displaced a later pull's value."""
+    return lineage.stale_overrides(marts.rate_reports(inputs.staged(spark, data_dir)))
+
+
 def cross_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Derive the daily rate between a market's two currencies, official and parallel."""
     return marts.cross_rates(_daily_rates(spark, data_dir, as_of))

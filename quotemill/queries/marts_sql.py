@@ -216,6 +216,42 @@ SELECT market_id, month, rate, count(*) AS days,
 FROM labelled GROUP BY ALL
 """
 
+_REPORTS = """
+reports AS (
+    SELECT market_id, fecha_local, 'bcra_oficial' AS rate, valor, source_file, ingested_at
+    FROM staged_official
+    UNION ALL SELECT market_id, fecha_local, 'dolar_blue', venta, source_file, ingested_at
+    FROM staged_parallel WHERE casa = 'blue'
+    UNION ALL SELECT market_id, fecha_local, 'mxn_fix', valor, source_file, ingested_at
+    FROM staged_series WHERE id_serie = 'SF60653'
+),
+last_loaded AS (
+    SELECT DISTINCT ON (market_id, fecha_local, rate) * FROM reports
+    ORDER BY ingested_at DESC, source_file DESC, valor DESC NULLS LAST
+)"""
+
+RATE_LINEAGE = f"""
+WITH {marts()}, {_REPORTS},
+listed AS (UNPIVOT daily_rates ON bcra_oficial, dolar_blue, mxn_fix INTO NAME rate VALUE valor)
+SELECT market_id, fecha, rate, valor, fecha_local AS source_day, source_file, ingested_at
+FROM listed JOIN last_loaded USING (market_id, rate, valor)
+WHERE fecha - fecha_local BETWEEN 0 AND 3
+QUALIFY fecha_local = max(fecha_local) OVER (PARTITION BY market_id, fecha, rate)
+"""
+
+STALE_RATE_OVERRIDES = f"""
+WITH {RAW}, {STAGING}, {_REPORTS},
+last_pulled AS (
+    SELECT DISTINCT ON (market_id, fecha_local, rate) * FROM reports
+    ORDER BY source_file DESC, valor DESC NULLS LAST
+)
+SELECT market_id, fecha_local AS fecha, rate,
+    last_loaded.valor AS stale_valor, last_loaded.source_file AS stale_file,
+    last_pulled.valor AS newest_valor, last_pulled.source_file AS newest_file
+FROM last_loaded JOIN last_pulled USING (market_id, fecha_local, rate)
+WHERE last_loaded.valor IS DISTINCT FROM last_pulled.valor
+"""
+
 CROSS_RATES = f"""
 WITH {marts()}
 SELECT market_id, fecha,

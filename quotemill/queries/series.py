@@ -42,6 +42,11 @@ def missing_day_runs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
     return series.missing_day_runs(inputs.day_values(spark, data_dir), as_of)
 
 
+def fill_error_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how wrong a value is when carried for one to seven days, to choose a gap limit."""
+    return series.fill_errors(inputs.day_values(spark, data_dir))
+
+
 def lookback_window(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = 7
 ) -> DataFrame:

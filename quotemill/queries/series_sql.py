@@ -64,6 +64,20 @@ SELECT series_id, min(fecha) AS first_day, max(fecha) AS last_day,
 FROM calendar WHERE valor IS NULL GROUP BY series_id, island
 """
 
+FILL_ERROR_BY_AGE = f"""
+WITH {DAY_VALUES},
+trials AS (
+    SELECT series_id, CAST(actual.fecha - carried.fecha AS INTEGER) AS age_days,
+        abs({percent_over("carried.valor", "actual.valor")}) AS error_pct
+    FROM day_values AS actual JOIN day_values AS carried USING (series_id)
+    WHERE actual.valor > 0 AND carried.valor > 0 AND actual.fecha - carried.fecha BETWEEN 1 AND 7
+)
+SELECT series_id, age_days, count(*) AS days,
+    CAST(median(CAST(error_pct AS DOUBLE)) AS DECIMAL(21, 3)) AS median_error_pct,
+    max(error_pct) AS max_error_pct
+FROM trials GROUP BY ALL
+"""
+
 LOOKBACK_WINDOW = f"""
 SELECT series_id, fecha_local, last(valor {_NEWEST_LAST}) AS valor,
     CAST({TODAY} - fecha_local AS INTEGER) AS days_back, count(DISTINCT raw_id) AS pulls,

@@ -83,5 +83,5 @@ def market_spread_clusters(spark: SparkSession, data_dir: str, clusters: int = 4
     """Group markets by the level and swing of their spread, so they can share alert settings."""
     profiles = spreads.profiles(inputs.day_spreads(spark, data_dir))
     clustered = k_means(profiles, ["median_spread", "mad"], clusters)
-    center = F.col("center")
-    return clustered.withColumns({"center_median": center[0], "center_mad": center[1]}).drop("center")
+    centers = {"center_median": F.col("center")[0], "center_mad": F.col("center")[1]}
+    return clustered.withColumns(centers).drop("center")

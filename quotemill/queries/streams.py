@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import RATE_FEEDS
 from quotemill.operators.changes import union_labelled
 from quotemill.queries import inputs
+from quotemill.queries.inputs import AS_OF
 from quotemill.sources.tables import stream_table
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming import documents, quotes
@@ -24,12 +25,11 @@ def stream_load_files(
 ) -> DataFrame:
     """Load files as they are offered, each name once, and list the documents that were added."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
-    versions = {feed: table.version() for feed, table in warehouse.raw.items()}
+    versions = warehouse.raw_versions()
     offers = stream_table(spark, data_dir, "landing_files", files_per_batch)
     finish(documents.load_files(warehouse, offers))
-    added = {feed: warehouse.raw[feed].appended_after(version) for feed, version in versions.items()}
     length = F.char_length("raw_payload").cast("bigint").alias("payload_length")
-    return union_labelled(added, "feed").select(
+    return union_labelled(warehouse.raw_added_since(versions), "feed").select(
         "feed", "market_id", "source_file", "ingested_at", length
     )
 
@@ -45,7 +45,7 @@ def stream_latest_quotes(
 
 
 def stream_daily_spreads(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, as_of: date = inputs.AS_OF
+    spark: SparkSession, data_dir: str, files_per_batch: int | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep the daily spreads current while three feeds stream in, late and restated included."""
     warehouse = Warehouse.temporary(spark)
@@ -103,4 +103,6 @@ def _quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None) ->
 
 
 def _raw(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> dict[str, DataFrame]:
-    return {feed: stream_table(spark, data_dir, f"raw_{feed}", files_per_batch) for feed in RATE_FEEDS}
+    return {
+        feed: stream_table(spark, data_dir, f"raw_{feed}", files_per_batch) for feed in RATE_FEEDS
+    }

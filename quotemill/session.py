@@ -14,16 +14,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-
-def build_session(name: str = "quotemill") -> SparkSession:
-    """A session for the command line. The master and all sizes come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+# No result depends on these; they only save time.
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark's default encoding of timestamps has no statistics, so filters on time skip no file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every column takes longer than building the plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is compiled once, and not again for every stream and repeated job.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master and sizes are the cluster's."""
+    return SparkSession.builder.appName("quotemill").config(map=_SETTINGS)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -5,6 +5,8 @@ They go through the session's Hadoop configuration, so they work wherever Spark
 
 from __future__ import annotations
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -27,16 +29,22 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make the new folder ``parent/name``, which is removed when the application ends."""
-    folder = f"{parent.rstrip('/')}/{name}"
-    filesystem, path = _resolve(spark, folder)
-    if filesystem.exists(path) or not filesystem.mkdirs(path):
-        raise OSError(f"cannot make a new folder at {folder}")
-    filesystem.deleteOnExit(path)
-    return folder
+class TemporaryFolder:
+    """A folder newly made under ``parent``, which is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.location = f"{parent.rstrip('/')}/quotemill-{uuid.uuid4().hex}"
+        self._filesystem, self._path = _resolve(spark, self.location)
+        if self._filesystem.exists(self._path) or not self._filesystem.mkdirs(self._path):
+            raise OSError(f"cannot make a new folder at {self.location}")
+        self._filesystem.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now. Its parent, and whatever else is in there, stays."""
+        self._filesystem.delete(self._path, True)
+        self._filesystem.cancelDeleteOnExit(self._path)
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

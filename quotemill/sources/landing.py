@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -14,31 +14,41 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, require_feed
+from quotemill.operators.partitioning import task_count
 from quotemill.session import ship_with_tasks
 from quotemill.sources.filesystem import anything_matches, full_uri
+from quotemill.sources.scratch import materialize
 from quotemill.sources.stored import empty_frame
-from quotemill.sources.tables import SCHEMAS
 
 logger = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_PATH = ["market_id", "feed", "file_name"]
 
 
 def write_documents(documents: DataFrame, root: str) -> DataFrame:
     """Store each row's ``body`` as a UTF-8 file when the result, the other columns, is computed.
 
     The executors write the files. Each appears under its name only when it is whole, and a task
-    that runs twice writes the same bytes twice.
+    that runs twice writes the same bytes twice. Making a file costs far more than its few bytes
+    suggest, so the rows are dealt over all tasks whatever their size.
     """
-    uri = full_uri(documents.sparkSession, root).replace("s3a://", "s3://", 1)
-    return documents.mapInArrow(partial(_write_files, uri), documents.drop("body").schema)
+    spark = documents.sparkSession
+    uri = full_uri(spark, root).replace("s3a://", "s3://", 1)
+    dealt = documents.repartition(task_count(spark), *_FILE_PATH)
+    return dealt.mapInArrow(partial(_write_files, uri), documents.drop("body").schema)
 
 
-def read_landing_zone(spark: SparkSession, root: str, feed: str, offered_at: datetime) -> DataFrame:
-    """The files of ``feed`` in every market's folder under ``root``, as offers to the loader."""
-    files = _read_files(spark, f"{root}/*/{require_feed(feed)}")
-    return _as_offers(files, _market_in_path(), F.lit(feed), F.lit(offered_at))
+def read_landing_zone(
+    spark: SparkSession, root: str, feeds: Sequence[str], offered_at: datetime
+) -> DataFrame:
+    """The files of ``feeds`` in every market's folder under ``root``, as offers to the loader.
+
+    Each file is read once, now, so the loader stores the very text that it has validated.
+    """
+    files = _read_files(spark, _feed_folders(root, feeds))
+    return materialize(_as_offers(files, _market_in_path(), _path_part(-2), F.lit(offered_at)))
 
 
 def read_feed_folder(
@@ -46,15 +56,19 @@ def read_feed_folder(
 ) -> DataFrame:
     """The files in one folder of any name, as one market's offers to the loader."""
     name = F.lit(require_feed(feed))
-    return _as_offers(_read_files(spark, folder), F.lit(market_id), name, F.lit(offered_at))
+    files = _read_files(spark, folder)
+    return materialize(_as_offers(files, F.lit(market_id), name, F.lit(offered_at)))
 
 
 def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The files of all feeds as they land, each offered at the time it was written."""
-    pattern = f"{root}/*/{{{','.join(FEEDS)}}}"
+    """The files of all feeds as they land, each offered at the time of its micro-batch."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("pathGlobFilter", "*.json").load(pattern)
-    return _as_offers(files, _market_in_path(), _path_part(-2), F.col("modificationTime"))
+    files = reader.option("pathGlobFilter", "*.json").load(_feed_folders(root, FEEDS))
+    return _as_offers(files, _market_in_path(), _path_part(-2), F.current_timestamp())
+
+
+def _feed_folders(root: str, feeds: Sequence[str]) -> str:
+    return f"{root}/*/{{{','.join(map(require_feed, feeds))}}}"
 
 
 def _read_files(spark: SparkSession, folders: str) -> DataFrame:
@@ -90,7 +104,7 @@ def _path_part(position: int) -> Column:
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = FileSystem.from_uri(uri)
     for batch in batches:
-        files = batch.select(["market_id", "feed", "file_name", "body"]).to_pylist()
+        files = batch.select([*_FILE_PATH, "body"]).to_pylist()
         folders = [f"{root}/{file['market_id']}/{file['feed']}" for file in files]
         for folder in set(folders):
             filesystem.create_dir(folder)

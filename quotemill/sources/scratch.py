@@ -3,33 +3,55 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources.filesystem import make_temporary_folder
+from quotemill.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder that every executor can reach and that lasts as long as the session."""
-    return make_temporary_folder(spark, _shared_folder(spark), f"quotemill-{uuid.uuid4().hex}")
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new, empty folder that every executor can reach."""
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared and not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return TemporaryFolder(spark, shared or f"file:{tempfile.gettempdir()}")
+
+
+class Scratch:
+    """A place for tables that a job reads more than once.
+
+    They last as long as the application or, if this is used in a ``with`` block, as the block.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._folder = scratch_folder(spark)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._folder.remove()
+
+    def keep(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, and read them back from shared storage."""
+        path = f"{self._folder.location}/{name}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and read them back from shared storage, for plans that use them twice."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` now, for a result that uses them twice and outlives the call."""
+    return Scratch(rows.sparkSession).keep("rows", rows)
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors during a block. Lost parts are recomputed from their source."""
+    """Keep ``rows`` on the executors during a block. Lost parts are computed again."""
     if rows.is_cached:
         yield rows
         return
@@ -38,13 +60,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.startswith("local"):
-        return f"file:{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -1,8 +1,8 @@
 """A written table: a folder with one numbered subfolder for each Parquet write.
 
 Writing in place cannot be repeated safely. An overwrite deletes the old rows before the new ones
-exist, and an append that stops midway leaves some of its files behind. Here every write goes to a
-new subfolder and counts once Spark has put its ``_SUCCESS`` marker there::
+exist, and an append that is killed leaves task output behind which the next append commits too.
+Here every write goes to a new subfolder and counts once Spark has put ``_SUCCESS`` there::
 
     daily_rates/00000001-full-9c1f02ab/      the whole table
     daily_rates/00000002-upsert-52d0e7c4/    only the rows that changed since
@@ -25,6 +25,9 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from quotemill.operators.latest import latest_by
 from quotemill.sources.filesystem import matching_paths
 
+# A table with a key is rewritten whole after this many upserts, which keeps reading it cheap.
+MAX_UPSERTS = 24
+
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _DELETED = "_deleted"
 _FINISHED_WRITE = re.compile(
@@ -69,6 +72,11 @@ class Table:
         """The number of the last write; 0 before the first."""
         return max((write.number for write in self._writes()), default=0)
 
+    def last_batch_id(self) -> int | None:
+        """The micro-batch that wrote to the table last, if any did."""
+        batch_ids = [write.batch_id for write in self._writes() if write.batch_id is not None]
+        return batch_ids[-1] if batch_ids else None
+
     def read(self) -> DataFrame:
         """The rows of the table as it is now."""
         writes = self._live_writes()
@@ -81,21 +89,24 @@ class Table:
         later = [write for write in self._writes() if write.number > version]
         return self._scan([write.path for write in later if write.kind == _APPEND])
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream. The table must have been given a ``schema``."""
+        return self.spark.readStream.schema(self._schema).parquet(f"{self.path}/*-{_APPEND}-*")
+
     def replace(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._write(rows, _FULL, batch_id)
-        return self.read()
+        return self._scan([self._write(rows, _FULL, batch_id)])
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        return self.spark.read.schema(rows.schema).parquet(self._write(rows, _APPEND, batch_id))
+        return self._scan([self._write(rows, _APPEND, batch_id)])
 
     def upsert(
         self, rows: DataFrame, *, deleted: str | None = None, batch_id: int | None = None
     ) -> None:
-        """Insert or replace ``rows`` by key, at a cost that does not depend on the table's size.
+        """Insert or replace ``rows`` by key, writing only them.
 
         ``deleted`` names an extra boolean column; rows that have it set remove their key instead.
         """
@@ -105,28 +116,27 @@ class Table:
             marked = rows.withColumn(_DELETED, F.lit(False))
         else:
             marked = rows.withColumnRenamed(deleted, _DELETED)
-        if self.exists():
+        earlier_writes = len(self._live_writes())
+        if earlier_writes:
             self._write(marked, _UPSERT, batch_id)
         else:
             self._write(marked.where(~F.col(_DELETED)).drop(_DELETED), _FULL, batch_id)
+        if earlier_writes >= MAX_UPSERTS:
+            self.plain_folder()
 
-    def compact(self) -> None:
-        """Fold the appends and upserts into one write, which is faster to read."""
-        if len(self._live_writes()) > 1:
+    def plain_folder(self) -> str:
+        """A folder of plain Parquet files that is the whole table, written first if need be."""
+        if len(self._live_writes()) != 1:
             self.replace(self.read(), batch_id=self.last_batch_id())
+        return self._live_writes()[0].path
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to clear."""
         live = self._live_writes()
-        return [write.path for write in self._writes() if write < live[0]] if live else []
-
-    def last_batch_id(self) -> int | None:
-        """The micro-batch that wrote to the table last, if any did."""
-        batch_ids = [write.batch_id for write in self._writes() if write.batch_id is not None]
-        return batch_ids[-1] if batch_ids else None
+        return [write.path for write in self._writes() if write not in live]
 
     def follow(self, view: str, model: Callable[[DataFrame], DataFrame]) -> None:
-        """Offer ``model`` of this table as a temporary SQL view that each write brings up to date."""
+        """Offer ``model`` of this table as a temporary view that each write brings up to date."""
         self._views[view] = model
         model(self.read()).createOrReplaceTempView(view)
 

@@ -5,7 +5,7 @@ Schemas are declared, so opening a table starts no job and a stream needs no sam
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,11 +51,8 @@ def read_raw(
     return {feed: read_table(spark, data_dir, f"raw_{feed}") for feed in feeds}
 
 
-def read_raw_for_parsing(
-    spark: SparkSession, data_dir: str, feeds: Iterable[str] = FEEDS
-) -> dict[str, DataFrame]:
-    """The raw tables, partitioned so that every core has payloads to parse."""
-    raw = read_raw(spark, data_dir, feeds)
+def for_parsing(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Scans of raw tables, partitioned so that every core has payloads to parse."""
     return {feed: use_all_cores(documents, "id") for feed, documents in raw.items()}
 
 

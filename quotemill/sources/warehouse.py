@@ -6,8 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.feeds import FEEDS
-from quotemill.operators.partitioning import use_all_cores
+from quotemill.feeds import FEEDS, RATE_FEEDS
 from quotemill.session import in_parallel
 from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.stored import Table
@@ -36,7 +35,8 @@ _LIVE_SCHEMAS = {
     ),
     "bars": (
         "market_id bigint, casa string, window_start timestamp, quotes bigint, "
-        f"opening {_BAR_END}, closing {_BAR_END}, low_venta decimal(12,4), high_venta decimal(12,4)"
+        f"opening {_BAR_END}, closing {_BAR_END}, "
+        "low_venta decimal(12,4), high_venta decimal(12,4)"
     ),
     "check_counts": (
         "window_start timestamp, quotes bigint, null_casa bigint, null_fecha_utc bigint, "
@@ -64,13 +64,15 @@ class Warehouse:
         self.raw = {feed: Table(spark, f"{root}/raw/{feed}", schema=RAW_SCHEMA) for feed in FEEDS}
 
         self.observations = self._table("marts/observations", "market_id", "fecha")
+        self.merged_versions = self._table("marts/merged_versions")
         self.daily_rates = self._table("marts/daily_rates", "market_id", "fecha")
         self.daily_spreads = self._table("marts/daily_spreads", "market_id", "fecha")
         self.replayed_spreads = self._table("marts/replayed_spreads")
         self.catalog = self._table("marts/catalog")
         self.value_versions = self._table("marts/value_versions")
 
-        self.quality_report = self._table("quality/report")
+        self.critical_report = self._table("quality/critical_report")
+        self.anomaly_report = self._table("quality/anomaly_report")
         self.spread_anomalies = self._table("quality/spread_anomalies")
         self.malformed_files = self._table("quarantine/malformed_files")
         self.rejected_values = self._table("quarantine/rejected_values")
@@ -90,21 +92,29 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the cluster's shared folder, gone when the application ends."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark).location)
 
     def import_raw(self, raw: Mapping[str, DataFrame]) -> Warehouse:
-        """Start the raw tables as copies of existing ones. Tables that have begun are left alone."""
+        """Start the raw tables as copies of existing ones. Those that have begun are left alone."""
         missing = [feed for feed in raw if not self.raw[feed].exists()]
         in_parallel(self.spark, lambda feed: self.raw[feed].append(raw[feed]), missing)
         return self
 
     def read_raw(self) -> dict[str, DataFrame]:
-        """The raw tables as they are now, by feed."""
+        """The four raw tables as they are now, by feed."""
         return {feed: table.read() for feed, table in self.raw.items()}
 
-    def documents(self, feed: str) -> DataFrame:
-        """The raw table of ``feed``, partitioned so that every core has payloads to parse."""
-        return use_all_cores(self.raw[feed].read(), "id")
+    def rate_documents(self) -> dict[str, DataFrame]:
+        """The three raw tables that the marts are built from."""
+        return {feed: self.raw[feed].read() for feed in RATE_FEEDS}
+
+    def raw_versions(self) -> dict[str, int]:
+        """How far each raw table has come, for a later ``raw_added_since``."""
+        return {feed: table.version() for feed, table in self.raw.items()}
+
+    def raw_added_since(self, versions: Mapping[str, int]) -> dict[str, DataFrame]:
+        """The documents of each feed in ``versions`` that were loaded after that version."""
+        return {feed: self.raw[feed].appended_after(version) for feed, version in versions.items()}
 
     def progress_folder(self, stream: str) -> str:
         """Where the stream of that name saves how far it has read."""

@@ -21,6 +21,8 @@ from quotemill.sources.warehouse import Warehouse
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_POLL_SECONDS = 5
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -56,7 +58,7 @@ class MicroBatch:
     def merge(
         self, table: Table, fresh: DataFrame, combine: Transform, *, time: str | None = None
     ) -> None:
-        """Upsert ``fresh``, after ``combine`` has made one row of it and the stored one of each key.
+        """Upsert ``fresh``, once ``combine`` has made one row of each and the stored one.
 
         With a ``time`` column of the key, stored files outside the batch's span are not read.
         """
@@ -85,7 +87,7 @@ def start(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    handle: Callable[[MicroBatch], None],
+    handle: Callable[[MicroBatch], object],
     every: str | None,
 ) -> StreamingQuery:
     """Start ``stream``, or resume it where the one of that ``name`` stopped.
@@ -105,12 +107,12 @@ def start(
 
 def finish(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     """Wait until the queries have ended. If one fails, stop the others and raise its error."""
-    queries = [queries] if isinstance(queries, StreamingQuery) else queries
+    running = [queries] if isinstance(queries, StreamingQuery) else queries
     try:
-        for query in queries:
-            query.awaitTermination()
+        while running:
+            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
     finally:
-        for query in queries:
+        for query in running:
             query.stop()
 
 

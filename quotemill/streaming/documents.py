@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.documents import allow_repeated_keys
@@ -17,6 +16,7 @@ from quotemill.operators.partitioning import use_all_cores
 from quotemill.operators.runs import merge_sessions, session_pieces
 from quotemill.plans import marts, staging
 from quotemill.plans.payloads import FEED_KEY, MAX_SILENCE
+from quotemill.plans.quotes import identified
 from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.batches import MicroBatch, rows_of, start
@@ -34,37 +34,54 @@ def keep_latest_quotes(
 ) -> StreamingQuery:
     """Keep ``latest_quotes`` at the most recently loaded quote of each market, type and day."""
     table = warehouse.latest_quotes
+    order = ["ingested_at", "source_file", "venta", "compra", "fecha_utc"]
+    columns = [*table.key, "compra", "venta", "fecha_utc", "ingested_at", "source_file"]
 
     def newest(quotes: DataFrame) -> DataFrame:
-        return latest_by(quotes, table.key, ["ingested_at", "source_file", "venta", "compra", "fecha_utc"])
+        return latest_by(quotes.select(columns), ["market_id", "fecha_local", "casa"], order)
 
     def handle(batch: MicroBatch) -> None:
-        quotes = staging.stage_parallel(use_all_cores(batch.rows, "id"))
-        dated = quotes.where(F.col("casa").isNotNull() & F.col("fecha_utc").isNotNull())
-        batch.merge(table, newest(dated.select(table.read().columns)), newest, time="fecha_local")
+        quotes = identified(staging.stage_parallel(use_all_cores(batch.rows, "id")))
+        batch.merge(table, newest(quotes), newest, time="fecha_local")
 
-    allow_repeated_keys(warehouse.spark)
+    allow_repeated_keys(snapshots.sparkSession)
     return start(warehouse, "latest_quotes", snapshots, handle, every)
 
 
 def keep_daily_spreads(
-    warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date, every: str | None = None
+    warehouse: Warehouse,
+    raw: Mapping[str, DataFrame],
+    as_of: date | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``live_spreads`` equal to the spreads mart of all documents seen so far.
 
     A batch updates the stored observations, and the markets in it are then rebuilt from theirs.
-    No document is parsed twice and other markets are left alone.
+    No document is parsed twice, and other markets are left alone until the calendar moves on:
+    without an ``as_of`` it ends on the day of the batch.
     """
+    known, table = warehouse.live_observations, warehouse.live_spreads
+    built_through = None
 
-    def handle(batch: MicroBatch) -> None:
-        with cached(marts.newest_reports(batch.rows)) as fresh:
-            batch.merge(warehouse.live_observations, fresh, marts.newest_reports, time="fecha")
-            touched = fresh.select("market_id").distinct()
-            observed = fresh if batch.is_first else rows_of(warehouse.live_observations, touched)
-            spreads = marts.daily_spreads(marts.daily_rates(observed, as_of))
-            batch.revise(warehouse.live_spreads, spreads, touched)
+    def spreads(observed: DataFrame, day: date) -> DataFrame:
+        return marts.daily_spreads(marts.daily_rates(observed, day))
 
-    return start(warehouse, "daily_spreads", marts.rate_reports(staging.stage(raw)), handle, every)
+    def handle(batch: MicroBatch) -> None:
+        nonlocal built_through
+        day = as_of or datetime.now(UTC).date()
+        fresh = marts.newest_reports(batch.rows)
+        if day == built_through:
+            with cached(fresh):
+                batch.merge(known, fresh, marts.newest_reports, time="fecha")
+                touched = fresh.select("market_id").distinct()
+                batch.revise(table, spreads(rows_of(known, touched), day), touched)
+        else:
+            batch.merge(known, fresh, marts.newest_reports, time="fecha")
+            table.replace(spreads(known.read(), day), batch_id=batch.id)
+            built_through = day
+
+    reports = marts.rate_reports(staging.stage_rates(raw))
+    return start(warehouse, "daily_spreads", reports, handle, every)
 
 
 def keep_feed_sessions(
@@ -77,7 +94,8 @@ def keep_feed_sessions(
         pieces = session_pieces(batch.rows, FEED_KEY, "ingested_at", MAX_SILENCE)
         touched = batch.rows.select(*FEED_KEY).distinct()
         if not batch.is_first:
-            pieces = pieces.unionByName(rows_of(table, touched).withColumnRenamed("documents", "events"))
+            stored = rows_of(table, touched).withColumnRenamed("documents", "events")
+            pieces = pieces.unionByName(stored)
         sessions = merge_sessions(pieces, FEED_KEY, MAX_SILENCE)
         batch.revise(table, sessions.withColumnRenamed("events", "documents"), touched)
 

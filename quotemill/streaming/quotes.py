@@ -15,7 +15,7 @@ from quotemill.operators.ordering import Ordering, running_sum
 from quotemill.operators.partitioning import look_up
 from quotemill.plans.marts import SIGMAS
 from quotemill.plans.quality import critical_quote_checks
-from quotemill.plans.quotes import QUOTE_SERIES, identified
+from quotemill.plans.quotes import QUOTE_SERIES, by_type_and, identified
 from quotemill.plans.spreads import MARKET, pull_spreads
 from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
@@ -53,13 +53,14 @@ def keep_bars(
     table = warehouse.bars
 
     def combine(bars: DataFrame) -> DataFrame:
-        return bars.groupBy(*table.key).agg(
+        merged = bars.groupBy(*by_type_and("window_start")).agg(
             F.sum("quotes").alias("quotes"),
             F.min("opening").alias("opening"),
             F.max("closing").alias("closing"),
             F.min("low_venta").alias("low_venta"),
             F.max("high_venta").alias("high_venta"),
         )
+        return merged.select(bars.columns)
 
     def handle(batch: MicroBatch) -> None:
         batch.merge(table, combine(batch.rows), combine, time="window_start")
@@ -108,10 +109,9 @@ def check_quotes(
         *(F.count_if(check.selects).alias(fault) for fault, check in checks.items()),
         F.count_if(is_failing).alias("failed"),
     )
-    status = F.when(F.col("failed") > 0, ERROR).otherwise(PASS)
-    report = counts.select(
-        F.col("window.start").alias("window_start"), "quotes", *checks, "failed", status.alias("status")
-    )
+    status = F.when(F.col("failed") > 0, ERROR).otherwise(PASS).alias("status")
+    window_start = F.col("window.start").alias("window_start")
+    report = counts.select(window_start, "quotes", *checks, "failed", status)
 
     def update_counts(batch: MicroBatch) -> None:
         with cached(batch.rows) as rows:
@@ -155,9 +155,10 @@ def raise_spread_alerts(
             tested, history = in_order.scan(pulls, **sums), so_far - own
             if not batch.is_first:
                 stored = rows_of(warehouse.spread_history, pulls.select(*MARKET).distinct())
-                tested, history = look_up(tested, stored, "market_id"), history + past.or_zero()
+                tested, history = look_up(tested, stored, MARKET), history + past.or_zero()
             tested = tested.select(*pulls.columns, *history.aliased("past"))
-            alerts = tested.where((past.count >= min_pulls) & past.excludes(spread, sigmas)).select(
+            is_alert = (past.count >= min_pulls) & past.excludes(spread, sigmas)
+            alerts = tested.where(is_alert).select(
                 *pulls.columns,
                 past.count.alias("history_pulls"),
                 past.mean.alias("media"),
@@ -165,6 +166,7 @@ def raise_spread_alerts(
             )
             # Alerts go first: a repeated batch must not find itself in the history.
             batch.append(warehouse.spread_alerts, alerts)
-            batch.merge(warehouse.spread_history, add_up(pulls.withColumns(own.columns("past"))), add_up)
+            additions = add_up(pulls.withColumns(own.columns("past")))
+            batch.merge(warehouse.spread_history, additions, add_up)
 
     return start(warehouse, "spread_alerts", quotes.drop("compra", "fecha_utc"), handle, every)
