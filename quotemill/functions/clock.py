@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DAY = timedelta(days=1)
@@ -12,12 +12,8 @@ HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)
 SECOND = timedelta(seconds=1)
 
-# The IANA zone names that have no Area/Location form.
-_ONE_WORD_ZONES = (
-    "CET CST6CDT Cuba EET EST EST5EDT Egypt Eire GB GB-Eire GMT GMT+0 GMT-0 GMT0 Greenwich HST "
-    "Hongkong Iceland Iran Israel Jamaica Japan Kwajalein Libya MET MST MST7MDT NZ NZ-CHAT Navajo "
-    "PRC PST8PDT Poland Portugal ROK Singapore Turkey UCT UTC Universal W-SU WET Zulu"
-).split()
+# The IANA names of fixed offsets, which Spark accepts although the JVM does not list them.
+_FIXED_ZONES = ("EST", "GMT+0", "GMT-0", "HST", "MST")
 
 
 def micros(span: timedelta) -> int:
@@ -80,11 +76,12 @@ def wall_clock_to_utc(day: Column, minute: Column | int, zone: Column | str) ->
     a_day_later = F.to_utc_timestamp(F.timestamp_micros(wall + micros(DAY)), zone)
     second = F.timestamp_micros(F.unix_micros(a_day_later) - micros(DAY))
     shows_same_time = F.unix_micros(F.from_utc_timestamp(second, zone)) == wall
-    return F.when(shows_same_time, second).otherwise(first)
+    return F.when((second != first) & shows_same_time, second).otherwise(first)
 
 
 def known_zone(name: Column) -> Column:
     """``name`` if it is exactly an IANA zone name, else null. Offsets and abbreviations are not."""
-    has_iana_form = name.rlike(r"\A(?!SystemV/)[A-Za-z]+/") | name.isin(_ONE_WORD_ZONES)
-    noon = [F.lit(field) for field in (2000, 1, 1, 12, 0, 0)]
-    return F.when(has_iana_form & F.try_make_timestamp(*noon, name).isNotNull(), name)
+    listed = getattr(SparkSession.active()._jvm, "java.time.ZoneId").getAvailableZoneIds()
+    regions = listed.toString().strip("[]").split(", ")
+    names = [region for region in regions if not region.startswith("SystemV/")]
+    return F.when(name.isin(*names, *_FIXED_ZONES), name)

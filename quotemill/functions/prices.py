@@ -31,8 +31,9 @@ def log_return(price: Column, previous: Column) -> Column:
     The prices are divided as whole numbers, which doubles hold exactly. Equal ratios therefore
     give identical returns, and a steady series has a deviation of exactly zero.
     """
-    return F.log(_ten_thousandths(price) / _ten_thousandths(previous))
+    return F.log(ten_thousandths(price) / ten_thousandths(previous))
 
 
-def _ten_thousandths(price: Column) -> Column:
+def ten_thousandths(price: Column) -> Column:
+    """A price with at most four places as a whole number, in a double."""
     return F.rint(price.cast("double") * 10_000)

@@ -44,7 +44,8 @@ def read_iso_date(text: Column) -> Column:
 
 def read_day_first_date(text: Column) -> Column:
     """A real date written DD/MM/YYYY, where day and month may have one digit."""
-    year_first = F.array_join(F.reverse(F.split(text, "/")), "-")
+    day, day_and_month, year = (F.substring_index(text, "/", count) for count in (1, 2, -1))
+    year_first = F.concat_ws("-", year, F.substring_index(day_and_month, "/", -1), day)
     return F.when(text.rlike(_DAY_FIRST_DATE), year_first.try_cast("date"))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, require_feed
 from quotemill.operators.changes import union_labelled
+from quotemill.operators.partitioning import use_all_cores
 from quotemill.plans import ingest
 from quotemill.session import in_parallel, together
 from quotemill.sources.landing import read_feed_folder
@@ -85,7 +86,7 @@ def begin_load(
     stored = {feed: warehouse.raw[require_feed(feed)].read() for feed in feeds}
     offers = offers.where(~F.col("feed").isin([feed for feed in FEEDS if feed not in feeds]))
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep("screened", ingest.screen_offers(offers))
+        screened = scratch.keep("screened", ingest.screen_offers(use_all_cores(offers, "offer_id")))
         outcomes = scratch.keep("outcomes", ingest.load_outcomes(screened, stored))
         yield Load(warehouse, stored, offers, outcomes, report_outcomes(outcomes))
 

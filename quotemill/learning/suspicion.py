@@ -25,8 +25,9 @@ FEATURES = ("jump", "margin", "distance")
 SUSPICIOUS_SCORE = 12.5
 
 # Features are binned finely near zero and ever more coarsely in the tails. With the bins limited
-# and all unknown types taken as one, a model has at most 8 * 3 * 321 rows and can be broadcast.
+# and all unknown types taken as one, a model has exactly 8 * 3 * 321 rows and can be broadcast.
 _FINEST_BIN, _BINS_PER_E_FOLD, _LAST_BIN = 1e-3, 12, 160
+_OTHER_TYPES = "other"
 _LEAST_PRICE = 1e-4
 
 
@@ -53,34 +54,40 @@ def tick_features(quotes: DataFrame) -> DataFrame:
 
 
 def train(features: DataFrame) -> DataFrame:
-    """The model: the ``surprise`` of each quote type, feature and bin that occurs."""
+    """The model: the ``surprise`` of each quote type, feature and bin.
+
+    Each histogram starts with the weight of one tick, spread over all bins with heavy tails. So a
+    value beyond any seen in training is scored too, and the higher the further out it lies.
+    """
     binned = features.select(_kind().alias("kind"), *(_bin(name).alias(name) for name in FEATURES))
+    seen = binned.unpivot("kind", list(FEATURES), "feature", "bin").where(F.col("bin").isNotNull())
+    prior = (
+        features.sparkSession.range(-_LAST_BIN, _LAST_BIN + 1, numPartitions=1)
+        .select(F.col("id").cast("int").alias("bin"))
+        .withColumn("kind", F.explode(F.lit([*QUOTE_TYPES, _OTHER_TYPES])))
+        .withColumn("feature", F.explode(F.lit(list(FEATURES))))
+        .withColumn("weight", F.exp(-F.abs("bin") / _BINS_PER_E_FOLD) / (2 * _BINS_PER_E_FOLD))
+    )
     histogram = (
-        binned.unpivot("kind", list(FEATURES), "feature", "bin")
-        .where(F.col("bin").isNotNull())
+        prior.unionByName(seen.withColumn("weight", F.lit(1.0)))
         .groupBy("kind", "feature", "bin")
-        .count()
+        .agg(F.sum("weight").alias("weight"))
     )
     feature = Window.partitionBy("kind", "feature")
-    total, up_to = F.sum("count").over(feature), F.sum("count").over(feature.orderBy("bin"))
-    nearer_tail = F.least(up_to, total - up_to + F.col("count"))
-    surprise = F.greatest(F.log(total / (2 * nearer_tail)), F.lit(0.0))
+    tails = (F.sum("weight").over(feature.orderBy(order("bin"))) for order in (F.asc, F.desc))
+    surprise = F.greatest(F.log(F.sum("weight").over(feature) / (2 * F.least(*tails))), F.lit(0.0))
     return histogram.select("kind", "feature", "bin", surprise.alias("surprise"))
 
 
 def score(features: DataFrame, model: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> DataFrame:
-    """Add each tick's ``score``, the ``main_feature`` behind it, and ``is_suspicious``.
-
-    A value unlike any that the model was trained on is suspicious by itself.
-    """
+    """Add each tick's ``score``, the ``main_feature`` behind it, and ``is_suspicious``."""
     scored = features.withColumn("kind", _kind())
     surprises = {}
     for name in FEATURES:
         known = model.where(F.col("feature") == name).select("kind", "bin", "surprise")
         lookup = F.broadcast(known.withColumnRenamed("surprise", f"{name}_surprise"))
         scored = scored.withColumn("bin", _bin(name)).join(lookup, ["kind", "bin"], "left")
-        unseen = F.when(F.col(name).isNotNull(), threshold).otherwise(0.0)
-        surprises[name] = F.coalesce(f"{name}_surprise", unseen)
+        surprises[name] = F.coalesce(f"{name}_surprise", F.lit(0.0))
     total = sum(surprises.values())
     ranked = (F.struct(s.alias("surprise"), F.lit(n).alias("name")) for n, s in surprises.items())
     return scored.select(
@@ -104,7 +111,7 @@ def _log_ratio(price: Column, other: Column) -> Column:
 
 
 def _kind() -> Column:
-    return F.when(F.col("casa").isin(*QUOTE_TYPES), F.col("casa")).otherwise("other")
+    return F.when(F.col("casa").isin(*QUOTE_TYPES), F.col("casa")).otherwise(_OTHER_TYPES)
 
 
 def _bin(feature: str) -> Column:

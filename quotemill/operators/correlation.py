@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.partitioning import deal_out
 from quotemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -50,9 +51,8 @@ def correlations_within(
         "member",
         "points",
     )
-    return placed.groupBy("group", "low", "high").applyInArrow(
-        lambda key, rows: _correlate_tiles(key, rows, min_days), _RESULT
-    )
+    tile_pairs = deal_out(placed, "group", "low", "high").groupBy("group", "low", "high")
+    return tile_pairs.applyInArrow(lambda key, rows: _correlate_tiles(key, rows, min_days), _RESULT)
 
 
 def _correlate_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table, min_days: int) -> pa.Table:

@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.partitioning import task_count
 
 BLOCK_ROWS_SETTING = "spark.quotemill.minBlockRows"
-_MIN_BLOCK_ROWS = 25_000
+_MIN_BLOCK_ROWS = 50_000
 _BLOCKS_PER_TASK = 4
 _SAMPLES_PER_BLOCK = 32
 
@@ -78,21 +79,21 @@ class Ordering:
     def __init__(self, source: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by = list(by)
         self.order = list(order)
-        self._cuts, self.cut_count = self._choose_cuts(source.select(*by, *order))
+        self.cuts = self._choose_cuts(source.select(*by, *order))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each of ``scans``."""
-        if self._cuts is None:
+        if not self.cuts:
             window = Window.partitionBy(*self.by).orderBy(*self.order)
             return _with_scans(rows, scans, window, lambda _: F.lit(None))
+        block = [*self.by, "_block"]
         carries = F.broadcast(self._carries(rows, scans))
-        is_own_block = F.struct(*self.by, "_block") == F.col("_into")
-        primed = self._with_blocks(rows, "left").join(carries, is_own_block, "left")
-        window = Window.partitionBy(*self.by, "_block").orderBy(*self.order)
-        scanned = _with_scans(primed, scans, window, lambda name: F.col("_carry")[name])
-        return scanned.drop("_block", "_into", "_carry")
+        primed = self._with_blocks(rows, "left").join(carries, block, "left")
+        window = Window.partitionBy(*block).orderBy(*self.order)
+        scanned = _with_scans(primed, scans, window, lambda name: F.col(f"_carried_{name}"))
+        return scanned.select(*rows.columns, *scans)
 
-    def _choose_cuts(self, source: DataFrame) -> tuple[DataFrame | None, int]:
+    def _choose_cuts(self, source: DataFrame) -> pa.Table | None:
         """Every so many sampled rows of a key make a cut, so that short keys get none."""
         spark = source.sparkSession
         total = source.count()
@@ -100,30 +101,32 @@ class Ordering:
         least_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
         block_rows = max(total // blocks, least_rows)
         if total <= block_rows:
-            return None, 0
+            return None
         step = min(_SAMPLES_PER_BLOCK, block_rows)
+        sample = source.sample(step / block_rows, seed=0).dropna()
         rank = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
-        ranked = source.sample(step / block_rows, seed=0).withColumn("_rank", rank)
-        cuts = ranked.where(F.col("_rank") % step == 0).limit(_MAX_CUTS).toArrow()
-        if not cuts.num_rows:
-            return None, 0
-        by_key = spark.createDataFrame(cuts).groupBy(F.struct(*self.by).alias("_key"))
-        ascending = F.sort_array(F.collect_list(F.struct(*self.order)))
-        return by_key.agg(ascending.alias("_cuts")), cuts.num_rows
+        cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % step == 0)
+        return cuts.limit(_MAX_CUTS).toArrow()
 
     def _with_blocks(self, rows: DataFrame, join: str) -> DataFrame:
         """A row's ``_block`` is how many of its key's cuts it has reached, by binary search."""
-        found = rows.join(F.broadcast(self._cuts), F.struct(*self.by) == F.col("_key"), join)
-        found = found.withColumn("_block", F.lit(0))
         block, position = F.col("_block"), F.struct(*self.order)
-        for power in reversed(range(self.cut_count.bit_length())):
+        cuts = rows.sparkSession.createDataFrame(self.cuts).groupBy(*self.by)
+        ascending = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+        found = rows.join(F.broadcast(ascending), self.by, join).withColumn("_block", F.lit(0))
+        for power in reversed(range(len(self.cuts).bit_length())):
             further = block + 2**power
             reaches = F.get("_cuts", further - 1) <= position
             found = found.withColumn("_block", F.coalesce(F.when(reaches, further), block))
-        return found.drop("_key", "_cuts")
+        return found.drop("_cuts")
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """What each block of an oversized key needs from the key's other blocks."""
+        """What each block of an oversized key needs from the key's other blocks.
+
+        The filters reach the file scan, so the other keys are not computed a second time.
+        """
+        for name in self.by:
+            rows = rows.where(F.col(name).isin(self.cuts[name].unique().to_pylist()))
         position = F.struct(*self.order)
         summaries = (
             self._with_blocks(rows, "inner")
@@ -131,10 +134,11 @@ class Ordering:
             .agg(*(scan.block_summary(position).alias(name) for name, scan in scans.items()))
         )
         blocks = Window.partitionBy(*self.by).orderBy("_block")
-        carry = F.struct(
-            *(scan.across_blocks(F.col(name), blocks).alias(name) for name, scan in scans.items())
+        carried = (
+            scan.across_blocks(F.col(name), blocks).alias(f"_carried_{name}")
+            for name, scan in scans.items()
         )
-        return summaries.select(F.struct(*self.by, "_block").alias("_into"), carry.alias("_carry"))
+        return summaries.select(*self.by, "_block", *carried)
 
 
 def _with_scans(

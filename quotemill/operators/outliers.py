@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.binding import let
 from quotemill.functions.moments import Moments, from_hundredths, hundredths
 from quotemill.operators.medians import with_median_and_mad
+from quotemill.operators.partitioning import deal_out
 
 # For normal data, this many ten-thousandths of the median absolute deviation make one sigma.
 _SIGMA_PER_MAD = 14_826
@@ -116,7 +117,7 @@ def sigma_clip(days: DataFrame, by: Sequence[str], value: str, sigmas: float) ->
         return F.when(F.size(kept) == state["size_before"], state).otherwise(clipped)
 
     values = F.col("_values")
-    histories = days.groupBy(*by).agg(F.collect_list(value).alias("_values"))
+    histories = deal_out(days, *by).groupBy(*by).agg(F.collect_list(value).alias("_values"))
     # Every pass but the last removes a value, so one more pass than values is always enough.
     passes = F.sequence(F.lit(0), F.size(values))
     final = F.aggregate(passes, _clip_state(values, F.lit(-1), F.lit(0)), clip)

@@ -19,6 +19,14 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def deal_out(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` over all tasks, for work that takes far longer than its bytes suggest.
+
+    Left to itself Spark goes by size, and would merge such partitions into a few long tasks.
+    """
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
 def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     """Deal out the rows of a file scan that has too few splits to keep the cores busy.
 
@@ -26,7 +34,7 @@ def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     enough and is returned as it is, without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
+    if scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, unique_column)
 

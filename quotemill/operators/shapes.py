@@ -1,11 +1,16 @@
-"""Profiling the layout of JSON documents of any depth."""
+"""Profiling the layout of JSON documents of any depth.
+
+Spark has no expression that descends to an unknown depth, so Python reduces each document to its
+*outline*: its keys and the kinds of its values. Documents of a feed share a few outlines, which
+are tallied per batch and only then listed path by path.
+"""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from typing import NoReturn
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from typing import Any, NoReturn
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,76 +20,85 @@ from quotemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_KINDS = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+# A scalar's outline is its type. An object's is (keys, outlines), an array's (None, outlines).
+Outline = type | tuple
+
+_SCALAR_KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null"}
+_TALLY = {
+    "group": "string",
+    "path": "string",
+    "kind": "string",
+    "occurrences": "bigint",
+    "documents": "bigint",
+    "first_seen": "bigint",
+    "last_seen": "bigint",
 }
 
 
-def path_profile(documents: DataFrame, by: Sequence[str], text: str, seen_at: str) -> DataFrame:
-    """One row per key, JSON ``path`` and ``kind`` of value. Malformed documents are passed over.
+def path_profile(documents: DataFrame, by: str, text: str, seen_at: str) -> DataFrame:
+    """One row per value of the text column ``by``, JSON ``path`` and ``kind`` of value.
 
     It counts the ``occurrences`` and the ``documents`` that have one, and tells when they were
-    ``first_seen`` and ``last_seen``. Spark has no expression that descends to an unknown depth, so
-    Python walks the documents and sums each batch; only those sums are shuffled.
+    ``first_seen`` and ``last_seen``. Malformed documents are passed over.
     """
-    narrow = documents.select(*by, F.col(seen_at).alias("seen_at"), F.col(text).alias("text"))
-    schema = (
-        narrow.select(*by).schema.toDDL() + ", path string, kind string, occurrences bigint, "
-        "documents bigint, first_seen timestamp, last_seen timestamp"
-    )
+    schema = ", ".join(f"{name} {kind}" for name, kind in _TALLY.items())
+    narrow = documents.select(by, text, F.unix_micros(seen_at).alias("seen_at"))
     return (
-        narrow.mapInArrow(_profile_batches, schema)
-        .groupBy(*by, "path", "kind")
+        narrow.mapInArrow(_tally_batches, schema)
+        .groupBy(F.col("group").alias(by), "path", "kind")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.sum("documents").alias("documents"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
+            F.timestamp_micros(F.max("last_seen")).alias("last_seen"),
         )
     )
 
 
-def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = json.JSONDecoder(object_hook=_outline_object, parse_int=float, parse_constant=_refuse)
     for batch in batches:
-        found = [
-            (row, path, kind, count)
-            for row, text in enumerate(batch["text"].to_pylist())
-            for (path, kind), count in _count_values(text).items()
-        ]
-        if not found:
-            continue
-        rows, paths, kinds, counts = zip(*found)
-        values = (
-            pa.table(batch.drop_columns("text").take(pa.array(rows)))
-            .append_column("path", pa.array([p.encode(errors="replace") for p in paths], pa.string()))
-            .append_column("kind", pa.array([_KINDS[kind] for kind in kinds]))
-            .append_column("count", pa.array(counts))
-        )
-        key = [name for name in values.column_names if name not in ("seen_at", "count")]
-        sums = values.group_by(key, use_threads=False).aggregate(
-            [("count", "sum"), ("count", "count"), ("seen_at", "min"), ("seen_at", "max")]
-        )
-        names = [*key, "occurrences", "documents", "first_seen", "last_seen"]
-        yield from sums.rename_columns(names).to_batches()
-
-
-def _count_values(text: str | None) -> Counter[tuple[str, type]]:
-    try:
-        root = json.loads(text or "", parse_int=float, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return Counter()
-    values = [("$", root)]
-    for path, value in values:
-        if type(value) is dict:
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif type(value) is list:
-            values += [(f"{path}[]", element) for element in value]
-    return Counter([(path, type(value)) for path, value in values])
+        sightings = defaultdict(list)
+        for group, text, seen_at in zip(*(column.to_pylist() for column in batch.columns)):
+            try:
+                sightings[group, _outline(decoder.decode(text or ""))].append(seen_at)
+            except (ValueError, RecursionError):
+                continue
+        rows = []
+        for (group, outline), seen in sightings.items():
+            tally = (len(seen), min(seen), max(seen))
+            values = Counter(_paths(outline))
+            rows += [(group, *value, count * len(seen), *tally) for value, count in values.items()]
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), names=list(_TALLY))
+
+
+def _outline_object(members: dict[str, Any]) -> Outline:
+    """The parser calls this innermost first, so members that are objects are outlines already."""
+    kinds = tuple(map(type, members.values()))
+    is_flat = list not in kinds and tuple not in kinds
+    return tuple(members), kinds if is_flat else tuple(map(_outline, members.values()))
+
+
+def _outline(value: Any) -> Outline:
+    if type(value) is list:
+        return None, tuple(map(_outline, value))
+    return value if type(value) is tuple else type(value)
+
+
+def _paths(root: Outline) -> Iterator[tuple[str, str]]:
+    """The path and kind of every value. A lone surrogate in a key cannot be stored as it is."""
+    pending = [("$", root)]
+    for path, outline in pending:
+        if type(outline) is not tuple:
+            kind = _SCALAR_KINDS[outline]
+        elif outline[0] is None:
+            kind = "array"
+            pending += [(f"{path}[]", element) for element in outline[1]]
+        else:
+            kind = "object"
+            pending += [(f"{path}.{key}", member) for key, member in zip(*outline)]
+        yield path.encode(errors="replace").decode(), kind
 
 
 def _refuse(word: str) -> NoReturn:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.calendar import forward_fill
-from quotemill.plans.marts import DAY_KEY, FLAGS, MAX_GAP_DAYS, since_first_official_day
+from quotemill.plans.marts import DAY_KEY, FLAGS, MAX_GAP_DAYS, per_day, since_first_official_day
 
 
 def rate_sources(observed: DataFrame, as_of: date, max_gap: int = MAX_GAP_DAYS) -> DataFrame:
@@ -35,12 +35,15 @@ def stale_overrides(reports: DataFrame) -> DataFrame:
 
     The marts go by load time, while file names sort by the time of the pull.
     """
-    rate = F.coalesce(*(F.when(F.col(name).isNotNull(), name) for name in FLAGS))
-    listed = reports.select(*DAY_KEY, rate.alias("rate"), F.coalesce(*FLAGS).alias("report"))
-    rivals = listed.groupBy(*DAY_KEY, "rate").agg(
-        F.max("report").alias("loaded"),
-        F.max(F.struct("report.source_file", "report.value")).alias("pulled"),
-    )
+
+    def rival_reports(rate: str) -> Column:
+        by_name = F.struct(f"{rate}.source_file", f"{rate}.value")
+        return F.struct(
+            F.lit(rate).alias("rate"), F.max(rate).alias("loaded"), F.max(by_name).alias("pulled")
+        )
+
+    days = per_day(reports, DAY_KEY, F.array(*map(rival_reports, FLAGS)).alias("rates"))
+    rivals = days.select(*DAY_KEY, F.inline("rates"))
     return rivals.where(~F.col("loaded.value").eqNullSafe(F.col("pulled.value"))).select(
         *DAY_KEY,
         "rate",

@@ -7,7 +7,7 @@ by the calendar, and observations of separate loads can be merged without readin
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -50,7 +50,17 @@ def newest_reports(reports: DataFrame, *also_by: str) -> DataFrame:
     """
     key = [*DAY_KEY, *also_by]
     rates = [name for name in reports.columns if name not in key]
-    return reports.groupBy(*key).agg(*(F.max(rate).alias(rate) for rate in rates))
+    return per_day(reports, key, *(F.max(rate).alias(rate) for rate in rates))
+
+
+def per_day(reports: DataFrame, key: Sequence[str], *totals: Column) -> DataFrame:
+    """Aggregate the reports that have a day.
+
+    The others are dropped afterwards. Catalyst would push a filter on the day below the staging
+    projection, and every date would be parsed twice.
+    """
+    grouped = reports.groupBy(*key).agg(*totals, F.count("fecha").alias("_dated"))
+    return grouped.where("_dated > 0").drop("_dated")
 
 
 def observations(staged: Mapping[str, DataFrame]) -> DataFrame:
@@ -177,9 +187,8 @@ def official_reconciliation(
 def _reports(staged: DataFrame, value: str, rate: str, *kept: str) -> DataFrame:
     """A report is a struct that sorts by load time, then file name, then value."""
     report = F.struct("ingested_at", "source_file", F.col(value).alias("value"))
-    return staged.where(F.col("fecha_local").isNotNull()).select(
-        "market_id", F.col("fecha_local").alias("fecha"), report.alias(rate), *kept
-    )
+    day = F.col("fecha_local").alias("fecha")
+    return staged.select("market_id", day, report.alias(rate), *kept)
 
 
 def _values(observed: DataFrame, *rates: str) -> DataFrame:

@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import DAY, MINUTE, wall_clock_to_utc
-from quotemill.functions.prices import percent_over
+from quotemill.functions.prices import percent_over, ten_thousandths
 from quotemill.functions.readers import PRICE_TYPE
 from quotemill.operators.calendar import forward_fill, missing_runs, on_calendar, so_far
 from quotemill.operators.latest import latest_by
-from quotemill.operators.medians import distribution_summary
 from quotemill.operators.ordering import Ordering, following, running_sum
 from quotemill.operators.partitioning import look_up
 from quotemill.operators.runs import mark_run_starts
@@ -76,29 +75,29 @@ def missing_day_runs(days: DataFrame, as_of: date, max_gap: int = MAX_GAP_DAYS)
     return runs.withColumn("unfilled_days", F.greatest(F.col("days") - covered, F.lit(0)))
 
 
-def fill_errors(days: DataFrame, max_age: int = 7) -> DataFrame:
+def fill_errors(days: DataFrame, max_age: int = 7, tolerance_pct: int = 1) -> DataFrame:
     """How far off a carried value is, by its age, judged on the days whose real value is known.
 
-    One row per series and ``age_days``, with the median and the worst error in percent.
+    One row per series and ``age_days``, with the mean and the worst error in percent.
+    ``days_off`` counts the errors above ``tolerance_pct``, which a few typos cannot distort.
     """
     in_order = Window.partitionBy(*SERIES).orderBy("fecha")
-    point = F.struct("fecha", "valor")
+    point = F.struct("fecha", "units")
     earlier = F.array(*(F.lag(point, back).over(in_order) for back in range(1, max_age + 1)))
+    error = 100 * F.abs(F.col("carried.units") - F.col("units")) / F.col("units")
     trials = (
         days.where(F.col("valor") > 0)
+        .withColumn("units", ten_thousandths(F.col("valor")))
         .withColumn("earlier", earlier)
         .withColumn("carried", F.explode("earlier"))
         .withColumn("age_days", F.datediff("fecha", "carried.fecha"))
         .where(F.col("age_days") <= max_age)
-        .withColumn("error", F.abs(percent_over(F.col("carried.valor"), F.col("valor"))))
     )
-    summary = distribution_summary(trials, [*SERIES, "age_days"], "error")
-    return summary.select(
-        *SERIES,
-        "age_days",
-        F.col("count").alias("days"),
-        F.col("median").alias("median_error_pct"),
-        F.col("greatest").alias("max_error_pct"),
+    return trials.groupBy(*SERIES, "age_days").agg(
+        F.count("*").alias("days"),
+        F.count_if(error > tolerance_pct).alias("days_off"),
+        F.avg(error).alias("mean_error_pct"),
+        F.max(error).alias("max_error_pct"),
     )
 
 

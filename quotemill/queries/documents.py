@@ -52,7 +52,7 @@ def payload_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every JSON path and kind of value, to see when a feed changed its layout."""
     documents = union_labelled(inputs.documents(spark, data_dir, *FEEDS), "feed")
-    return path_profile(documents, ["feed"], "raw_payload", "ingested_at")
+    return path_profile(documents, "feed", "raw_payload", "ingested_at")
 
 
 def payload_search(

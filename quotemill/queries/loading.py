@@ -13,6 +13,7 @@ from quotemill.jobs.load import begin_load, load_offers, report_outcomes
 from quotemill.jobs.marts import rebuild_daily_rates
 from quotemill.jobs.quality import read_report
 from quotemill.jobs.refresh import load_every_feed, refresh
+from quotemill.operators.partitioning import use_all_cores
 from quotemill.plans import ingest
 from quotemill.plans.quality import checked_spreads
 from quotemill.plans.staging import stage_rates
@@ -20,7 +21,7 @@ from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import for_parsing, read_raw, read_table
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import IMPORTED, Warehouse
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log whether each offered file is inserted, skipped, refused as malformed or ignored."""
-    screened = materialize(ingest.screen_offers(inputs.offers(spark, data_dir)))
+    offers = use_all_cores(inputs.offers(spark, data_dir), "offer_id")
+    screened = materialize(ingest.screen_offers(offers))
     outcomes = ingest.load_outcomes(screened, read_raw(spark, data_dir))
     logged = Warehouse.temporary(spark).load_log.append(outcomes)
     report_outcomes(logged)
@@ -57,13 +59,12 @@ def load_resume_after_stop(
     """Stop a load before it records its success, start it again, and count what each one added."""
     offers = inputs.offers(spark, data_dir)
     stopped = inputs.warehouse_with_raw(spark, data_dir)
-    at_start = stopped.raw_versions()
     with begin_load(stopped, offers.where(F.col("offered_at") < stopped_at)) as unrecorded:
         unrecorded.store()
 
     restarted = Warehouse(spark, stopped.root)
     at_restart = restarted.raw_versions()
-    added_first = restarted.raw_added_since(at_start)
+    added_first = restarted.raw_added_since(IMPORTED)
     load_offers(restarted, offers)
     return ingest.document_counts(
         {

@@ -67,14 +67,13 @@ FROM calendar WHERE valor IS NULL GROUP BY series_id, island
 FILL_ERROR_BY_AGE = f"""
 WITH {DAY_VALUES},
 trials AS (
-    SELECT series_id, CAST(actual.fecha - carried.fecha AS INTEGER) AS age_days,
-        abs({percent_over("carried.valor", "actual.valor")}) AS error_pct
+    SELECT series_id, CAST(actual.fecha - carried.fecha AS INTEGER) AS age_days, actual.valor,
+        abs(carried.valor - actual.valor) AS miss
     FROM day_values AS actual JOIN day_values AS carried USING (series_id)
     WHERE actual.valor > 0 AND carried.valor > 0 AND actual.fecha - carried.fecha BETWEEN 1 AND 7
 )
-SELECT series_id, age_days, count(*) AS days,
-    CAST(median(CAST(error_pct AS DOUBLE)) AS DECIMAL(21, 3)) AS median_error_pct,
-    max(error_pct) AS max_error_pct
+SELECT series_id, age_days, count(*) AS days, count(*) FILTER (100 * miss > valor) AS days_off,
+    avg(100 * miss / valor) AS mean_error_pct, max(100 * miss / valor) AS max_error_pct
 FROM trials GROUP BY ALL
 """
 

@@ -15,7 +15,7 @@ from quotemill.operators.changes import union_labelled
 from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
 from quotemill.sources.tables import stream_table
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import IMPORTED, Warehouse
 from quotemill.streaming import documents, quotes
 from quotemill.streaming.batches import finish
 
@@ -25,11 +25,10 @@ def stream_load_files(
 ) -> DataFrame:
     """Load files as they are offered, each name once, and list the documents that were added."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
-    versions = warehouse.raw_versions()
     offers = stream_table(spark, data_dir, "landing_files", files_per_batch)
     finish(documents.load_files(warehouse, offers))
     length = F.char_length("raw_payload").cast("bigint").alias("payload_length")
-    return union_labelled(warehouse.raw_added_since(versions), "feed").select(
+    return union_labelled(warehouse.raw_added_since(IMPORTED), "feed").select(
         "feed", "market_id", "source_file", "ingested_at", length
     )
 

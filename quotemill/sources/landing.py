@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, require_feed
-from quotemill.operators.partitioning import task_count
+from quotemill.operators.partitioning import deal_out
 from quotemill.session import ship_with_tasks
 from quotemill.sources.filesystem import anything_matches, full_uri
 from quotemill.sources.scratch import materialize
@@ -31,12 +31,10 @@ def write_documents(documents: DataFrame, root: str) -> DataFrame:
     """Store each row's ``body`` as a UTF-8 file when the result, the other columns, is computed.
 
     The executors write the files. Each appears under its name only when it is whole, and a task
-    that runs twice writes the same bytes twice. Making a file costs far more than its few bytes
-    suggest, so the rows are dealt over all tasks whatever their size.
+    that runs twice writes the same bytes twice.
     """
-    spark = documents.sparkSession
-    uri = full_uri(spark, root).replace("s3a://", "s3://", 1)
-    dealt = documents.repartition(task_count(spark), *_FILE_PATH)
+    uri = full_uri(documents.sparkSession, root).replace("s3a://", "s3://", 1)
+    dealt = deal_out(documents, *_FILE_PATH)
     return dealt.mapInArrow(partial(_write_files, uri), documents.drop("body").schema)
 
 

@@ -12,6 +12,9 @@ from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.stored import Table
 from quotemill.sources.tables import RAW_SCHEMA, SCHEMAS
 
+# The versions of the raw tables when ``import_raw`` has made their first write.
+IMPORTED = dict.fromkeys(FEEDS, 1)
+
 _BAR_END = "struct<fecha_utc:timestamp, ingested_at:timestamp, venta:decimal(12,4)>"
 
 # The tables that streams keep can be read, as empty, before their first batch has arrived.

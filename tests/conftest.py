@@ -1,4 +1,4 @@
-"""One Spark session for all tests, and the sample data sets."""
+"""One Spark session for all tests, and the data sets that they read."""
 
 from __future__ import annotations
 
@@ -9,22 +9,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from quotemill.operators.ordering import BLOCK_ROWS_SETTING
+from quotemill.operators.partitioning import BROADCAST_ROWS_SETTING
+from quotemill.session import session_builder
 from quotemill.sources.warehouse import Warehouse
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.rough_data import write_rough_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session far from UTC, so that any reliance on the session's time zone shows."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[4]")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
+        .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
@@ -39,7 +42,32 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: Path) -> str:
+    """The medium sample data set."""
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small input tables in which ties, nulls, repeats and broken documents are the rule."""
+    folder = tmp_path_factory.mktemp("rough")
+    write_rough_tables(folder)
+    return str(folder)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse."""
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the routes meant for oversized keys and dimensions."""
+    settings = {BLOCK_ROWS_SETTING: "2", BROADCAST_ROWS_SETTING: "0"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,46 +1,114 @@
-"""Building small inputs and comparing results."""
+"""Building small inputs and comparing results.
+
+Rows are written as plain tuples: decimals as numbers, dates and UTC instants as ISO text.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+from decimal import Decimal
 from math import isclose
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from quotemill.sources.tables import RAW_SCHEMA, SCHEMAS
+
+
+def arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    """``records`` as a table of the DDL ``schema``."""
+    fields, records = to_arrow_schema(StructType.fromDDL(schema)), list(records)
+    columns = []
+    for at, field in enumerate(fields):
+        texts = pa.array([None if r[at] is None else str(r[at]) for r in records], pa.string())
+        if pa.types.is_timestamp(field.type):
+            texts = texts.cast(pa.timestamp("us"))
+        columns.append(texts.cast(field.type))
+    return pa.table(columns, schema=fields)
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """``records`` as a DataFrame of the DDL ``schema``."""
+    return spark.createDataFrame(arrow_table(schema, records), schema)
+
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The sorted rows of ``result``, or of some of its columns."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    return [tuple(map(_plain, row)) for row in _sorted_rows(table)]
+
+
+def evaluate(
+    spark: SparkSession, expression: Column, schema: str, records: Iterable[tuple]
+) -> list[Any]:
+    """The value of ``expression`` in each record."""
+    numbered = frame(spark, f"n int, {schema}", [(n, *record) for n, record in enumerate(records)])
+    return [value for _, value in rows(numbered.select("n", expression.alias("result")))]
+
 
-from quotemill.sources.tables import SCHEMAS
+def raw_table(spark: SparkSession, *documents: tuple[int, str, str, str]) -> DataFrame:
+    """A raw table of documents given as market, file name, load time and payload."""
+    return frame(spark, RAW_SCHEMA, [(n, *document) for n, document in enumerate(documents, 1)])
+
+
+def official(values: Mapping[str, Any]) -> str:
+    """A payload of the official feed, from values by ISO day."""
+    days = [{"fecha": day, "valor": value} for day, value in values.items()]
+    return json.dumps({"results": [{"idVariable": 4, "detalle": days}]}, indent=2)
+
+
+def parallel(day: str, **prices: Any) -> str:
+    """A payload of the parallel feed, from sell prices by quote type."""
+    updated = {"fechaActualizacion": f"{day}T15:00:00.000Z"}
+    quotes = [{"casa": casa, "compra": 1, "venta": sell} | updated for casa, sell in prices.items()]
+    return json.dumps(quotes, indent=2)
+
+
+def fix(values: Mapping[str, Any]) -> str:
+    """A payload of the series feed with only the fix, from values by ISO day."""
+    days = [{"fecha": "/".join(day.split("-")[::-1]), "dato": v} for day, v in values.items()]
+    return json.dumps({"bmx": {"series": [{"idSerie": "SF60653", "datos": days}]}}, indent=2)
 
 
 def run_sql(sql: str, data_dir: Path | str) -> pa.Table:
     """The result of DuckDB ``sql`` over the input tables in ``data_dir``."""
     with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'; SET threads = 2")
         for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             if path.exists():
                 connection.read_parquet(str(files)).create_view(name)
-        connection.sql("SET TimeZone = 'UTC'")
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The tables have the same columns, types and rows. Doubles may differ by rounding."""
-    assert actual.column_names == expected.column_names
-    assert _types(actual) == _types(expected)
-    assert actual.num_rows == expected.num_rows
+    assert _fields(actual) == _fields(expected), f"{_fields(actual)} != {_fields(expected)}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        if not all(map(_agree, got, wanted)):
-            assert got == wanted
+        assert all(map(_agree, got, wanted)), f"{got} != {wanted}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
-def _types(table: pa.Table) -> list[str]:
-    return ["timestamp" if pa.types.is_timestamp(t) else str(t) for t in table.schema.types]
+def _fields(table: pa.Table) -> list[str]:
+    return [f"{field.name} {field.type}".split("[")[0] for field in table.schema]
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     columns = (
-        column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
+        column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
     )
     return sorted(zip(*(column.to_pylist() for column in columns)), key=_nulls_first)
@@ -50,6 +118,14 @@ def _nulls_first(row: tuple) -> list:
     return [(value is not None, value) for value in row]
 
 
+def _plain(value: Any) -> Any:
+    if isinstance(value, datetime):
+        return str(value).removesuffix(":00")
+    if isinstance(value, date):
+        return str(value)
+    return float(value) if isinstance(value, Decimal) else value
+
+
 def _agree(got: Any, wanted: Any) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
