@@ -19,7 +19,7 @@ from quotemill.queries.listing import all_queries
 from quotemill.session import session_builder
 from quotemill.sources.landing import read_landing_zone, stream_landing_zone
 from quotemill.sources.tables import SCHEMAS, for_parsing
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from quotemill.streaming import documents, quotes
 from quotemill.streaming.batches import finish
 
@@ -137,6 +137,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables, and show or write its result."""
+    if options.warehouse is not None:
+        spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
     result = all_queries()[options.name](spark, options.data_dir)
     if options.output is None:
         result.show(truncate=40)
@@ -184,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(_query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     querying.add_argument("data_dir")
+    querying.add_argument("--warehouse", help="where to keep the tables that the query writes")
     querying.add_argument("--output", help="a new folder for the result as Parquet")
     return parser
 

@@ -79,9 +79,9 @@ def wall_clock_to_utc(day: Column, minute: Column | int, zone: Column | str) ->
     return F.when((second != first) & shows_same_time, second).otherwise(first)
 
 
-def known_zone(name: Column) -> Column:
-    """``name`` if it is exactly an IANA zone name, else null. Offsets and abbreviations are not."""
+def known_zone(column: str) -> Column:
+    """The text in ``column`` if it is exactly an IANA zone name, which no offset is; else null."""
     listed = getattr(SparkSession.active()._jvm, "java.time.ZoneId").getAvailableZoneIds()
-    regions = listed.toString().strip("[]").split(", ")
-    names = [region for region in regions if not region.startswith("SystemV/")]
-    return F.when(name.isin(*names, *_FIXED_ZONES), name)
+    zones = [*listed.toString().strip("[]").split(", "), *_FIXED_ZONES]
+    names = ", ".join(f"'{zone}'" for zone in zones if not zone.startswith("SystemV/"))
+    return F.expr(f"CASE WHEN `{column}` IN ({names}) THEN `{column}` END")

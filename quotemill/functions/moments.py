@@ -49,9 +49,11 @@ class Moments:
     def of_array(cls, values: Column) -> Column:
         """The moments of an array of non-null values, as one struct for ``unpacked``."""
         nothing = cls(F.lit(0).cast("bigint"), *[F.lit(0).cast(TOTAL_TYPE)] * 2)
-        return F.aggregate(
-            values, nothing._packed(), lambda sums, one: (cls.unpacked(sums) + cls.of(one))._packed()
-        )
+
+        def add(sums: Column, value: Column) -> Column:
+            return (cls.unpacked(sums) + cls.of(value))._packed()
+
+        return F.aggregate(values, nothing._packed(), add)
 
     @classmethod
     def unpacked(cls, sums: Column) -> Moments:
@@ -73,8 +75,8 @@ class Moments:
 
     def summed(self, window: WindowSpec | None = None) -> Moments:
         """The moments of a group, or of each row's frame of ``window``; zeros if it is empty."""
-        sums = (F.sum(part) if window is None else F.sum(part).over(window) for part in self._parts())
-        return Moments(*sums).or_zero()
+        sums = map(F.sum, self._parts())
+        return Moments(*(one if window is None else one.over(window) for one in sums)).or_zero()
 
     def or_zero(self) -> Moments:
         """These moments, with nulls taken as those of no values."""
@@ -127,7 +129,7 @@ class Moments:
 
 
 def co_scatter(count: Column, first: Column, second: Column, products: Column) -> Column:
-    """n (n - 1) times the covariance of two variables, from their totals and that of their products.
+    """n (n - 1) times the covariance of two variables, from the totals of both and of products.
 
     The subtraction is exact; floating point takes over only beyond 38 digits.
     """

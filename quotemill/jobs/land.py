@@ -22,7 +22,8 @@ def land_pulls(warehouse: Warehouse, pulls: DataFrame, landing_zone: str) -> Dat
     """
 
     def land() -> DataFrame:
-        return warehouse.landed_pulls.replace(write_documents(ingest.snapshots(pulls), landing_zone))
+        files = write_documents(ingest.snapshots(pulls), landing_zone)
+        return warehouse.landed_pulls.replace(files)
 
     def report_failures() -> None:
         failed = warehouse.failed_pulls.replace(ingest.failed_pulls(pulls))

@@ -91,7 +91,7 @@ def _correlate_tiles(key: tuple[pa.Scalar, ...], rows: pa.Table, min_days: int)
 
 
 def _dense(histories: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Members by days: the values, zero where there is none, and a matrix of ones where there is."""
+    """Two matrices of members by days, zero where there is no value: the values, and ones."""
     points = histories.flatten()
     member = np.repeat(np.arange(len(histories)), histories.value_lengths().to_numpy())
     days, day = np.unique(points.field("day").to_numpy(), return_inverse=True)

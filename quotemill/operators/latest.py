@@ -25,7 +25,7 @@ def latest_by(
         F.max(F.struct(*order, *others)).alias("_winner"),
         *(total.alias(name) for name, total in totals.items()),
     )
-    columns = (name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns)
+    columns = (name if name in keys else f"_winner.{name}" for name in rows.columns)
     return winners.select(*columns, *totals)
 
 

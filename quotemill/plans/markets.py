@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quotemill.functions.clock import known_zone
 
 
 def market_zones(markets: DataFrame) -> DataFrame:
     """Each market's time ``zone``: an IANA name, which also bounds the row's size, or null."""
-    return markets.select("market_id", known_zone(F.col("zone_name")).alias("zone"))
+    return markets.select("market_id", known_zone("zone_name").alias("zone"))

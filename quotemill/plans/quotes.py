@@ -159,7 +159,8 @@ def monthly_margins(quotes: DataFrame) -> DataFrame:
     margins = (
         ticks(quotes)
         .where((buy > 0) & (sell > 0))
-        .withColumns({"month": utc_month(F.col("fecha_utc")), "margin": percent_of(sell - buy, sell)})
+        .withColumn("month", utc_month(F.col("fecha_utc")))
+        .withColumn("margin", percent_of(sell - buy, sell))
     )
     key = [*QUOTE_SERIES, "month"]
     return distribution_summary(margins, key, "margin", crossed=buy > sell).select(

@@ -122,8 +122,8 @@ def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFr
     timed = series_info.where(F.col("close_minute").between(0, DAY // MINUTE - 1))
     clocks = look_up(timed, market_zones(markets), ["market_id"])
     close = wall_clock_to_utc(F.col("fecha_local"), F.col("close_minute"), F.col("zone"))
-    published = _dated(history).select(*_SERIES_DAY).distinct()
-    return published.join(clocks, "series_id", "left").select(*_SERIES_DAY, close.alias("close_utc"))
+    published = _dated(history).select(*_SERIES_DAY).distinct().join(clocks, "series_id", "left")
+    return published.select(*_SERIES_DAY, close.alias("close_utc"))
 
 
 def value_versions(history: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` over a folder of input tables.
 
-A query that writes does so in a temporary warehouse of its own and leaves the input untouched.
+No query changes its input. One that writes does so in the warehouse named by the setting
+``spark.quotemill.warehouse``, or else in a temporary one of its own.
+
 Beside each module, a ``_sql`` module states the same results in plain DuckDB SQL, for the tests.
 """

@@ -41,7 +41,7 @@ def stage_series(spark: SparkSession, data_dir: str, *, strict: bool = False) ->
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the values that would stop a strict staging run, with their documents."""
     rejects = staging.rejected_values(inputs.documents(spark, data_dir))
-    return Warehouse.temporary(spark).rejected_values.replace(rejects)
+    return Warehouse.of_session(spark).rejected_values.replace(rejects)
 
 
 def payload_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def feed_freshness(
 def catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each market's newest usable catalogue of variables as a lookup table."""
     editions = catalog.read_editions(read_table(spark, data_dir, "raw_catalog"))
-    return Warehouse.temporary(spark).catalog.replace(catalog.current_variables(editions))
+    return Warehouse.of_session(spark).catalog.replace(catalog.current_variables(editions))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:

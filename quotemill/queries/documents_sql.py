@@ -85,7 +85,7 @@ nodes AS (
             [{{'step': '[]', 'node': item}} FOR item IN {elements("node")}],
             [{{
                 'step': '.' || name,
-                'node': json_extract(node, '$.*')[-list_position(list_reverse(json_keys(node)), name)]
+                'node': (node -> '$.*')[-list_position(list_reverse(json_keys(node)), name)]
             }} FOR name IN list_distinct(json_keys(node))]
         )) AS child
         FROM nodes

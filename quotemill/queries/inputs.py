@@ -62,4 +62,4 @@ def offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_with_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     """A temporary warehouse that starts with copies of the four raw tables."""
-    return Warehouse.temporary(spark).import_raw(read_raw(spark, data_dir))
+    return Warehouse.of_session(spark).import_raw(read_raw(spark, data_dir))

@@ -35,7 +35,7 @@ def percent_over(price: str, base: str) -> str:
 
 
 def member(json_object: str, key: str) -> str:
-    """The JSON value under ``key``. Of repeated keys it is the last, where ``->`` takes the first."""
+    """The JSON value under ``key``: of repeated keys the last, where ``->`` takes the first."""
     position = f"list_position(list_reverse(json_keys({json_object})), '{key}')"
     return f"json_extract({json_object}, '$.*')[-{position}]"
 
@@ -54,7 +54,8 @@ def is_json(text: str) -> str:
     """Whether text is RFC 8259 JSON. DuckDB alone also takes NaN, Infinity and trailing commas."""
     outside_strings = rf"""regexp_replace({text}, '"(\\.|[^"\\])*"', '""', 'g')"""
     extensions = r"'(?i)nan|inf|,\s*[\]}]'"
-    return f"coalesce(json_valid({text}) AND NOT regexp_matches({outside_strings}, {extensions}), false)"
+    is_extended = f"regexp_matches({outside_strings}, {extensions})"
+    return f"coalesce(json_valid({text}) AND NOT {is_extended}, false)"
 
 
 def parsed(text: str) -> str:
@@ -65,7 +66,7 @@ def parsed(text: str) -> str:
 def price(text: str) -> str:
     """Text as a price; null if it is unreadable or too large."""
     form = r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*'"
-    return f"CASE WHEN regexp_full_match({text}, {form}) THEN TRY_CAST({text} AS DECIMAL(12, 4)) END"
+    return f"CASE WHEN regexp_full_match({text}, {form}) THEN TRY_CAST({text} AS DECIMAL(12,4)) END"
 
 
 def whole_number(text: str) -> str:

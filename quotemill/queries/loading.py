@@ -26,7 +26,7 @@ from quotemill.sources.warehouse import IMPORTED, Warehouse
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each successful feed response as a time-stamped JSON file, and list the files."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     pulls = read_table(spark, data_dir, "feed_pulls")
     return land_pulls(warehouse, pulls, f"{warehouse.root}/landing_zone")
 
@@ -48,7 +48,7 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = use_all_cores(inputs.offers(spark, data_dir), "offer_id")
     screened = materialize(ingest.screen_offers(offers))
     outcomes = ingest.load_outcomes(screened, read_raw(spark, data_dir))
-    logged = Warehouse.temporary(spark).load_log.append(outcomes)
+    logged = Warehouse.of_session(spark).load_log.append(outcomes)
     report_outcomes(logged)
     return logged.drop("offered_at")
 

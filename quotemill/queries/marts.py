@@ -40,7 +40,7 @@ def daily_spreads_mart(
 def spread_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Warn of the days whose spread is more than two deviations from the market's mean."""
     spreads = marts.daily_spreads(_daily_rates(spark, data_dir, as_of))
-    return quality.flag_anomalies(Warehouse.temporary(spark), spreads)
+    return quality.flag_anomalies(Warehouse.of_session(spark), spreads)
 
 
 def quality_report(
@@ -51,7 +51,7 @@ def quality_report(
     With ``gate`` a check with status error raises ``QualityError``; warnings are only logged.
     """
     raw = read_raw(spark, data_dir, RATE_FEEDS)
-    report = rebuild_and_check(Warehouse.temporary(spark), raw, as_of, inputs.end_of(as_of))
+    report = rebuild_and_check(Warehouse.of_session(spark), raw, as_of, inputs.end_of(as_of))
     if gate:
         quality.enforce(quality.findings(report))
     return report
@@ -64,7 +64,7 @@ def replay_marts_as_of(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Rebuild the spreads as they stood before ``cutoff``, and show which have changed since."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     return jobs.replay_spreads(warehouse, inputs.documents(spark, data_dir), cutoff, as_of)
 
 
@@ -72,12 +72,13 @@ def incremental_rates_merge(
     spark: SparkSession, data_dir: str, stored_as_of: date = date(2026, 6, 21), as_of: date = AS_OF
 ) -> DataFrame:
     """Store the daily rates of an earlier day, merge in what came since, and return the changes."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     raw = inputs.documents(spark, data_dir)
     is_new = F.col("ingested_at") >= inputs.start_of(stored_as_of + timedelta(days=1))
     earlier = {feed: documents.where(~is_new) for feed, documents in raw.items()}
     arrivals = {feed: documents.where(is_new) for feed, documents in raw.items()}
-    jobs.merge_daily_rates(warehouse, earlier, stored_as_of)
+    if not warehouse.observations.exists():
+        jobs.merge_daily_rates(warehouse, earlier, stored_as_of)
     return jobs.merge_daily_rates(warehouse, arrivals, as_of)
 
 
@@ -136,6 +137,6 @@ def _daily_rates(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
 
 
 def _with_daily_rates(spark: SparkSession, data_dir: str, as_of: date) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     jobs.rebuild_daily_rates(warehouse, inputs.staged(spark, data_dir), as_of)
     return warehouse

@@ -25,7 +25,7 @@ def _newest(staged: str, value: str, condition: str = "true") -> str:
 
 
 def marts(documents: str = STORED_DOCUMENTS, as_of: str = TODAY) -> str:
-    """The tables ``daily_rates``, ``daily_spreads``, ``anomalies`` and ``report`` of ``documents``."""
+    """The ``daily_rates``, ``daily_spreads``, ``anomalies`` and ``report`` of ``documents``."""
     return f"""
 raw AS ({documents}), {STAGING},
 observed AS (

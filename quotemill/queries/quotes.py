@@ -61,7 +61,7 @@ def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the quotes that break a not-null rule, so that they can be inspected."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     quarantine_null_quotes(warehouse, inputs.quotes(spark, data_dir))
     return warehouse.rejected_quotes.read()
 
@@ -74,5 +74,5 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what ordinary ticks look like, save the model, and score every tick against it."""
     features = materialize(suspicion.tick_features(inputs.quotes(spark, data_dir)))
-    model = Warehouse.temporary(spark).model("quote_suspicion").replace(suspicion.train(features))
+    model = Warehouse.of_session(spark).model("quote_suspicion").replace(suspicion.train(features))
     return suspicion.score(features, model)

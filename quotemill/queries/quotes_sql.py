@@ -70,7 +70,8 @@ _MICROS_IN_72_HOURS = 72 * 3600 * 10**6
 FILL_TICK_GAPS = f"""
 WITH {_TICKS},
 carried AS (
-    SELECT *, last(compra IGNORE NULLS) OVER recent AS buy, last(venta IGNORE NULLS) OVER recent AS sell
+    SELECT *, last(compra IGNORE NULLS) OVER recent AS buy,
+        last(venta IGNORE NULLS) OVER recent AS sell
     FROM ticks
     WINDOW recent AS (
         PARTITION BY market_id, casa ORDER BY epoch_us(fecha_utc)

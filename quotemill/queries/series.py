@@ -71,7 +71,7 @@ def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_value_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history of restatements: every value a day has had, and when it was current."""
     versions = series.value_versions(inputs.series_history(spark, data_dir))
-    return Warehouse.temporary(spark).value_versions.replace(versions)
+    return Warehouse.of_session(spark).value_versions.replace(versions)
 
 
 def monthly_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ def stream_latest_quotes(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Parse snapshots as they arrive, and keep the newest quote per market, type and day."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     snapshots = stream_table(spark, data_dir, "raw_parallel", files_per_batch)
     finish(documents.keep_latest_quotes(warehouse, snapshots))
     return warehouse.latest_quotes.read()
@@ -47,7 +47,7 @@ def stream_daily_spreads(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Keep the daily spreads current while three feeds stream in, late and restated included."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(documents.keep_daily_spreads(warehouse, _raw(spark, data_dir, files_per_batch), as_of))
     return warehouse.live_spreads.read()
 
@@ -56,7 +56,7 @@ def stream_feed_sessions(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Follow each feed's spells of steady loading, so that outages show as the breaks between."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(documents.keep_feed_sessions(warehouse, _raw(spark, data_dir, files_per_batch)))
     return warehouse.feed_sessions.read()
 
@@ -65,7 +65,7 @@ def stream_new_ticks(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Turn overlapping snapshots into a feed in which each distinct quote appears once."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(quotes.append_new_ticks(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.ticks.read()
 
@@ -74,7 +74,7 @@ def stream_two_hour_bars(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Maintain two-hour price bars by quote time, taking in rows however late they come."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(quotes.keep_bars(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return quotes.read_bars(warehouse)
 
@@ -83,7 +83,7 @@ def stream_check_counts(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Run the critical quote checks on the stream, and count the failures of each two hours."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(quotes.check_quotes(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.check_counts.read()
 
@@ -92,7 +92,7 @@ def stream_spread_alerts(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Alert as soon as a pull's spread is two deviations away from its market's history so far."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = Warehouse.of_session(spark)
     finish(quotes.raise_spread_alerts(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.spread_alerts.read()
 

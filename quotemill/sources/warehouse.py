@@ -12,6 +12,8 @@ from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.stored import Table
 from quotemill.sources.tables import RAW_SCHEMA, SCHEMAS
 
+WAREHOUSE_SETTING = "spark.quotemill.warehouse"
+
 # The versions of the raw tables when ``import_raw`` has made their first write.
 IMPORTED = dict.fromkeys(FEEDS, 1)
 
@@ -93,9 +95,9 @@ class Warehouse:
         self.spread_history = self._table("live/spread_history", "market_id")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the cluster's shared folder, gone when the application ends."""
-        return cls(spark, scratch_folder(spark).location)
+    def of_session(cls, spark: SparkSession) -> Warehouse:
+        """The warehouse that the session names, else a new one that ends with the application."""
+        return cls(spark, spark.conf.get(WAREHOUSE_SETTING, None) or scratch_folder(spark).location)
 
     def import_raw(self, raw: Mapping[str, DataFrame]) -> Warehouse:
         """Start the raw tables as copies of existing ones. Those that have begun are left alone."""

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from quotemill.operators.ordering import BLOCK_ROWS_SETTING
 from quotemill.operators.partitioning import BROADCAST_ROWS_SETTING
 from quotemill.session import session_builder
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from tests.rough_data import write_rough_tables
 
 
@@ -62,6 +62,14 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def lasting_warehouse(spark: SparkSession, warehouse: Warehouse) -> Iterator[Warehouse]:
+    """Make each run of a query open the same warehouse anew, as a restarted job would."""
+    spark.conf.set(WAREHOUSE_SETTING, warehouse.root)
+    yield warehouse
+    spark.conf.unset(WAREHOUSE_SETTING)
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the routes meant for oversized keys and dimensions."""

@@ -102,8 +102,8 @@ class _Draw(Random):
 
     def series(self, days: list[datetime]) -> Any:
         def entry(code: str) -> dict:
-            dates = (self.mostly(f"{d:%d/%m/%Y}", f"{d.day}/{d.month}/2026", "31/6/2026") for d in days)
-            values = [{"fecha": day, "dato": self.number(17)} for day in dates]
+            dates = ([f"{d:%d/%m/%Y}", f"{d.day}/{d.month}/2026", "31/6/2026"] for d in days)
+            values = [{"fecha": self.mostly(*forms), "dato": self.number(17)} for forms in dates]
             return {"idSerie": self.mostly(code, None, code.lower()), "datos": self.array(values)}
 
         return {"bmx": {"series": self.array([entry("SF46410"), entry("SF60653")])}}
@@ -146,5 +146,6 @@ class _Draw(Random):
         series, loaded = self.choice([1, 1, 1, 1, 2, 2, 3, 3, 4, 5, 9, None]), self.instant()
         for back in range(6):
             day = self.mostly((loaded - timedelta(days=back)).date(), loaded.date())
-            value = {3: 7.25, 4: None}.get(series, self.mostly(50 + self.randrange(9), self.price(5)))
+            moving = self.mostly(50 + self.randrange(9), self.price(5))
+            value = {3: 7.25, 4: None}.get(series, moving)
             yield pull // 2, series, loaded, self.mostly(day, day, None, *_CLOCK_CHANGES), value

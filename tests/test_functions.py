@@ -85,7 +85,8 @@ def test_containment(spark, fragment, containing, others):
 def test_only_iana_names_are_known_zones(spark):
     known = ["America/Havana", "UTC", "Etc/GMT+3"]
     unknown = ["america/havana", "America/Nowhere", "+03:00", "PST", "UTC+1", " UTC", "", None]
-    assert_maps(spark, clock.known_zone, dict(zip(known, known)) | dict.fromkeys(unknown))
+    expected = dict(zip(known, known)) | dict.fromkeys(unknown)
+    assert_maps(spark, lambda _: clock.known_zone("text"), expected)
 
 
 def test_wall_clocks_around_every_clock_change(spark):

@@ -46,12 +46,6 @@ def cut_into_batches(source, target, in_order):
     return str(target)
 
 
-@pytest.fixture
-def lasting_warehouse(spark, warehouse, monkeypatch):
-    """Make each run of a query open the same warehouse anew, as a restarted job would."""
-    monkeypatch.setattr(Warehouse, "temporary", lambda _: Warehouse(spark, warehouse.root))
-
-
 def stop_after_batch(patch, batch_id):
     """Fail each stream once it has written that batch, before Spark can record its progress."""
 
