@@ -70,6 +70,17 @@ def quote_numbers(text: Column, keys: tuple[str, ...]) -> Column:
     return F.regexp_replace(text, member, '$1"$2"')
 
 
+def may_round_wrongly(text: Column) -> Column:
+    """Whether ``text`` may hold a number that needs ``quote_numbers`` to be rounded correctly.
+
+    The parser takes a bare number through a double. That changes its rounding only if it lies just
+    below a tie, as 1.00004999999999999999 does; a negative exponent can put the point among those
+    digits.
+    """
+    spellings = text.contains("4999") | text.contains("e-") | text.contains("E-")
+    return text.contains("999") & spellings
+
+
 def contains_fragment(text: Column, fragment: str) -> Column:
     """Whether the document ``text`` contains the JSON ``fragment``.
 

@@ -9,8 +9,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.feeds import FEEDS
@@ -22,6 +23,7 @@ from quotemill.plans.quality import markets_with_documents
 from quotemill.plans.staging import stage_rates
 from quotemill.session import in_parallel
 from quotemill.sources.scratch import Scratch
+from quotemill.sources.stored import Table
 from quotemill.sources.tables import for_parsing
 from quotemill.sources.warehouse import Warehouse
 
@@ -43,6 +45,11 @@ class RunReport:
         """Whether a critical check failed. A feed that is down only makes the run incomplete."""
         return any(finding.status == ERROR for finding in self.findings)
 
+    @property
+    def status(self) -> str:
+        """The word for the run log: failed, incomplete or succeeded."""
+        return "failed" if self.failed else "incomplete" if self.failed_feeds else "succeeded"
+
 
 def refresh(
     warehouse: Warehouse,
@@ -62,6 +69,8 @@ def refresh(
     report = RunReport(failed_feeds, quality.findings(checks))
     if report.failed:
         logger.error("the run as of %s failed its critical checks", as_of)
+    run = {"calculated_at": calculated_at, "as_of": as_of, "status": report.status}
+    _log(warehouse.run_log, [run])
     return report
 
 
@@ -82,11 +91,15 @@ def load_every_feed(warehouse: Warehouse, offers_of: OfferSource) -> dict[str, E
 
     try:
         load_offers(warehouse, offers_of(FEEDS))
+        return {}
     except Exception as error:
         logger.warning("loading the feeds one by one, as their joint load failed: %s", error)
-        errors = in_parallel(warehouse.spark, load_alone, FEEDS)
-        return {feed: error for feed, error in errors.items() if error is not None}
-    return {}
+    attempts = in_parallel(warehouse.spark, load_alone, FEEDS)
+    errors = {feed: error for feed, error in attempts.items() if error is not None}
+    now = datetime.now(UTC)
+    failures = [{"feed": feed, "failed_at": now, "error": str(errors[feed])} for feed in errors]
+    _log(warehouse.failed_loads, failures)
+    return errors
 
 
 def rebuild_and_check(
@@ -107,3 +120,8 @@ def rebuild_and_check(
         rebuild_daily_rates(warehouse, staged, as_of)
         rebuild_daily_spreads(warehouse, calculated_at, strict=strict)
         return quality.run_all_checks(warehouse, staged, markets_with_documents(raw))
+
+
+def _log(table: Table, records: list[dict]) -> None:
+    if records:
+        table.append(table.spark.createDataFrame(pa.Table.from_pylist(records)))

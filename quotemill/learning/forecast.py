@@ -22,7 +22,7 @@ from quotemill.operators.medians import median_of
 from quotemill.plans.marts import DAY_KEY
 from quotemill.sources.stored import Table
 
-PULLS = ("to_before", "to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
+PULLS = ("to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
 
 _RECENT_DAYS, _LEVEL_DAYS = 5, 20
 _STEPS_PER_PULL = 2
@@ -55,7 +55,6 @@ def examples(spreads: DataFrame) -> DataFrame:
         *DAY_KEY,
         F.col("spread_pct").alias("actual_pct"),
         F.lag("spread_pct").over(by_day).alias("previous_pct"),
-        F.lag(spread, 2).over(by_day).alias("before"),
         before(spread, _RECENT_DAYS).alias("recent"),
         before(spread, _LEVEL_DAYS).alias("level"),
         before(F.col("step"), _LEVEL_DAYS).alias("usual_step"),
@@ -70,12 +69,12 @@ def examples(spreads: DataFrame) -> DataFrame:
     faded = 1 - 1 / F.col("gap")
 
     def pull(anchor: str) -> Column:
-        return F.greatest(-cap, F.least(cap, F.coalesce(anchor, start) - start))
+        return F.greatest(-cap, F.least(cap, F.col(anchor) - start))
 
     return (
         past.where(last.isNotNull())
         .withColumn("start", F.when(F.abs(last - recent) < _TYPO, last).otherwise(recent))
-        .withColumns({f"to_{anchor}": pull(anchor) for anchor in ("before", "recent", "level")})
+        .withColumns({f"to_{anchor}": pull(anchor) for anchor in ("recent", "level")})
         .withColumns({f"{to}_after_gap": F.col(to) * faded for to in ("to_recent", "to_level")})
         .select(*DAY_KEY, "actual_pct", "previous_pct", "start", *PULLS)
     )

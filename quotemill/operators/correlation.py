@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.operators.partitioning import deal_out
+from quotemill.operators.partitioning import deal_out, look_up
 from quotemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -39,7 +39,8 @@ def correlations_within(
         .where(F.size("points") >= min_days)
     )
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiled = members.join(sizes, "group").withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
+    sized = look_up(members, sizes.where(F.col("tiles") > 1), ["group"]).fillna(1, ["tiles"])
+    tiled = sized.withColumn("tile", F.pmod(F.xxhash64("member"), "tiles"))
     meetings = histories.join(tiled, "member").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     )

@@ -58,10 +58,12 @@ def summary_table(spreads: DataFrame) -> DataFrame:
 
 def fill_coverage(rates: DataFrame) -> DataFrame:
     """Per market, month and rate, how many days are real, filled and missing."""
-    labels = [provenance(rate).alias(rate) for rate in FLAGS]
-    month, label = F.trunc("fecha", "month").alias("month"), F.col("label")
-    days = rates.unpivot(["market_id", month], labels, "rate", "label")
-    return days.groupBy("market_id", "month", "rate").agg(
-        F.count("*").alias("days"),
-        *(F.count_if(label == kind).alias(f"{kind}_days") for kind in (REAL, FILLED, MISSING)),
-    )
+
+    def tally(rate: str) -> Column:
+        label = provenance(rate)
+        days = (F.count_if(label == kind).alias(f"{kind}_days") for kind in (REAL, FILLED, MISSING))
+        return F.struct(F.lit(rate).alias("rate"), F.count("*").alias("days"), *days)
+
+    months = rates.groupBy("market_id", F.trunc("fecha", "month").alias("month"))
+    tallied = months.agg(F.array(*map(tally, FLAGS)).alias("tallies"))
+    return tallied.select("market_id", "month", F.inline("tallies"))

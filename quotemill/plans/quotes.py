@@ -74,8 +74,13 @@ def day_prices(quotes: DataFrame, types: Sequence[str] = QUOTE_TYPES) -> DataFra
 def type_spreads(quotes: DataFrame) -> DataFrame:
     """The spread of every parallel type over the official quote, ranked within its day."""
     prices = day_prices(quotes.where(F.col("casa").isin(*QUOTE_TYPES)))
-    parallel = [name for name in QUOTE_TYPES if name != "oficial"]
-    listed = prices.unpivot(["market_id", "fecha", "oficial"], parallel, "casa", "venta")
+    parallel = (
+        F.struct(F.lit(casa).alias("casa"), F.col(casa).alias("venta"))
+        for casa in QUOTE_TYPES
+        if casa != "oficial"
+    )
+    # Unlike unpivot, inline keeps the partitioning by day, so the ranking needs no second shuffle.
+    listed = prices.select("market_id", "fecha", "oficial", F.inline(F.array(*parallel)))
     spreads = listed.where(F.col("venta").isNotNull()).select(
         "market_id",
         "fecha",

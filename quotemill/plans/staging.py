@@ -9,14 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cache
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import feeds
 from quotemill.functions.clock import utc_day, wall_clock_to_utc
-from quotemill.functions.documents import allow_repeated_keys, parse_document, quote_numbers
+from quotemill.functions.documents import (
+    allow_repeated_keys,
+    may_round_wrongly,
+    parse_document,
+    quote_numbers,
+)
 from quotemill.functions.readers import (
     Reader,
     is_unreadable,
@@ -158,35 +163,33 @@ def _dated(quotes: DataFrame) -> DataFrame:
 
 
 def _typed(raw: DataFrame, layout: Layout, strict: bool) -> DataFrame:
-    return _texts(raw, layout, verbatim=False).withColumns(_typed_columns(layout, strict))
+    texts = _texts(raw, layout, verbatim=False)
+    return texts.withColumns(_typed_columns(raw.sparkSession, layout, strict))
 
 
 def _texts(raw: DataFrame, layout: Layout, *, verbatim: bool) -> DataFrame:
     """One row per innermost element, with a text column for each JSON key around or in it."""
     allow_repeated_keys(raw.sparkSession)
     documents = raw.withColumnRenamed("id", "raw_id")
-    rows = documents.select(*_ORIGIN, F.inline(_outer_array(layout, verbatim)))
+    rows = documents.select(*_ORIGIN, F.inline(_outer_array(raw.sparkSession, layout, verbatim)))
     return rows.select("*", F.inline(layout.inner)).drop(layout.inner) if layout.inner else rows
 
 
-@cache
-def _outer_array(layout: Layout, verbatim: bool) -> Column:
-    """With ``verbatim`` every number keeps its spelling; otherwise only its rounded value.
-
-    The parser takes a bare number through a double. That changes its rounding only if it lies just
-    below a tie, as 1.00004999999999999 does, so only documents with such digits need quoting.
-    """
+# These columns take thousands of calls to the JVM to build, so each session builds them once.
+@lru_cache(maxsize=16)
+def _outer_array(_: SparkSession, layout: Layout, verbatim: bool) -> Column:
+    """With ``verbatim`` every number keeps its spelling; otherwise only its rounded value."""
     payload = F.col("raw_payload")
     quoted = quote_numbers(payload, tuple(layout.readers))
-    text = quoted if verbatim else F.when(payload.contains("999"), quoted).otherwise(payload)
+    text = quoted if verbatim else F.when(may_round_wrongly(payload), quoted).otherwise(payload)
     array = parse_document(text, layout.schema)
     for key in layout.path:
         array = array[key]
     return F.slice(array, 1, 1) if layout.first_only else array
 
 
-@cache
-def _typed_columns(layout: Layout, strict: bool) -> dict[str, Column]:
+@lru_cache(maxsize=16)
+def _typed_columns(_: SparkSession, layout: Layout, strict: bool) -> dict[str, Column]:
     origin = F.format_string("%s of market %d", "source_file", "market_id")
     return {
         key: (strictly(reader, origin) if strict else reader)(F.col(key))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotemill.jobs.land import land_pulls
 from quotemill.jobs.load import begin_load, load_offers, report_outcomes
-from quotemill.jobs.marts import rebuild_daily_rates
+from quotemill.jobs.marts import rebuild_daily_rates, rebuild_daily_spreads
 from quotemill.jobs.quality import read_report
 from quotemill.jobs.refresh import load_every_feed, refresh
 from quotemill.operators.partitioning import use_all_cores
@@ -86,7 +86,7 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def refresh_with_feed_down(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, down: str = "parallel"
 ) -> DataFrame:
-    """Load while one feed cannot be reached, and build the daily rates from what there is."""
+    """Load while one feed cannot be reached, and build the marts from what there is."""
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
 
     def offers_of(feeds: Sequence[str]) -> DataFrame:
@@ -96,4 +96,6 @@ def refresh_with_feed_down(
 
     load_every_feed(warehouse, offers_of)
     staged = stage_rates(for_parsing(warehouse.rate_documents()))
-    return rebuild_daily_rates(warehouse, staged, as_of)
+    rates = rebuild_daily_rates(warehouse, staged, as_of)
+    rebuild_daily_spreads(warehouse, inputs.end_of(as_of))
+    return rates

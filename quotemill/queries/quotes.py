@@ -74,5 +74,5 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what ordinary ticks look like, save the model, and score every tick against it."""
     features = materialize(suspicion.tick_features(inputs.quotes(spark, data_dir)))
-    model = Warehouse.of_session(spark).model("quote_suspicion").replace(suspicion.train(features))
+    model = Warehouse.of_session(spark).suspicion_model.replace(suspicion.train(features))
     return suspicion.score(features, model)

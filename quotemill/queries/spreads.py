@@ -70,7 +70,7 @@ def spread_forecast(
     days = materialize(forecast.examples(inputs.day_spreads(spark, data_dir)))
     is_held_out = F.col("fecha") >= held_out_from
     model = forecast.SpreadModel.fit(days.where(~is_held_out))
-    model.save(Warehouse.of_session(spark).model("spread_forecast"))
+    model.save(Warehouse.of_session(spark).forecast_model)
     forecasts = model.forecast(days.where(is_held_out))
     logger.info(
         "mean absolute error on %d held-out days: %s by the model, %s by repeating the last spread",

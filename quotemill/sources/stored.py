@@ -48,6 +48,7 @@ class Table:
 
     A table with a ``key`` (columns that are unique and never null) is changed by ``upsert``, one
     without by ``append``. With a ``schema`` it can be read, as empty, before its first write.
+    With a ``time`` column every file is sorted by it, so that reading a span skips the rest.
     """
 
     def __init__(
@@ -57,9 +58,11 @@ class Table:
         *,
         key: Sequence[str] = (),
         schema: StructType | str | None = None,
+        time: str | None = None,
     ) -> None:
         self.path = path
         self.key = list(key)
+        self.time = time
         self.spark = spark
         self._schema = schema
         self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
@@ -84,6 +87,13 @@ class Table:
         upserts = [write.path for write in writes if write.kind == _UPSERT]
         return self._patched(rows, upserts) if upserts else rows
 
+    def read_span_of(self, rows: DataFrame) -> DataFrame:
+        """The stored rows from the first to the last ``time`` in ``rows``; all, without a time."""
+        if self.time is None:
+            return self.read()
+        ends = rows.agg(F.min(self.time), F.max(self.time)).toArrow().to_pylist()[0]
+        return self.read().where(F.col(self.time).between(*map(F.lit, ends.values())))
+
     def appended_after(self, version: int) -> DataFrame:
         """The rows appended since the table was at ``version``. Older files are not opened."""
         later = [write for write in self._writes() if write.number > version]
@@ -143,6 +153,8 @@ class Table:
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> str:
         batch = "" if batch_id is None else f"-batch{batch_id}"
         path = f"{self.path}/{self.version() + 1:08d}-{kind}{batch}-{uuid.uuid4().hex[:8]}"
+        if self.time is not None:
+            rows = rows.sortWithinPartitions(self.time)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._schema = StructType([field for field in rows.schema if field.name != _DELETED])
         for view, model in self._views.items():

@@ -62,37 +62,49 @@ class Warehouse:
         self.spark = spark
         self.root = root
 
-        self.landed_pulls = self._table("landing/landed_pulls")
-        self.failed_pulls = self._table("landing/failed_pulls")
-        self.load_log = self._table("landing/load_log")
-
-        self.raw = {feed: Table(spark, f"{root}/raw/{feed}", schema=RAW_SCHEMA) for feed in FEEDS}
-
-        self.observations = self._table("marts/observations", "market_id", "fecha")
-        self.merged_versions = self._table("marts/merged_versions")
-        self.daily_rates = self._table("marts/daily_rates", "market_id", "fecha")
-        self.daily_spreads = self._table("marts/daily_spreads", "market_id", "fecha")
-        self.replayed_spreads = self._table("marts/replayed_spreads")
-        self.catalog = self._table("marts/catalog")
-        self.value_versions = self._table("marts/value_versions")
-
-        self.critical_report = self._table("quality/critical_report")
-        self.anomaly_report = self._table("quality/anomaly_report")
-        self.spread_anomalies = self._table("quality/spread_anomalies")
-        self.malformed_files = self._table("quarantine/malformed_files")
-        self.rejected_values = self._table("quarantine/rejected_values")
-        self.rejected_quotes = self._table("quarantine/rejected_quotes")
-
-        self.latest_quotes = self._live("latest_quotes", "market_id", "casa", "fecha_local")
-        self.live_observations = self._table("live/observations", "market_id", "fecha")
-        self.live_spreads = self._live("spreads", "market_id", "fecha")
-        self.feed_sessions = self._live("feed_sessions", "feed", "market_id", "session_start")
-        self.ticks = self._live("ticks")
-        self.bars = self._live("bars", "market_id", "casa", "window_start")
-        self.check_counts = self._live("check_counts", "window_start")
-        self.failing_quotes = self._live("failing_quotes")
-        self.spread_alerts = self._live("spread_alerts")
-        self.spread_history = self._table("live/spread_history", "market_id")
+        def table(name: str, *key: str, **options: str) -> Table:
+            return Table(spark, f"{root}/{name}", key=key, **options)
+
+        def live(name: str, *key: str, **options: str) -> Table:
+            return table(f"live/{name}", *key, schema=_LIVE_SCHEMAS[name], **options)
+
+        self.landed_pulls = table("logs/landed_pulls")
+        self.failed_pulls = table("logs/failed_pulls")
+        self.load_log = table("logs/loads")
+        self.failed_loads = table("logs/failed_loads")
+        self.run_log = table("logs/runs")
+
+        self.raw = {feed: table(f"raw/{feed}", schema=RAW_SCHEMA) for feed in FEEDS}
+
+        self.observations = table("marts/observations", "market_id", "fecha", time="fecha")
+        self.merged_versions = table("marts/merged_versions")
+        self.daily_rates = table("marts/daily_rates", "market_id", "fecha")
+        self.daily_spreads = table("marts/daily_spreads", "market_id", "fecha")
+        self.replayed_spreads = table("marts/replayed_spreads")
+        self.catalog = table("marts/catalog")
+        self.value_versions = table("marts/value_versions")
+
+        self.critical_report = table("quality/critical_report")
+        self.anomaly_report = table("quality/anomaly_report")
+        self.spread_anomalies = table("quality/spread_anomalies")
+        self.malformed_files = table("quarantine/malformed_files")
+        self.rejected_values = table("quarantine/rejected_values")
+        self.rejected_quotes = table("quarantine/rejected_quotes")
+
+        self.forecast_model = table("models/spread_forecast")
+        self.suspicion_model = table("models/quote_suspicion")
+
+        quote_type = ("market_id", "casa")
+        self.latest_quotes = live("latest_quotes", *quote_type, "fecha_local", time="fecha_local")
+        self.live_observations = table("live/observations", "market_id", "fecha", time="fecha")
+        self.live_spreads = live("spreads", "market_id", "fecha")
+        self.feed_sessions = live("feed_sessions", "feed", "market_id", "session_start")
+        self.ticks = live("ticks", time="fecha_utc")
+        self.bars = live("bars", *quote_type, "window_start", time="window_start")
+        self.check_counts = live("check_counts", "window_start")
+        self.failing_quotes = live("failing_quotes")
+        self.spread_alerts = live("spread_alerts")
+        self.spread_history = table("live/spread_history", "market_id")
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Warehouse:
@@ -124,13 +136,3 @@ class Warehouse:
     def progress_folder(self, stream: str) -> str:
         """Where the stream of that name saves how far it has read."""
         return f"{self.root}/progress/{stream}"
-
-    def model(self, name: str) -> Table:
-        """The table that holds the fitted parameters of a model."""
-        return self._table(f"models/{name}")
-
-    def _table(self, name: str, *key: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}", key=key)
-
-    def _live(self, name: str, *key: str) -> Table:
-        return Table(self.spark, f"{self.root}/live/{name}", key=key, schema=_LIVE_SCHEMAS[name])

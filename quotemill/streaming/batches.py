@@ -55,19 +55,13 @@ class MicroBatch:
         elif table.last_batch_id() != self.id:
             table.upsert(rows, batch_id=self.id)
 
-    def merge(
-        self, table: Table, fresh: DataFrame, combine: Transform, *, time: str | None = None
-    ) -> None:
-        """Upsert ``fresh``, once ``combine`` has made one row of each and the stored one.
-
-        With a ``time`` column of the key, stored files outside the batch's span are not read.
-        """
+    def merge(self, table: Table, fresh: DataFrame, combine: Transform) -> None:
+        """Upsert ``fresh``, once ``combine`` has made one row of each and the stored one."""
         if self.is_first:
             self.upsert(table, fresh)
             return
         with cached(fresh):
-            stored = table.read() if time is None else within_span(table.read(), fresh, time)
-            rivals = stored.join(fresh, table.key, "left_semi")
+            rivals = table.read_span_of(fresh).join(fresh, table.key, "left_semi")
             self.upsert(table, combine(fresh.unionByName(rivals)))
 
     def revise(self, table: Table, rows: DataFrame, touched: DataFrame) -> None:
@@ -119,12 +113,3 @@ def finish(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
 def rows_of(table: Table, groups: DataFrame) -> DataFrame:
     """The stored rows that belong to one of ``groups``."""
     return table.read().join(groups, groups.columns, "left_semi")
-
-
-def within_span(stored: DataFrame, fresh: DataFrame, time: str) -> DataFrame:
-    """The ``stored`` rows from the first to the last ``time`` in ``fresh``, as a scan filter."""
-    instant = F.unix_micros(F.col(time).cast("timestamp"))
-    ends = fresh.agg(F.min(instant), F.max(instant)).first()
-    kind = fresh.schema[time].dataType
-    first, last = (F.timestamp_micros(F.lit(end).cast("bigint")).cast(kind) for end in ends)
-    return stored.where(F.col(time).between(first, last))

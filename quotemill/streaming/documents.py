@@ -42,7 +42,7 @@ def keep_latest_quotes(
 
     def handle(batch: MicroBatch) -> None:
         quotes = identified(staging.stage_parallel(use_all_cores(batch.rows, "id")))
-        batch.merge(table, newest(quotes), newest, time="fecha_local")
+        batch.merge(table, newest(quotes), newest)
 
     allow_repeated_keys(snapshots.sparkSession)
     return start(warehouse, "latest_quotes", snapshots, handle, every)
@@ -72,11 +72,11 @@ def keep_daily_spreads(
         fresh = marts.newest_reports(batch.rows)
         if day == built_through:
             with cached(fresh):
-                batch.merge(known, fresh, marts.newest_reports, time="fecha")
+                batch.merge(known, fresh, marts.newest_reports)
                 touched = fresh.select("market_id").distinct()
                 batch.revise(table, spreads(rows_of(known, touched), day), touched)
         else:
-            batch.merge(known, fresh, marts.newest_reports, time="fecha")
+            batch.merge(known, fresh, marts.newest_reports)
             table.replace(spreads(known.read(), day), batch_id=batch.id)
             built_through = day
 

@@ -19,7 +19,7 @@ from quotemill.plans.quotes import QUOTE_SERIES, by_type_and, identified
 from quotemill.plans.spreads import MARKET, pull_spreads
 from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.batches import MicroBatch, rows_of, start, within_span
+from quotemill.streaming.batches import MicroBatch, rows_of, start
 
 RUN_PERIOD = timedelta(hours=2)
 
@@ -36,7 +36,7 @@ def append_new_ticks(
     def handle(batch: MicroBatch) -> None:
         seen = batch.rows.groupBy(*identity).agg(F.min("ingested_at").alias("first_seen"))
         if not batch.is_first:
-            known = within_span(warehouse.ticks.read(), batch.rows, "fecha_utc")
+            known = warehouse.ticks.read_span_of(batch.rows)
             seen = seen.join(known, [seen[c].eqNullSafe(known[c]) for c in identity], "left_anti")
         batch.append(warehouse.ticks, seen)
 
@@ -63,7 +63,7 @@ def keep_bars(
         return merged.select(bars.columns)
 
     def handle(batch: MicroBatch) -> None:
-        batch.merge(table, combine(batch.rows), combine, time="window_start")
+        batch.merge(table, combine(batch.rows), combine)
 
     quote = F.struct("fecha_utc", "ingested_at", "venta")
     single_bars = (

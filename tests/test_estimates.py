@@ -64,8 +64,8 @@ def test_the_forecast_beats_repeating_the_last_spread(spark, data_root):
 def test_a_saved_forecast_uses_nothing_from_its_own_day_on(spark, sample_dir, warehouse):
     known = inputs.day_spreads(spark, sample_dir)
     fitted = forecast.SpreadModel.fit(forecast.examples(known))
-    fitted.save(warehouse.model("forecast"))
-    loaded = forecast.SpreadModel.load(warehouse.model("forecast"))
+    fitted.save(warehouse.forecast_model)
+    loaded = forecast.SpreadModel.load(warehouse.forecast_model)
 
     def forecasts(model, days):
         through = forecast.examples(days).where(F.col("fecha") <= date(2026, 6, 10))

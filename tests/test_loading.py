@@ -87,6 +87,7 @@ def test_a_feed_that_breaks_midway_holds_up_no_other(spark, warehouse, tmp_path)
     unreadable = spark.read.parquet(str(tmp_path / "offers")).withColumn("file_text", text)
 
     assert list(load_every_feed(warehouse, lambda _: unreadable)) == ["parallel"]
+    assert rows(warehouse.failed_loads.read(), "feed") == [("parallel",)]
     assert warehouse.raw["official"].read().count() == 1
     assert rows(load_offers(warehouse, files).added, "feed") == [("parallel",)]
 
@@ -114,6 +115,7 @@ def test_a_run_that_stopped_is_repaired_by_the_next_and_reports_failed_checks(
     assert warehouse.raw["official"].read().count() == 1
     assert rows(warehouse.daily_spreads.read(), "spread_arg_pct") == [(50,), (50,)]
     assert quality.read_report(warehouse).count() == 22
+    assert rows(warehouse.run_log.read()) == [("2026-06-02 12:00", "2026-06-02", "failed")]
 
 
 def test_the_gate_stops_errors_and_lets_warnings_through():

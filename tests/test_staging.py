@@ -57,8 +57,10 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 
 def test_long_numbers_are_rounded_from_their_digits(spark):
-    text = '[{"compra": 1.00004999999999999999, "venta": 1.00005}]'
-    assert rows(staging.stage_parallel(payloads(spark, text)), "compra", "venta") == [(1, 1.0001)]
+    plain = '[{"compra": 1.00004999999999999999, "venta": 1.00005}]'
+    shifted = '[{"compra": 100004.999999999999999e-5, "venta": 100005e-5}]'
+    staged = staging.stage_parallel(payloads(spark, plain, shifted))
+    assert rows(staged, "compra", "venta") == [(1, 1.0001)] * 2
 
 
 def test_strict_mode_names_the_value_and_its_file(spark):
