@@ -55,5 +55,6 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataF
     hot_keys = facts.select(hashed.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
     copies = F.when(hashed.isin(hot_keys), salts).otherwise(1)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    salted = facts.withColumn("_salt", F.spark_partition_id() % copies)
-    return salted.join(repeated, [*key, "_salt"], "left").drop("_salt")
+    # Not a random salt: a task that runs again must send each row where it went before.
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), copies)
+    return facts.withColumn("_salt", salt).join(repeated, [*key, "_salt"], "left").drop("_salt")

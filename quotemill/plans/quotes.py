@@ -96,7 +96,7 @@ def type_spreads(quotes: DataFrame) -> DataFrame:
 
 def local_day_prices(quotes: DataFrame, markets: DataFrame) -> DataFrame:
     """Day prices by the market's own calendar, and how many quotes ``moved`` off their UTC day."""
-    zoned = look_up(identified(quotes), market_zones(markets), ["market_id"])
+    zoned = look_up(identified(quotes).drop("compra"), market_zones(markets), ["market_id"])
     instant = F.col("fecha_utc")
     dated = zoned.withColumn("fecha_local", local_day(instant, F.coalesce("zone", F.lit("UTC"))))
     days = dated.groupBy(*by_type_and("fecha_local")).agg(
