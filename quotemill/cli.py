@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import FEEDS, RATE_FEEDS
 from quotemill.jobs import land, load, marts, quality, views
@@ -139,11 +139,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables, and show or write its result."""
     if options.warehouse is not None:
         spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
-    result = all_queries()[options.name](spark, options.data_dir)
-    if options.output is None:
+    _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run Spark SQL over the raw tables, the staging views and every other written table."""
+    views.open_for_sql(Warehouse(spark, options.warehouse))
+    _deliver(spark.sql(options.statement), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output is None:
         result.show(truncate=40)
     else:
-        result.write.parquet(options.output)
+        result.write.parquet(output)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -187,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     querying.add_argument("data_dir")
     querying.add_argument("--warehouse", help="where to keep the tables that the query writes")
-    querying.add_argument("--output", help="a new folder for the result as Parquet")
+
+    for asking in (querying, command(_sql, "warehouse", "statement")):
+        asking.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 
 

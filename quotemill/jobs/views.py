@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from quotemill.plans import staging
+from quotemill.sources.stored import Table
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -17,6 +18,16 @@ def publish_staging_views(warehouse: Warehouse, *, strict: bool = False) -> None
         warehouse.raw[feed].follow(f"stage_{feed}", partial(model, strict=strict))
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Offer the staging views, ``raw_<feed>`` and every other written table as temporary views."""
+    publish_staging_views(warehouse)
+    for feed, table in warehouse.raw.items():
+        table.read().createOrReplaceTempView(f"raw_{feed}")
+    for name, table in vars(warehouse).items():
+        if isinstance(table, Table) and table.exists():
+            table.read().createOrReplaceTempView(name)
+
+
 def publish_marts(warehouse: Warehouse, database: str) -> None:
     """Point the views ``daily_rates`` and ``daily_spreads`` of ``database`` at the current marts.
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from quotemill.feeds import QUOTE_TYPES
 from quotemill.operators.medians import median_of
-from quotemill.operators.ordering import Ordering, following, previous
+from quotemill.operators.ordering import following, previous
 from quotemill.operators.partitioning import look_up
 from quotemill.plans.marts import DAY_KEY
-from quotemill.plans.quotes import QUOTE_SERIES, ticks, with_day
+from quotemill.plans.quotes import ticks, with_day
 from quotemill.sources.scratch import materialize
 
 FEATURES = ("jump", "margin", "distance")
@@ -39,8 +39,8 @@ def tick_features(quotes: DataFrame) -> DataFrame:
     prices of the market's quote types. A price of zero or less counts as a tiny one.
     """
     price = F.col("venta")
-    by_time = Ordering(quotes, QUOTE_SERIES, ["fecha_utc"])
-    priced = ticks(quotes).where(price.isNotNull())
+    versions, by_time = ticks(quotes)
+    priced = versions.where(price.isNotNull())
     linked = by_time.scan(priced, before=previous(price), after=following(price))
     compared = look_up(with_day(linked), materialize(_consensus(quotes)), DAY_KEY)
     back, ahead = _log_ratio(price, F.col("before")), _log_ratio(price, F.col("after"))

@@ -25,15 +25,14 @@ def median_of(values: Column) -> Column:
 def distribution_summary(
     rows: DataFrame, by: Sequence[str], value: str, **counted: Column
 ) -> DataFrame:
-    """Per key, the ``count``, ``least``, ``greatest`` and ``median`` of the non-null ``value``.
+    """Per key, the ``count``, ``least``, ``greatest`` and ``median`` of ``value``, never null.
 
     Each of ``counted`` is a condition, and its column counts the rows that meet it. Equal values
     are tallied before they are sorted, so a task meets a key's histogram and never its rows.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*by, value)
-        .agg(F.count("*").alias("_tally"), *(F.count_if(c).alias(n) for n, c in counted.items()))
+    histogram = rows.groupBy(*by, value).agg(
+        F.count("*").alias("_tally"),
+        *(F.count_if(condition).alias(name) for name, condition in counted.items()),
     )
     ascending = Window.partitionBy(*by).orderBy(value)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

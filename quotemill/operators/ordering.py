@@ -81,14 +81,25 @@ class Ordering:
         self.order = list(order)
         self.cuts = self._choose_cuts(source.select(*by, *order))
 
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Prepare ``rows`` for removing their copies and then scanning them.
+
+        If every key is short, each is brought together now and both steps share that one shuffle.
+        With an oversized key nothing is done, so that its copies are reduced before they move.
+        """
+        return rows if self.cuts else rows.repartition(*self.by)
+
+    def in_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``_block``: how many of its key's cuts it has reached."""
+        return self._searched(rows, "left") if self.cuts else rows.withColumn("_block", F.lit(0))
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """``rows`` with one more column for each of ``scans``."""
         if not self.cuts:
             window = Window.partitionBy(*self.by).orderBy(*self.order)
             return _with_scans(rows, scans, window, lambda _: F.lit(None))
         block = [*self.by, "_block"]
-        carries = F.broadcast(self._carries(rows, scans))
-        primed = self._with_blocks(rows, "left").join(carries, block, "left")
+        primed = self.in_blocks(rows).join(F.broadcast(self._carries(rows, scans)), block, "left")
         window = Window.partitionBy(*block).orderBy(*self.order)
         scanned = _with_scans(primed, scans, window, lambda name: F.col(f"_carried_{name}"))
         return scanned.select(*rows.columns, *scans)
@@ -103,13 +114,13 @@ class Ordering:
         if total <= block_rows:
             return None
         step = min(_SAMPLES_PER_BLOCK, block_rows)
-        sample = source.sample(step / block_rows, seed=0).dropna()
+        sample = source.sample(step / block_rows, seed=0).dropna(subset=self.by)
         rank = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
         cuts = sample.withColumn("_rank", rank).where(F.col("_rank") % step == 0)
         return cuts.limit(_MAX_CUTS).toArrow()
 
-    def _with_blocks(self, rows: DataFrame, join: str) -> DataFrame:
-        """A row's ``_block`` is how many of its key's cuts it has reached, by binary search."""
+    def _searched(self, rows: DataFrame, join: str) -> DataFrame:
+        """Find each row's block by a binary search in the cuts of its key."""
         block, position = F.col("_block"), F.struct(*self.order)
         cuts = rows.sparkSession.createDataFrame(self.cuts).groupBy(*self.by)
         ascending = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
@@ -129,7 +140,7 @@ class Ordering:
             rows = rows.where(F.col(name).isin(self.cuts[name].unique().to_pylist()))
         position = F.struct(*self.order)
         summaries = (
-            self._with_blocks(rows, "inner")
+            self._searched(rows, "inner")
             .groupBy(*self.by, "_block")
             .agg(*(scan.block_summary(position).alias(name) for name, scan in scans.items()))
         )

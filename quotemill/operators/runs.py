@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.clock import micros, micros_between, time_slot
@@ -22,6 +22,48 @@ def mark_run_starts(rows: DataFrame, ordering: Ordering, value: str) -> DataFram
     return compared.withColumn("starts_run", ~F.col("_before").eqNullSafe(boxed)).drop("_before")
 
 
+def equal_runs(rows: DataFrame, ordering: Ordering, value: str, min_length: int = 1) -> DataFrame:
+    """One row per maximal run of a key's successive rows that have the same ``value``.
+
+    ``first`` and ``last`` hold the order columns of its ends. Runs are collapsed block by block,
+    and only the two at the edges of each block meet those of other blocks.
+    """
+    position, boxed = F.struct(*ordering.order), F.struct(value)
+    singles = ordering.in_blocks(rows).withColumns({"first": position, "length": F.lit(1)})
+    in_block = Window.partitionBy(*ordering.by, "_block").orderBy(*ordering.order)
+    is_repeat = F.lag(boxed).over(in_block) == boxed
+    runs = _collapsed(singles, in_block, is_repeat)
+    if ordering.cuts:
+        is_inner = ~F.col("_is_first") & ~F.col("_is_last")
+        wanted = runs.where(~is_inner | (F.col("length") >= min_length))
+        edges_together = wanted.withColumn("_block", F.when(is_inner, F.col("_block")))
+        runs = _collapsed(edges_together, in_block, F.col("_is_first") & is_repeat)
+    long_enough = runs.where(F.col("length") >= min_length)
+    return long_enough.select(*ordering.by, value, "first", position.alias("last"), "length")
+
+
+def _collapsed(pieces: DataFrame, in_order: WindowSpec, goes_on: Column) -> DataFrame:
+    """Join each piece that ``goes_on`` to the one before it. A run keeps its last piece's row."""
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    opening = F.struct("first", (F.col("_reached") - F.col("length")).alias("before"))
+    marked = pieces.withColumns(
+        {"_opens": ~F.coalesce(goes_on, F.lit(False)), "_reached": F.sum("length").over(so_far)}
+    ).withColumns(
+        {
+            "_opening": F.last(F.when(F.col("_opens"), opening), ignorenulls=True).over(so_far),
+            "_next_opens": F.lead("_opens").over(in_order),
+        }
+    )
+    return marked.where(F.coalesce("_next_opens", F.lit(True))).withColumns(
+        {
+            "first": F.col("_opening.first"),
+            "length": F.col("_reached") - F.col("_opening.before"),
+            "_is_first": F.col("_opening.before") == 0,
+            "_is_last": F.col("_next_opens").isNull(),
+        }
+    )
+
+
 def session_pieces(events: DataFrame, by: Sequence[str], instant: str, gap: timedelta) -> DataFrame:
     """Reduce events to spans that ``merge_sessions`` can join, at most one per key and ``gap``.
 

@@ -19,8 +19,8 @@ from quotemill.functions.documents import (
     parse_document,
 )
 from quotemill.operators.changes import union_labelled
-from quotemill.operators.ordering import Ordering, last_known, previous
-from quotemill.operators.runs import mark_run_starts
+from quotemill.operators.ordering import Ordering, previous
+from quotemill.operators.runs import equal_runs
 
 FEED_KEY = ["feed", "market_id"]
 MAX_SILENCE = timedelta(hours=72)
@@ -70,32 +70,21 @@ def search(raw: Mapping[str, DataFrame], fragments: Mapping[str, str]) -> DataFr
     return union_labelled(found, "feed")
 
 
-def fingerprints(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Each document with a SHA-256 ``digest`` in place of its text, which need then not move."""
-    return union_labelled(raw, "feed").select(
-        *FEED_KEY,
-        "source_file",
-        "id",
-        digest(F.col("raw_payload")).alias("digest"),
-        F.char_length("raw_payload").cast("bigint").alias("payload_length"),
-    )
-
+def unchanged_runs(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Runs of two or more documents that have the same text and are successive by file name.
 
-def unchanged_runs(documents: DataFrame) -> DataFrame:
-    """Runs of two or more ``fingerprints`` that are equal and successive by file name."""
+    Only a digest of each text is shuffled.
+    """
+    text = F.col("raw_payload")
+    content = F.struct(digest(text).alias("digest"), F.char_length(text).alias("characters"))
+    documents = union_labelled(raw, "feed").withColumn("content", content)
     by_name = Ordering(documents, FEED_KEY, ["source_file", "id"])
-    marked = mark_run_starts(documents, by_name, "digest")
-    runs = by_name.scan(marked, run=last_known(F.when(F.col("starts_run"), F.col("id"))))
-    return (
-        runs.groupBy(*FEED_KEY, "run")
-        .agg(
-            F.min("source_file").alias("first_file"),
-            F.max("source_file").alias("last_file"),
-            F.count("*").alias("documents"),
-            F.max("payload_length").alias("payload_length"),
-        )
-        .where(F.col("documents") > 1)
-        .drop("run")
+    return equal_runs(documents, by_name, "content", min_length=2).select(
+        *FEED_KEY,
+        F.col("first.source_file").alias("first_file"),
+        F.col("last.source_file").alias("last_file"),
+        F.col("length").alias("documents"),
+        F.col("content.characters").cast("bigint").alias("payload_length"),
     )
 
 
@@ -108,7 +97,7 @@ def freshness(
     """For each listed market and feed: its last load, its longest silence, and if it is stale."""
     documents = union_labelled(raw, "feed")
     by_time = Ordering(documents, FEED_KEY, ["ingested_at"])
-    loads = documents.groupBy(*FEED_KEY, "ingested_at").count()
+    loads = by_time.gather(documents).groupBy(*FEED_KEY, "ingested_at").count()
     silence = micros_between(F.col("load_before"), F.col("ingested_at"))
     loaded = (
         by_time.scan(loads, load_before=previous(F.col("ingested_at")))

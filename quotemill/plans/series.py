@@ -129,7 +129,8 @@ def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFr
 def value_versions(history: DataFrame) -> DataFrame:
     """Every value that a series' day has had, numbered, with the span in which it was current."""
     by_load_time = Ordering(history, _SERIES_DAY, ["ingested_at"])
-    loads = latest_by(_dated(history), [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
+    dated = by_load_time.gather(_dated(history))
+    loads = latest_by(dated, [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
     starts = mark_run_starts(loads, by_load_time, "valor").where("starts_run")
     versions = by_load_time.scan(
         starts, version=running_sum(F.lit(1)), valid_to=following(F.col("ingested_at"))

@@ -64,7 +64,7 @@ def payload_search(
 
 def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find runs of pulls that brought the very same document, which show frozen feeds."""
-    return payloads.unchanged_runs(materialize(payloads.fingerprints(read_raw(spark, data_dir))))
+    return payloads.unchanged_runs(read_raw(spark, data_dir))
 
 
 def feed_freshness(

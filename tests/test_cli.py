@@ -27,7 +27,7 @@ def landing_zone(warehouse, tmp_path):
     return tmp_path / "zone"
 
 
-def test_from_pulls_to_a_published_mart(spark, warehouse, landing_zone):
+def test_from_pulls_to_a_published_mart(spark, warehouse, landing_zone, capsys):
     root, today = warehouse.root, "--as-of=2026-06-02"
     assert run("refresh", root, landing_zone, today, "--strict") == cli.OK
     assert rows(warehouse.daily_spreads.read(), "spread_arg_pct") == [(50,), (50,)]
@@ -41,6 +41,10 @@ def test_from_pulls_to_a_published_mart(spark, warehouse, landing_zone):
     assert run("publish", root, "rates") == cli.OK
     assert rows(spark.table("rates.daily_spreads"), "spread_arg_pct") == [(50,), (60,)]
 
+    joined = "SELECT casa FROM stage_parallel JOIN daily_rates ON fecha = fecha_local"
+    assert run("sql", root, joined) == cli.OK
+    assert "azul" in capsys.readouterr().out
+
 
 def test_streams_follow_the_landing_zone_through_the_raw_tables(warehouse, landing_zone):
     def catch_up():

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import statistics
 from datetime import date, timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, groupby
 from random import Random
 
 import pytest
@@ -17,6 +17,7 @@ from quotemill.operators.correlation import correlations_within
 from quotemill.operators.latest import latest_by
 from quotemill.operators.ordering import Ordering, following, last_known, previous, running_sum
 from quotemill.operators.partitioning import look_up
+from quotemill.operators.runs import equal_runs
 from quotemill.operators.smoothing import with_ewma
 from tests.helpers import frame, physical_plan, rows
 
@@ -60,6 +61,25 @@ def test_a_hot_key_is_scanned_in_blocks_with_the_results_of_one_window(spark):
     assert rows(scanned) == [record + scans for record, scans in zip(records, expected)]
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("min_length", [1, 3])
+def test_runs_are_whole_across_any_number_of_blocks(spark, min_length):
+    random = Random(7)
+    lengths = [1, 1, 2, 3] * 40 + [700] + [1, 2, 40] * 10
+    values = [x for length in lengths for x in [random.choice([None, 1, 2])] * length]
+    table = frame(spark, "key int, at int, x int", [(1, *pair) for pair in enumerate(values)])
+    runs = equal_runs(table, Ordering(table, ["key"], ["at"]), "x", min_length)
+    spans = [(list(run), x) for x, run in groupby(range(len(values)), values.__getitem__)]
+    expected = [(at[0], at[-1], len(at), x) for at, x in spans if len(at) >= min_length]
+    assert rows(runs.selectExpr("first.at AS a", "last.at AS b", "length", "x")) == expected
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_copies_of_a_hot_key_are_not_gathered(spark):
+    table = frame(spark, "key int, at int", [(1, 1)] * 300 + [(key, 1) for key in range(2, 602)])
+    assert Ordering(table, ["key"], ["at"]).gather(table) is table
+
+
 def test_short_keys_are_scanned_by_a_plain_window(spark):
     table = frame(spark, "key int, at int", [(1, 1), (1, 2)])
     scanned = Ordering(table, ["key"], ["at"]).scan(table, before=previous(F.col("at")))

@@ -74,13 +74,19 @@ def test_resuming_neither_loses_nor_doubles_input(spark, rough_dir, tmp_path, mo
     assert_same_table(result.toArrow(), run_sql(getattr(streams_sql, name.upper()), rough_dir))
 
 
-@pytest.mark.usefixtures("lasting_warehouse")
-def test_losing_the_saved_progress_counts_nothing_twice(spark, rough_dir, tmp_path, monkeypatch):
+def test_losing_the_saved_progress_counts_nothing_twice(
+    spark, rough_dir, lasting_warehouse, tmp_path, monkeypatch
+):
     bars = rows(streams.stream_two_hour_bars(spark, rough_dir))
-    assert rows(streams.stream_load_files(spark, rough_dir))
+    loaded = rows(streams.stream_load_files(spark, rough_dir))
+    versions = lasting_warehouse.raw_versions()
+    assert bars and loaded
+
     monkeypatch.setattr(Warehouse, "progress_folder", lambda _, name: str(tmp_path / name))
     assert rows(streams.stream_two_hour_bars(spark, rough_dir)) == bars
-    assert rows(streams.stream_load_files(spark, rough_dir)) == []
+    assert rows(streams.stream_load_files(spark, rough_dir)) == loaded
+    assert lasting_warehouse.raw_versions() == versions
+    assert lasting_warehouse.load_log.version() == 2
 
 
 def test_early_values_count_and_days_that_lose_their_rates_disappear(spark, tmp_path):
