@@ -8,7 +8,6 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 DAY = timedelta(days=1)
-HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)
 SECOND = timedelta(seconds=1)
 

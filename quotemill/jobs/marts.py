@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import UTC, date, datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from quotemill.operators.changes import DELETE, INSERT, changed_rows
 from quotemill.plans import marts
 from quotemill.plans.staging import stage_rates
 from quotemill.sources.scratch import cached, materialize
+from quotemill.sources.stored import small_frame
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -72,9 +72,8 @@ def merge_daily_rates(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of:
 def catch_up_daily_rates(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Merge the documents loaded since the last call, and return the rows that changed."""
     bookmark = warehouse.merged_versions
-    merged = dict(bookmark.read().collect()) if bookmark.exists() else dict.fromkeys(RATE_FEEDS, 0)
-    reached = [warehouse.raw[feed].version() for feed in RATE_FEEDS]
+    merged = bookmark.read().first().asDict() if bookmark.exists() else dict.fromkeys(RATE_FEEDS, 0)
+    reached = {feed: warehouse.raw[feed].version() for feed in RATE_FEEDS}
     changes = merge_daily_rates(warehouse, warehouse.raw_added_since(merged), as_of)
-    versions = pa.table({"feed": RATE_FEEDS, "version": reached})
-    bookmark.replace(warehouse.spark.createDataFrame(versions))
+    bookmark.replace(small_frame(warehouse.spark, [reached]))
     return changes

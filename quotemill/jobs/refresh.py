@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.feeds import FEEDS
@@ -23,7 +22,7 @@ from quotemill.plans.quality import markets_with_documents
 from quotemill.plans.staging import stage_rates
 from quotemill.session import in_parallel
 from quotemill.sources.scratch import Scratch
-from quotemill.sources.stored import Table
+from quotemill.sources.stored import small_frame
 from quotemill.sources.tables import for_parsing
 from quotemill.sources.warehouse import Warehouse
 
@@ -70,7 +69,7 @@ def refresh(
     if report.failed:
         logger.error("the run as of %s failed its critical checks", as_of)
     run = {"calculated_at": calculated_at, "as_of": as_of, "status": report.status}
-    _log(warehouse.run_log, [run])
+    warehouse.run_log.append(small_frame(warehouse.spark, [run]))
     return report
 
 
@@ -96,9 +95,10 @@ def load_every_feed(warehouse: Warehouse, offers_of: OfferSource) -> dict[str, E
         logger.warning("loading the feeds one by one, as their joint load failed: %s", error)
     attempts = in_parallel(warehouse.spark, load_alone, FEEDS)
     errors = {feed: error for feed, error in attempts.items() if error is not None}
-    now = datetime.now(UTC)
-    failures = [{"feed": feed, "failed_at": now, "error": str(errors[feed])} for feed in errors]
-    _log(warehouse.failed_loads, failures)
+    if errors:
+        now = datetime.now(UTC)
+        failures = [{"feed": feed, "failed_at": now, "error": str(errors[feed])} for feed in errors]
+        warehouse.failed_loads.append(small_frame(warehouse.spark, failures))
     return errors
 
 
@@ -120,8 +120,3 @@ def rebuild_and_check(
         rebuild_daily_rates(warehouse, staged, as_of)
         rebuild_daily_spreads(warehouse, calculated_at, strict=strict)
         return quality.run_all_checks(warehouse, staged, markets_with_documents(raw))
-
-
-def _log(table: Table, records: list[dict]) -> None:
-    if records:
-        table.append(table.spark.createDataFrame(pa.Table.from_pylist(records)))

@@ -1,144 +1,36 @@
-"""k-means that does not depend on a lucky start.
-
-A single run can end far from the best clustering, and every restart on Spark would cost dozens of
-jobs. So each partition first condenses its points to a few weighted ones. The restarts are tried
-on those, and the best centres are then settled on all points.
-"""
+"""k-means that does not depend on a lucky start."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.session import ship_with_tasks
+from quotemill.session import in_parallel
 from quotemill.sources.scratch import materialize
 
-ship_with_tasks(__name__)
-
-_SUMMARY_POINTS = 128
-_SUMMARIES = 32
-_RESTARTS = 30
-_MAX_PASSES = 100
-
-# Settling ends when a pass over all points improves the summed squares by less than this share.
-_TOLERANCE = 1e-3
-
 
-def k_means(points: DataFrame, features: Sequence[str], k: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, features: Sequence[str], k: int, restarts: int = 6) -> DataFrame:
     """Add each point's ``cluster``, numbered from 0, and its ``center``: the cluster's mean.
 
-    There are ``k`` clusters, none of them empty, or one per distinct point if those are fewer.
+    There are ``k`` clusters, or one per distinct point if those are fewer. A single run can end far
+    from the best clustering, so several start side by side and the tightest one is kept.
     """
-    points = materialize(points)
-    centers = _best_start(_summary(points, features), k, np.random.default_rng(seed))
-    if not len(centers):
-        nothing = {"cluster": F.lit(0), "center": F.lit(None).cast("array<double>")}
-        return points.withColumns(nothing)
-    while True:
-        assigned = _assign(points, features, centers)
-        averages = (F.avg(name) for name in features)
-        totals = assigned.groupBy("cluster").agg(F.count("*"), F.sum("_distance"), *averages)
-        found = np.array(sorted(totals.collect()))
-        sizes, cost, means = found[:, 1], found[:, 2].sum(), found[:, 3:]
-        if len(means) < len(centers) and cost > 0:
-            farthest = assigned.agg(F.max_by(F.array(*features), "_distance")).first()[0]
-            centers = np.vstack([centers[found[:, 0].astype(int)], farthest])
-        elif cost > 0 and sizes @ _squared(means - centers) > _TOLERANCE * cost + _noise(means):
-            centers = means
-        else:
-            center = F.lit(means.tolist())[F.col("cluster")]
-            return assigned.drop("_distance").withColumn("center", center)
-
-
-def _noise(means: np.ndarray) -> float:
-    """An improvement that rounding in the means could account for."""
-    return 1e-16 * float(_squared(means).sum())
-
-
-def _assign(points: DataFrame, features: Sequence[str], centers: np.ndarray) -> DataFrame:
-    def distance(center: list[float]) -> Column:
-        return sum((F.col(name) - at) * (F.col(name) - at) for name, at in zip(features, center))
-
-    distances = F.array(*map(distance, centers.tolist()))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return points.withColumns({"cluster": nearest.cast("int"), "_distance": F.array_min(distances)})
-
-
-def _summary(points: DataFrame, features: Sequence[str]) -> np.ndarray:
-    """At most ``_SUMMARIES * _SUMMARY_POINTS`` rows of coordinates, each ending in its weight."""
-    coordinates = (F.col(name).cast("double") for name in features)
-    weighted = points.select(*coordinates, F.lit(1.0).alias("_weight"))
-    first = weighted.mapInArrow(_condense_batches, weighted.schema)
-    second = first.repartition(_SUMMARIES, *features).mapInArrow(_condense_batches, weighted.schema)
-    enough = first if points.rdd.getNumPartitions() <= _SUMMARIES else second
-    return _merge_equal(_matrix(enough.toArrow()))
-
-
-def _condense_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    random = np.random.default_rng(0)
-    kept, schema = [], None
-    for batch in batches:
-        merged = _merge_equal(np.vstack([*kept, _matrix(batch)]))
-        if len(merged) > _SUMMARY_POINTS:
-            merged = _means(merged, _spread_seeds(merged, _SUMMARY_POINTS, random))
-        kept, schema = [merged], batch.schema
-    for summary in kept:
-        yield pa.record_batch(list(summary.T), schema=schema)
-
-
-def _best_start(summary: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    if len(summary) <= k:
-        return summary[:, :-1]
-    best, least_cost = None, np.inf
-    for _ in range(_RESTARTS):
-        labels = _spread_seeds(summary, k, random)
-        for _ in range(_MAX_PASSES):
-            centers = _means(summary, labels)[:, :-1]
-            distances = _squared(summary[:, None, :-1] - centers)
-            before, labels = labels, distances.argmin(axis=1)
-            if np.array_equal(before, labels):
-                break
-        cost = distances.min(axis=1) @ summary[:, -1]
-        if cost < least_cost:
-            best, least_cost = centers, cost
-    return np.resize(np.unique(best, axis=0), (k, best.shape[1]))
-
-
-def _spread_seeds(weighted: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++: draw each seed by its squared distance from the others; label points by seed."""
-    coordinates, weights = weighted[:, :-1], weighted[:, -1]
-    labels = np.zeros(len(weighted), dtype=int)
-    nearest, odds = np.full(len(weighted), np.inf), weights
-    for label in range(count):
-        seed = random.choice(len(weighted), p=odds / odds.sum())
-        distances = _squared(coordinates - coordinates[seed])
-        labels[distances < nearest] = label
-        nearest = np.minimum(nearest, distances)
-        odds = weights * nearest
-    return labels
-
-
-def _means(weighted: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """One weighted point for each label in use."""
-    weights = weighted[:, -1]
-    totals = np.bincount(labels, weights)
-    used = totals > 0
-    sums = [np.bincount(labels, weights * axis)[used] for axis in weighted[:, :-1].T]
-    return np.column_stack([*(total / totals[used] for total in sums), totals[used]])
-
-
-def _merge_equal(weighted: np.ndarray) -> np.ndarray:
-    distinct, labels = np.unique(weighted[:, :-1], axis=0, return_inverse=True)
-    return np.column_stack([distinct, np.bincount(labels.ravel(), weighted[:, -1])])
-
-
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return np.column_stack([column.to_numpy() for column in rows.columns])
-
-
-def _squared(offsets: np.ndarray) -> np.ndarray:
-    return (offsets**2).sum(axis=-1)
+    vectors = materialize(points).withColumn("_vector", array_to_vector(F.array(*features)))
+    if vectors.isEmpty():
+        return points.withColumns({"cluster": F.lit(0), "center": F.array(*features)})
+
+    def fit(seed: int) -> KMeansModel:
+        # With as many seeding steps as clusters, a few far points cannot use up all of them.
+        estimator = KMeans(k=k, initSteps=k, seed=seed)
+        return estimator.setFeaturesCol("_vector").setPredictionCol("cluster").fit(vectors)
+
+    models = in_parallel(points.sparkSession, fit, range(restarts)).values()
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    assigned = tightest.transform(vectors)
+    at_most_k = assigned.groupBy("cluster").agg(F.array(*map(F.avg, features)).alias("center"))
+    centred = assigned.join(F.broadcast(at_most_k), "cluster")
+    return centred.select(*points.columns, "cluster", "center")

@@ -2,7 +2,7 @@
 
 A spread swings around a level that shifts now and then, and once in a while a mistyped price
 throws it far off. So the forecast starts from the last spread, unless that was a typo, and adds a
-learned share of each *pull* back towards earlier spreads. Pulls are capped at the market's usual
+learned share of each *drift* back towards earlier spreads. Drifts are capped at the market's usual
 step, so that an old level does not hold the forecast back after a shift.
 
 One linear model serves all markets, which gives a forecast to those without a past of their own.
@@ -14,18 +14,17 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.medians import median_of
 from quotemill.plans.marts import DAY_KEY
-from quotemill.sources.stored import Table
+from quotemill.sources.stored import Table, small_frame
 
-PULLS = ("to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
+DRIFTS = ("to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
 
 _RECENT_DAYS, _LEVEL_DAYS = 5, 20
-_STEPS_PER_PULL = 2
+_STEPS_PER_DRIFT = 2
 
 # In percentage points: the smallest usual step, the error beyond which a training day counts
 # linearly instead of squared, and the distance from the recent median that marks a typo.
@@ -65,24 +64,24 @@ def examples(spreads: DataFrame) -> DataFrame:
     )
     last, recent, start = F.col("previous_pct").cast("double"), F.col("recent"), F.col("start")
     usual_step = F.coalesce("usual_step", F.lit(0.0)) + _LEAST_STEP
-    cap = F.least(_STEPS_PER_PULL * usual_step, F.lit(_TYPO))
+    cap = F.least(_STEPS_PER_DRIFT * usual_step, F.lit(_TYPO))
     faded = 1 - 1 / F.col("gap")
 
-    def pull(anchor: str) -> Column:
+    def drift(anchor: str) -> Column:
         return F.greatest(-cap, F.least(cap, F.col(anchor) - start))
 
     return (
         past.where(last.isNotNull())
         .withColumn("start", F.when(F.abs(last - recent) < _TYPO, last).otherwise(recent))
-        .withColumns({f"to_{anchor}": pull(anchor) for anchor in ("recent", "level")})
+        .withColumns({f"to_{anchor}": drift(anchor) for anchor in ("recent", "level")})
         .withColumns({f"{to}_after_gap": F.col(to) * faded for to in ("to_recent", "to_level")})
-        .select(*DAY_KEY, "actual_pct", "previous_pct", "start", *PULLS)
+        .select(*DAY_KEY, "actual_pct", "previous_pct", "start", *DRIFTS)
     )
 
 
 @dataclass(frozen=True)
 class SpreadModel:
-    """The share of each of ``PULLS`` that the next spread follows."""
+    """The share of each of ``DRIFTS`` that the next spread follows."""
 
     weights: dict[str, float]
 
@@ -95,27 +94,26 @@ class SpreadModel:
         )
         products = (
             F.coalesce(F.sum(F.col("weight") * F.col(row) * F.col(column)), F.lit(0.0))
-            for row in PULLS
-            for column in (*PULLS, "change")
+            for row in DRIFTS
+            for column in (*DRIFTS, "change")
         )
-        sums = np.reshape(weighted.agg(*products).first(), (len(PULLS), -1))
-        solution = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(PULLS)), sums[:, -1])
-        return cls(dict(zip(PULLS, solution.tolist())))
+        sums = np.reshape(weighted.agg(*products).first(), (len(DRIFTS), -1))
+        solution = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(DRIFTS)), sums[:, -1])
+        return cls(dict(zip(DRIFTS, solution.tolist())))
 
     @classmethod
     def load(cls, table: Table) -> SpreadModel:
         """The model that ``save`` wrote."""
-        return cls(dict(table.read().collect()))
+        return cls(table.read().first().asDict())
 
     def save(self, table: Table) -> None:
-        """Write one row per weight."""
-        rows = pa.table({"pull": list(self.weights), "weight": list(self.weights.values())})
-        table.replace(table.spark.createDataFrame(rows))
+        """Write the weights as one row."""
+        table.replace(small_frame(table.spark, [self.weights]))
 
     def forecast(self, days: DataFrame) -> DataFrame:
         """The ``forecast_pct`` of some ``examples``, next to the actual and the previous spread."""
-        pulled = sum((F.col(name) * self.weights[name] for name in PULLS), F.col("start"))
-        return days.select(*DAY_KEY, "actual_pct", "previous_pct", pulled.alias("forecast_pct"))
+        drifted = sum((F.col(name) * self.weights[name] for name in DRIFTS), F.col("start"))
+        return days.select(*DAY_KEY, "actual_pct", "previous_pct", drifted.alias("forecast_pct"))
 
 
 def accuracy(forecasts: DataFrame) -> Accuracy:

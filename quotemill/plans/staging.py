@@ -117,15 +117,16 @@ MODELS = {"official": stage_official, "parallel": stage_parallel, "series": stag
 def stage_rates(raw: Mapping[str, DataFrame], *, strict: bool = False) -> dict[str, DataFrame]:
     """The staged rows of the given rate feeds, as far as the marts and their checks use them.
 
-    Catalyst prunes unused columns but not the layout of a parse, so the names and buy prices of
-    the quotes, a quarter of the work, are left out here.
+    Catalyst prunes unused columns but not the layout of a parse. So the names and buy prices of
+    the quotes, a quarter of the work, are left out here unless ``strict`` has to vet them.
     """
-    return {
-        feed: _dated(_typed(documents, SELL_PRICES, strict))
-        if feed == "parallel"
-        else MODELS[feed](documents, strict=strict)
-        for feed, documents in raw.items()
-    }
+    staged = {}
+    for feed, documents in raw.items():
+        if feed == "parallel" and not strict:
+            staged[feed] = _dated(_typed(documents, SELL_PRICES, strict))
+        else:
+            staged[feed] = MODELS[feed](documents, strict=strict)
+    return staged
 
 
 def as_quotes(parallel: DataFrame) -> DataFrame:

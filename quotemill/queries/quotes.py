@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.jobs.models import score_ticks
 from quotemill.jobs.quality import quarantine_null_quotes
-from quotemill.learning import suspicion
 from quotemill.plans import quality, quotes
 from quotemill.queries import inputs
-from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import read_table
 from quotemill.sources.warehouse import Warehouse
 
@@ -73,6 +72,4 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what ordinary ticks look like, save the model, and score every tick against it."""
-    features = materialize(suspicion.tick_features(inputs.quotes(spark, data_dir)))
-    model = Warehouse.of_session(spark).suspicion_model.replace(suspicion.train(features))
-    return suspicion.score(features, model)
+    return score_ticks(Warehouse.of_session(spark), inputs.quotes(spark, data_dir))

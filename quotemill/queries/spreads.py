@@ -2,21 +2,17 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.learning import forecast
+from quotemill.jobs.models import backtest_forecast
 from quotemill.learning.clusters import k_means
 from quotemill.plans import spreads
 from quotemill.queries import inputs
-from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def spread_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each market's spreads with the mean, deviation and alert bounds."""
@@ -67,16 +63,8 @@ def spread_forecast(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2026, 6, 1)
 ) -> DataFrame:
     """Train and save a forecast on the earlier days, then forecast each held-out day's spread."""
-    days = materialize(forecast.examples(inputs.day_spreads(spark, data_dir)))
-    is_held_out = F.col("fecha") >= held_out_from
-    model = forecast.SpreadModel.fit(days.where(~is_held_out))
-    model.save(Warehouse.of_session(spark).forecast_model)
-    forecasts = model.forecast(days.where(is_held_out))
-    logger.info(
-        "mean absolute error on %d held-out days: %s by the model, %s by repeating the last spread",
-        *forecast.accuracy(forecasts),
-    )
-    return forecasts
+    warehouse = Warehouse.of_session(spark)
+    return backtest_forecast(warehouse, inputs.day_spreads(spark, data_dir), held_out_from)
 
 
 def market_spread_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:

@@ -45,7 +45,7 @@ def read_landing_zone(
 
     Each file is read once, now, so the loader stores the very text that it has validated.
     """
-    files = _read_files(spark, _feed_folders(root, feeds))
+    files = _read_files(spark, [f"{root}/*/{require_feed(feed)}" for feed in feeds])
     return materialize(_as_offers(files, _market_in_path(), _path_part(-2), F.lit(offered_at)))
 
 
@@ -54,29 +54,27 @@ def read_feed_folder(
 ) -> DataFrame:
     """The files in one folder of any name, as one market's offers to the loader."""
     name = F.lit(require_feed(feed))
-    files = _read_files(spark, folder)
+    files = _read_files(spark, [folder])
     return materialize(_as_offers(files, F.lit(market_id), name, F.lit(offered_at)))
 
 
 def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
     """The files of all feeds as they land, each offered at the time of its micro-batch."""
     reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("pathGlobFilter", "*.json").load(_feed_folders(root, FEEDS))
+    files = reader.option("pathGlobFilter", "*.json").load(f"{root}/*/{{{','.join(FEEDS)}}}")
     return _as_offers(files, _market_in_path(), _path_part(-2), F.current_timestamp())
 
 
-def _feed_folders(root: str, feeds: Sequence[str]) -> str:
-    return f"{root}/*/{{{','.join(map(require_feed, feeds))}}}"
-
-
-def _read_files(spark: SparkSession, folders: str) -> DataFrame:
+def _read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
     """Spark passes over files of zero bytes; they are offered once they have content."""
-    if anything_matches(spark, folders):
-        files = spark.read.format("binaryFile").load(folders)
-        if not files.isEmpty():
-            return files
-    logger.warning("no files to load in %s", folders)
-    return empty_frame(spark, _FILE_SCHEMA)
+    found = empty_frame(spark, _FILE_SCHEMA)
+    reader = spark.read.format("binaryFile")
+    for folders in patterns:
+        if anything_matches(spark, folders) and not (files := reader.load(folders)).isEmpty():
+            found = found.union(files)
+        else:
+            logger.warning("no files to load in %s", folders)
+    return found
 
 
 def _as_offers(files: DataFrame, market_id: Column, feed: Column, offered_at: Column) -> DataFrame:

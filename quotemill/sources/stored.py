@@ -16,8 +16,9 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -195,3 +196,8 @@ class Table:
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer drops from joins and unions."""
     return spark.createDataFrame([], schema).where(F.lit(False))
+
+
+def small_frame(spark: SparkSession, records: list[dict[str, Any]]) -> DataFrame:
+    """A few ``records``, such as the lines of a log, in a form that is written as one file."""
+    return spark.createDataFrame(pa.Table.from_pylist(records)).coalesce(1)

@@ -92,6 +92,7 @@ class Warehouse:
         self.rejected_quotes = table("quarantine/rejected_quotes")
 
         self.forecast_model = table("models/spread_forecast")
+        self.forecast_accuracy = table("models/spread_forecast_accuracy")
         self.suspicion_model = table("models/quote_suspicion")
 
         quote_type = ("market_id", "casa")

@@ -18,10 +18,10 @@ from tests.rough_data import write_rough_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any reliance on the session's time zone shows."""
+    """A session that retries tasks, far from UTC so that any reliance on its time zone shows."""
     session = (
         session_builder()
-        .master("local[4]")
+        .master("local[4,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
         .config("spark.sql.shuffle.partitions", "4")

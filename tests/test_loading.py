@@ -5,12 +5,14 @@ from __future__ import annotations
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotemill.jobs import quality
 from quotemill.jobs.land import land_pulls
 from quotemill.jobs.load import load_feed, load_folder, load_offers
 from quotemill.jobs.refresh import load_every_feed, refresh
+from quotemill.sources.landing import write_documents
 from quotemill.sources.tables import SCHEMAS
 from tests.helpers import frame, official, parallel, rows
 
@@ -40,6 +42,27 @@ def test_landing_twice_leaves_the_same_files(spark, warehouse, tmp_path):
     assert failures == [(3, "http_error"), (4, "malformed_body")]
 
 
+def test_tasks_that_run_twice_leave_each_file_and_document_once(spark, warehouse, tmp_path):
+    def fail_after_the_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    def flaky(table):
+        return table.mapInArrow(fail_after_the_first_attempt, table.schema)
+
+    names = [f"{number}.json" for number in range(8)]
+    files = offers(spark, *(("series", name, "{}") for name in names))
+    written = write_documents(files.withColumnRenamed("file_text", "body"), str(tmp_path / "zone"))
+    assert flaky(written).count() == len(names)
+    assert sorted(path.name for path in (tmp_path / "zone/1/series").iterdir()) == names
+
+    load_offers(warehouse, flaky(files))
+    stored = warehouse.raw["series"].read()
+    assert rows(stored, "source_file") == list(zip(names))
+    assert len(set(rows(stored, "id"))) == len(names)
+
+
 def test_a_folder_loads_each_name_once_and_sets_broken_files_aside(warehouse, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()

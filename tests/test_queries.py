@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from importlib import import_module
+from pathlib import Path
 
 import pytest
 
@@ -29,6 +30,27 @@ def test_only_estimates_and_models_lack_sql():
     }
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in text] == []
+
+
+@pytest.mark.parametrize(
+    ("name", "shuffles", "pushed", "absent"),
+    [
+        ("fill_limited", 2, "IsNotNull(fecha_local)", "Join"),
+        ("quote_type_spreads", 1, "In(casa", "compra"),
+        ("trailing_spread_anomalies", 2, "In(casa, [blue,oficial])", "compra"),
+        ("buy_sell_margins", 1, "IsNotNull(casa)", "Join"),
+    ],
+)
+def test_plans_push_filters_and_shuffle_little(spark, sample_dir, name, shuffles, pushed, absent):
+    plan = physical_plan(QUERIES[name](spark, sample_dir))
+    assert plan.count("Exchange") == shuffles
+    assert pushed in plan.split("PushedFilters")[1]
+    assert absent not in plan
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_tables(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
