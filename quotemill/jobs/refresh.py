@@ -18,7 +18,7 @@ from quotemill.jobs import quality
 from quotemill.jobs.load import load_feed, load_offers
 from quotemill.jobs.marts import rebuild_daily_rates, rebuild_daily_spreads
 from quotemill.operators.checks import ERROR
-from quotemill.plans.quality import markets_with_documents
+from quotemill.plans.quality import markets_with_documents, used_or_failing
 from quotemill.plans.staging import stage_rates
 from quotemill.session import in_parallel
 from quotemill.sources.scratch import Scratch
@@ -112,9 +112,12 @@ def rebuild_and_check(
 ) -> DataFrame:
     """Replace both marts, the anomalies and the quality report; return the report as stored.
 
-    The staged rows are written to shared storage, so that marts and checks do not both parse.
+    The staged rows that marts and checks need are written to shared storage, so that the documents
+    are parsed once. A strict run writes all rows, which makes it read every value.
     """
     parsed = stage_rates(for_parsing(raw), strict=strict)
+    if not strict:
+        parsed = used_or_failing(parsed)
     with Scratch(warehouse.spark) as scratch:
         staged = in_parallel(warehouse.spark, lambda feed: scratch.keep(feed, parsed[feed]), parsed)
         rebuild_daily_rates(warehouse, staged, as_of)

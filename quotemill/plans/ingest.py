@@ -99,7 +99,9 @@ def load_outcomes(screened: DataFrame, raw: Mapping[str, DataFrame]) -> DataFram
         .agg(F.min(F.struct("offered_at", "offer_id"))["offer_id"].alias("offer_id"))
     )
     stored = union_labelled(raw, "feed").withColumnRenamed("source_file", "file_name")
-    new = names.join(stored, FILE_KEY, "left_anti").select("offer_id", F.lit(INSERTED).alias("new"))
+    # A semi join can broadcast a few offered names; an anti join would shuffle all stored ones.
+    taken = stored.join(names, FILE_KEY, "left_semi")
+    new = names.join(taken, FILE_KEY, "left_anti").select("offer_id", F.lit(INSERTED).alias("new"))
     status = F.coalesce("refusal", "new", F.lit(SKIPPED))
     return screened.join(new, "offer_id", "left").select(
         "offer_id", "market_id", "feed", "file_name", "offered_at", status.alias("status")

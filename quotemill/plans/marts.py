@@ -30,16 +30,25 @@ FLAGS = {
     "dolar_blue": "dolar_blue_is_filled",
     "mxn_fix": "mxn_is_filled",
 }
+_SOURCES = {
+    "bcra_oficial": ("official", "valor"),
+    "dolar_blue": ("parallel", "venta"),
+    "mxn_fix": ("series", "valor"),
+}
+
+
+def is_daily_rate(feed: str) -> Column:
+    """Whether a staged row of ``feed`` reports one of the rates of the daily table."""
+    if feed == "parallel":
+        return F.col("casa") == "blue"
+    return F.col("id_serie") == FIX_SERIES if feed == "series" else F.lit(True)
 
 
 def rate_reports(staged: Mapping[str, DataFrame]) -> DataFrame:
     """The staged values that feed the daily table, each in the column of its rate."""
     return union_all(
-        [
-            _reports(staged["official"], "valor", "bcra_oficial"),
-            _reports(staged["parallel"].where(F.col("casa") == "blue"), "venta", "dolar_blue"),
-            _reports(staged["series"].where(F.col("id_serie") == FIX_SERIES), "valor", "mxn_fix"),
-        ]
+        _reports(staged[feed].where(is_daily_rate(feed)), value, rate)
+        for rate, (feed, value) in _SOURCES.items()
     )
 
 

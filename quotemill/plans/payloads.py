@@ -99,13 +99,14 @@ def freshness(
     by_time = Ordering(documents, FEED_KEY, ["ingested_at"])
     loads = by_time.gather(documents).groupBy(*FEED_KEY, "ingested_at").count()
     silence = micros_between(F.col("load_before"), F.col("ingested_at"))
+    longest = F.coalesce(whole_seconds(F.max(silence)), F.lit(0))
     loaded = (
         by_time.scan(loads, load_before=previous(F.col("ingested_at")))
         .groupBy(*FEED_KEY)
         .agg(
             F.sum("count").alias("documents"),
             F.max("ingested_at").alias("last_loaded"),
-            whole_seconds(F.max(silence)).alias("longest_silence_s"),
+            F.when(F.sum("count") > 1, longest).alias("longest_silence_s"),
         )
     )
     expected = markets.select("market_id", F.explode(F.lit(list(raw))).alias("feed"))

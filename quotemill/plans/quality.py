@@ -14,18 +14,19 @@ from quotemill.operators.checks import (
     Check,
     Suite,
     accepted_values,
+    fails_any,
     no_rows,
     not_null,
     repeated_keys,
     unique,
     worst_status,
 )
-from quotemill.plans.marts import DAY_KEY
+from quotemill.plans.marts import DAY_KEY, is_daily_rate
 
 
-def staging_suites(staged: Mapping[str, DataFrame]) -> list[Suite]:
-    """The sixteen checks of the staged rows. All of them block."""
-    checks = {
+def staging_checks() -> dict[str, list[Check]]:
+    """The sixteen checks of the staged rows, by feed. All of them block."""
+    return {
         "official": [
             *map(not_null, ("raw_id", "fecha_local", "fecha_utc", "valor", "fuente")),
             accepted_values("fuente", [OFFICIAL_SOURCE]),
@@ -36,9 +37,23 @@ def staging_suites(staged: Mapping[str, DataFrame]) -> list[Suite]:
             accepted_values("id_serie", [FIX_SERIES, INTERBANK_SERIES]),
         ],
     }
+
+
+def staging_suites(staged: Mapping[str, DataFrame]) -> list[Suite]:
+    """The ``staging_checks`` of each staged feed."""
+    checks = staging_checks()
     return [Suite(f"stage_{feed}", rows, checks[feed]) for feed, rows in staged.items()]
 
 
+def used_or_failing(staged: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """The staged rows that feed the marts or fail a check. The others change neither."""
+    checks = staging_checks()
+    return {
+        feed: rows.where(is_daily_rate(feed) | fails_any(checks[feed]))
+        for feed, rows in staged.items()
+    }
+
+
 def mart_suites(rates: DataFrame, spreads: DataFrame) -> list[Suite]:
     """The five checks of the marts: one row per day, and a warning for a spread that is lost."""
     one_row_per_day = [not_null("fecha"), unique("fecha")]

@@ -41,8 +41,8 @@ def keep_latest_quotes(
         return latest_by(quotes.select(columns), ["market_id", "fecha_local", "casa"], order)
 
     def handle(batch: MicroBatch) -> None:
-        quotes = identified(staging.stage_parallel(use_all_cores(batch.rows, "id")))
-        batch.merge(table, newest(quotes), newest)
+        quotes = staging.stage_parallel(use_all_cores(batch.rows, "id"))
+        batch.merge(table, identified(newest(quotes)), newest)
 
     allow_repeated_keys(snapshots.sparkSession)
     return start(warehouse, "latest_quotes", snapshots, handle, every)
