@@ -81,14 +81,6 @@ class Ordering:
         self.order = list(order)
         self.cuts = self._choose_cuts(source.select(*by, *order))
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Prepare ``rows`` for removing their copies and then scanning them.
-
-        If every key is short, each is brought together now and both steps share that one shuffle.
-        With an oversized key nothing is done, so that its copies are reduced before they move.
-        """
-        return rows if self.cuts else rows.repartition(*self.by)
-
     def in_blocks(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``_block``: how many of its key's cuts it has reached."""
         return self._searched(rows, "left") if self.cuts else rows.withColumn("_block", F.lit(0))

@@ -45,15 +45,11 @@ def by_type_and(time: str) -> list[str]:
     return ["market_id", time, "casa"]
 
 
-def ticks(quotes: DataFrame, by: Sequence[str] = QUOTE_SERIES) -> tuple[DataFrame, Ordering]:
-    """The newest version of each quote, and their order in time within each key ``by``.
-
-    ``by`` is the market and type, and may add a column that follows from the instant.
-    """
-    by_time = Ordering(quotes, by, ["fecha_utc"])
-    key, order = [*by, "fecha_utc"], [*_LOAD_ORDER, "venta", "compra"]
-    winners = latest_by(by_time.gather(identified(quotes)), key, order)
-    return winners.select(*key, "compra", "venta"), by_time
+def ticks(quotes: DataFrame) -> DataFrame:
+    """The newest version of each quote."""
+    order = [*_LOAD_ORDER, "venta", "compra"]
+    winners = latest_by(identified(quotes), by_type_and("fecha_utc"), order)
+    return winners.select(*QUOTE_SERIES, "fecha_utc", "compra", "venta")
 
 
 def latest_quotes(quotes: DataFrame) -> DataFrame:
@@ -107,7 +103,8 @@ def local_day_prices(quotes: DataFrame, markets: DataFrame) -> DataFrame:
 def filled_ticks(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFrame:
     """Ticks whose missing prices are taken from the last known ones, and flagged."""
     prices = ["compra", "venta"]
-    filled = carry_forward(*ticks(quotes), prices, max_age)
+    by_time = Ordering(quotes, QUOTE_SERIES, ["fecha_utc"])
+    filled = carry_forward(ticks(quotes), by_time, prices, max_age)
     flags = {
         f"{price}_is_filled": F.coalesce(F.col(f"{price}_at") < F.col("fecha_utc"), F.lit(False))
         for price in prices
@@ -124,7 +121,7 @@ def intraday_spreads(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFra
     types = ["blue", "oficial"]
     pair = identified(quotes).where(F.col("casa").isin(*types))
     by_time = Ordering(pair, ["market_id"], ["fecha_utc"])
-    instants = _sell_prices(by_time.gather(pair), "fecha_utc", types)
+    instants = _sell_prices(pair, "fecha_utc", types)
     matched = carry_forward(instants, by_time, ["oficial"], max_age)
     spread = percent_over(F.col("blue"), F.col("oficial"))
     return matched.where(F.col("blue").isNotNull()).select(
@@ -135,10 +132,11 @@ def intraday_spreads(quotes: DataFrame, max_age: timedelta = MAX_AGE) -> DataFra
 def daily_bars(quotes: DataFrame) -> DataFrame:
     """Each day's opening, closing and extreme sell price, and its realised volatility."""
     key = [*QUOTE_SERIES, "fecha"]
-    versions, by_time = ticks(quotes.withColumn("fecha", utc_day(F.col("fecha_utc"))), key)
+    by_time = Ordering(with_day(quotes), key, ["fecha_utc"])
+    priced = with_day(ticks(quotes)).where(F.col("venta") > 0)
     step = log_return(F.col("venta"), F.col("before"))
     return (
-        by_time.scan(versions.where(F.col("venta") > 0), before=previous(F.col("venta")))
+        by_time.scan(priced, before=previous(F.col("venta")))
         .groupBy(*key)
         .agg(
             F.count("*").alias("ticks"),
@@ -155,9 +153,12 @@ def monthly_margins(quotes: DataFrame) -> DataFrame:
     """How far the buy price lies below the sell price, in percent, per type and month."""
     buy, sell = F.col("compra"), F.col("venta")
     key = [*QUOTE_SERIES, "month"]
-    versions, _ = ticks(quotes.withColumn("month", utc_month(F.col("fecha_utc"))), key)
-    priced = versions.where((buy > 0) & (sell > 0))
-    margins = priced.withColumn("margin", percent_of(sell - buy, sell))
+    margins = (
+        ticks(quotes)
+        .where((buy > 0) & (sell > 0))
+        .withColumn("month", utc_month(F.col("fecha_utc")))
+        .withColumn("margin", percent_of(sell - buy, sell))
+    )
     return distribution_summary(margins, key, "margin", crossed=buy > sell).select(
         *key,
         F.col("count").alias("ticks"),

@@ -74,12 +74,6 @@ def test_runs_are_whole_across_any_number_of_blocks(spark, min_length):
     assert rows(runs.selectExpr("first.at AS a", "last.at AS b", "length", "x")) == expected
 
 
-@pytest.mark.usefixtures("as_if_huge")
-def test_the_copies_of_a_hot_key_are_not_gathered(spark):
-    table = frame(spark, "key int, at int", [(1, 1)] * 300 + [(key, 1) for key in range(2, 602)])
-    assert Ordering(table, ["key"], ["at"]).gather(table) is table
-
-
 def test_short_keys_are_scanned_by_a_plain_window(spark):
     table = frame(spark, "key int, at int", [(1, 1), (1, 2)])
     scanned = Ordering(table, ["key"], ["at"]).scan(table, before=previous(F.col("at")))

@@ -41,7 +41,7 @@ def test_every_query_is_documented():
         ("fill_limited", 2, "IsNotNull(fecha_local)", "Join"),
         ("quote_type_spreads", 1, "In(casa", "compra"),
         ("trailing_spread_anomalies", 2, "In(casa, [blue,oficial])", "compra"),
-        ("buy_sell_margins", 1, "IsNotNull(casa)", "Join"),
+        ("buy_sell_margins", 3, "IsNotNull(casa)", "Join"),
     ],
 )
 def test_plans_push_filters_and_shuffle_little(spark, sample_dir, name, shuffles, pushed, absent):
@@ -51,6 +51,23 @@ def test_plans_push_filters_and_shuffle_little(spark, sample_dir, name, shuffles
     assert absent not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "buy_sell_margins",
+        "daily_quote_bars",
+        "feed_freshness",
+        "fill_limited",
+        "fill_tick_gaps",
+        "intraday_spread_asof",
+        "spread_statistics",
+    ],
+)
+def test_copies_are_reduced_before_the_first_shuffle(spark, sample_dir, name):
+    first_stage = physical_plan(QUERIES[name](spark, sample_dir)).split("Exchange")[-1]
+    assert "partial_" in first_stage
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_the_sample_tables(spark, sample_dir, name):
     result = QUERIES[name](spark, sample_dir)
