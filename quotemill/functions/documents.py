@@ -84,9 +84,9 @@ def may_round_wrongly(text: Column) -> Column:
 def contains_fragment(text: Column, fragment: str) -> Column:
     """Whether the document ``text`` contains the JSON ``fragment``.
 
-    An object contains another when it has each of that one's keys with a containing value. An
-    array contains another when each of that one's elements is contained in one of its own.
-    Scalars must be equal in kind and value. Malformed text contains nothing.
+    The fragment is a part of the document's tree, taken from the root: it may leave out any members
+    and elements, and list elements in any order. What it does show must agree in kind and value,
+    so "1" is not 1 and an absent key is not null. Malformed text contains nothing.
 
     A substring test rules out most documents before any is parsed.
     """

@@ -24,33 +24,54 @@ MISSING_RATE_FRAGMENTS = {
 
 
 def stage_official(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Unnest and type the official rates, each dated at the local close."""
+    """One typed row per official rate in the raw JSON.
+
+    The feed sends only a day, so the instant is taken to be that day's close of business. With
+    ``strict`` an unreadable value fails the job instead of becoming null.
+    """
     return _staging_view(spark, data_dir, "official", strict)
 
 
 def stage_parallel(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Unnest and type the parallel snapshots, one row per quote."""
+    """One typed row per quote in the raw parallel-market JSON.
+
+    Quotes carry their own instant, and their day is its UTC day. With ``strict`` an unreadable
+    value fails the job instead of becoming null.
+    """
     return _staging_view(spark, data_dir, "parallel", strict)
 
 
 def stage_series(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Unnest and type the second currency's series, each value dated at local midnight."""
+    """One typed row per value of each series in the second currency's raw JSON.
+
+    Days are written day first and stand for local midnight. With ``strict`` an unreadable value
+    fails the job instead of becoming null.
+    """
     return _staging_view(spark, data_dir, "series", strict)
 
 
 def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the values that would stop a strict staging run, with their documents."""
+    """Quarantine the dates and prices that staging could not read, as they were written.
+
+    Lenient staging turns them into nulls without a word; this shows what was lost, and where.
+    """
     rejects = staging.rejected_values(inputs.documents(spark, data_dir))
     return Warehouse.of_session(spark).rejected_values.replace(rejects)
 
 
 def payload_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the records in each raw document, to spot empty or short pulls."""
+    """How many records each raw document holds.
+
+    A feed that answers with an empty or shortened list raises no error anywhere else.
+    """
     return payloads.record_counts(inputs.documents(spark, data_dir, *FEEDS))
 
 
 def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every JSON path and kind of value, to see when a feed changed its layout."""
+    """Which JSON paths each feed has sent, with what kinds of value, from when until when.
+
+    Staging reads a fixed layout and overlooks the rest, so a renamed field shows up here first.
+    """
     documents = union_labelled(inputs.documents(spark, data_dir, *FEEDS), "feed")
     return path_profile(documents, "feed", "raw_payload", "ingested_at")
 
@@ -58,31 +79,47 @@ def payload_shape_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_search(
     spark: SparkSession, data_dir: str, fragments: Mapping[str, str] = MISSING_RATE_FRAGMENTS
 ) -> DataFrame:
-    """Find the documents that contain a JSON fragment, to trace a bad value to its files."""
+    """The raw documents that contain the piece of JSON given for their feed.
+
+    It answers "which files said that?". By default it looks for rates that came without a value.
+    """
     return payloads.search(read_raw(spark, data_dir, fragments), fragments)
 
 
 def unchanged_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of pulls that brought the very same document, which show frozen feeds."""
+    """Stretches of files, in the order of their pulls, whose text is identical.
+
+    A long one means that the feed is stuck, or that it is pulled more often than it changes.
+    """
     return payloads.unchanged_runs(read_raw(spark, data_dir))
 
 
 def feed_freshness(
     spark: SparkSession, data_dir: str, now: datetime = inputs.start_of(inputs.AS_OF)
 ) -> DataFrame:
-    """Show when each market's feeds last loaded, their longest silence and if they are stale."""
+    """A health line for every feed of every listed market: fresh, stale or never loaded.
+
+    Forward filling hides a silent feed for days. Stale means no document in the 72 hours before
+    ``now``.
+    """
     markets = read_table(spark, data_dir, "markets")
     return payloads.freshness(read_raw(spark, data_dir), markets, now)
 
 
 def catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each market's newest usable catalogue of variables as a lookup table."""
+    """Write the lookup table of the variables that each market lists at present.
+
+    Error answers and empty lists are passed over, so a bad pull does not wipe the table.
+    """
     editions = catalog.read_editions(read_table(spark, data_dir, "raw_catalog"))
     return Warehouse.of_session(spark).catalog.replace(catalog.current_variables(editions))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the variables added, removed or redescribed between successive catalogues."""
+    """What each catalogue added, dropped or reworded, compared with the one before.
+
+    A variable that vanishes or changes its meaning can silently break a report built on it.
+    """
     editions = catalog.read_editions(inputs.documents(spark, data_dir, "catalog")["catalog"])
     return catalog.variable_changes(materialize(editions))
 

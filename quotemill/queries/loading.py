@@ -25,26 +25,42 @@ from quotemill.sources.warehouse import IMPORTED, Warehouse
 
 
 def land_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each successful feed response as a time-stamped JSON file, and list the files."""
+    """Turn good feed responses into files named by the second of their pull.
+
+    The files are the record from which everything else can be rebuilt. The result lists them;
+    failed pulls go to a table of their own.
+    """
     warehouse = Warehouse.of_session(spark)
     pulls = read_table(spark, data_dir, "feed_pulls")
     return land_pulls(warehouse, pulls, f"{warehouse.root}/landing_zone")
 
 
 def pull_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each feed's successive failed pulls into outages, and tell which have ended."""
+    """Tell when each feed was down: one row per unbroken run of failed pulls.
+
+    One failure is noise, but a long run loses intraday quotes for good. An outage that still lasts
+    has no ``recovered_at``.
+    """
     pulls = read_table(spark, data_dir, "feed_pulls")
     return ingest.outages(materialize(ingest.judged_pulls(pulls)))
 
 
 def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the offered files into the raw tables, each name once, and return the new documents."""
+    """Append the files that the raw tables lack, and return them as stored.
+
+    Every run is offered all files again, so a name that is known is passed over. The tables are
+    copies of the input, which stays as it is.
+    """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
     return load_offers(warehouse, inputs.offers(spark, data_dir)).added.drop("id")
 
 
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log whether each offered file is inserted, skipped, refused as malformed or ignored."""
+    """Account for every offered file: inserted, skipped, error or ignored.
+
+    This is where to look when a file is on disk but its values are in no mart. The outcomes go to
+    the load log, and no document is stored.
+    """
     offers = use_all_cores(inputs.offers(spark, data_dir), "offer_id")
     screened = materialize(ingest.screen_offers(offers))
     outcomes = ingest.load_outcomes(screened, read_raw(spark, data_dir))
@@ -56,7 +72,11 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_resume_after_stop(
     spark: SparkSession, data_dir: str, stopped_at: datetime = inputs.start_of(AS_OF)
 ) -> DataFrame:
-    """Stop a load before it records its success, start it again, and count what each one added."""
+    """Show that a load cut off after storing its documents can safely start over.
+
+    The first attempt takes the offers before ``stopped_at`` and never writes its log. The second
+    gets all offers and knows only the raw tables, from which the counts are taken too.
+    """
     offers = inputs.offers(spark, data_dir)
     stopped = inputs.warehouse_with_raw(spark, data_dir)
     with begin_load(stopped, offers.where(F.col("offered_at") < stopped_at)) as unrecorded:
@@ -76,7 +96,11 @@ def load_resume_after_stop(
 
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Run the whole refresh; return the spreads with their anomaly flags and check statuses."""
+    """Do what the scheduler starts every two hours, from new files to checked spreads.
+
+    Each day comes back with its anomaly flag and its market's worst check status. A failed check
+    marks the run as failed in the run log but holds back no rows.
+    """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
     refresh(warehouse, lambda _: inputs.offers(spark, data_dir), as_of, inputs.end_of(as_of))
     spreads = warehouse.daily_spreads.read().drop("calculated_at")
@@ -86,7 +110,11 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def refresh_with_feed_down(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, down: str = "parallel"
 ) -> DataFrame:
-    """Load while one feed cannot be reached, and build the marts from what there is."""
+    """Show that the marts are still built while the feed ``down`` cannot be reached.
+
+    Its rate is carried from earlier documents until it expires, and its files wait for the next
+    run. The failure is logged and kept in ``failed_loads``.
+    """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
 
     def offers_of(feeds: Sequence[str]) -> DataFrame:

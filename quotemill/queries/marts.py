@@ -19,7 +19,11 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def daily_rates_mart(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Write each market's three daily rates, gaps filled for three days and flagged."""
+    """Rebuild the table of one row per market and day, with its three rates.
+
+    Feeds rest on weekends and holidays, so a rate stands in for up to three days, and a flag says
+    when it does.
+    """
     return _with_daily_rates(spark, data_dir, as_of).daily_rates.read()
 
 
@@ -31,14 +35,21 @@ def daily_spreads_mart(
     *,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the daily rates, and from them the spread of the parallel over the official rate."""
+    """Rebuild the daily rates, and from them the premium of the parallel rate in percent.
+
+    This is the library's main product. An official rate of zero gives no spread, or with ``strict``
+    fails the job.
+    """
     warehouse = _with_daily_rates(spark, data_dir, as_of)
     instant = calculated_at or inputs.end_of(as_of)
     return jobs.rebuild_daily_spreads(warehouse, instant, strict=strict)
 
 
 def spread_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Warn of the days whose spread is more than two deviations from the market's mean."""
+    """The days on which a market's spread left its mean by more than two sample deviations.
+
+    They may be real events or bad data, so they are stored and logged but fail nothing.
+    """
     spreads = marts.daily_spreads(_daily_rates(spark, data_dir, as_of))
     return quality.flag_anomalies(Warehouse.of_session(spark), spreads)
 
@@ -46,7 +57,7 @@ def spread_anomalies(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def quality_report(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, *, gate: bool = False
 ) -> DataFrame:
-    """Run the 22 checks on each market's staged rows and marts, and write the report.
+    """Rebuild the marts, then write how each market does on each of the 22 checks.
 
     With ``gate`` a check with status error raises ``QualityError``; warnings are only logged.
     """
@@ -63,7 +74,11 @@ def replay_marts_as_of(
     cutoff: datetime = inputs.start_of(date(2026, 5, 1)),
     as_of: date = AS_OF,
 ) -> DataFrame:
-    """Rebuild the spreads as they stood before ``cutoff``, and show which have changed since."""
+    """The spreads as a reader saw them just before ``cutoff``, beside today's.
+
+    Feeds restate values and files arrive late, so this is how an old report is explained. The
+    current marts are not touched.
+    """
     warehouse = Warehouse.of_session(spark)
     return jobs.replay_spreads(warehouse, inputs.documents(spark, data_dir), cutoff, as_of)
 
@@ -71,7 +86,11 @@ def replay_marts_as_of(
 def incremental_rates_merge(
     spark: SparkSession, data_dir: str, stored_as_of: date = date(2026, 6, 21), as_of: date = AS_OF
 ) -> DataFrame:
-    """Store the daily rates of an earlier day, merge in what came since, and return the changes."""
+    """Update stored daily rates from newer documents only, and return the days that changed.
+
+    If the warehouse has no such table yet, it is first built as of ``stored_as_of``. The outcome
+    equals a full rebuild without parsing old documents again.
+    """
     warehouse = Warehouse.of_session(spark)
     raw = inputs.documents(spark, data_dir)
     is_new = F.col("ingested_at") >= inputs.start_of(stored_as_of + timedelta(days=1))
@@ -83,52 +102,80 @@ def incremental_rates_merge(
 
 
 def dashboard_rate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the chart of the official and the parallel rate, from the written daily rates."""
+    """Chart points for the official and the parallel rate, read from the written daily rates.
+
+    The form is long, one row per line and day, as charting tools want it.
+    """
     return dashboard.rate_lines(daily_rates_mart(spark, data_dir))
 
 
 def dashboard_spread_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the chart of the daily spread, from the written spreads."""
+    """Chart points for the spread, read from the written spreads.
+
+    A point is marked when either of its two rates was carried.
+    """
     return dashboard.spread_line(daily_spreads_mart(spark, data_dir))
 
 
 def dashboard_fix_line(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the chart of the second currency's fix, from the written daily rates."""
+    """Chart points for the second currency's fix, read from the written daily rates."""
     return dashboard.fix_line(daily_rates_mart(spark, data_dir))
 
 
 def dashboard_quality_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed the daily summary that labels each rate as real, filled or missing."""
+    """The dashboard's table of days, which says how far each rate can be trusted.
+
+    A rate is real, filled or missing. ``position`` counts back from the newest day, for paging.
+    """
     return dashboard.summary_table(daily_spreads_mart(spark, data_dir))
 
 
 def fill_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Measure per market, month and rate how many days are real, filled or missing."""
+    """How much of each rate was published, carried or absent, month by month.
+
+    A high share of carried days warns that a smooth line rests on little data.
+    """
     return dashboard.fill_coverage(_daily_rates(spark, data_dir, as_of))
 
 
 def rate_lineage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Trace every value of the daily table to the day and the file that it came from."""
+    """For every value of the daily table, the day, file and load that it came from.
+
+    It leads from a doubtful number on the dashboard straight to the document.
+    """
     return lineage.rate_sources(marts.observations(inputs.staged(spark, data_dir)), as_of)
 
 
 def stale_rate_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days on which an old file, loaded late, displaced a later pull's value."""
+    """The days on which an old file, loaded late, displaced a later pull's value.
+
+    The marts trust the last load, so a backfill can undo a correction. These are the days to
+    review.
+    """
     return lineage.stale_overrides(marts.rate_reports(inputs.staged(spark, data_dir)))
 
 
 def cross_rates(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Derive the daily rate between a market's two currencies, official and parallel."""
+    """The price of the second currency in the first, by way of the dollar.
+
+    No feed quotes it directly. It comes twice: at the official and at the parallel rate.
+    """
     return marts.cross_rates(_daily_rates(spark, data_dir, as_of))
 
 
 def fix_interbank_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the daily spread of the second currency's interbank rate over its fix."""
+    """How many percent the second currency's interbank rate lies above its fix.
+
+    Only published days appear; nothing is carried.
+    """
     return marts.fix_interbank_spread(**inputs.staged(spark, data_dir, "series"))
 
 
 def official_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the official feed with the official quote that the parallel feed reports."""
+    """Compare, day by day, the two sources that both report the official rate.
+
+    They match within half a percent. More than that points to a typo or a lag in one of them.
+    """
     return marts.official_reconciliation(**inputs.staged(spark, data_dir, "official", "parallel"))
 
 

@@ -13,63 +13,102 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the most recently loaded quote of each market, quote type and day, as a whole row."""
+    """The quote that counts for each market, type and UTC day.
+
+    All its columns are from one row, so a buy price is never paired with another pull's sell price.
+    """
     return quotes.latest_quotes(inputs.quotes(spark, data_dir))
 
 
 def pivot_quote_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay the seven quote types side by side, one row per market and day."""
+    """A market's day prices in one row, with a column for each of the seven types.
+
+    It is the form in which types are compared. A type without a price that day stays null.
+    """
     return quotes.day_prices(inputs.quotes(spark, data_dir))
 
 
 def quote_type_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute and rank the daily spread of every parallel quote type over the official quote."""
+    """The premium of each of the six other types over the official quote, day by day.
+
+    Rank 1 is the day's dearest way to buy dollars.
+    """
     return quotes.type_spreads(inputs.quotes(spark, data_dir))
 
 
 def local_day_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date quotes by their market's local day, and count those that thereby change day."""
+    """Day prices by each market's own calendar, where an evening quote stays on its day.
+
+    ``moved`` counts the quotes that UTC dates differently. Without a known zone a market uses UTC.
+    """
     markets = read_table(spark, data_dir, "markets")
     return quotes.local_day_prices(inputs.quotes(spark, data_dir), markets)
 
 
 def fill_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing intraday prices from the last known tick, if at most 72 hours old."""
+    """Every tick, with a missing buy or sell price taken from the last 72 hours.
+
+    It is the daily fill for data that has no calendar, and it holds for a series of any length.
+    """
     return quotes.filled_ticks(inputs.quotes(spark, data_dir))
 
 
 def intraday_spread_asof(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every parallel tick against the official quote in force at that instant."""
+    """The spread at every ``blue`` tick, against the official price of that moment.
+
+    The two are updated at different times, so the last official tick of up to 72 hours before
+    counts.
+    """
     return quotes.intraday_spreads(inputs.quotes(spark, data_dir))
 
 
 def daily_quote_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Condense intraday ticks into daily bars with their realised volatility."""
+    """Open, close, low and high of each type's sell price per day.
+
+    The realised volatility sums the moves from tick to tick, which a day price alone would hide.
+    """
     return quotes.daily_bars(inputs.quotes(spark, data_dir))
 
 
 def buy_sell_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per quote type and month how far the buy price lies below the sell price."""
+    """The dealers' margin in percent of the sell price, per type and month.
+
+    A wide one signals a thin market. ``crossed`` ticks buy above their sell price and are suspect.
+    """
     return quotes.monthly_margins(inputs.quotes(spark, data_dir))
 
 
 def approx_distinct_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct ticks and markets lie behind the repeated snapshot rows."""
+    """About how many different ticks and markets each month's rows hold, and all months'.
+
+    Set against ``quotes`` it shows how redundant the pulls are, without a shuffle of the rows.
+    """
     return quotes.distinct_tick_estimates(inputs.quotes(spark, data_dir))
 
 
 def check_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the quotes that break a not-null rule, so that they can be inspected."""
+    """Quarantine each quote once for every value that it must have and lacks.
+
+    A count says that a check failed; these rows say why. The count of each rule is logged.
+    """
     warehouse = Warehouse.of_session(spark)
     quarantine_null_quotes(warehouse, inputs.quotes(spark, data_dir))
     return warehouse.rejected_quotes.read()
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the quote types outside the accepted seven, with how widely they occur."""
+    """Each spelling of a quote type that is not one of the known seven.
+
+    The models match types exactly, so such rows drop out unseen. Its reach tells a typo from a new
+    type.
+    """
     return quality.unknown_quote_types(inputs.quotes(spark, data_dir))
 
 
 def learned_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn what ordinary ticks look like, save the model, and score every tick against it."""
+    """Give every tick a score for how unlike the ordinary ticks of its type it is.
+
+    No fixed limit suits all types, so the model learns the usual jump, margin and distance from the
+    data. It is saved for scoring later quotes.
+    """
     return score_ticks(Warehouse.of_session(spark), inputs.quotes(spark, data_dir))

@@ -16,46 +16,72 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def latest_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce overlapping pulls to the newest value of each series and day."""
+    """The row that counts for each series and day, and how many copies it had.
+
+    Every pull repeats the last week. The last load wins even with a null, which withdraws a value.
+    """
     return series.latest_values(inputs.series_history(spark, data_dir))
 
 
 def calendar_spine(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Lay each series on its own gapless calendar, showing which days were published."""
+    """Every day of each series up to ``as_of``, whether it was published or not.
+
+    The ``state`` tells a day that came without a value (blank) from one that never came (absent).
+    """
     return series.calendar(inputs.day_values(spark, data_dir), as_of)
 
 
 def fill_unlimited(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Carry each series' last known value forward without limit, with its age in days."""
+    """A value for every day of each series, however long ago it was last published.
+
+    ``gap_days`` is its age, so that readers can set their own limit. The days that share a value
+    have one ``island`` number.
+    """
     return series.fill_unlimited(inputs.day_values(spark, data_dir), as_of)
 
 
 def fill_limited(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, max_gap: int = MAX_GAP_DAYS
 ) -> DataFrame:
-    """Fill each series' gaps for a few days, flagging exactly the values that were carried."""
+    """A value for every day of each series, if one was published at most ``max_gap`` days before.
+
+    That bridges a weekend without hiding a closure. ``source_day`` says where the value is from.
+    """
     return series.fill_limited(inputs.day_values(spark, data_dir), as_of, max_gap)
 
 
 def missing_day_runs(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """List the runs of days without a value, and how many of them a fill cannot cover."""
+    """The holes in each series, one row for each.
+
+    ``unfilled_days`` is what stays empty after a three-day fill, and so what a backfill must fetch.
+    """
     return series.missing_day_runs(inputs.day_values(spark, data_dir), as_of)
 
 
 def fill_error_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how wrong a value is when carried for one to seven days, to choose a gap limit."""
+    """How wrong each series' value is when it is carried for one to seven days.
+
+    Published days are compared with what would have stood in for them, to choose a gap limit by.
+    """
     return series.fill_errors(inputs.day_values(spark, data_dir))
 
 
 def lookback_window(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = 7
 ) -> DataFrame:
-    """Show the days that today's pull covers for each series, and how often each was pulled."""
+    """The recent days that a pull on ``as_of`` would fetch again, as they stand now.
+
+    These values can still be restated. ``pulls`` tells how often each has been delivered.
+    """
     return series.lookback_window(inputs.series_history(spark, data_dir), as_of, lookback_days)
 
 
 def local_close_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each series' local closing time on each published day into a UTC instant."""
+    """The instant at which each published day of each series closed.
+
+    Days of different markets can only be compared on one clock. It is null where the closing time
+    or the zone is unknown.
+    """
     return series.closing_instants(
         inputs.series_history(spark, data_dir),
         read_table(spark, data_dir, "series_info"),
@@ -64,42 +90,67 @@ def local_close_to_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the days that one pull delivered twice, and tell harmless repeats from conflicts."""
+    """The days that appear more than once in a single pull of a series.
+
+    Equal copies do no harm. A ``conflict`` means that a tie-break, not the feed, chose the value.
+    """
     return quality.days_delivered_twice(inputs.series_history(spark, data_dir))
 
 
 def series_value_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the history of restatements: every value a day has had, and when it was current."""
+    """Write each value that a series' day has had, with the span of load time in which it held.
+
+    With this table one can ask what was known at any past moment.
+    """
     versions = series.value_versions(inputs.series_history(spark, data_dir))
     return Warehouse.of_session(spark).value_versions.replace(versions)
 
 
 def monthly_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the series up to months, with the change on the month before."""
+    """One row per series and month: first, last, lowest, highest and mean value.
+
+    The change is from close to close, and only between months that follow each other.
+    """
     return series.monthly_summary(inputs.day_values(spark, data_dir))
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each series' annualised volatility over its last twenty returns."""
+    """Each day's log return, and the yearly volatility that the last twenty imply.
+
+    Only published, positive values count, since carried ones would fake calm.
+    """
     return volatility.rolling_volatility(inputs.day_values(spark, data_dir))
 
 
 def ewma_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each series' volatility with exponential weights over its whole history."""
+    """A yearly volatility for each day, in which older returns fade by 6% a step.
+
+    It reacts faster than a rolling window, and does not jump when a shock drops out of one.
+    """
     return volatility.ewma_volatility(inputs.day_values(spark, data_dir))
 
 
 def series_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the two-sigma test to every series' returns, to find jumps and mistyped values."""
+    """The returns that lie more than two deviations from their series' mean return.
+
+    A slipped decimal point shows as two of them in a row. A series needs twenty returns to be
+    tested.
+    """
     return volatility.jumps(inputs.day_values(spark, data_dir))
 
 
 def series_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely the daily series of one market move together."""
+    """The Pearson correlation of overnight returns between the series of a market.
+
+    Two series need twenty such days in common. Those that move as one can vouch for each other.
+    """
     series_info = read_table(spark, data_dir, "series_info")
     return volatility.market_correlations(inputs.day_values(spark, data_dir), series_info)
 
 
 def garch_volatility_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit GARCH(1,1) to every series' returns and forecast the next day's volatility."""
+    """One GARCH(1,1) model per series, with the volatility that it expects tomorrow.
+
+    Unlike a moving average, it also tells how fast a series calms down after a shock.
+    """
     return fit_garch(inputs.day_values(spark, data_dir))

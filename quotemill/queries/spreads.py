@@ -15,60 +15,94 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def spread_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each market's spreads with the mean, deviation and alert bounds."""
+    """One line per market on its daily spreads: extremes, mean, deviation and two-sigma bounds.
+
+    It shows where alerts would set in.
+    """
     return spreads.statistics(inputs.day_spreads(spark, data_dir))
 
 
 def trailing_spread_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each day's spread against the thirty days before it, so alerts use no later data."""
+    """Every daily spread, judged only by the thirty days that came before it.
+
+    That is the alert one would have got on the day, and later data cannot take it back.
+    """
     return spreads.trailing_anomalies(inputs.day_spreads(spark, data_dir))
 
 
 def robust_spread_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag unusual spreads by medians, so that one mistyped price cannot hide the others."""
+    """The daily spreads that are far from their market's median.
+
+    A single typo inflates a standard deviation until nothing else stands out. The median absolute
+    deviation is immune to that.
+    """
     return spreads.robust_anomalies(inputs.day_spreads(spark, data_dir))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge successive anomalous days into episodes, so that one event raises one alert."""
+    """One row per stretch in which a market's spread stayed too high, or too low.
+
+    A crisis of ten days is then one message and not ten.
+    """
     return spreads.anomaly_episodes(inputs.day_spreads(spark, data_dir))
 
 
 def top_spread_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank each month's ten largest day-to-day spread moves across all markets."""
+    """The ten sharpest changes of a spread in each month, over all markets.
+
+    A change may span a long weekend, but no more than four days.
+    """
     return spreads.top_moves(inputs.day_spreads(spark, data_dir))
 
 
 def clipped_spread_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each market's normal range by removing outliers until none is left."""
+    """Each market's mean and deviation once every outlier has been peeled away.
+
+    Outliers widen the very bounds that should catch them, so the test is repeated on what remains.
+    """
     return spreads.clipped_bounds(inputs.day_spreads(spark, data_dir))
 
 
 def spread_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect lasting shifts in a market's spread level by accumulating its deviations."""
+    """The days on which a market's spread settled at a new level.
+
+    Deviations must add up over several days, which tells a devaluation from a spike.
+    """
     return spreads.level_shifts(inputs.day_spreads(spark, data_dir))
 
 
 def approx_spread_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's distribution of intraday spreads, as a basis for alert thresholds."""
+    """Four quantiles of the spreads that all pulls of a month saw.
+
+    They come from a sketch, which is exact enough to set thresholds by and needs no sort.
+    """
     return spreads.monthly_quantiles(spreads.pull_spreads(inputs.quotes(spark, data_dir)))
 
 
 def spread_reversion_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit one model per market of how fast its spread returns to its usual level."""
+    """How strongly each market's spread is drawn back, from a line of each day on the last.
+
+    The half-life says how many days an unusual spread can be expected to linger.
+    """
     return spreads.reversion_fit(inputs.day_spreads(spark, data_dir))
 
 
 def spread_forecast(
     spark: SparkSession, data_dir: str, held_out_from: date = date(2026, 6, 1)
 ) -> DataFrame:
-    """Train and save a forecast on the earlier days, then forecast each held-out day's spread."""
+    """Forecast each spread from ``held_out_from`` on, with a model of the days before.
+
+    The model is saved, and so is its error beside that of simply repeating the last spread.
+    """
     warehouse = Warehouse.of_session(spark)
     return backtest_forecast(warehouse, inputs.day_spreads(spark, data_dir), held_out_from)
 
 
 def market_spread_clusters(spark: SparkSession, data_dir: str, clusters: int = 4) -> DataFrame:
-    """Group markets by the level and swing of their spread, so they can share alert settings."""
+    """Sort the markets into a few groups by the median and the scatter of their spread.
+
+    Alert limits can then be tuned per group. A market needs ten daily spreads to take part.
+    """
     profiles = spreads.profiles(inputs.day_spreads(spark, data_dir))
     clustered = k_means(profiles, ["median_spread", "mad"], clusters)
     centers = {"center_median": F.col("center")[0], "center_mad": F.col("center")[1]}

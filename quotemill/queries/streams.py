@@ -23,7 +23,10 @@ from quotemill.streaming.batches import finish
 def stream_load_files(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Load files as they are offered, each name once, and list the documents that were added."""
+    """Run the loader on each micro-batch of offers, and list what it has added.
+
+    The raw tables decide what is new, so even a stream that starts from scratch doubles nothing.
+    """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
     offers = stream_table(spark, data_dir, "landing_files", files_per_batch)
     finish(documents.load_files(warehouse, offers))
@@ -36,7 +39,10 @@ def stream_load_files(
 def stream_latest_quotes(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Parse snapshots as they arrive, and keep the newest quote per market, type and day."""
+    """Keep a table of each day's last loaded quote, straight from the raw snapshots.
+
+    Load time decides, not arrival, so documents may come in any order.
+    """
     warehouse = Warehouse.of_session(spark)
     snapshots = stream_table(spark, data_dir, "raw_parallel", files_per_batch)
     finish(documents.keep_latest_quotes(warehouse, snapshots))
@@ -46,7 +52,10 @@ def stream_latest_quotes(
 def stream_daily_spreads(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Keep the daily spreads current while three feeds stream in, late and restated included."""
+    """Keep a live copy of the daily spreads as raw documents come in.
+
+    After every batch it is what a full rebuild would give, so days also change and disappear.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(documents.keep_daily_spreads(warehouse, _raw(spark, data_dir, files_per_batch), as_of))
     return warehouse.live_spreads.read()
@@ -55,7 +64,10 @@ def stream_daily_spreads(
 def stream_feed_sessions(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow each feed's spells of steady loading, so that outages show as the breaks between."""
+    """Keep the periods in which each feed loaded without a pause of over 72 hours.
+
+    What lies between two periods is an outage, until a late document closes it.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(documents.keep_feed_sessions(warehouse, _raw(spark, data_dir, files_per_batch)))
     return warehouse.feed_sessions.read()
@@ -64,7 +76,10 @@ def stream_feed_sessions(
 def stream_new_ticks(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Turn overlapping snapshots into a feed in which each distinct quote appears once."""
+    """Pass on each quote the first time it is seen, and drop its repeats.
+
+    Consumers then get changes rather than snapshots. A corrected price counts as new.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(quotes.append_new_ticks(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.ticks.read()
@@ -73,7 +88,10 @@ def stream_new_ticks(
 def stream_two_hour_bars(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Maintain two-hour price bars by quote time, taking in rows however late they come."""
+    """Keep open, close, low and high of every two hours of each type's sell price.
+
+    No bar is ever final: a quote that comes days late still updates its own.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(quotes.keep_bars(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return quotes.read_bars(warehouse)
@@ -82,7 +100,10 @@ def stream_two_hour_bars(
 def stream_check_counts(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Run the critical quote checks on the stream, and count the failures of each two hours."""
+    """Count faulty quotes per two hours of loading, as they arrive.
+
+    A bad run shows at once and not at the next rebuild. The faulty rows are kept for inspection.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(quotes.check_quotes(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.check_counts.read()
@@ -91,7 +112,10 @@ def stream_check_counts(
 def stream_spread_alerts(
     spark: SparkSession, data_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Alert as soon as a pull's spread is two deviations away from its market's history so far."""
+    """Raise an alert for each pull whose spread is far from its market's earlier ones.
+
+    Far is more than two deviations, once twenty pulls are known. Each alert is written once.
+    """
     warehouse = Warehouse.of_session(spark)
     finish(quotes.raise_spread_alerts(warehouse, _quotes(spark, data_dir, files_per_batch)))
     return warehouse.spread_alerts.read()
