@@ -56,7 +56,7 @@ def merge_daily_rates(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of:
     fresh = marts.observations(stage_rates(raw))
     if known.exists():
         with cached(fresh):
-            rivals = known.read_span_of(fresh).join(fresh, marts.DAY_KEY, "left_semi")
+            rivals = known.read_matching(fresh, marts.DAY_KEY)
             known.upsert(marts.newest_reports(rivals.unionByName(fresh)))
     else:
         known.replace(fresh)

@@ -31,6 +31,7 @@ MAX_UPSERTS = 24
 
 _FULL, _APPEND, _UPSERT = "full", "append", "upsert"
 _DELETED = "_deleted"
+_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _FINISHED_WRITE = re.compile(
     rf"(?P<path>.*/(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND}|{_UPSERT})"
     r"(?:-batch(?P<batch_id>\d+))?-[0-9a-f]+)/_SUCCESS"
@@ -85,15 +86,27 @@ class Table:
         """The rows of the table as it is now."""
         writes = self._live_writes()
         rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
-        upserts = [write.path for write in writes if write.kind == _UPSERT]
-        return self._patched(rows, upserts) if upserts else rows
+        upserts = [write for write in writes if write.kind == _UPSERT]
+        if not upserts:
+            return rows
+        changes = self._row_versions(upserts, rows.schema)
+        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
+        return untouched.unionByName(self._current(changes))
 
-    def read_span_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows from the first to the last ``time`` in ``rows``; all, without a time."""
-        if self.time is None:
-            return self.read()
-        ends = rows.agg(F.min(self.time), F.max(self.time)).toArrow().to_pylist()[0]
-        return self.read().where(F.col(self.time).between(*map(F.lit, ends.values())))
+    def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The rows that agree with one of ``wanted`` in the columns ``on``, a part of the key.
+
+        They are picked out before upserts are applied, and by their span of ``time`` before that.
+        """
+        writes = self._live_writes()
+        rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
+        has_upserts = any(write.kind == _UPSERT for write in writes)
+        candidates = self._row_versions(writes, rows.schema) if has_upserts else rows
+        if self.time in on:
+            ends = wanted.agg(F.min(self.time), F.max(self.time)).toArrow().to_pylist()[0]
+            candidates = candidates.where(F.col(self.time).between(*map(F.lit, ends.values())))
+        matching = candidates.join(wanted, list(on), "left_semi")
+        return (self._current(matching) if has_upserts else matching).select(rows.columns)
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows appended since the table was at ``version``. Older files are not opened."""
@@ -156,7 +169,7 @@ class Table:
         path = f"{self.path}/{self.version() + 1:08d}-{kind}{batch}-{uuid.uuid4().hex[:8]}"
         if self.time is not None:
             rows = rows.sortWithinPartitions(self.time)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
         self._schema = StructType([field for field in rows.schema if field.name != _DELETED])
         for view, model in self._views.items():
             model(self.read()).createOrReplaceTempView(view)
@@ -184,13 +197,14 @@ class Table:
             return empty_frame(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
-    def _patched(self, rows: DataFrame, upserts: list[str]) -> DataFrame:
-        schema = StructType([*rows.schema, StructField(_DELETED, BooleanType())])
-        changes = self.spark.read.schema(schema).parquet(*upserts)
-        located = changes.withColumn("_file", F.col("_metadata.file_path"))
-        newest = latest_by(located, self.key, ["_file"]).where(~F.col(_DELETED))
-        untouched = rows.join(changes, self.key, "left_anti")
-        return untouched.select(rows.columns).union(newest.select(rows.columns))
+    def _row_versions(self, writes: list[_Write], schema: StructType) -> DataFrame:
+        marked = StructType([*schema, StructField(_DELETED, BooleanType())])
+        rows = self.spark.read.schema(marked).parquet(*(write.path for write in writes))
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
+
+    def _current(self, row_versions: DataFrame) -> DataFrame:
+        newest = latest_by(row_versions, self.key, ["_file"])
+        return newest.where(f"{_DELETED} IS NOT TRUE").drop("_file", _DELETED)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -61,7 +61,7 @@ class MicroBatch:
             self.upsert(table, fresh)
             return
         with cached(fresh):
-            rivals = table.read_span_of(fresh).join(fresh, table.key, "left_semi")
+            rivals = table.read_matching(fresh, table.key)
             self.upsert(table, combine(fresh.unionByName(rivals)))
 
     def revise(self, table: Table, rows: DataFrame, touched: DataFrame) -> None:
@@ -72,7 +72,7 @@ class MicroBatch:
         if self.is_first:
             table.replace(rows, batch_id=self.id)
         elif table.last_batch_id() != self.id:
-            changes = changed_rows(rows_of(table, touched), rows, table.key)
+            changes = changed_rows(table.read_matching(touched, touched.columns), rows, table.key)
             marked = changes.withColumn("change", F.col("change") == DELETE)
             table.upsert(marked, deleted="change", batch_id=self.id)
 
@@ -108,8 +108,3 @@ def finish(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
     finally:
         for query in running:
             query.stop()
-
-
-def rows_of(table: Table, groups: DataFrame) -> DataFrame:
-    """The stored rows that belong to one of ``groups``."""
-    return table.read().join(groups, groups.columns, "left_semi")

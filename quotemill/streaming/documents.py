@@ -19,7 +19,7 @@ from quotemill.plans.payloads import FEED_KEY, MAX_SILENCE
 from quotemill.plans.quotes import identified
 from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.batches import MicroBatch, rows_of, start
+from quotemill.streaming.batches import MicroBatch, start
 
 
 def load_files(warehouse: Warehouse, offers: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -74,7 +74,8 @@ def keep_daily_spreads(
             with cached(fresh):
                 batch.merge(known, fresh, marts.newest_reports)
                 touched = fresh.select("market_id").distinct()
-                batch.revise(table, spreads(rows_of(known, touched), day), touched)
+                observed = known.read_matching(touched, ["market_id"])
+                batch.revise(table, spreads(observed, day), touched)
         else:
             batch.merge(known, fresh, marts.newest_reports)
             table.replace(spreads(known.read(), day), batch_id=batch.id)
@@ -94,7 +95,7 @@ def keep_feed_sessions(
         pieces = session_pieces(batch.rows, FEED_KEY, "ingested_at", MAX_SILENCE)
         touched = batch.rows.select(*FEED_KEY).distinct()
         if not batch.is_first:
-            stored = rows_of(table, touched).withColumnRenamed("documents", "events")
+            stored = table.read_matching(touched, FEED_KEY).withColumnRenamed("documents", "events")
             pieces = pieces.unionByName(stored)
         sessions = merge_sessions(pieces, FEED_KEY, MAX_SILENCE)
         batch.revise(table, sessions.withColumnRenamed("events", "documents"), touched)

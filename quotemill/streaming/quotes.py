@@ -19,7 +19,7 @@ from quotemill.plans.quotes import QUOTE_SERIES, by_type_and, identified
 from quotemill.plans.spreads import MARKET, pull_spreads
 from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
-from quotemill.streaming.batches import MicroBatch, rows_of, start
+from quotemill.streaming.batches import MicroBatch, start
 
 RUN_PERIOD = timedelta(hours=2)
 
@@ -31,14 +31,18 @@ def append_new_ticks(
 
     A corrected price is a new quote. The stream must come in order of load time.
     """
-    identity = [*QUOTE_SERIES, "fecha_utc", "compra", "venta"]
+    tick = [*QUOTE_SERIES, "fecha_utc"]
+    identity = [*tick, "compra", "venta"]
 
     def handle(batch: MicroBatch) -> None:
         seen = batch.rows.groupBy(*identity).agg(F.min("ingested_at").alias("first_seen"))
-        if not batch.is_first:
-            known = warehouse.ticks.read_span_of(batch.rows)
-            seen = seen.join(known, [seen[c].eqNullSafe(known[c]) for c in identity], "left_anti")
-        batch.append(warehouse.ticks, seen)
+        if batch.is_first:
+            batch.append(warehouse.ticks, seen)
+            return
+        with cached(seen):
+            known = warehouse.ticks.read_matching(seen, tick).alias("known")
+            is_repeat = [F.expr(f"seen.{name} <=> known.{name}") for name in identity]
+            batch.append(warehouse.ticks, seen.alias("seen").join(known, is_repeat, "left_anti"))
 
     return start(warehouse, "new_ticks", identified(quotes), handle, every)
 
@@ -150,11 +154,12 @@ def raise_spread_alerts(
 
     def handle(batch: MicroBatch) -> None:
         with cached(pull_spreads(batch.rows)) as pulls:
+            additions = add_up(pulls.withColumns(own.columns("past")))
             in_order = Ordering(pulls, MARKET, ["ingested_at", "raw_id"])
             sums = {name: running_sum(part) for name, part in own.columns("so_far").items()}
             tested, history = in_order.scan(pulls, **sums), so_far - own
             if not batch.is_first:
-                stored = rows_of(warehouse.spread_history, pulls.select(*MARKET).distinct())
+                stored = warehouse.spread_history.read_matching(additions, MARKET)
                 tested, history = look_up(tested, stored, MARKET), history + past.or_zero()
             tested = tested.select(*pulls.columns, *history.aliased("past"))
             is_alert = (past.count >= min_pulls) & past.excludes(spread, sigmas)
@@ -166,7 +171,6 @@ def raise_spread_alerts(
             )
             # Alerts go first: a repeated batch must not find itself in the history.
             batch.append(warehouse.spread_alerts, alerts)
-            additions = add_up(pulls.withColumns(own.columns("past")))
             batch.merge(warehouse.spread_history, additions, add_up)
 
     return start(warehouse, "spread_alerts", quotes.drop("compra", "fecha_utc"), handle, every)

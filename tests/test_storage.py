@@ -47,6 +47,8 @@ def test_upserts_apply_in_order_and_are_folded_in_time(spark, tmp_path, monkeypa
     upsert(1, (1, None, True), (2, "c", False), (3, "d", False))
     upsert(2, (1, "e", False), (3, None, True))
     assert rows(table.read()) == [(1, "e"), (2, "c")]
+    wanted = frame(spark, "key int", [(1,), (3,), (9,)])
+    assert rows(table.read_matching(wanted, ["key"])) == [(1, "e")]
     assert table.superseded_folders() == []
 
     upsert(3, (2, None, False))
