@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -15,7 +16,7 @@ from quotemill.jobs import land, load, marts, quality, views
 from quotemill.jobs.refresh import refresh
 from quotemill.plans import staging
 from quotemill.plans.quality import markets_with_documents
-from quotemill.queries.listing import all_queries
+from quotemill.queries.listing import Query, all_queries
 from quotemill.session import session_builder
 from quotemill.sources.landing import read_landing_zone, stream_landing_zone
 from quotemill.sources.tables import SCHEMAS, for_parsing
@@ -139,7 +140,21 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables, and show or write its result."""
     if options.warehouse is not None:
         spark.conf.set(WAREHOUSE_SETTING, options.warehouse)
-    _deliver(all_queries()[options.name](spark, options.data_dir), options.output)
+    query = all_queries()[options.name]
+    _deliver(query(spark, options.data_dir, **_arguments(query, options.set)), options.output)
+
+
+def _arguments(query: Query, assignments: Sequence[str]) -> dict[str, object]:
+    """Days and instants are written in ISO form, all other values as JSON."""
+    optional = dict(list(inspect.signature(query).parameters.items())[2:])
+    readers = {"date": date.fromisoformat, "datetime": _instant}
+    arguments = {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in optional:
+            raise SystemExit(f"{query.__name__} takes {list(optional)}, not {name!r}")
+        kind = optional[name].annotation.removesuffix(" | None")
+        arguments[name] = readers.get(kind, json.loads)(text)
+    return arguments
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -195,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     querying = command(_query)
     querying.add_argument("name", choices=all_queries(), metavar="name", help="%(choices)s")
     querying.add_argument("data_dir")
+    querying.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     querying.add_argument("--warehouse", help="where to keep the tables that the query writes")
 
     for asking in (querying, command(_sql, "warehouse", "statement")):

@@ -26,9 +26,9 @@ DRIFTS = ("to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
 _RECENT_DAYS, _LEVEL_DAYS = 5, 20
 _STEPS_PER_DRIFT = 2
 
-# In percentage points: the smallest usual step, the error beyond which a training day counts
+# In percentage points: the smallest usual step, the change beyond which a training day counts
 # linearly instead of squared, and the distance from the recent median that marks a typo.
-_LEAST_STEP, _LARGE_ERROR, _TYPO = 0.25, 5.0, 50.0
+_LEAST_STEP, _LARGE_CHANGE, _TYPO = 0.25, 5.0, 50.0
 
 # Shrinks the weights towards zero, which is to repeat the last spread, while data is scarce.
 _RIDGE = 10.0
@@ -90,7 +90,7 @@ class SpreadModel:
         """Weighted least squares on ``examples``. Spark sums the normal equations in one pass."""
         change = F.col("actual_pct").cast("double") - F.col("start")
         weighted = training.withColumns(
-            {"change": change, "weight": 1 / F.greatest(F.abs(change), F.lit(_LARGE_ERROR))}
+            {"change": change, "weight": 1 / F.greatest(F.abs(change), F.lit(_LARGE_CHANGE))}
         )
         products = (
             F.coalesce(F.sum(F.col("weight") * F.col(row) * F.col(column)), F.lit(0.0))

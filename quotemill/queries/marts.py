@@ -101,33 +101,33 @@ def incremental_rates_merge(
     return jobs.merge_daily_rates(warehouse, arrivals, as_of)
 
 
-def dashboard_rate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_rate_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Chart points for the official and the parallel rate, read from the written daily rates.
 
     The form is long, one row per line and day, as charting tools want it.
     """
-    return dashboard.rate_lines(daily_rates_mart(spark, data_dir))
+    return dashboard.rate_lines(daily_rates_mart(spark, data_dir, as_of))
 
 
-def dashboard_spread_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_spread_line(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Chart points for the spread, read from the written spreads.
 
     A point is marked when either of its two rates was carried.
     """
-    return dashboard.spread_line(daily_spreads_mart(spark, data_dir))
+    return dashboard.spread_line(daily_spreads_mart(spark, data_dir, as_of))
 
 
-def dashboard_fix_line(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_fix_line(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Chart points for the second currency's fix, read from the written daily rates."""
-    return dashboard.fix_line(daily_rates_mart(spark, data_dir))
+    return dashboard.fix_line(daily_rates_mart(spark, data_dir, as_of))
 
 
-def dashboard_quality_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_quality_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The dashboard's table of days, which says how far each rate can be trusted.
 
     A rate is real, filled or missing. ``position`` counts back from the newest day, for paging.
     """
-    return dashboard.summary_table(daily_spreads_mart(spark, data_dir))
+    return dashboard.summary_table(daily_spreads_mart(spark, data_dir, as_of))
 
 
 def fill_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -58,9 +58,13 @@ def test_streams_follow_the_landing_zone_through_the_raw_tables(warehouse, landi
     assert catch_up() == [("blue", 150), ("blue", 155), ("oficial", 101)]
 
 
-def test_a_query_is_written_as_parquet(spark, sample_dir, tmp_path):
-    assert run("query", "check_accepted_values", sample_dir, "--output", tmp_path / "out") == cli.OK
-    assert ("turista",) in rows(spark.read.parquet(str(tmp_path / "out")), "casa")
+def test_a_query_takes_parameters_and_is_written_as_parquet(spark, sample_dir, tmp_path):
+    settings = ("--set=as_of=2026-03-10", "--set=lookback_days=1", f"--output={tmp_path}/out")
+    assert run("query", "lookback_window", sample_dir, *settings) == cli.OK
+    days = rows(spark.read.parquet(f"{tmp_path}/out"), "fecha_local", "days_back")
+    assert set(days) == {("2026-03-09", 1), ("2026-03-10", 0)}
+    with pytest.raises(SystemExit, match="not 'days'"):
+        run("query", "lookback_window", sample_dir, "--set=days=1")
 
 
 def test_an_unknown_feed_is_a_usage_error(tmp_path, capsys):
