@@ -118,10 +118,11 @@ class Ordering:
         ascending = cuts.agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
         found = rows.join(F.broadcast(ascending), self.by, join).withColumn("_block", F.lit(0))
         for power in reversed(range(len(self.cuts).bit_length())):
-            further = block + 2**power
-            reaches = F.get("_cuts", further - 1) <= position
-            found = found.withColumn("_block", F.coalesce(F.when(reaches, further), block))
-        return found.drop("_cuts")
+            reaches = F.get("_cuts", block + (2**power - 1)) <= position
+            found = found.withColumn("_block", block + F.when(reaches, 2**power).otherwise(0))
+        # The generator is a fence. Without it Catalyst traces a join on the block down through all
+        # the steps above, and the expression doubles with each.
+        return found.drop("_cuts").withColumn("_block", F.explode(F.array(block)))
 
     def _carries(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """What each block of an oversized key needs from the key's other blocks.

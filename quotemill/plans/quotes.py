@@ -26,8 +26,9 @@ QUOTE_SERIES = ["market_id", "casa"]
 MAX_AGE = timedelta(hours=72)
 _LOAD_ORDER = ["ingested_at", "raw_id"]
 
-# 2**14 registers give distinct counts a standard error of 0.8%, in 8 KB per sketch.
+# 2**14 registers give distinct counts a standard error of 0.8%, in 16 KB per sketch.
 _SKETCH_BITS = 14
+_SKETCHES_PER_MONTH = 512
 
 
 def identified(quotes: DataFrame) -> DataFrame:
@@ -172,7 +173,8 @@ def monthly_margins(quotes: DataFrame) -> DataFrame:
 def distinct_tick_estimates(quotes: DataFrame) -> DataFrame:
     """Estimated distinct ticks and markets per month of loading, and over ``all`` months.
 
-    The rows are read once. The total comes from merging the months' HyperLogLog sketches.
+    The rows are read once into HyperLogLog sketches. These are merged in two steps, so that no task
+    receives a sketch from every other, and the second step also gives the total.
     """
     counted = {
         "distinct_ticks": F.xxhash64(*QUOTE_SERIES, "fecha_utc"),
@@ -180,7 +182,8 @@ def distinct_tick_estimates(quotes: DataFrame) -> DataFrame:
     }
     months = (
         identified(quotes)
-        .groupBy(utc_month(F.col("ingested_at")).alias("month"))
+        .withColumn("salt", F.spark_partition_id() % _SKETCHES_PER_MONTH)
+        .groupBy(utc_month(F.col("ingested_at")).alias("month"), "salt")
         .agg(
             F.count("*").alias("quotes"),
             *(F.hll_sketch_agg(value, _SKETCH_BITS).alias(name) for name, value in counted.items()),

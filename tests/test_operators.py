@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from itertools import accumulate, combinations, groupby
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +75,14 @@ def test_runs_are_whole_across_any_number_of_blocks(spark, min_length):
     assert rows(runs.selectExpr("first.at AS a", "last.at AS b", "length", "x")) == expected
 
 
+def test_as_many_cuts_as_a_large_cluster_makes_can_be_planned(spark):
+    table = spark.range(0, 100_000, 1000).select(F.lit(1).alias("key"), F.col("id").alias("at"))
+    ordering = Ordering(table, ["key"], ["at"])
+    ordering.cuts = pa.table({"key": [1] * 60_000, "at": range(60_000)})
+    scanned = ordering.scan(table, before=previous(F.col("at")))
+    assert rows(scanned.selectExpr("at - before AS step")) == [(None,)] + [(1000,)] * 99
+
+
 def test_short_keys_are_scanned_by_a_plain_window(spark):
     table = frame(spark, "key int, at int", [(1, 1), (1, 2)])
     scanned = Ordering(table, ["key"], ["at"]).scan(table, before=previous(F.col("at")))
