@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.queries.listing import all_queries
+from quotemill.sources.tables import SCHEMAS
 from tests.helpers import assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
@@ -81,3 +82,13 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 @pytest.mark.parametrize("name", SQL)
 def test_on_rough_tables_with_split_keys(spark, rough_dir, name):
     assert_same_table(QUERIES[name](spark, rough_dir).toArrow(), run_sql(SQL[name], rough_dir))
+
+
+@pytest.mark.parametrize("name", [n for n in QUERIES if n not in SQL or n.startswith("stream_")])
+def test_models_and_streams_before_any_data_has_arrived(spark, rough_dir, tmp_path, name):
+    for table in SCHEMAS:
+        (tmp_path / f"{table}.parquet").mkdir()
+    result = QUERIES[name](spark, str(tmp_path)).toArrow()
+    assert len(result) == 0
+    if name in SQL:
+        assert_same_table(result, run_sql(SQL[name], rough_dir)[:0])
