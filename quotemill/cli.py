@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import FEEDS, RATE_FEEDS
-from quotemill.jobs import land, load, marts, quality, views
+from quotemill.jobs import land, load, marts, merge, quality, views
 from quotemill.jobs.refresh import refresh
 from quotemill.plans import staging
 from quotemill.plans.quality import markets_with_documents
@@ -85,8 +85,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring both marts up to date from the documents loaded since the last merge."""
     warehouse = Warehouse(spark, options.warehouse)
-    changes = marts.catch_up_daily_rates(warehouse, options.as_of)
-    marts.rebuild_daily_spreads(warehouse, options.now)
+    changes = merge.catch_up_daily_rates(warehouse, options.as_of, options.now)
     logger.info("%d days of the daily rates changed", changes.count())
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 # The stem of a feed's landed files, which are named <stem>_YYYYMMDD_HHMMSS.json.
 FILE_STEMS = {
     "official": "tipo_cambio",
@@ -12,6 +14,11 @@ FILE_STEMS = {
 FEEDS = tuple(FILE_STEMS)
 RATE_FEEDS = ("official", "parallel", "series")
 
+# All feeds are pulled once per run. Two of them answer with the day and the week before it.
+RUN_PERIOD = timedelta(hours=2)
+LOOKBACK_FEEDS = ("official", "series")
+LOOKBACK_DAYS = 7
+
 # The quote types ("casa") that the parallel feed publishes.
 QUOTE_TYPES = ("oficial", "blue", "bolsa", "contadoconliqui", "mayorista", "cripto", "tarjeta")
 

@@ -25,6 +25,7 @@ _DAY_FIRST_DATE = rf"\A\d\d?/\d\d?/{_YEAR}\z"
 _TO_THE_MINUTE = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_STAMPED_NAME = r"(?s)\A.*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
 
 
 def read_price(text: Column) -> Column:
@@ -61,6 +62,12 @@ def read_instant(text: Column) -> Column:
     return complete.try_cast("timestamp")
 
 
+def read_file_stamp(name: Column) -> Column:
+    """The UTC instant in a file name that ends in _YYYYMMDD_HHMMSS.json."""
+    written = F.regexp_replace(name, _STAMPED_NAME, "$1-$2-$3T$4:$5:$6Z")
+    return F.when(name.rlike(_STAMPED_NAME), written.try_cast("timestamp"))
+
+
 def is_unreadable(text: Column, reader: Reader) -> Column:
     """Whether a value is there but ``reader`` can make nothing of it."""
     return text.isNotNull() & reader(text).isNull()

@@ -79,11 +79,13 @@ class Load:
 def begin_load(
     warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS
 ) -> Iterator[Load]:
-    """Settle and report what becomes of each offer, but change no table yet.
+    """Settle and report what becomes of each offer, but store none of them yet.
 
     Offers of the other feeds are left for their own load.
     """
-    stored = {feed: warehouse.raw[require_feed(feed)].read() for feed in feeds}
+    for feed in feeds:
+        warehouse.raw[require_feed(feed)].adopt_stopped_append()
+    stored = {feed: warehouse.raw[feed].read() for feed in feeds}
     offers = offers.where(~F.col("feed").isin([feed for feed in FEEDS if feed not in feeds]))
     with Scratch(warehouse.spark) as scratch:
         screened = scratch.keep("screened", ingest.screen_offers(use_all_cores(offers, "offer_id")))

@@ -1,4 +1,4 @@
-"""Writing the marts: in full, as they stood on a past day, or only where they change."""
+"""Writing the marts in full: as they are now, or as they stood on a past day."""
 
 from __future__ import annotations
 
@@ -8,12 +8,9 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.feeds import RATE_FEEDS
-from quotemill.operators.changes import DELETE, INSERT, changed_rows
 from quotemill.plans import marts
 from quotemill.plans.staging import stage_rates
-from quotemill.sources.scratch import cached, materialize
-from quotemill.sources.stored import small_frame
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -43,37 +40,3 @@ def replay_spreads(
     last_day = (cutoff.astimezone(UTC) - timedelta.resolution).date()
     divided = materialize(marts.observations_around(stage_rates(raw), cutoff))
     return warehouse.replayed_spreads.replace(marts.replayed_spreads(divided, last_day, as_of))
-
-
-def merge_daily_rates(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
-    """Take new ``raw`` documents into the daily rates table, and return the rows that changed.
-
-    The table's observations are stored beside it, so documents of earlier merges are never parsed
-    again, and only changed days are written. The first merge must be given all documents. Giving
-    a document twice changes nothing, so a merge that stopped midway can simply be repeated.
-    """
-    known, table = warehouse.observations, warehouse.daily_rates
-    fresh = marts.observations(stage_rates(raw))
-    if known.exists():
-        with cached(fresh):
-            rivals = known.read_matching(fresh, marts.DAY_KEY)
-            known.upsert(marts.newest_reports(rivals.unionByName(fresh)))
-    else:
-        known.replace(fresh)
-
-    rates = marts.daily_rates(known.read(), as_of)
-    if not table.exists():
-        return table.replace(rates).withColumn("change", F.lit(INSERT))
-    changes = materialize(changed_rows(table.read(), rates, marts.DAY_KEY))
-    table.upsert(changes.withColumn("change", F.col("change") == DELETE), deleted="change")
-    return changes
-
-
-def catch_up_daily_rates(warehouse: Warehouse, as_of: date) -> DataFrame:
-    """Merge the documents loaded since the last call, and return the rows that changed."""
-    bookmark = warehouse.merged_versions
-    merged = bookmark.read().first().asDict() if bookmark.exists() else dict.fromkeys(RATE_FEEDS, 0)
-    reached = {feed: warehouse.raw[feed].version() for feed in RATE_FEEDS}
-    changes = merge_daily_rates(warehouse, warehouse.raw_added_since(merged), as_of)
-    bookmark.replace(small_frame(warehouse.spark, [reached]))
-    return changes

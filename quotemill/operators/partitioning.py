@@ -19,6 +19,11 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """How many short rows may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
+
+
 def deal_out(rows: DataFrame, *key: str) -> DataFrame:
     """Partition by ``key`` over all tasks, for work that takes far longer than its bytes suggest.
 
@@ -47,7 +52,7 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataF
     all tasks, and only their dimension rows are repeated.
     """
     spark = facts.sparkSession
-    if dimension.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS))):
+    if dimension.count() <= max_broadcast_rows(spark):
         return facts.join(F.broadcast(dimension), list(key), "left")
 
     salts = min(task_count(spark), _MAX_SALTS)

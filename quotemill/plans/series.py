@@ -10,12 +10,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.clock import DAY, MINUTE, wall_clock_to_utc
+from quotemill.feeds import LOOKBACK_DAYS
+from quotemill.functions.clock import DAY, MINUTE, utc_day, wall_clock_to_utc
 from quotemill.functions.prices import percent_over, ten_thousandths
 from quotemill.functions.readers import PRICE_TYPE
 from quotemill.operators.calendar import forward_fill, missing_runs, on_calendar, so_far
 from quotemill.operators.latest import latest_by
-from quotemill.operators.ordering import Ordering, following, running_sum
+from quotemill.operators.ordering import Ordering, following, previous, running_sum
 from quotemill.operators.partitioning import look_up
 from quotemill.operators.runs import mark_run_starts
 from quotemill.plans.markets import market_zones
@@ -101,7 +102,9 @@ def fill_errors(days: DataFrame, max_age: int = 7, tolerance_pct: int = 1) -> Da
     )
 
 
-def lookback_window(history: DataFrame, as_of: date, lookback_days: int = 7) -> DataFrame:
+def lookback_window(
+    history: DataFrame, as_of: date, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """The days that a pull on ``as_of`` covers, with how often and since when each was pulled."""
     recent = F.col("fecha_local").between(as_of - timedelta(days=lookback_days), as_of)
     return (
@@ -129,8 +132,7 @@ def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFr
 def value_versions(history: DataFrame) -> DataFrame:
     """Every value that a series' day has had, numbered, with the span in which it was current."""
     by_load_time = Ordering(history, _SERIES_DAY, ["ingested_at"])
-    loads = latest_by(_dated(history), [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
-    starts = mark_run_starts(loads, by_load_time, "valor").where("starts_run")
+    starts = mark_run_starts(_loaded_values(history), by_load_time, "valor").where("starts_run")
     versions = by_load_time.scan(
         starts, version=running_sum(F.lit(1)), valid_to=following(F.col("ingested_at"))
     )
@@ -143,6 +145,28 @@ def value_versions(history: DataFrame) -> DataFrame:
     )
 
 
+def restatement_ages(history: DataFrame) -> DataFrame:
+    """Per series, how often a load changed the value of a day that was ``age_days`` old.
+
+    A ``withdrawn`` value became null and a ``supplied`` one had been null. The others are
+    ``corrected``, the furthest by ``max_change_pct``.
+    """
+    by_load_time = Ordering(history, _SERIES_DAY, ["ingested_at"])
+    old, new = F.col("before.valor"), F.col("valor")
+    age = F.datediff(utc_day(F.col("ingested_at")), "fecha_local")
+    return (
+        by_load_time.scan(_loaded_values(history), before=previous(F.struct("valor")))
+        .where(F.col("before").isNotNull() & ~old.eqNullSafe(new))
+        .groupBy(*SERIES, age.alias("age_days"))
+        .agg(
+            F.count_if(old != new).alias("corrected"),
+            F.count_if(new.isNull()).alias("withdrawn"),
+            F.count_if(old.isNull()).alias("supplied"),
+            F.max(F.abs(percent_over(new, old))).alias("max_change_pct"),
+        )
+    )
+
+
 def monthly_summary(days: DataFrame) -> DataFrame:
     """Each month's opening, closing, extreme and mean value, and the change on the month before."""
     months = (
@@ -164,5 +188,10 @@ def monthly_summary(days: DataFrame) -> DataFrame:
     return months.withColumn("change_pct", percent_over(F.col("close_valor"), previous_close))
 
 
+def _loaded_values(history: DataFrame) -> DataFrame:
+    """The value that counts for each series and day at each time of loading."""
+    return latest_by(_dated(history), [*_SERIES_DAY, "ingested_at"], ["raw_id", "valor"])
+
+
 def _dated(history: DataFrame) -> DataFrame:
     return history.where(F.col("series_id").isNotNull() & F.col("fecha_local").isNotNull())

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.feeds import FEEDS
+from quotemill.feeds import FEEDS, LOOKBACK_DAYS, LOOKBACK_FEEDS
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.shapes import path_profile
-from quotemill.plans import catalog, payloads, staging
+from quotemill.plans import catalog, payloads, pulls, staging
 from quotemill.queries import inputs
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import read_raw, read_table
@@ -106,6 +106,28 @@ def feed_freshness(
     return payloads.freshness(read_raw(spark, data_dir), markets, now)
 
 
+def load_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each feed's files lay between their pull and their load, month by month.
+
+    A file is late if it missed a run. The marts trust the last load, so it can undo a correction.
+    """
+    return pulls.load_delays(read_raw(spark, data_dir))
+
+
+def backfill_requests(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = inputs.AS_OF,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """The date ranges to ask the two daily feeds for, because no pull has covered them.
+
+    Each pull repeats the last week, which heals a short outage. A longer one leaves a lasting hole.
+    """
+    raw = inputs.documents(spark, data_dir, *LOOKBACK_FEEDS)
+    return pulls.uncovered_spans(raw, as_of, lookback_days)
+
+
 def catalog_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lookup table of the variables that each market lists at present.
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 from quotemill.queries.inputs_sql import (
     RAW,
     STAGING,
+    TODAY,
     elements,
     member,
     member_text,
+    month_of,
     parsed,
+    utc_day,
     whole_number,
 )
 
@@ -148,6 +151,44 @@ FROM expected LEFT JOIN silences USING (market_id, feed)
 GROUP BY market_id, feed
 """
 
+_PULLED_AT = r"""
+try_strptime(regexp_extract(source_file, '_(\d{8}_\d{6})\.json$', 1), '%Y%m%d_%H%M%S')
+"""
+
+LOAD_DELAYS = f"""
+WITH {RAW},
+delays AS (
+    SELECT feed, market_id, {month_of(utc_day("ingested_at"))} AS month,
+        (epoch_us(date_trunc('second', ingested_at)) - epoch_us({_PULLED_AT})) // 1000000 AS delay
+    FROM raw
+)
+SELECT feed, market_id, month, count(*) AS documents, count(*) - count(delay) AS unstamped,
+    count(*) FILTER (delay > 7200) AS late, avg(delay) AS mean_delay_s, max(delay) AS max_delay_s
+FROM delays GROUP BY feed, market_id, month
+"""
+
+BACKFILL_REQUESTS = f"""
+WITH pulls AS (
+    SELECT DISTINCT feed, market_id, CAST({_PULLED_AT} AS DATE) AS pulled_on
+    FROM ({PAYLOAD_RECORD_COUNTS})
+    WHERE feed IN ('official', 'series') AND records > 0 AND pulled_on <= {TODAY}
+),
+uncovered AS (
+    SELECT feed, market_id,
+        first_pull + CAST(unnest(generate_series(0, {TODAY} - 8 - first_pull)) AS INTEGER) AS fecha
+    FROM (SELECT feed, market_id, min(pulled_on) AS first_pull FROM pulls GROUP BY ALL)
+    EXCEPT
+    SELECT feed, market_id, pulled_on - CAST(unnest(generate_series(0, 7)) AS INTEGER) FROM pulls
+),
+spans AS (
+    SELECT *, fecha - CAST(row_number() OVER by_day AS INTEGER) AS span
+    FROM uncovered WINDOW by_day AS (PARTITION BY feed, market_id ORDER BY fecha)
+)
+SELECT feed, market_id, min(fecha) AS first_day, max(fecha) AS last_day,
+    CAST(count(*) AS INTEGER) AS days
+FROM spans GROUP BY feed, market_id, span
+"""
+
 _CATALOGS = f"""
 listings AS (
     SELECT *, {parsed("raw_payload")} AS root, {elements(member("root", "results"))} AS results

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quotemill.feeds import RATE_FEEDS
 from quotemill.jobs import marts as jobs
 from quotemill.jobs import quality
+from quotemill.jobs.merge import merge_daily_rates
 from quotemill.jobs.refresh import rebuild_and_check
 from quotemill.plans import dashboard, lineage, marts
 from quotemill.queries import inputs
@@ -96,9 +97,9 @@ def incremental_rates_merge(
     is_new = F.col("ingested_at") >= inputs.start_of(stored_as_of + timedelta(days=1))
     earlier = {feed: documents.where(~is_new) for feed, documents in raw.items()}
     arrivals = {feed: documents.where(is_new) for feed, documents in raw.items()}
-    if not warehouse.observations.exists():
-        jobs.merge_daily_rates(warehouse, earlier, stored_as_of)
-    return jobs.merge_daily_rates(warehouse, arrivals, as_of)
+    if not warehouse.merged.bookmark.exists():
+        merge_daily_rates(warehouse, earlier, stored_as_of)
+    return merge_daily_rates(warehouse, arrivals, as_of)
 
 
 def dashboard_rate_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.feeds import LOOKBACK_DAYS
 from quotemill.learning.garch import fit_garch
 from quotemill.plans import quality, series, volatility
 from quotemill.plans.marts import MAX_GAP_DAYS
@@ -67,7 +68,7 @@ def fill_error_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookback_window(
-    spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = 7
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """The recent days that a pull on ``as_of`` would fetch again, as they stand now.
 
@@ -106,6 +107,14 @@ def series_value_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.of_session(spark).value_versions.replace(versions)
 
 
+def restatements_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each series changed a value that it had published, by the age of the day.
+
+    It tells how long a value is provisional, and so how far back a pull has to look.
+    """
+    return series.restatement_ages(inputs.series_history(spark, data_dir))
+
+
 def monthly_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series and month: first, last, lowest, highest and mean value.
 

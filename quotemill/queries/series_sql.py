@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from quotemill.queries.inputs_sql import DAY_VALUES, TODAY, month_of, percent_over, quotient
+from quotemill.queries.inputs_sql import (
+    DAY_VALUES,
+    TODAY,
+    month_of,
+    percent_over,
+    quotient,
+    utc_day,
+)
 
 _NEWEST_LAST = "ORDER BY ingested_at, raw_id, valor NULLS FIRST"
 
@@ -120,6 +127,18 @@ SELECT series_id, fecha_local, CAST(row_number() OVER in_turn AS INTEGER) AS ver
 FROM restatements WINDOW in_turn AS (PARTITION BY series_id, fecha_local ORDER BY ingested_at)
 """
 
+RESTATEMENTS_BY_AGE = f"""
+WITH changes AS (
+    SELECT series_id, CAST({utc_day("valid_from")} - fecha_local AS INTEGER) AS age_days, valor,
+        lag(valor) OVER (PARTITION BY series_id, fecha_local ORDER BY version) AS old_valor
+    FROM ({SERIES_VALUE_VERSIONS}) QUALIFY version > 1
+)
+SELECT series_id, age_days, count(valor + old_valor) AS corrected,
+    count(*) - count(valor) AS withdrawn, count(*) - count(old_valor) AS supplied,
+    max(abs({percent_over("valor", "old_valor")})) AS max_change_pct
+FROM changes GROUP BY series_id, age_days
+"""
+
 MONTHLY_SERIES_SUMMARY = f"""
 WITH {DAY_VALUES},
 months AS (

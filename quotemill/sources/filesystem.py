@@ -1,4 +1,4 @@
-"""The few questions that Spark's readers and writers cannot answer about a path.
+"""The few things that Spark's readers and writers cannot do with a path.
 
 They go through the session's Hadoop configuration, so they work wherever Spark can read.
 """
@@ -23,6 +23,12 @@ def anything_matches(spark: SparkSession, pattern: str) -> bool:
     return bool(filesystem.globStatus(path))
 
 
+def make_empty_file(spark: SparkSession, location: str) -> None:
+    """Put an empty file at ``location``, unless something is there."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.createNewFile(path)
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """``location`` with its scheme and host, so that it means the same on every machine."""
     filesystem, path = _resolve(spark, location)

@@ -23,8 +23,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from quotemill.operators.changes import DELETE
 from quotemill.operators.latest import latest_by
-from quotemill.sources.filesystem import matching_paths
+from quotemill.operators.recent import rows_at, rows_since
+from quotemill.sources.filesystem import make_empty_file, matching_paths
 
 # A table with a key is rewritten whole after this many upserts, which keeps reading it cheap.
 MAX_UPSERTS = 24
@@ -94,19 +96,14 @@ class Table:
         return untouched.unionByName(self._current(changes))
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The rows that agree with one of ``wanted`` in the columns ``on``, a part of the key.
-
-        They are picked out before upserts are applied, and by their span of ``time`` before that.
-        """
-        writes = self._live_writes()
-        rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
-        has_upserts = any(write.kind == _UPSERT for write in writes)
-        candidates = self._row_versions(writes, rows.schema) if has_upserts else rows
+        """The rows that agree with one of ``wanted`` in the columns ``on``, a part of the key."""
         if self.time in on:
-            ends = wanted.agg(F.min(self.time), F.max(self.time)).toArrow().to_pylist()[0]
-            candidates = candidates.where(F.col(self.time).between(*map(F.lit, ends.values())))
-        matching = candidates.join(wanted, list(on), "left_semi")
-        return (self._current(matching) if has_upserts else matching).select(rows.columns)
+            return self._read_part(lambda rows: rows_at(rows, wanted.select(*on), self.time))
+        return self._read_part(lambda rows: rows.join(wanted, list(on), "left_semi"))
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The rows of each group in ``starts``, from the ``time`` given there on."""
+        return self._read_part(lambda rows: rows_since(rows, starts, self.time))
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows appended since the table was at ``version``. Older files are not opened."""
@@ -127,6 +124,16 @@ class Table:
             raise ValueError(f"{self.path} has a key; use upsert")
         return self._scan([self._write(rows, _APPEND, batch_id)])
 
+    def adopt_stopped_append(self) -> None:
+        """Let the files count that a stopped append had already put in place.
+
+        A ``stream`` may have read them, and would get their rows twice if they were written again.
+        This suits a writer that then adds only what the table lacks.
+        """
+        unfinished = f"{self.path}/{self.version() + 1:08d}-{_APPEND}-*"
+        for folder in matching_paths(self.spark, unfinished):
+            make_empty_file(self.spark, f"{folder}/_SUCCESS")
+
     def upsert(
         self, rows: DataFrame, *, deleted: str | None = None, batch_id: int | None = None
     ) -> None:
@@ -148,6 +155,11 @@ class Table:
         if earlier_writes >= MAX_UPSERTS:
             self.plain_folder()
 
+    def apply(self, changes: DataFrame, *, batch_id: int | None = None) -> None:
+        """Insert, update and delete rows as the result of ``changed_rows`` says."""
+        marked = changes.withColumn("change", F.col("change") == DELETE)
+        self.upsert(marked, deleted="change", batch_id=batch_id)
+
     def plain_folder(self) -> str:
         """A folder of plain Parquet files that is the whole table, written first if need be."""
         if len(self._live_writes()) != 1:
@@ -197,6 +209,14 @@ class Table:
             return empty_frame(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*paths)
 
+    def _read_part(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Rows are picked by key before upserts are applied, so that the others are not moved."""
+        writes = self._live_writes()
+        rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
+        if all(write.kind != _UPSERT for write in writes):
+            return pick(rows).select(rows.columns)
+        return self._current(pick(self._row_versions(writes, rows.schema))).select(rows.columns)
+
     def _row_versions(self, writes: list[_Write], schema: StructType) -> DataFrame:
         marked = StructType([*schema, StructField(_DELETED, BooleanType())])
         rows = self.spark.read.schema(marked).parquet(*(write.path for write in writes))

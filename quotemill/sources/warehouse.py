@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,18 @@ _LIVE_SCHEMAS = {
 }
 
 
+class MergeState(NamedTuple):
+    """What one merge of daily tables leaves for the next.
+
+    These are all ``observations`` so far, the day on which each market's calendar opens, and a
+    ``bookmark`` with the as-of day and the versions of the tables that were written.
+    """
+
+    observations: Table
+    first_days: Table
+    bookmark: Table
+
+
 class Warehouse:
     """Every written table by name. Nothing is read or made until a table is used."""
 
@@ -68,6 +81,13 @@ class Warehouse:
         def live(name: str, *key: str, **options: str) -> Table:
             return table(f"live/{name}", *key, schema=_LIVE_SCHEMAS[name], **options)
 
+        def merge_state(folder: str) -> MergeState:
+            return MergeState(
+                table(f"{folder}/observations", "market_id", "fecha", time="fecha"),
+                table(f"{folder}/first_days", "market_id"),
+                table(f"{folder}/last_merge"),
+            )
+
         self.landed_pulls = table("logs/landed_pulls")
         self.failed_pulls = table("logs/failed_pulls")
         self.load_log = table("logs/loads")
@@ -76,10 +96,10 @@ class Warehouse:
 
         self.raw = {feed: table(f"raw/{feed}", schema=RAW_SCHEMA) for feed in FEEDS}
 
-        self.observations = table("marts/observations", "market_id", "fecha", time="fecha")
+        self.merged = merge_state("marts")
         self.merged_versions = table("marts/merged_versions")
-        self.daily_rates = table("marts/daily_rates", "market_id", "fecha")
-        self.daily_spreads = table("marts/daily_spreads", "market_id", "fecha")
+        self.daily_rates = table("marts/daily_rates", "market_id", "fecha", time="fecha")
+        self.daily_spreads = table("marts/daily_spreads", "market_id", "fecha", time="fecha")
         self.replayed_spreads = table("marts/replayed_spreads")
         self.catalog = table("marts/catalog")
         self.value_versions = table("marts/value_versions")
@@ -97,8 +117,8 @@ class Warehouse:
 
         quote_type = ("market_id", "casa")
         self.latest_quotes = live("latest_quotes", *quote_type, "fecha_local", time="fecha_local")
-        self.live_observations = table("live/observations", "market_id", "fecha", time="fecha")
-        self.live_spreads = live("spreads", "market_id", "fecha")
+        self.live_merged = merge_state("live")
+        self.live_spreads = live("spreads", "market_id", "fecha", time="fecha")
         self.feed_sessions = live("feed_sessions", "feed", "market_id", "session_start")
         self.ticks = live("ticks", time="fecha_utc")
         self.bars = live("bars", *quote_type, "window_start", time="window_start")

@@ -11,10 +11,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.operators.changes import DELETE, changed_rows
+from quotemill.operators.changes import changed_rows
 from quotemill.sources.scratch import cached
 from quotemill.sources.stored import Table
 from quotemill.sources.warehouse import Warehouse
@@ -73,8 +72,7 @@ class MicroBatch:
             table.replace(rows, batch_id=self.id)
         elif table.last_batch_id() != self.id:
             changes = changed_rows(table.read_matching(touched, touched.columns), rows, table.key)
-            marked = changes.withColumn("change", F.col("change") == DELETE)
-            table.upsert(marked, deleted="change", batch_id=self.id)
+            table.apply(changes, batch_id=self.id)
 
 
 def start(

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.documents import allow_repeated_keys
 from quotemill.jobs.load import load_offers
+from quotemill.jobs.merge import revising
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.latest import latest_by
 from quotemill.operators.partitioning import use_all_cores
@@ -17,7 +18,6 @@ from quotemill.operators.runs import merge_sessions, session_pieces
 from quotemill.plans import marts, staging
 from quotemill.plans.payloads import FEED_KEY, MAX_SILENCE
 from quotemill.plans.quotes import identified
-from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.batches import MicroBatch, start
 
@@ -56,30 +56,16 @@ def keep_daily_spreads(
 ) -> StreamingQuery:
     """Keep ``live_spreads`` equal to the spreads mart of all documents seen so far.
 
-    A batch updates the stored observations, and the markets in it are then rebuilt from theirs.
-    No document is parsed twice, and other markets are left alone until the calendar moves on:
-    without an ``as_of`` it ends on the day of the batch.
+    Each batch is one merge, so it costs only the days that it can change, and repeating it is
+    harmless. Without an ``as_of`` the calendar ends on the day of the batch.
     """
-    known, table = warehouse.live_observations, warehouse.live_spreads
-    built_through = None
-
-    def spreads(observed: DataFrame, day: date) -> DataFrame:
-        return marts.daily_spreads(marts.daily_rates(observed, day))
+    table = warehouse.live_spreads
 
     def handle(batch: MicroBatch) -> None:
-        nonlocal built_through
         day = as_of or datetime.now(UTC).date()
         fresh = marts.newest_reports(batch.rows)
-        if day == built_through:
-            with cached(fresh):
-                batch.merge(known, fresh, marts.newest_reports)
-                touched = fresh.select("market_id").distinct()
-                observed = known.read_matching(touched, ["market_id"])
-                batch.revise(table, spreads(observed, day), touched)
-        else:
-            batch.merge(known, fresh, marts.newest_reports)
-            table.replace(spreads(known.read(), day), batch_id=batch.id)
-            built_through = day
+        with revising(warehouse.live_merged, [table], fresh, day) as revision:
+            revision.write(table, marts.daily_spreads(revision.rates))
 
     reports = marts.rate_reports(staging.stage_rates(raw))
     return start(warehouse, "daily_spreads", reports, handle, every)

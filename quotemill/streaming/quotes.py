@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.feeds import RUN_PERIOD
 from quotemill.functions.clock import slot_start
 from quotemill.functions.moments import Moments
 from quotemill.operators.checks import ERROR, PASS, fails_any
@@ -21,8 +22,6 @@ from quotemill.sources.scratch import cached
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.batches import MicroBatch, start
 
-RUN_PERIOD = timedelta(hours=2)
-
 
 def append_new_ticks(
     warehouse: Warehouse, quotes: DataFrame, every: str | None = None

@@ -53,6 +53,13 @@ def test_instants(spark):
     assert_maps(spark, readers.read_instant, readable | unreadable)
 
 
+def test_file_stamps(spark):
+    readable = {"tipo_cambio_20260601_235959.json": "2026-06-01 23:59:59"}
+    impossible = ["a_20260231_100000.json", "a_20260601_250000.json"]
+    others = ["a_20260601_100000.json.tmp", "a.json", "2026-06-01T10:00:00Z", None]
+    assert_maps(spark, readers.read_file_stamp, readable | dict.fromkeys(impossible + others))
+
+
 def test_json_validity(spark):
     # The broken texts are made up for the test.
     valid = ["null", " 1 ", '"a"', '{"a": 1, "a": 2}', "[\n]", "1e400", '"it\'s \\u00e9"']

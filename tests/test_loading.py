@@ -14,7 +14,9 @@ from quotemill.jobs.load import load_feed, load_folder, load_offers
 from quotemill.jobs.refresh import load_every_feed, refresh
 from quotemill.sources.landing import write_documents
 from quotemill.sources.tables import SCHEMAS
-from tests.helpers import frame, official, parallel, rows
+from quotemill.streaming.batches import finish
+from quotemill.streaming.documents import keep_feed_sessions
+from tests.helpers import frame, official, parallel, raw_table, rows
 
 NOW = datetime(2026, 6, 2, 12, tzinfo=UTC)
 
@@ -153,3 +155,20 @@ def test_every_null_rule_is_reported_even_without_failures(spark, warehouse):
     failures = quality.quarantine_null_quotes(warehouse, quotes)
     assert failures == {"casa": 0, "fecha_utc": 2, "venta": 0, "compra": 2}
     assert warehouse.rejected_quotes.read().count() == 4
+
+
+def test_a_load_that_stopped_within_its_commit_reaches_streams_once(spark, warehouse):
+    table = warehouse.raw["series"]
+
+    def streamed_documents():
+        finish(keep_feed_sessions(warehouse, {"series": table.stream()}))
+        return rows(warehouse.feed_sessions.read(), "documents")
+
+    half = raw_table(spark, (1, "a.json", "2026-06-02", "{}")).write
+    half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    half.parquet(f"{table.path}/00000001-append-0123abcd")
+    assert streamed_documents() == [(1,)]
+
+    load_offers(warehouse, offers(spark, ("series", "a.json", "{}"), ("series", "b.json", "{}")))
+    assert rows(table.read(), "source_file") == [("a.json",), ("b.json",)]
+    assert streamed_documents() == [(2,)]

@@ -9,6 +9,7 @@ from pyspark.errors import SparkRuntimeException
 
 from quotemill.feeds import RATE_FEEDS
 from quotemill.jobs import marts as jobs
+from quotemill.jobs.merge import catch_up_daily_rates, merge_daily_rates
 from quotemill.jobs.views import publish_marts
 from quotemill.plans import lineage, marts
 from quotemill.plans.staging import stage_rates
@@ -110,7 +111,7 @@ def test_a_rebuild_replaces_the_table_and_its_published_view(spark, warehouse):
 
 def test_merges_reach_the_rebuilt_table_and_then_change_nothing(spark, warehouse):
     def merge(as_of):
-        return rows(jobs.catch_up_daily_rates(warehouse, as_of), "fecha", "bcra_oficial", "change")
+        return rows(catch_up_daily_rates(warehouse, as_of), "fecha", "bcra_oficial", "change")
 
     table = warehouse.raw["official"]
     table.append(raw_table(spark, loaded(official({"2026-06-02": 1, "2026-06-03": 2}))))
@@ -125,7 +126,7 @@ def test_merges_reach_the_rebuilt_table_and_then_change_nothing(spark, warehouse
         ("2026-06-05", 3, "insert"),
     ]
     assert merge(june(5)) == []
-    assert rows(jobs.merge_daily_rates(warehouse, warehouse.rate_documents(), june(5))) == []
+    assert rows(merge_daily_rates(warehouse, warehouse.rate_documents(), june(5))) == []
 
     observed = marts.observations(stage_rates(warehouse.rate_documents()))
     assert rows(warehouse.daily_rates.read()) == rows(marts.daily_rates(observed, june(5)))
