@@ -25,7 +25,7 @@ _DAY_FIRST_DATE = rf"\A\d\d?/\d\d?/{_YEAR}\z"
 _TO_THE_MINUTE = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_STAMPED_NAME = r"(?s)\A.*_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
+_NAME_ENDING = rf"\A_{_YEAR}\d{{4}}_\d{{6}}\.json\z"
 
 
 def read_price(text: Column) -> Column:
@@ -64,8 +64,11 @@ def read_instant(text: Column) -> Column:
 
 def read_file_stamp(name: Column) -> Column:
     """The UTC instant in a file name that ends in _YYYYMMDD_HHMMSS.json."""
-    written = F.regexp_replace(name, _STAMPED_NAME, "$1-$2-$3T$4:$5:$6Z")
-    return F.when(name.rlike(_STAMPED_NAME), written.try_cast("timestamp"))
+    ending = F.right(name, F.lit(len("_YYYYMMDD_HHMMSS.json")))
+    day = F.concat_ws("-", ending.substr(2, 4), ending.substr(6, 2), ending.substr(8, 2))
+    time = F.concat_ws(":", ending.substr(11, 2), ending.substr(13, 2), ending.substr(15, 2))
+    written = F.concat(day, F.lit("T"), time, F.lit("Z"))
+    return F.when(ending.rlike(_NAME_ENDING), written.try_cast("timestamp"))
 
 
 def is_unreadable(text: Column, reader: Reader) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.feeds import QUOTE_TYPES
+from quotemill.functions.prices import ten_thousandths
 from quotemill.operators.medians import median_of
 from quotemill.operators.ordering import Ordering, following, previous
 from quotemill.operators.partitioning import look_up
@@ -99,9 +100,10 @@ def score(features: DataFrame, model: DataFrame, threshold: float = SUSPICIOUS_S
 
 
 def _consensus(quotes: DataFrame) -> DataFrame:
-    means = (F.avg(F.when(F.col("casa") == casa, F.col("venta"))) for casa in QUOTE_TYPES)
-    days = with_day(quotes).where(F.col("venta") > 0).groupBy(*DAY_KEY)
-    prices = days.agg(F.array(*means).cast("array<double>").alias("prices"))
+    price, units = F.col("venta"), F.col("units")
+    means = (F.avg(F.when(F.col("casa") == casa, units)) / 10_000 for casa in QUOTE_TYPES)
+    priced = with_day(quotes).where(price > 0).withColumn("units", ten_thousandths(price))
+    prices = priced.groupBy(*DAY_KEY).agg(F.array(*means).alias("prices"))
     return prices.select(*DAY_KEY, median_of(F.array_compact("prices")).alias("consensus"))
 
 

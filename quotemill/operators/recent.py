@@ -36,20 +36,28 @@ class _Span(NamedTuple):
 
 def rows_at(history: DataFrame, wanted: DataFrame, time: str) -> DataFrame:
     """The rows of ``history`` that agree with one of ``wanted`` in all of its columns."""
-    span = _span(wanted, time)
-    if span is None:
+    if (span := _span(wanted, time)) is None:
         return history.limit(0)
     return _picked(history.where(F.col(time) <= span.last), wanted, time, span, operator.eq)
 
 
 def rows_since(history: DataFrame, starts: DataFrame, time: str) -> DataFrame:
     """The rows of ``history`` of each key in ``starts``, from the ``time`` given there on."""
-    span = _span(starts, time)
-    if span is None:
+    if (span := _span(starts, time)) is None:
         return history.limit(0)
     return _picked(history, starts, time, span, operator.ge)
 
 
+def rows_except(history: DataFrame, unwanted: DataFrame, time: str) -> DataFrame:
+    """The rows of ``history`` that ``rows_at`` would not pick. Each must have a ``time``."""
+    if (span := _span(unwanted, time)) is None:
+        return history
+    old, few = history.where(span.is_old), unwanted.where(span.is_old)
+    clear, suspect = (_sifted(old, few, time, operator.eq, how) for how in ("anti", "semi"))
+    contested = suspect.union(history.where(~span.is_old))
+    return clear.union(_compared(contested, unwanted, time, operator.eq, "anti"))
+
+
 def _span(rows: DataFrame, time: str) -> _Span | None:
     """Read off one tally per day, so that the calendar bounds what is collected."""
     to_number, from_number = _TO_AND_FROM_NUMBER[dict(rows.dtypes)[time]]
@@ -68,15 +76,23 @@ def _span(rows: DataFrame, time: str) -> _Span | None:
 def _picked(
     history: DataFrame, wanted: DataFrame, time: str, span: _Span, reaches: _TimeTest
 ) -> DataFrame:
-    """The sieve holds hashes, which have a known size; the last join compares the keys in full."""
-    key = [name for name in wanted.columns if name != time]
-    at, hashed = F.col(time), F.xxhash64(*key)
-    in_time = reaches(at, F.col("_time"))
-
-    old = history.where((at >= span.first) & span.is_old)
-    sieve = wanted.where(span.is_old).select(hashed.alias("_hash"), at.alias("_time"))
-    sifted = old.join(F.broadcast(sieve), [hashed == F.col("_hash"), in_time], "left_semi")
-
-    exact = wanted.select(F.struct(*key).alias("_key"), at.alias("_time"))
-    matches = [*(F.col(name) == F.col("_key")[name] for name in key), in_time]
-    return sifted.union(history.where(~span.is_old)).join(exact, matches, "left_semi")
+    old = history.where((F.col(time) >= span.first) & span.is_old)
+    sifted = _sifted(old, wanted.where(span.is_old), time, reaches, "semi")
+    return _compared(sifted.union(history.where(~span.is_old)), wanted, time, reaches, "semi")
+
+
+def _sifted(rows: DataFrame, few: DataFrame, time: str, reaches: _TimeTest, how: str) -> DataFrame:
+    """Join on hashes of the keys, which have a known size but may agree by chance."""
+    hashed = F.xxhash64(*few.drop(time).columns)
+    sieve = few.select(hashed.alias("_hash"), F.col(time).alias("_time"))
+    may_match = [hashed == F.col("_hash"), reaches(F.col(time), F.col("_time"))]
+    return rows.join(F.broadcast(sieve), may_match, how)
+
+
+def _compared(
+    rows: DataFrame, others: DataFrame, time: str, reaches: _TimeTest, how: str
+) -> DataFrame:
+    other = F.col("_other")
+    same_key = [F.col(name) == other[name] for name in others.columns if name != time]
+    boxed = others.select(F.struct("*").alias("_other"))
+    return rows.join(boxed, [*same_key, reaches(F.col(time), other[time])], how)

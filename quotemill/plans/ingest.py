@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quotemill.feeds import FEEDS, FILE_STEMS
 from quotemill.functions.clock import utc_day, utc_stamp
 from quotemill.functions.documents import digest, is_json
+from quotemill.functions.readers import read_file_stamp
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.latest import latest_by
 from quotemill.operators.ordering import Ordering, following, last_known
+from quotemill.operators.recent import rows_at
 
 INSERTED, SKIPPED, MALFORMED, IGNORED = "inserted", "skipped", "error", "ignored"
 FILE_KEY = ["feed", "market_id", "file_name"]
@@ -91,7 +93,8 @@ def load_outcomes(screened: DataFrame, raw: Mapping[str, DataFrame]) -> DataFram
 
     The first loadable offer of a name that its table lacks is inserted; all other loadable ones
     are skipped. Offers are reduced per name before any join and found again by their own id, so a
-    file that is offered without end makes no hot key.
+    file that is offered without end makes no hot key. Most offered names bear a recent stamp, which
+    spares the older stored names the shuffle.
     """
     names = (
         screened.where(F.col("refusal").isNull())
@@ -99,8 +102,7 @@ def load_outcomes(screened: DataFrame, raw: Mapping[str, DataFrame]) -> DataFram
         .agg(F.min(F.struct("offered_at", "offer_id"))["offer_id"].alias("offer_id"))
     )
     stored = union_labelled(raw, "feed").withColumnRenamed("source_file", "file_name")
-    # A semi join can broadcast a few offered names; an anti join would shuffle all stored ones.
-    taken = stored.join(names, FILE_KEY, "left_semi")
+    taken = rows_at(_stamped(stored), _stamped(names), "stamp")
     new = names.join(taken, FILE_KEY, "left_anti").select("offer_id", F.lit(INSERTED).alias("new"))
     status = F.coalesce("refusal", "new", F.lit(SKIPPED))
     return screened.join(new, "offer_id", "left").select(
@@ -145,3 +147,9 @@ def document_counts(parts: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
             F.max("source_file").alias("last_file"),
         )
     )
+
+
+def _stamped(files: DataFrame) -> DataFrame:
+    """The keys of ``files`` and the ``stamp`` in each name. A name without one counts as old."""
+    stamp = F.coalesce(read_file_stamp(F.col("file_name")), F.timestamp_seconds(F.lit(0)))
+    return files.select(*FILE_KEY, stamp.alias("stamp"))

@@ -25,7 +25,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from quotemill.operators.changes import DELETE
 from quotemill.operators.latest import latest_by
-from quotemill.operators.recent import rows_at, rows_since
+from quotemill.operators.recent import rows_at, rows_except, rows_since
 from quotemill.sources.filesystem import make_empty_file, matching_paths
 
 # A table with a key is rewritten whole after this many upserts, which keeps reading it cheap.
@@ -92,7 +92,10 @@ class Table:
         if not upserts:
             return rows
         changes = self._row_versions(upserts, rows.schema)
-        untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
+        if self.time in self.key:
+            untouched = rows_except(rows, changes.select(self.key), self.time)
+        else:
+            untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
         return untouched.unionByName(self._current(changes))
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

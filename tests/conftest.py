@@ -79,3 +79,11 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def broadcast_limit(spark: SparkSession, request: pytest.FixtureRequest) -> Iterator[None]:
+    """Allow only as many rows to be broadcast as the test's parameter says."""
+    spark.conf.set(BROADCAST_ROWS_SETTING, str(request.param))
+    yield
+    spark.conf.unset(BROADCAST_ROWS_SETTING)

@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.jobs.merge import revising
-from quotemill.operators.partitioning import BROADCAST_ROWS_SETTING
-from quotemill.operators.recent import rows_at, rows_since
+from quotemill.operators.recent import rows_at, rows_except, rows_since
 from quotemill.plans import marts
 from quotemill.sources.warehouse import Warehouse
 from tests.helpers import frame, physical_plan, rows
@@ -50,13 +49,6 @@ def assert_as_rebuilt(warehouse, reports, as_of):
     assert rows(warehouse.daily_spreads.read()) == rows(marts.daily_spreads(rates))
 
 
-@pytest.fixture
-def broadcast_limit(spark, request):
-    spark.conf.set(BROADCAST_ROWS_SETTING, str(request.param))
-    yield
-    spark.conf.unset(BROADCAST_ROWS_SETTING)
-
-
 def test_late_reports_nulls_and_a_moving_as_of_day_give_the_rebuilt_tables(warehouse):
     random, seen = Random(3), []
     for load, as_of in enumerate((12, 12, 19, 15, 26)):
@@ -108,7 +100,8 @@ def test_old_and_recent_rows_are_picked_alike(spark):
     wanted = {"a": instant(5), "b": instant(61), "c": instant(150), "d": instant(155)}
     history = frame(spark, schema, stored)
     keys = frame(spark, schema, [*wanted.items(), ("unknown", instant(190)), ("e", None)])
-    assert rows(rows_at(history, keys, "at")) == [row for row in stored if row in wanted.items()]
+    assert rows(rows_at(history, keys, "at")) == sorted(wanted.items() & stored)
+    assert rows(rows_except(history, keys, "at")) == sorted(stored - wanted.items())
     since = [(key, at) for key, at in stored if key in wanted and at >= wanted[key]]
     assert rows(rows_since(history, keys, "at")) == since
     assert rows(rows_at(history, keys.limit(0), "at")) == []

@@ -84,6 +84,13 @@ def test_on_rough_tables_with_split_keys(spark, rough_dir, name):
     assert_same_table(QUERIES[name](spark, rough_dir).toArrow(), run_sql(SQL[name], rough_dir))
 
 
+@pytest.mark.usefixtures("broadcast_limit")
+@pytest.mark.parametrize("broadcast_limit", [20], indirect=True)
+@pytest.mark.parametrize("name", ["load_outcomes", "incremental_rates_merge"])
+def test_with_more_news_than_can_be_broadcast(spark, sample_dir, name):
+    assert_same_table(QUERIES[name](spark, sample_dir).toArrow(), run_sql(SQL[name], sample_dir))
+
+
 @pytest.mark.parametrize("name", [n for n in QUERIES if n not in SQL or n.startswith("stream_")])
 def test_models_and_streams_before_any_data_has_arrived(spark, rough_dir, tmp_path, name):
     for table in SCHEMAS:
