@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, RATE_FEEDS
 from quotemill.jobs import land, load, marts, merge, quality, views
@@ -97,6 +98,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.only == "anomalies":
         report = quality.run_anomaly_check(warehouse, markets)
     else:
+        if options.loaded_since is not None:
+            is_new = F.col("ingested_at") >= options.loaded_since
+            raw = {feed: loaded.where(is_new) for feed, loaded in raw.items()}
         run = quality.run_critical_checks if options.only else quality.run_all_checks
         report = run(warehouse, staging.stage_rates(for_parsing(raw)), markets)
     quality.enforce(quality.findings(report))
@@ -195,8 +199,11 @@ def _parser() -> argparse.ArgumentParser:
     refreshing = command(_refresh, "warehouse", "landing_zone", dated=True)
     refreshing.add_argument("--strict", action="store_true", help="stop on an unusable rate")
 
+    checking = command(_check, "warehouse")
+    checking.add_argument("--only", choices=("critical", "anomalies"))
+    checking.add_argument("--loaded-since", type=_instant, help="pass over older documents")
+
     command(_merge, "warehouse", dated=True)
-    command(_check, "warehouse").add_argument("--only", choices=("critical", "anomalies"))
     command(_replay, "warehouse", dated=True).add_argument("cutoff", type=_instant)
     command(_publish, "warehouse", "database")
 

@@ -79,14 +79,15 @@ def merge_daily_rates(
     tables = [rates] if calculated_at is None else [rates, spreads]
     fresh = marts.observations(stage_rates(raw))
     with revising(warehouse.merged, tables, fresh, as_of) as revision:
+        if rates.exists():
+            changes = materialize(revision.changes(rates, revision.rates))
+            rates.apply(changes)
+        else:
+            changes = rates.replace(revision.rates).withColumn("change", F.lit(INSERT))
         if calculated_at is not None:
             days = marts.daily_spreads(revision.rates)
             revision.write(spreads, days.withColumn("calculated_at", F.lit(calculated_at)))
-        if not rates.exists():
-            return rates.replace(revision.rates).withColumn("change", F.lit(INSERT))
-        changes = materialize(revision.changes(rates, revision.rates))
-        rates.apply(changes)
-        return changes
+    return changes
 
 
 def catch_up_daily_rates(

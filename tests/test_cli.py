@@ -7,7 +7,7 @@ import pytest
 
 from quotemill import cli
 from quotemill.sources.tables import SCHEMAS
-from tests.helpers import arrow_table, fix, official, parallel, rows
+from tests.helpers import arrow_table, fix, official, parallel, raw_table, rows
 
 
 def run(*arguments):
@@ -46,6 +46,16 @@ def test_from_pulls_to_a_published_mart(spark, warehouse, landing_zone, capsys):
     assert "azul" in capsys.readouterr().out
 
 
+def test_a_check_can_pass_over_the_documents_of_earlier_runs(spark, warehouse):
+    faulty = (1, "a.json", "2026-06-01 20:00", official({"2026-06-01": None}))
+    clean = (1, "b.json", "2026-06-02 20:00", official({"2026-06-02": 100}))
+    warehouse.raw["official"].append(raw_table(spark, faulty, clean))
+    assert run("merge", warehouse.root, "--as-of=2026-06-02") == cli.OK
+    check = ("check", warehouse.root, "--only=critical", "--loaded-since")
+    assert run(*check, "2026-06-01T20:00") == cli.CHECKS_FAILED
+    assert run(*check, "2026-06-02") == cli.OK
+
+
 def test_streams_follow_the_landing_zone_through_the_raw_tables(warehouse, landing_zone):
     def catch_up():
         assert run("stream", warehouse.root, "files", "--landing-zone", landing_zone) == cli.OK
