@@ -40,6 +40,11 @@ class Forest:
         hashes = np.frombuffer(shard["hashes"], np.uint32).reshape(self.trees, -1)
         self.keys = (self.tree_keys[:, None] | hashes).ravel()
 
+    def hashes(self, queries: np.ndarray) -> np.ndarray:
+        """The hash string of each query in each tree."""
+        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
+        return _hashes(np.pad(scaled, [(0, 0), (0, 1)]), self.trees).T
+
     def nearest(
         self, query: np.ndarray, hashes: np.ndarray, seen: np.ndarray, k: int, recall: float
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -137,9 +142,7 @@ def nearest_neighbours(
         askers, found, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
         if len(shard) and len(block):
             forest, vectors = Forest(shard.to_pylist()[0]), _matrix(block)
-            scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-            hashes = _hashes(np.pad(scaled, [(0, 0), (0, 1)]), forest.trees).T
-            for asker, query, own in zip(block["id"].to_numpy(), vectors, hashes):
+            for asker, query, own in zip(block["id"].to_numpy(), vectors, forest.hashes(vectors)):
                 excluded = (forest.ids == asker) & exclude_self
                 ids, products = forest.nearest(query, own, excluded, k, recall)
                 askers.append(np.full(len(ids), asker))
