@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -89,7 +90,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
     """
 
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split = regex.compile(vocabulary.pattern).findall
+        split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         transducer = Transducer(vocabulary.ranks)
         ids_of = Memo(lambda piece: transducer.encode(piece.encode())).__getitem__
         for texts in text_slices(batches):

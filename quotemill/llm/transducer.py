@@ -11,7 +11,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Mapping
 
-# The tokens that end at each undecided byte, after the last emitted one or, at first, nothing.
+# The tokens that end at each undecided byte, after the last emitted one if that matters.
 Runs = tuple[bytes, ...]
 
 _INITIAL: Runs = (b"",)
@@ -27,7 +27,7 @@ class Transducer:
     results are not affected. A state spans only the bytes that a later merge could still regroup.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 400_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_transitions: int = 1 << 19) -> None:
         self._ranks, self._max_transitions = ranks, max_transitions
         self._outputs = {token: struct.pack("<I", rank) for token, rank in ranks.items()}
         self._tokens = {token: token for token in ranks}
@@ -66,8 +66,13 @@ class Transducer:
         else:
             pending = bytes([*[token[-1] for token in runs[1:]], symbol])
             runs = (*runs, self._last_token(runs, pending))
-            agreed = self._agreed(runs, pending)
-            transition = self._number(runs[agreed:]), self._emit(runs, agreed)
+            oldest = 0
+            while pending[oldest:] not in self._prefixes:
+                oldest += 1
+            agreed = _shared_boundary(runs, oldest)
+            # The last emitted token matters only while a live run may begin right after it.
+            rest = runs[agreed:] if agreed == oldest else _INITIAL + runs[agreed + 1 :]
+            transition = self._number(rest), self._emit(runs, agreed)
         self._transitions[state + symbol] = transition
         return transition
 
@@ -89,17 +94,6 @@ class Transducer:
                     return token
         return pending[-1:]
 
-    def _agreed(self, runs: Runs, pending: bytes) -> int:
-        """The last token boundary that is shared by all runs whose next token may yet complete."""
-        agreed = 0
-        while pending[agreed:] not in self._prefixes:
-            agreed += 1
-        position = len(pending)
-        while position > agreed:
-            agreed = min(agreed, position - len(runs[position]))
-            position -= 1
-        return agreed
-
     def _emit(self, runs: Runs, position: int) -> bytes:
         ids = b""
         while position:
@@ -120,3 +114,12 @@ class Transducer:
             for pair in range(max(at - 1, 0), min(at + 1, len(ranks))):
                 ranks[pair] = rank_of(data[cuts[pair] : cuts[pair + 2]], never)
         return cuts[-2] == len(left)
+
+
+def _shared_boundary(runs: Runs, oldest: int) -> int:
+    """The last token boundary of all the runs whose next token begins at ``oldest`` or later."""
+    # Each bit is a boundary of a run. The latest steps back by a token until one is left.
+    boundaries = (1 << len(runs)) - (1 << oldest)
+    while boundaries != 1 << (latest := boundaries.bit_length() - 1):
+        boundaries = (boundaries ^ (1 << latest)) | (1 << (latest - len(runs[latest])))
+    return latest
