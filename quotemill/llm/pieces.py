@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,10 +16,12 @@ from tokenizers import Tokenizer
 
 from quotemill.llm.arrays import as_lists, offsets_of, ranges
 from quotemill.llm.columns import struct_of, text_of, text_slices, with_rows
-from quotemill.llm.memo import Memo
 from quotemill.llm.strings import to_bytes, words
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: array<int>>>"
+_REMEMBERED_BYTES, _ENTRY_BYTES = 128 << 20, 120
+# A call costs as much as a word, so many words go into one, with a rare word between them.
+_DIVIDER, _WORDS_PER_CALL = " \x01 ", 200
 
 
 def token_pieces(
@@ -41,37 +45,60 @@ def token_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memo = _encoder(definition)
+        # Spark runs a task per core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        encoder = _Encoder(definition)
         for texts in text_slices(batches):
-            ids, offsets = _encode(texts, memo, by_word)
+            ids, offsets = encoder.by_word(texts) if by_word else encoder.whole(texts)
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(ended, offsets + np.arange(len(offsets)), capacity)
 
     return with_rows(documents, F.arrow_udf(cut, _PIECES)(text_of(text)))
 
 
-def _encoder(definition: str) -> Memo:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _Encoder:
+    """A tokenizer that gives ids as 32-bit integers, and remembers words up to a bounded size."""
 
-    def encode(string: str) -> bytes:
-        return array("i", tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
+    def __init__(self, definition: str) -> None:
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._divider = np.frombuffer(self._ids(_DIVIDER), np.int32)
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
 
-    return Memo(encode)
+    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, and their offsets."""
+        data, offsets = to_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.binary()))
+        return data.view(np.int32), offsets // 4
 
-
-def _encode(texts: pa.Array, memo: Memo, by_word: bool) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all ``texts``, and their offsets."""
-    if by_word:
+    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same from the texts' words, of which only the new ones are encoded."""
+        if self._known_bytes > _REMEMBERED_BYTES:
+            self._known, self._known_bytes = {}, 0
         found = words(texts)
-        strings, firsts = found.strings(), found.offsets
-    else:
-        strings, firsts = texts, np.arange(len(texts) + 1)
-    coded = strings.dictionary_encode()
-    distinct = pa.array([memo[string] for string in coded.dictionary.to_pylist()], pa.binary())
-    data, offsets = to_bytes(distinct.take(coded.indices))
-    return data.view(np.int32), offsets[firsts] // 4
+        coded = found.strings().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self._known]
+        for start in range(0, len(new), _WORDS_PER_CALL):
+            some = new[start : start + _WORDS_PER_CALL]
+            self._known.update(zip(some, self._together(some)))
+        self._known_bytes += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
+        encoded = pa.array([self._known[word] for word in distinct], pa.binary())
+        data, offsets = to_bytes(encoded.take(coded.indices))
+        return data.view(np.int32), offsets[found.offsets] // 4
+
+    def _together(self, some: list[str]) -> list[bytes]:
+        """The ids of each word, from one call unless the divider's id is not its alone."""
+        ids = self._ids(_DIVIDER.join(["", *some, ""]))
+        cuts = 4 * np.flatnonzero(np.isin(np.frombuffer(ids, np.int32), self._divider))
+        if len(self._divider) != 1 or len(cuts) != len(some) + 1:
+            return list(map(self._ids, some))
+        return [ids[start + 4 : end] for start, end in pairwise(cuts.tolist())]
+
+    def _ids(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("i", encoding.ids).tobytes()
 
 
 def _cut(ids: np.ndarray, offsets: np.ndarray, capacity: int) -> pa.Array:
