@@ -2,24 +2,26 @@
 
     variance[t + 1] = omega + alpha * return[t] ** 2 + beta * variance[t]
 
+Every return counts, and one estimator serves series of any length. Returns follow Student's t, so
+that a few huge ones do not dictate the parameters, and a weak prior decides what a short series
+cannot. While parameters are compared, the echo of a huge return in later variances is damped (Muler
+and Yohai, "Robust estimates for GARCH models"). The forecast takes every return at its full size.
+
 Spark gathers each series' returns, which the calendar bounds, into one row. A task then fits a
-whole batch of series at once. The long-run variance is fixed at the mean squared return, which
-leaves two parameters, and those are found on a grid that closes in on the greatest likelihood.
+whole batch of series at once, by a compass search for the most probable parameters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from math import log
+from math import lgamma
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import TRADING_DAYS
-from quotemill.operators.medians import median_of
 from quotemill.plans.series import SERIES
 from quotemill.plans.volatility import returns
 from quotemill.session import ship_with_tasks
@@ -27,30 +29,39 @@ from quotemill.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 _FITTED = (
-    "series_id bigint, last_day date, returns bigint, model string, omega double, alpha double, "
-    "beta double, log_likelihood double, long_run_variance double, next_variance double"
+    "series_id bigint, last_day date, returns bigint, omega double, alpha double, beta double, "
+    "degrees_of_freedom double, log_likelihood double, long_run_variance double, "
+    "next_variance double"
 )
-_GRID_POINTS, _ZOOMS = 7, 4
-_LEAST_DECAY = 1e-3
-_TYPO_FACTOR = 4
+
+# The search runs over the logit of alpha + beta, the logit of alpha's share in it, the logarithm of
+# the long-run variance over a robust first guess, and the logarithm of the degrees of freedom less
+# two. The prior is normal in these, around 0.9, 0.1, 1 and 6.
+_PRIOR_CENTER = np.log([9, 1 / 9, 1, 4])
+_PRIOR_WIDTH = np.array([1.5, 1.0, 1.0, 1.0])
+_MOVES = np.vstack([np.zeros(4), np.eye(4), -np.eye(4)])
+_SEARCH_STEPS = 24
+# During the search, a return of eight deviations echoes at half its strength.
+_DAMPING = 1 / 64
+_MEDIAN_SQUARE_OF_A_NORMAL = 0.455
 
 
-def fit_garch(days: DataFrame, min_returns: int = 30) -> DataFrame:
+def fit_garch(days: DataFrame) -> DataFrame:
     """One row per series with a return: its parameters and its annualised volatilities.
 
-    ``forecast_volatility`` is for the day after ``last_day``. A series with fewer than
-    ``min_returns`` returns, or one that never moves, gets the ``model`` constant instead of garch.
+    ``forecast_volatility`` is for the day after ``last_day``. A series that never moves has
+    volatilities of zero and no likelihood.
     """
     point = F.struct("fecha", "log_return")
     histories = (
-        returns(without_typos(days))
+        returns(days)
         .groupBy(*SERIES)
         .agg(
             F.max("fecha").alias("last_day"),
             F.sort_array(F.collect_list(point))["log_return"].alias("history"),
         )
     )
-    fitted = histories.mapInArrow(partial(_fit_batches, min_returns), _FITTED)
+    fitted = histories.mapInArrow(_fit_batches, _FITTED)
     return fitted.withColumns(
         {
             "long_run_volatility": F.sqrt(TRADING_DAYS * F.col("long_run_variance")),
@@ -59,78 +70,85 @@ def fit_garch(days: DataFrame, min_returns: int = 30) -> DataFrame:
     ).drop("long_run_variance", "next_variance")
 
 
-def without_typos(days: DataFrame) -> DataFrame:
-    """The positive values but those off by several times from the median of the five around them.
-
-    A slipped decimal point gives two returns that would outweigh years of real ones.
-    """
-    in_order = Window.partitionBy(*SERIES).orderBy("fecha")
-    value = F.col("valor").cast("double")
-    nearby = F.collect_list(value).over(in_order.rowsBetween(-2, 2))
-    is_plausible = F.abs(F.log(value / median_of(F.col("_nearby")))) <= log(_TYPO_FACTOR)
-    return days.where(value > 0).withColumn("_nearby", nearby).where(is_plausible).drop("_nearby")
-
-
-def _fit_batches(min_returns: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unsorted in filter(len, batches):
         batch = unsorted.take(np.argsort(-unsorted["history"].value_lengths().to_numpy()))
         lengths = batch["history"].value_lengths().to_numpy().astype(np.int64)
         squares = batch["history"].flatten().to_numpy() ** 2
-        long_run = np.add.reduceat(squares, np.cumsum(lengths) - lengths) / lengths
-        moves = long_run > 0
-        unit = np.where(moves, long_run, 1.0)
-        is_fitted = moves & (lengths >= min_returns)
-
+        guess = np.array([_usual_variance(own) for own in np.split(squares, lengths.cumsum()[:-1])])
+        unit = np.where(guess > 0, guess, 1.0)
         scaled = squares / np.repeat(unit, lengths)
-        alpha, beta, loss, upcoming = _search(scaled, lengths, is_fitted)
-        likelihood = -0.5 * (loss + lengths * np.log(2 * np.pi * unit))
+
+        best = _search(scaled, lengths)
+        alpha, beta, level, freedom = (values[:, 0] for values in _parameters(best))
+        likelihood, upcoming = (values[:, 0] for values in _run_recursion(scaled, lengths, best))
+        likelihood -= lengths * np.log(unit) / 2
         yield pa.record_batch(
             {
                 "series_id": batch["series_id"],
                 "last_day": batch["last_day"],
                 "returns": lengths,
-                "model": np.where(is_fitted, "garch", "constant"),
-                "omega": (1 - alpha - beta) * long_run,
+                "omega": (1 - alpha - beta) * level * guess,
                 "alpha": alpha,
                 "beta": beta,
-                "log_likelihood": pa.array(likelihood, mask=~moves),
-                "long_run_variance": long_run,
-                "next_variance": upcoming * long_run,
+                "degrees_of_freedom": freedom,
+                "log_likelihood": pa.array(likelihood, mask=guess == 0),
+                "long_run_variance": level * guess,
+                "next_variance": upcoming * guess,
             }
         )
 
 
-def _search(squares: np.ndarray, lengths: np.ndarray, is_fitted: np.ndarray) -> list[np.ndarray]:
-    """The best alpha and beta of each series, with their loss and the variance they forecast.
+def _usual_variance(squares: np.ndarray) -> float:
+    moves = squares[squares > 0]
+    share = len(moves) / len(squares)
+    return share * np.median(moves) / _MEDIAN_SQUARE_OF_A_NORMAL if share else 0.0
+
+
+def _parameters(points: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Alpha, beta, long-run variance and degrees of freedom. Every point is a stationary model."""
+    odds, share_odds, level, excess = np.moveaxis(np.exp(points), -1, 0)
+    persistence, share = odds / (1 + odds), share_odds / (1 + share_odds)
+    return persistence * share, persistence * (1 - share), level, 2 + excess
+
+
+def _search(squares: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each series' best point within four widths of the prior.
 
-    The grid spans the unit square. One axis is the persistence alpha + beta, stretched near 1, and
-    the other is alpha's share of it, so every point is a stationary model.
+    A step tries each axis both ways, and a leap by all the moves that helped in the step before.
+    An axis' stride grows while it helps and shrinks while it does not.
     """
-    steps = np.linspace(-0.5, 0.5, _GRID_POINTS)
-    pattern = np.stack(np.meshgrid(steps, steps)).reshape(2, 1, -1)
-    center, width = np.full((2, len(lengths), 1), 0.5), 1.0
     series = np.arange(len(lengths))
-    for _ in range(_ZOOMS):
-        grid = np.clip(center + width * pattern, 0, 1)
-        persistence = (1 - _LEAST_DECAY ** grid[0]) * is_fitted[:, None]
-        alpha = persistence * grid[1] ** 2
-        beta = persistence - alpha
-        loss, upcoming = _run_recursion(squares, lengths, alpha, beta)
-        best = loss.argmin(axis=1)
-        center, width = grid[:, series, best, None], width * 2.5 / (_GRID_POINTS - 1)
-    return [values[series, best] for values in (alpha, beta, loss, upcoming)]
+    best = np.tile(_PRIOR_CENTER, (len(lengths), 1, 1))
+    strides, leap = np.ones_like(best), best
+    for _ in range(_SEARCH_STEPS):
+        tried = np.concatenate([best + strides * _MOVES, leap], axis=1)
+        distances = ((tried - _PRIOR_CENTER) / _PRIOR_WIDTH).clip(-4, 4)
+        tried = _PRIOR_CENTER + distances * _PRIOR_WIDTH
+        fit = _run_recursion(squares, lengths, tried, _DAMPING)[0] - (distances**2).sum(axis=-1) / 2
+        up, down = np.split(fit[:, None, 1:-1] > fit[:, None, :1], 2, axis=-1)
+        leap = best + strides * up - strides * down
+        best = tried[series, None, fit.argmax(axis=1)]
+        strides = strides * np.where(up | down, 1.3, 0.6)
+    return best
 
 
 def _run_recursion(
-    squares: np.ndarray, lengths: np.ndarray, alpha: np.ndarray, beta: np.ndarray
+    squares: np.ndarray, lengths: np.ndarray, points: np.ndarray, damping: float = 0.0
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Step all series, longest first, through their days at every grid point together."""
-    starts = np.cumsum(lengths) - lengths
-    omega = 1 - alpha - beta
-    variance, loss = np.ones_like(alpha), np.zeros_like(alpha)
+    """The log-likelihood and the next variance of all series, longest first, at all ``points``."""
+    alpha, beta, level, freedom = _parameters(points)
+    starts, omega, excess = np.cumsum(lengths) - lengths, (1 - alpha - beta) * level, freedom - 2
+    variance, spreads, surprises = level.copy(), np.zeros_like(alpha), np.zeros_like(alpha)
     still_running = np.searchsorted(-lengths, -np.arange(lengths[0]))
     for day, count in enumerate(still_running):
         square, current = squares[starts[:count] + day, None], variance[:count]
-        loss[:count] += np.log(current) + square / current
-        variance[:count] = omega[:count] + alpha[:count] * square + beta[:count] * current
-    return loss, variance
+        spread = excess[:count] * current
+        spreads[:count] += np.log(spread)
+        surprises[:count] += np.log(spread + square)
+        echo = square / (1 + damping * square / current)
+        variance[:count] = omega[:count] + alpha[:count] * echo + beta[:count] * current
+    log_gamma = np.vectorize(lgamma)
+    constant = log_gamma((freedom + 1) / 2) - log_gamma(freedom / 2) - np.log(np.pi) / 2
+    shape = (freedom * spreads - (freedom + 1) * surprises) / 2
+    return lengths[:, None] * constant + shape, variance
