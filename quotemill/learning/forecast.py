@@ -2,8 +2,8 @@
 
 A spread swings around a level that shifts now and then, and once in a while a mistyped price
 throws it far off. So the forecast starts from the last spread, unless that was a typo, and adds a
-learned share of each *drift* back towards earlier spreads. Drifts are capped at the market's usual
-step, so that an old level does not hold the forecast back after a shift.
+learned share of the *drift* back to the current level. The share grows with the days since the last
+spread, and with how strongly the market has followed its drifts so far.
 
 One linear model serves all markets, which gives a forecast to those without a past of their own.
 """
@@ -14,23 +14,35 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.medians import median_of
 from quotemill.plans.marts import DAY_KEY
+from quotemill.session import ship_with_tasks
 from quotemill.sources.stored import Table, small_frame
 
-DRIFTS = ("to_recent", "to_level", "to_recent_after_gap", "to_level_after_gap")
+ship_with_tasks(__name__)
 
-_RECENT_DAYS, _LEVEL_DAYS = 5, 20
-_STEPS_PER_DRIFT = 2
+DRIFTS = ("drift", "drift_after_gap", "drift_as_before")
 
-# In percentage points: the smallest usual step, the change beyond which a training day counts
-# linearly instead of squared, and the distance from the recent median that marks a typo.
-_LEAST_STEP, _LARGE_CHANGE, _TYPO = 0.25, 5.0, 50.0
+_RECENT_DAYS, _LEVEL_DAYS = 5, 60
 
-# Shrinks the weights towards zero, which is to repeat the last spread, while data is scarce.
+# In percentage points: the smallest usual step, the error below which a training day counts squared
+# instead of linearly, and the distance from the recent median that marks a typo.
+_LEAST_STEP, _SMALL_ERROR, _TYPO = 0.25, 0.5, 50.0
+
+# In usual steps: the largest drift, and the largest change that counts towards a market's habit.
+_LONGEST_DRIFT, _LONGEST_CHANGE = 3, 4
+
+# The mean of n spreads varies by about this many squared usual steps over n. And the logarithm of
+# the odds against a shift on any one day.
+_LEVEL_NOISE, _SHIFT_PENALTY = 4.0, 6.0
+
+_REWEIGHTINGS = 4
+
+# Shrinks weights and habits towards zero, which is to repeat the last spread, while data is scarce.
 _RIDGE = 10.0
 
 
@@ -59,22 +71,23 @@ def examples(spreads: DataFrame) -> DataFrame:
         before(F.col("step"), _LEVEL_DAYS).alias("usual_step"),
         F.datediff("fecha", F.lag("fecha").over(by_day)).alias("gap"),
     )
-    past = histories.withColumns(
-        {name: median_of(F.col(name)) for name in ("recent", "level", "usual_step")}
-    )
-    last, recent, start = F.col("previous_pct").cast("double"), F.col("recent"), F.col("start")
-    usual_step = F.coalesce("usual_step", F.lit(0.0)) + _LEAST_STEP
-    cap = F.least(_STEPS_PER_DRIFT * usual_step, F.lit(_TYPO))
-    faded = 1 - 1 / F.col("gap")
+    past = histories.withColumns({own: median_of(F.col(own)) for own in ("recent", "usual_step")})
+    last, recent, step = F.col("previous_pct").cast("double"), F.col("recent"), F.col("usual_step")
+    to_level = F.arrow_udf(_steps_to_level, "double")("level", "start", step)
 
-    def drift(anchor: str) -> Column:
-        return F.greatest(-cap, F.least(cap, F.col(anchor) - start))
+    def so_far(value: Column) -> Column:
+        return F.zeroifnull(F.sum(value).over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
 
+    pull, change = F.col("pull"), (F.col("actual_pct") - F.col("start")) / step
+    followed = F.greatest(F.lit(-_LONGEST_CHANGE), F.least(change, F.lit(_LONGEST_CHANGE)))
+    habit = so_far(pull * followed) / (so_far(pull * pull) + _RIDGE)
+    shares = (F.lit(1), 1 - 1 / F.col("gap"), habit)
     return (
         past.where(last.isNotNull())
+        .withColumn("usual_step", F.zeroifnull(step) + _LEAST_STEP)
         .withColumn("start", F.when(F.abs(last - recent) < _TYPO, last).otherwise(recent))
-        .withColumns({f"to_{anchor}": drift(anchor) for anchor in ("recent", "level")})
-        .withColumns({f"{to}_after_gap": F.col(to) * faded for to in ("to_recent", "to_level")})
+        .withColumn("pull", to_level)
+        .withColumns({name: share * pull * step for name, share in zip(DRIFTS, shares)})
         .select(*DAY_KEY, "actual_pct", "previous_pct", "start", *DRIFTS)
     )
 
@@ -87,19 +100,20 @@ class SpreadModel:
 
     @classmethod
     def fit(cls, training: DataFrame) -> SpreadModel:
-        """Weighted least squares on ``examples``. Spark sums the normal equations in one pass."""
-        change = F.col("actual_pct").cast("double") - F.col("start")
-        weighted = training.withColumns(
-            {"change": change, "weight": 1 / F.greatest(F.abs(change), F.lit(_LARGE_CHANGE))}
-        )
-        products = (
-            F.coalesce(F.sum(F.col("weight") * F.col(row) * F.col(column)), F.lit(0.0))
-            for row in DRIFTS
-            for column in (*DRIFTS, "change")
-        )
-        sums = np.reshape(weighted.agg(*products).first(), (len(DRIFTS), -1))
-        solution = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(DRIFTS)), sums[:, -1])
-        return cls(dict(zip(DRIFTS, solution.tolist())))
+        """The least absolute error on ``examples``, by least squares that are weighted anew.
+
+        Spark sums the normal equations, in one pass for each round.
+        """
+        actual = F.col("actual_pct").cast("double")
+        terms = [*map(F.col, DRIFTS), actual - F.col("start")]
+        model = cls(dict.fromkeys(DRIFTS, 0.0))
+        for _ in range(_REWEIGHTINGS):
+            error = F.greatest(F.abs(actual - model._next_spread()), F.lit(_SMALL_ERROR))
+            products = (F.zeroifnull(F.sum(a * b / error)) for a in terms[:-1] for b in terms)
+            sums = np.reshape(training.agg(*products).first(), (len(DRIFTS), -1))
+            solution = np.linalg.solve(sums[:, :-1] + _RIDGE * np.eye(len(DRIFTS)), sums[:, -1])
+            model = cls(dict(zip(DRIFTS, solution.tolist())))
+        return model
 
     @classmethod
     def load(cls, table: Table) -> SpreadModel:
@@ -112,8 +126,11 @@ class SpreadModel:
 
     def forecast(self, days: DataFrame) -> DataFrame:
         """The ``forecast_pct`` of some ``examples``, next to the actual and the previous spread."""
-        drifted = sum((F.col(name) * self.weights[name] for name in DRIFTS), F.col("start"))
-        return days.select(*DAY_KEY, "actual_pct", "previous_pct", drifted.alias("forecast_pct"))
+        expected = self._next_spread().alias("forecast_pct")
+        return days.select(*DAY_KEY, "actual_pct", "previous_pct", expected)
+
+    def _next_spread(self) -> Column:
+        return sum((F.col(name) * self.weights[name] for name in DRIFTS), F.col("start"))
 
 
 def accuracy(forecasts: DataFrame) -> Accuracy:
@@ -121,3 +138,27 @@ def accuracy(forecasts: DataFrame) -> Accuracy:
     actual = F.col("actual_pct").cast("double")
     errors = (F.avg(F.abs(actual - F.col(guess))) for guess in ("forecast_pct", "previous_pct"))
     return Accuracy(*forecasts.agg(F.count("*"), *errors).first())
+
+
+def _steps_to_level(earlier: pa.Array, start: pa.Array, usual_step: pa.Array) -> pa.Array:
+    """How many usual steps the mean of the spreads since the last shift lies above ``start``.
+
+    The day of that shift is unknown. Each ``earlier`` day is weighted by how well it divides the
+    spreads into two levels, against the chance that there was no shift. Typos are left out.
+    """
+    lengths = earlier.value_lengths().to_numpy()
+    is_held = np.arange(_LEVEL_DAYS, 0, -1) <= lengths[:, None]
+    spreads = np.full(is_held.shape, np.inf)
+    spreads[is_held] = earlier.flatten().to_numpy()
+    offsets = spreads[:, ::-1] - start.to_numpy()[:, None]
+    is_usable = np.abs(offsets) < _TYPO
+
+    newer = is_usable.cumsum(axis=1)
+    sums = np.where(is_usable, offsets, 0).cumsum(axis=1) / usual_step.to_numpy()[:, None]
+    older, means = newer[:, -1:] - newer, sums / newer.clip(min=1)
+    contrasts = means - (sums[:, -1:] - sums) / older.clip(min=1)
+    evidence = contrasts**2 * newer * older / (newer + older).clip(min=1) / (2 * _LEVEL_NOISE)
+    evidence = np.where(is_usable & (older > 0), evidence - _SHIFT_PENALTY, -np.inf)
+    evidence[:, -1] = 0
+    weights = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    return pa.array(np.average(means, 1, weights).clip(-_LONGEST_DRIFT, _LONGEST_DRIFT))
