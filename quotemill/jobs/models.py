@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.learning import forecast, suspicion
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import Scratch, materialize
 from quotemill.sources.stored import small_frame
 from quotemill.sources.warehouse import Warehouse
 
@@ -35,6 +35,7 @@ def backtest_forecast(warehouse: Warehouse, spreads: DataFrame, held_out_from: d
 
 def score_ticks(warehouse: Warehouse, quotes: DataFrame) -> DataFrame:
     """Learn what the ordinary ticks among ``quotes`` look like, save that, and score them all."""
-    features = materialize(suspicion.tick_features(quotes))
+    with Scratch(warehouse.spark) as scratch:
+        features = materialize(suspicion.tick_features(quotes, scratch))
     model = warehouse.suspicion_model.replace(suspicion.train(features))
     return suspicion.score(features, model)

@@ -18,7 +18,7 @@ from quotemill.operators.ordering import Ordering, following, previous
 from quotemill.operators.partitioning import look_up
 from quotemill.plans.marts import DAY_KEY
 from quotemill.plans.quotes import QUOTE_SERIES, ticks, with_day
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import Scratch
 
 FEATURES = ("jump", "margin", "distance")
 
@@ -32,18 +32,21 @@ _OTHER_TYPES = "other"
 _LEAST_PRICE = 1e-4
 
 
-def tick_features(quotes: DataFrame) -> DataFrame:
+def tick_features(quotes: DataFrame, scratch: Scratch) -> DataFrame:
     """Each tick with a sell price, and three logarithms of that price over another.
 
     ``jump`` is against the nearer of the ticks before and after, so the neighbours of a typo stay
     clean. ``margin`` is against the buy price, ``distance`` against the median of the day's mean
     prices of the market's quote types. A price of zero or less counts as a tiny one.
+
+    The quotes are read once. Their ticks go to ``scratch``, and all else is taken from there.
     """
     price = F.col("venta")
-    by_time = Ordering(quotes, QUOTE_SERIES, ["fecha_utc"])
-    priced = ticks(quotes).where(price.isNotNull())
+    priced = scratch.keep("ticks", ticks(quotes).where(price.isNotNull()))
+    by_time = Ordering(priced, QUOTE_SERIES, ["fecha_utc"])
     linked = by_time.scan(priced, before=previous(price), after=following(price))
-    compared = look_up(with_day(linked), materialize(_consensus(quotes)), DAY_KEY)
+    consensus = scratch.keep("consensus", _consensus(priced))
+    compared = look_up(with_day(linked), consensus, DAY_KEY, keys_from=with_day(priced))
     back, ahead = _log_ratio(price, F.col("before")), _log_ratio(price, F.col("after"))
     jump = F.when(F.abs(ahead) < F.abs(back), ahead).otherwise(F.coalesce(back, ahead))
     return compared.select(

@@ -44,12 +44,15 @@ def use_all_cores(scan: DataFrame, unique_column: str) -> DataFrame:
     return scan.repartition(cores, unique_column)
 
 
-def look_up(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataFrame:
+def look_up(
+    facts: DataFrame, dimension: DataFrame, key: Sequence[str], keys_from: DataFrame | None = None
+) -> DataFrame:
     """Left-join a ``dimension`` of short rows to ``facts``, however many of them share one key.
 
     The dimension is counted first and broadcast only if it is small. Otherwise the keys that would
     overfill a task, of which there are no more than tasks, are salted: their facts are dealt over
-    all tasks, and only their dimension rows are repeated.
+    all tasks, and only their dimension rows are repeated. They are found in ``keys_from``, if that
+    has the same keys and is cheaper to compute than ``facts``.
     """
     spark = facts.sparkSession
     if dimension.count() <= max_broadcast_rows(spark):
@@ -57,7 +60,8 @@ def look_up(facts: DataFrame, dimension: DataFrame, key: Sequence[str]) -> DataF
 
     salts = min(task_count(spark), _MAX_SALTS)
     hashed = F.xxhash64(*key)
-    hot_keys = facts.select(hashed.alias("key")).freqItems(["key"], support=1 / salts).first()[0]
+    keys = (facts if keys_from is None else keys_from).select(hashed.alias("key"))
+    hot_keys = keys.freqItems(["key"], support=1 / salts).first()[0]
     copies = F.when(hashed.isin(hot_keys), salts).otherwise(1)
     repeated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     # Not a random salt: a task that runs again must send each row where it went before.

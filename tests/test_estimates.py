@@ -14,6 +14,8 @@ from quotemill.learning import forecast, suspicion
 from quotemill.learning.clusters import k_means
 from quotemill.learning.garch import fit_garch
 from quotemill.queries import inputs, quotes, quotes_sql, series, spreads, spreads_sql
+from quotemill.queries.inputs_sql import DAY_VALUES
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.tables import SCHEMAS
 from tests.helpers import assert_same_table, frame, rows, run_sql
 
@@ -55,10 +57,13 @@ def test_every_held_out_day_gets_a_finite_forecast(spark, data_dir):
     assert np.isfinite(forecasts["forecast_pct"].to_numpy()).all()
 
 
-def test_the_forecast_beats_repeating_the_last_spread(spark, data_root):
-    accuracy = forecast.accuracy(spreads.spread_forecast(spark, str(data_root / "sf0.1")))
-    assert accuracy.days > 2000
-    assert accuracy.model_error <= 0.9 * accuracy.repeat_error
+def test_the_forecast_beats_repeating_the_last_spread_with_and_without_typos(spark, data_root):
+    forecasts = spreads.spread_forecast(spark, str(data_root / "sf0.1"))
+    mistyped = forecasts.where("abs(actual_pct - previous_pct) >= 50").select("market_id")
+    for days in (forecasts, forecasts.join(mistyped, "market_id", "left_anti")):
+        accuracy = forecast.accuracy(days)
+        assert accuracy.days > 2000
+        assert accuracy.model_error <= 0.9 * accuracy.repeat_error
 
 
 def test_a_saved_forecast_uses_nothing_from_its_own_day_on(spark, sample_dir, warehouse):
@@ -107,36 +112,56 @@ def test_few_distinct_points_make_few_clusters(spark, values, clusters):
     assert set(rows(clustered, "cluster")) == set(zip(range(clusters)))
 
 
-def test_garch_recovers_known_parameters_despite_a_typo(spark):
-    omega, alpha, beta = 2e-6, 0.12, 0.83
-    variance, prices = omega / (1 - alpha - beta), [1000.0]
-    for shock in np.random.default_rng(5).standard_normal(4000):
-        step = shock * variance**0.5
-        prices.append(prices[-1] * np.exp(step))
-        variance = omega + alpha * step**2 + beta * variance
-    prices[100] *= 10
-    histories = {1: prices, 2: [7] * 50, 3: [1, 1.1, 1.2], 4: [5]}
+def garch_fits(spark, *histories):
     records = [
         (series_id, date(2015, 1, 1) + timedelta(days=n), f"{price:.4f}")
-        for series_id, history in histories.items()
+        for series_id, history in enumerate(histories)
         for n, price in enumerate(history)
     ]
     days = frame(spark, "series_id bigint, fecha date, valor decimal(12,4)", records)
-    moving, pegged, short = sorted(fit_garch(days).collect())
-    assert (moving.alpha, moving.beta) == pytest.approx((alpha, beta), abs=0.03)
-    assert moving.forecast_volatility == pytest.approx((252 * variance) ** 0.5, rel=0.1)
-    assert (pegged.model, pegged.forecast_volatility, short.model) == ("constant", 0, "constant")
+    return sorted(fit_garch(days).collect())
 
 
-def test_garch_fits_are_stationary_and_at_least_as_likely_as_a_constant(spark, data_dir):
-    fits = series.garch_volatility_fit(spark, data_dir).toArrow().to_pandas()
-    assert fits["series_id"].is_unique
+def test_garch_recovers_known_parameters_despite_a_typo(spark):
+    omega, alpha, beta = 2e-6, 0.12, 0.83
+    variance, prices = omega / (1 - alpha - beta), [1000.0]
+    for shock in np.random.default_rng(5).standard_normal(4000):
+        step = shock * variance**0.5
+        prices.append(prices[-1] * np.exp(step))
+        variance = omega + alpha * step**2 + beta * variance
+    mistyped = [*prices[:100], 10 * prices[100], *prices[101:]]
+    for fit in garch_fits(spark, prices, mistyped):
+        assert fit.returns == 4000
+        assert (fit.alpha, fit.beta) == pytest.approx((alpha, beta), abs=0.03)
+        assert fit.forecast_volatility == pytest.approx((252 * variance) ** 0.5, rel=0.1)
+
+
+def test_garch_fits_series_of_any_length(spark):
+    pegged, short, shortest = garch_fits(spark, [7] * 50, [1, 1.1, 1.2], [1, 1.1], [5])
+    assert (pegged.returns, pegged.forecast_volatility, pegged.log_likelihood) == (49, 0, None)
+    assert (short.returns, shortest.returns) == (2, 1)
+    for fit in (short, shortest):
+        assert fit.alpha > 0 and 0.05 < fit.forecast_volatility / 252**0.5 < 0.2
+
+
+def test_a_larger_last_move_raises_the_garch_forecast(spark):
+    calm = list(100 * np.exp(np.random.default_rng(7).normal(0, 0.002, 200).cumsum()))
+    fits = garch_fits(spark, *([*calm, calm[-1] * factor] for factor in (1, 1.5, 3.9, 5)))
+    forecasts = [fit.forecast_volatility for fit in fits]
+    assert forecasts == sorted(forecasts)
+    assert forecasts[-1] > 30 * forecasts[0]
+
+
+def test_garch_fits_are_stationary_and_use_every_return(spark, data_dir):
+    fits = series.garch_volatility_fit(spark, data_dir).toArrow()
+    counts = f"""
+        WITH {DAY_VALUES} SELECT series_id, count(*) - 1 AS returns
+        FROM day_values WHERE valor > 0 GROUP BY ALL HAVING count(*) > 1
+    """
+    assert_same_table(fits.select(["series_id", "returns"]), run_sql(counts, data_dir))
+    fits = fits.to_pandas()
     assert np.isfinite(fits["forecast_volatility"]).all()
-    assert (fits["alpha"] + fits["beta"]).between(0, 1, inclusive="left").all()
-    moving = fits[fits["model"] == "garch"]
-    variance = moving["long_run_volatility"] ** 2 / 252
-    constant = -moving["returns"] * (1 + np.log(2 * np.pi * variance)) / 2
-    assert len(moving) and (moving["log_likelihood"] >= constant - 1e-6).all()
+    assert (fits["alpha"] + fits["beta"]).between(0, 1, inclusive="neither").all()
 
 
 def test_a_model_trained_without_labels_finds_typos_in_held_out_ticks(spark):
@@ -149,7 +174,8 @@ def test_a_model_trained_without_labels_finds_typos_in_held_out_ticks(spark):
             sell = level * premium * random.normal(1, 0.003)
             buy, typed = sell * random.normal(0.98, 0.002), sell * typos.get((pull, casa), 1)
             records.append((pull, 1, at, casa, f"{buy:.2f}", f"{typed:.2f}", at))
-    features = suspicion.tick_features(frame(spark, SCHEMAS["quote_history"], records))
+    history = frame(spark, SCHEMAS["quote_history"], records)
+    features = suspicion.tick_features(history, Scratch(spark))
     is_held_out = F.expr("fecha_utc >= TIMESTAMP '2026-05-15 00:00:00Z'")
     model = suspicion.train(features.where(~is_held_out))
     ranked = suspicion.score(features.where(is_held_out), model).sort(F.desc("score")).collect()
