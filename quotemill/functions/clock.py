@@ -45,6 +45,11 @@ def utc_day(instant: Column) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def utc_day_sql(instant: str) -> str:
+    """``utc_day`` of a Spark SQL expression."""
+    return f"date_from_unix_date(int(floor(unix_seconds({instant}) / {DAY // SECOND})))"
+
+
 def utc_month(instant: Column) -> Column:
     """The first day of the UTC month of ``instant``."""
     return F.trunc(utc_day(instant), "month")
@@ -63,19 +68,19 @@ def utc_stamp(instant: Column) -> Column:
     return F.format_string("%04d%02d%02d_%02d%02d%02d", *(part(wall) for part in parts))
 
 
-def wall_clock_to_utc(day: Column, minute: Column | int, zone: Column | str) -> Column:
-    """The instant at which the clocks of ``zone`` show ``minute`` minutes past 00:00 on ``day``.
+def wall_clock_to_utc(day: str, minute: str | int, zone: str) -> str:
+    """Spark SQL for when the clocks of ``zone`` show ``minute`` minutes past 00:00 on ``day``.
 
     A time that a clock change skips is read with the offset before the change. A time that occurs
     twice is the later instant; Spark alone would pick the earlier one, so the offset in force a
     day later is tried as well and wins if it shows the same time.
     """
-    wall = (F.unix_date(day).cast("bigint") * (DAY // MINUTE) + minute) * micros(MINUTE)
-    first = F.to_utc_timestamp(F.timestamp_micros(wall), zone)
-    a_day_later = F.to_utc_timestamp(F.timestamp_micros(wall + micros(DAY)), zone)
-    second = F.timestamp_micros(F.unix_micros(a_day_later) - micros(DAY))
-    shows_same_time = F.unix_micros(F.from_utc_timestamp(second, zone)) == wall
-    return F.when((second != first) & shows_same_time, second).otherwise(first)
+    wall = f"(bigint(unix_date({day})) * {DAY // MINUTE} + {minute}) * {micros(MINUTE)}"
+    first = f"to_utc_timestamp(timestamp_micros({wall}), {zone})"
+    a_day_later = f"to_utc_timestamp(timestamp_micros({wall} + {micros(DAY)}), {zone})"
+    second = f"timestamp_micros(unix_micros({a_day_later}) - {micros(DAY)})"
+    shows_same_time = f"unix_micros(from_utc_timestamp({second}, {zone})) = {wall}"
+    return f"if({second} != {first} AND {shows_same_time}, {second}, {first})"
 
 
 def known_zone(column: str) -> Column:

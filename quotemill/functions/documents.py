@@ -3,20 +3,25 @@
 Left to itself ``from_json`` is too forgiving for a raw layer: it stops reading after the first
 value, wraps a lone object where an array is declared, and loses a whole array to one element of
 the wrong kind. The functions here close those gaps and still read a regular document only once.
+
+They take and give Spark SQL expressions unless their types say otherwise, so that DataFrames and
+catalog views share them.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
 from functools import reduce
+from itertools import accumulate
 from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from quotemill.functions.binding import let
 
@@ -28,22 +33,37 @@ _RFC_8259 = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_ANY_LENGTH = {"maxNumLen": 2**31 - 1, "maxStringLen": 2**31 - 1}
+# Only for skipping over values. Reading them takes the stack, and the default limit guards that.
+_ANY_DEPTH = {"maxNestingDepth": 2**31 - 1}
+_SEARCHED_DEPTH = 500
+_SCALAR_MARK = "_"
 
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let VARIANT keep the last of repeated object keys, as ``from_json`` does, and not fail.
 
-    Spark offers this only as a session setting. ``parse_document`` and ``contains_fragment``
+    Spark offers this only as a session setting. ``verbatim_variant`` and ``contains_fragment``
     need it.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one RFC 8259 value of any kind; false for null and empty text."""
-    return let(_framed(text, "string"), _is_whole)
+def is_json(text: str) -> str:
+    """Whether ``text`` is exactly one RFC 8259 value of any kind; false for null and empty text.
+
+    Only a single value can be skipped both as a member of an object and as the inside of an array.
+    """
+    schema, options = f"{_BOUNDARY} int", _options(_ANY_LENGTH | _ANY_DEPTH)
+    frames = (
+        f"""concat('{{"value":{opening}', {text}, '{closing},"{_BOUNDARY}":1}}')"""
+        for opening, closing in (("", ""), ("[", "]"))
+    )
+    reached = (f"from_json({frame}, '{schema}', {options}).{_BOUNDARY} <=> 1" for frame in frames)
+    return f"({' AND '.join(reached)})"
 
 
 def digest(text: Column) -> Column:
@@ -51,37 +71,61 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def parse_document(text: Column, layout: str) -> Column:
+def parse_document(text: str, layout: str, verbatim_if: str = "false") -> str:
     """Read ``text`` by the declared ``layout`` (a DDL type).
 
     Malformed text gives null. A value of another kind than declared reads as null where it stands
-    and leaves its neighbours intact. Only such documents pay for a second, schemaless parse.
+    and leaves its neighbours intact. Only such documents, those beyond the parser's usual limits
+    and those for which ``verbatim_if`` holds pay for a second, slower reading. It goes level by
+    level, and keeps numbers and whatever lies below the layout as they were written.
     """
-    irregular = F.try_variant_get(_as_variant(text), "$", layout)
-    return let(
-        _framed(text, layout),
-        lambda frame: F.when(_is_whole(frame), _content(frame)).otherwise(irregular),
-    )
+    depth = max(accumulate((mark == "<") - (mark == ">") for mark in layout))
+    marked = quote_numbers(_quote_below(text, depth), _SCALAR_MARK)
+    careful = _read_by_level(rf"btrim({marked}, ' \t\r\n')", DataType.fromDDL(layout))
+    regular = f"if({verbatim_if}, NULL, {_read(text, layout, {})})"
+    return f"coalesce({regular}, if({is_json(text)}, {careful}, NULL))"
 
 
-def quote_numbers(text: Column, keys: tuple[str, ...]) -> Column:
-    """Put quotes around the numbers under ``keys``, so that parsing keeps them as written."""
-    member = rf'("(?:{"|".join(keys)})"\s*+:\s*+)({_JSON_NUMBER})(?=\s*+[,}}])'
-    return F.regexp_replace(text, member, '$1"$2"')
+def verbatim_variant(text: str, depth: int) -> str:
+    """A VARIANT of ``depth`` levels, in which numbers and deeper parts are strings as written."""
+    shallow = quote_numbers(_quote_below(text, depth))
+    return f"if({is_json(text)}, {_read(shallow, 'variant', _ANY_LENGTH)}, NULL)"
 
 
-def may_round_wrongly(text: Column) -> Column:
-    """Whether ``text`` may hold a number that needs ``quote_numbers`` to be rounded correctly.
+def quote_numbers(text: str, mark: str = "") -> str:
+    """Put quotes around all numbers, so that parsing keeps them as written.
+
+    Every string, keys and these included, then begins with ``mark``.
+    """
+    string_or_number = rf'"({_CHARACTERS})"|({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+    return f"""regexp_replace({text}, r'{string_or_number}', '"{mark}$1$2"')"""
+
+
+def may_round_wrongly(text: str) -> str:
+    """Whether ``text`` may hold a number that is rounded correctly only if read as written.
 
     The parser takes a bare number through a double. That changes its rounding only if it lies just
     below a tie, as 1.00004999999999999999 does; a negative exponent can put the point among those
     digits.
     """
-    spellings = text.contains("4999") | text.contains("e-") | text.contains("E-")
-    return text.contains("999") & spellings
+    spellings = " OR ".join(f"contains({text}, '{part}')" for part in ("4999", "e-", "E-"))
+    return f"(contains({text}, '999') AND ({spellings}))"
+
 
+def may_nest_under(text: str, keys: Iterable[str]) -> str:
+    """Whether ``text`` may hold an array or object under one of ``keys``, or an escaped letter."""
+    return rf"""rlike({text}, r'"(?:{"|".join(keys)})"\s*+:\s*+[\[{{]|\\u00[4-7]')"""
 
-def contains_fragment(text: Column, fragment: str) -> Column:
+
+def shape(text: str) -> str:
+    """The valid JSON ``text`` without white space, with empty strings and with 0 for numbers."""
+    key_or_string = rf'("{_CHARACTERS}")\s*+(:)|("){_CHARACTERS}(")|\s++'
+    blanked = f"regexp_replace({text}, r'{key_or_string}', '$1$2$3$4')"
+    up_to_a_number = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+){_NUMBER}'
+    return rf"regexp_replace({blanked}, r'{up_to_a_number}', r'$1\0')"
+
+
+def contains_fragment(text: str, fragment: str) -> Column:
     """Whether the document ``text`` contains the JSON ``fragment``.
 
     The fragment is a part of the document's tree, taken from the root: it may leave out any members
@@ -91,33 +135,81 @@ def contains_fragment(text: Column, fragment: str) -> Column:
     A substring test rules out most documents before any is parsed.
     """
     wanted = json.loads(fragment, parse_float=Decimal, parse_int=Decimal)
-    mentioned = reduce(and_, _substring_tests(text, wanted), F.lit(True))
-    found = let(_as_variant(text), lambda document: _contains(document, wanted))
+    mentioned = reduce(and_, _substring_tests(F.expr(text), wanted), F.lit(True))
+    whole, top = (
+        _read(own, "variant", _ANY_LENGTH) for own in (text, _quote_below(text, _SEARCHED_DEPTH))
+    )
+    document = F.expr(f"coalesce({whole}, if({is_json(text)}, {top}, NULL))")
+    found = let(document, lambda root: _contains(root, wanted))
     return F.coalesce(F.when(mentioned, found), F.lit(False))
 
 
-def _framed(text: Column, layout: str) -> Column:
-    """Parse ``text`` as the first of two members of an object.
+def _options(limits: dict[str, int]) -> str:
+    pairs = ", ".join(f"'{name}', '{value}'" for name, value in (_RFC_8259 | limits).items())
+    return f"map({pairs})"
+
 
-    The second member is reached, and is the only other one, just when ``text`` is a single value.
+def _read(text: str, layout: str, limits: dict[str, int]) -> str:
+    """``text`` if it is one value that fits ``layout`` throughout, else null.
+
+    It is parsed as the first of two members of an object. The second member is reached, and is the
+    only other one, just when ``text`` is a single value.
     """
-    opening = f'{{"{_BOUNDARY}":{{"value":'
-    closing = f',"{_BOUNDARY}":null}}}}'
+    framed = f"""concat('{{"{_BOUNDARY}":{{"value":', {text}, ',"{_BOUNDARY}":null}}}}')"""
     schema = f"{_BOUNDARY} map<string,{layout}>, misfit string"
-    return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), schema, _RFC_8259)
+    members = f"frame.{_BOUNDARY}"
+    is_whole = f"frame.misfit IS NULL AND map_keys({members}) <=> array('value', '{_BOUNDARY}')"
+    frame = f"from_json({framed}, '{schema}', {_options(limits)})"
+    return f"transform(array({frame}), frame -> if({is_whole}, {members}['value'], NULL))[0]"
 
 
-def _is_whole(frame: Column) -> Column:
-    members = F.map_keys(frame[_BOUNDARY])
-    return frame["misfit"].isNull() & members.eqNullSafe(F.lit(["value", _BOUNDARY]))
+def _read_by_level(value: str, kind: DataType) -> str:
+    """``value`` as a ``kind``, or null if it is of another one.
 
+    It is the JSON text of a container, or a string whose mark tells it from such text.
+    """
+    if isinstance(kind, ArrayType):
+        opening, schema = "[", "array<string>"
+        typed = f"transform(parts, part -> {_read_by_level('part', kind.elementType)})"
+    elif isinstance(kind, StructType):
+        members = {field: f"{_SCALAR_MARK}{field.name}" for field in kind}
+        opening, schema = "{", f"struct<{', '.join(f'{name}:string' for name in members.values())}>"
+        fields = (
+            f"'{field.name}', {_read_by_level(f'parts.{name}', field.dataType)}"
+            for field, name in members.items()
+        )
+        typed = f"if(parts IS NULL, NULL, named_struct({', '.join(fields)}))"
+    else:
+        return f"substr({value}, 1 + int(startswith({value}, '{_SCALAR_MARK}')))"
+    parts = f"from_json(own, '{schema}', {_options(_ANY_LENGTH)})"
+    opened = f"transform(array({value}), own -> if(startswith(own, '{opening}'), {parts}, NULL))"
+    return f"transform({opened}, parts -> {typed})[0]"
 
-def _content(frame: Column) -> Column:
-    return frame[_BOUNDARY]["value"]
 
+def _quote_below(text: str, depth: int) -> str:
+    """The valid JSON ``text`` with each container deeper than ``depth`` turned into a string.
 
-def _as_variant(text: Column) -> Column:
-    return let(_framed(text, "variant"), lambda frame: F.when(_is_whole(frame), _content(frame)))
+    One walk over the brackets notes where the text is to be cut, and every other piece is quoted.
+    """
+    tokens = rf"""regexp_extract_all({text}, r'(?:"{_CHARACTERS}"|[^\[\]{{}}"]++)++|.', 0)"""
+    opens, closes = "token IN ('[', '{')", "token IN (']', '}')"
+    piece = "array_join(slice(tokens, cut, coalesce(get(walk.cuts, nth + 1), walk.next) - cut), '')"
+    return f"""transform(array({tokens}), tokens -> aggregate(
+        tokens,
+        named_struct('depth', 0, 'next', 1, 'cuts', array(1)),
+        (walk, token) -> named_struct(
+            'depth', walk.depth + int({opens}) - int({closes}),
+            'next', walk.next + 1,
+            'cuts', CASE
+                WHEN {opens} AND walk.depth = {depth} THEN walk.cuts || array(walk.next)
+                WHEN {closes} AND walk.depth = {depth + 1} THEN walk.cuts || array(walk.next + 1)
+                ELSE walk.cuts
+            END
+        ),
+        walk -> array_join(transform(walk.cuts, (cut, nth) ->
+            if(nth % 2 = 0, {piece}, btrim(to_json(array({piece})), '[]'))
+        ), '')
+    ))[0]"""
 
 
 def _contains(value: Column, wanted: Any) -> Column:

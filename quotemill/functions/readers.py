@@ -3,84 +3,100 @@
 Spark's casts accept more than a feed may send (a bare year as a date, trailing words, digits of
 other scripts), so each reader first checks the written form. Unreadable text gives null; wrap a
 reader with ``strictly`` to stop the job instead.
+
+Readers take and give Spark SQL expressions, so that DataFrames and catalog views share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-Reader = Callable[[Column], Column]
+Reader = Callable[[str], str]
 
 PRICE_TYPE = "decimal(12,4)"
 
 # The written forms that the feeds use. The calendar has no year 0000.
-_NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?0*\d{1,4})?\s*+\z"
-_WHOLE_NUMBER = r"\A\s*+[+-]?\d++\s*+\z"
+_DECIMAL = r"\s*+[+-]?(?:\d++\.?\d*+|\.\d++)"
+_WHOLE_NUMBER = r"\s*+[+-]?\d++\s*+"
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"\A{_YEAR}-\d\d-\d\d\z"
-_DAY_FIRST_DATE = rf"\A\d\d?/\d\d?/{_YEAR}\z"
+_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
+_DAY_FIRST_DATE = rf"\d\d?/\d\d?/{_YEAR}"
 _TO_THE_MINUTE = rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d"
 _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
-_NAME_ENDING = rf"\A_{_YEAR}\d{{4}}_\d{{6}}\.json\z"
+_NAME_ENDING = rf"_{_YEAR}\d{{4}}_\d{{6}}\.json"
+
 
+def read_price(text: str) -> str:
+    """A number with optional outer spaces, sign, point and exponent, rounded to four places.
 
-def read_price(text: Column) -> Column:
-    """A number with optional outer spaces, sign, point and exponent, rounded to four places."""
-    return F.when(text.rlike(_NUMBER), text.try_cast(PRICE_TYPE))
+    The decimal cast refuses far-out exponents, so a double tells whether they lead to zero.
+    """
+    plain = _is_written(text, rf"{_DECIMAL}\s*+")
+    scaled = _is_written(text, rf"{_DECIMAL}[eE][+-]?\d++\s*+")
+    exact, size = f"try_cast({text} AS {PRICE_TYPE})", f"abs(try_cast({text} AS double))"
+    return (
+        f"CASE WHEN {plain} THEN {exact} WHEN {scaled} THEN "
+        f"CASE WHEN {size} < 1e-5 THEN 0.0 WHEN {size} < 1e9 THEN {exact} END END"
+    )
 
 
-def read_int(text: Column) -> Column:
-    """A whole number that fits 32 bits."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+def read_int(text: str) -> str:
+    """A number that is written without point or exponent, and fits 32 bits."""
+    return f"CASE WHEN {_is_written(text, _WHOLE_NUMBER)} THEN try_cast({text} AS int) END"
 
 
-def read_iso_date(text: Column) -> Column:
+def read_iso_date(text: str) -> str:
     """A real date written YYYY-MM-DD."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return f"CASE WHEN {_is_written(text, _ISO_DATE)} THEN try_cast({text} AS date) END"
 
 
-def read_day_first_date(text: Column) -> Column:
+def read_day_first_date(text: str) -> str:
     """A real date written DD/MM/YYYY, where day and month may have one digit."""
-    day, day_and_month, year = (F.substring_index(text, "/", count) for count in (1, 2, -1))
-    year_first = F.concat_ws("-", year, F.substring_index(day_and_month, "/", -1), day)
-    return F.when(text.rlike(_DAY_FIRST_DATE), year_first.try_cast("date"))
+    day, day_and_month, year = (f"substring_index({text}, '/', {count})" for count in (1, 2, -1))
+    year_first = f"concat_ws('-', {year}, substring_index({day_and_month}, '/', -1), {day})"
+    return f"CASE WHEN {_is_written(text, _DAY_FIRST_DATE)} THEN try_cast({year_first} AS date) END"
 
 
-def read_instant(text: Column) -> Column:
+def read_instant(text: str) -> str:
     """An ISO 8601 date and time. Without a zone it is UTC, whatever the session's zone."""
-    with_seconds = F.regexp_replace(text, r"(T\d\d:\d\d)", "$1:00")
-    complete = (
-        F.when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}{_ZONE}\z"), text)
-        .when(text.rlike(rf"\A{_TO_THE_MINUTE}{_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"\A{_TO_THE_MINUTE}{_ZONE}\z"), with_seconds)
-        .when(text.rlike(rf"\A{_TO_THE_MINUTE}\z"), F.concat(with_seconds, F.lit("Z")))
+    with_seconds = rf"regexp_replace({text}, r'(T\d\d:\d\d)', '$1:00')"
+    completed = {
+        _SECONDS + _ZONE: text,
+        _SECONDS: f"{text} || 'Z'",
+        _ZONE: with_seconds,
+        "": f"{with_seconds} || 'Z'",
+    }
+    cases = (
+        f"WHEN {_is_written(text, _TO_THE_MINUTE + ending)} THEN {complete}"
+        for ending, complete in completed.items()
     )
-    return complete.try_cast("timestamp")
+    return f"try_cast(CASE {' '.join(cases)} END AS timestamp_ltz)"
 
 
-def read_file_stamp(name: Column) -> Column:
+def read_file_stamp(name: str) -> str:
     """The UTC instant in a file name that ends in _YYYYMMDD_HHMMSS.json."""
-    ending = F.right(name, F.lit(len("_YYYYMMDD_HHMMSS.json")))
-    day = F.concat_ws("-", ending.substr(2, 4), ending.substr(6, 2), ending.substr(8, 2))
-    time = F.concat_ws(":", ending.substr(11, 2), ending.substr(13, 2), ending.substr(15, 2))
-    written = F.concat(day, F.lit("T"), time, F.lit("Z"))
-    return F.when(ending.rlike(_NAME_ENDING), written.try_cast("timestamp"))
+    ending = f"right({name}, {len('_YYYYMMDD_HHMMSS.json')})"
+    fields = ((2, 4, "-"), (6, 2, "-"), (8, 2, "T"), (11, 2, ":"), (13, 2, ":"), (15, 2, "Z"))
+    written = " || ".join(f"substr({ending}, {at}, {size}) || '{end}'" for at, size, end in fields)
+    stamp = f"try_cast({written} AS timestamp_ltz)"
+    return f"CASE WHEN {_is_written(ending, _NAME_ENDING)} THEN {stamp} END"
 
 
-def is_unreadable(text: Column, reader: Reader) -> Column:
+def is_unreadable(text: str, reader: Reader) -> str:
     """Whether a value is there but ``reader`` can make nothing of it."""
-    return text.isNotNull() & reader(text).isNull()
+    return f"({text} IS NOT NULL AND {reader(text)} IS NULL)"
 
 
-def strictly(reader: Reader, context: Column) -> Reader:
+def strictly(reader: Reader, context: str) -> Reader:
     """A reader that fails the job on unreadable text, naming ``context`` in the error."""
 
-    def read(text: Column) -> Column:
-        message = F.format_string("unreadable value '%s' in %s", text, context)
-        return F.coalesce(reader(text), F.when(text.isNotNull(), F.raise_error(message)))
+    def read(text: str) -> str:
+        message = rf"format_string('unreadable value \'%s\' in %s', {text}, {context})"
+        return f"coalesce({reader(text)}, if({text} IS NULL, NULL, raise_error({message})))"
 
     return read
+
+
+def _is_written(text: str, form: str) -> str:
+    return rf"rlike({text}, r'\A{form}\z')"

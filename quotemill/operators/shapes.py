@@ -1,105 +1,113 @@
-"""Profiling the layout of JSON documents of any depth.
+"""Profiling and comparing JSON documents of any depth.
 
-Spark has no expression that descends to an unknown depth, so Python reduces each document to its
-*outline*: its keys and the kinds of its values. Documents of a feed share a few outlines, which
-are tallied per batch and only then listed path by path.
+Spark has no expression that descends to an unknown depth, so Python walks the trees. It sees few of
+them: the JVM validates each document and reduces it to its *shape*, which is its text with blank
+values, and the documents of a feed share a handful of shapes.
 """
 
 from __future__ import annotations
 
 import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from typing import Any, NoReturn
+import re
+from collections import Counter
+from decimal import Decimal
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.documents import is_json, shape
 from quotemill.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A scalar's outline is its type. An object's is (keys, outlines), an array's (None, outlines).
-Outline = type | tuple
-
-_SCALAR_KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null"}
-_TALLY = {
-    "group": "string",
-    "path": "string",
-    "kind": "string",
-    "occurrences": "bigint",
-    "documents": "bigint",
-    "first_seen": "bigint",
-    "last_seen": "bigint",
+_TOKEN = re.compile(r'[\[\]{}]|"(?:[^"\\]++|\\.)*+"|[^\s,:\]}]++')
+_KINDS = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    Decimal: "number",
+    bool: "boolean",
+    type(None): "null",
 }
 
 
 def path_profile(documents: DataFrame, by: str, text: str, seen_at: str) -> DataFrame:
-    """One row per value of the text column ``by``, JSON ``path`` and ``kind`` of value.
+    """One row per value of the column ``by``, JSON ``path`` and ``kind`` of value.
 
     It counts the ``occurrences`` and the ``documents`` that have one, and tells when they were
     ``first_seen`` and ``last_seen``. Malformed documents are passed over.
     """
-    schema = ", ".join(f"{name} {kind}" for name, kind in _TALLY.items())
-    narrow = documents.select(by, text, F.unix_micros(seen_at).alias("seen_at"))
+    shapes = (
+        documents.where(is_json(text))
+        .groupBy(by, F.expr(shape(text)).alias("shape"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.min(seen_at).alias("first_seen"),
+            F.max(seen_at).alias("last_seen"),
+        )
+    )
+    paths = F.udf(_paths, "array<struct<path:string, kind:string, times:bigint>>", useArrow=True)
     return (
-        narrow.mapInArrow(_tally_batches, schema)
-        .groupBy(F.col("group").alias(by), "path", "kind")
+        shapes.select("*", F.inline(paths("shape")))
+        .groupBy(by, "path", "kind")
         .agg(
-            F.sum("occurrences").alias("occurrences"),
+            F.sum(F.col("times") * F.col("documents")).alias("occurrences"),
             F.sum("documents").alias("documents"),
-            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
-            F.timestamp_micros(F.max("last_seen")).alias("last_seen"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
         )
     )
 
 
-def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decoder = json.JSONDecoder(object_hook=_outline_object, parse_int=float, parse_constant=_refuse)
-    for batch in batches:
-        sightings = defaultdict(list)
-        for group, text, seen_at in zip(*(column.to_pylist() for column in batch.columns)):
-            try:
-                sightings[group, _outline(decoder.decode(text or ""))].append(seen_at)
-            except (ValueError, RecursionError):
-                continue
-        rows = []
-        for (group, outline), seen in sightings.items():
-            tally = (len(seen), min(seen), max(seen))
-            values = Counter(_paths(outline))
-            rows += [(group, *value, count * len(seen), *tally) for value, count in values.items()]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), names=list(_TALLY))
-
-
-def _outline_object(members: dict[str, Any]) -> Outline:
-    """The parser calls this innermost first, so members that are objects are outlines already."""
-    kinds = tuple(map(type, members.values()))
-    is_flat = list not in kinds and tuple not in kinds
-    return tuple(members), kinds if is_flat else tuple(map(_outline, members.values()))
-
-
-def _outline(value: Any) -> Outline:
-    if type(value) is list:
-        return None, tuple(map(_outline, value))
-    return value if type(value) is tuple else type(value)
-
-
-def _paths(root: Outline) -> Iterator[tuple[str, str]]:
-    """The path and kind of every value. A lone surrogate in a key cannot be stored as it is."""
-    pending = [("$", root)]
-    for path, outline in pending:
-        if type(outline) is not tuple:
-            kind = _SCALAR_KINDS[outline]
-        elif outline[0] is None:
-            kind = "array"
-            pending += [(f"{path}[]", element) for element in outline[1]]
-        else:
-            kind = "object"
-            pending += [(f"{path}.{key}", member) for key, member in zip(*outline)]
-        yield path.encode(errors="replace").decode(), kind
+def leaf_differences(left: Column, right: Column) -> Column:
+    """At how many addresses two valid JSON texts differ; null if either is null.
 
-
-def _refuse(word: str) -> NoReturn:
-    raise ValueError(f"{word} is not JSON")
+    A leaf is a scalar or an empty container. An address counts if only one side has a leaf there,
+    or the leaves differ in kind or value. Spelling, spacing and the order of members do not count.
+    """
+    return F.udf(_differences, "bigint", useArrow=True)(left, right)
+
+
+def _tree(text: str) -> Any:
+    """Valid JSON as Python values, with exact numbers and without the recursion of ``json``."""
+    open_values: list[list] = [[]]
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            open_values.append([])
+        elif token in ("]", "}"):
+            items = open_values.pop()
+            open_values[-1].append(items if token == "]" else dict(zip(items[::2], items[1::2])))
+        else:
+            open_values[-1].append(Decimal(token) if token[-1].isdigit() else json.loads(token))
+    return open_values[0][0]
+
+
+def _paths(text: str) -> list[tuple[str, str, int]]:
+    """Each path and kind with its count. A lone surrogate in a key cannot be stored as it is."""
+    pending, times = [("$", _tree(text))], Counter()
+    while pending:
+        path, value = pending.pop()
+        times[path.encode(errors="replace").decode(), _KINDS[type(value)]] += 1
+        for step, inner in _children(value).items():
+            pending.append((f"{path}[]" if isinstance(step, int) else f"{path}.{step}", inner))
+    return [(*value, count) for value, count in times.items()]
+
+
+def _differences(left: str | None, right: str | None) -> int | None:
+    if left is None or right is None:
+        return None
+    pending, count = [(_tree(left), _tree(right))], 0
+    while pending:
+        values = pending.pop()
+        below = [_children(value) for value in values]
+        one, other = (... if inner else value for value, inner in zip(values, below))
+        count += type(one) is not type(other) or one != other
+        pending += [[side.get(step, ...) for side in below] for step in below[0].keys() | below[1]]
+    return count
+
+
+def _children(value: Any) -> dict:
+    if isinstance(value, list):
+        return dict(enumerate(value))
+    return value if isinstance(value, dict) else {}

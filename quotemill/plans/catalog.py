@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.documents import allow_repeated_keys, digest, parse_document
+from quotemill.functions.documents import digest, parse_document
 from quotemill.functions.readers import read_int
 from quotemill.operators.latest import latest_by
 from quotemill.operators.ordering import Ordering, following, previous
@@ -22,9 +22,8 @@ _EDITION_ORDER = ["ingested_at", "source_file", "id"]
 
 def read_editions(raw: DataFrame) -> DataFrame:
     """The editions, parsed. The generator keeps the filter from parsing them a second time."""
-    allow_repeated_keys(raw.sparkSession)
     payload = F.col("raw_payload")
-    results = F.inline(F.array(parse_document(payload, CATALOG_LAYOUT)))
+    results = F.inline(F.array(F.expr(parse_document("raw_payload", CATALOG_LAYOUT))))
     parsed = raw.select("market_id", *_EDITION_ORDER, digest(payload).alias("digest"), results)
     return parsed.where(F.size("results") > 0)
 
@@ -74,11 +73,12 @@ def variable_changes(editions: DataFrame) -> DataFrame:
         change.alias("change"),
         old["descripcion"].alias("old_descripcion"),
         new["descripcion"].alias("new_descripcion"),
+        F.col("id").alias("raw_id"),
     )
 
 
 def _entries(editions: DataFrame) -> DataFrame:
     """One row per ``entry`` that has a readable id, with its ``position``."""
     entries = editions.select("*", F.posexplode("results").alias("position", "entry"))
-    numbered = entries.withColumn("id_variable", read_int(F.col("entry.idVariable")))
+    numbered = entries.withColumn("id_variable", F.expr(read_int("entry.idVariable")))
     return numbered.where(F.col("id_variable").isNotNull()).drop("results")

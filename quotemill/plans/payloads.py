@@ -47,9 +47,8 @@ def record_counts(raw: Mapping[str, DataFrame]) -> DataFrame:
     }
     counted = {}
     for feed, documents in raw.items():
-        allow_repeated_keys(documents.sparkSession)
         series_count = _length(series) if feed == "series" else F.lit(None).cast("bigint")
-        parsed = parse_document(F.col("raw_payload"), _OUTLINES[feed])
+        parsed = F.expr(parse_document("raw_payload", _OUTLINES[feed]))
         counted[feed] = documents.withColumn("outline", parsed).select(
             F.col("id").alias("raw_id"),
             "market_id",
@@ -65,7 +64,7 @@ def search(raw: Mapping[str, DataFrame], fragments: Mapping[str, str]) -> DataFr
     found = {}
     for feed, fragment in fragments.items():
         allow_repeated_keys(raw[feed].sparkSession)
-        matches = raw[feed].where(contains_fragment(F.col("raw_payload"), fragment))
+        matches = raw[feed].where(contains_fragment("raw_payload", fragment))
         found[feed] = matches.withColumnRenamed("id", "raw_id").drop("raw_payload")
     return union_labelled(found, "feed")
 
@@ -85,6 +84,7 @@ def unchanged_runs(raw: Mapping[str, DataFrame]) -> DataFrame:
         F.col("last.source_file").alias("last_file"),
         F.col("length").alias("documents"),
         F.col("content.characters").cast("bigint").alias("payload_length"),
+        F.col("first.id").alias("first_id"),
     )
 
 

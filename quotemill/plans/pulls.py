@@ -26,7 +26,7 @@ def load_delays(raw: Mapping[str, DataFrame], allowed: timedelta = RUN_PERIOD) -
     not tell.
     """
     delay = F.col("delay")
-    pulled_at = read_file_stamp(F.col("source_file"))
+    pulled_at = F.expr(read_file_stamp("source_file"))
     return (
         union_labelled(raw, "feed")
         .withColumn("delay", F.unix_seconds("ingested_at") - F.unix_seconds(pulled_at))
@@ -50,7 +50,7 @@ def uncovered_spans(
     """
     pull_days = (
         record_counts(raw)
-        .groupBy(*FEED_KEY, utc_day(read_file_stamp(F.col("source_file"))).alias("day"))
+        .groupBy(*FEED_KEY, utc_day(F.expr(read_file_stamp("source_file"))).alias("day"))
         .agg(F.max("records").alias("records"))
         .where((F.col("records") > 0) & (F.col("day") <= as_of))
     )

@@ -124,7 +124,7 @@ def closing_instants(history: DataFrame, series_info: DataFrame, markets: DataFr
     """The instant at which each published day closed, by the wall clock of the series' market."""
     timed = series_info.where(F.col("close_minute").between(0, DAY // MINUTE - 1))
     clocks = look_up(timed, market_zones(markets), ["market_id"])
-    close = wall_clock_to_utc(F.col("fecha_local"), F.col("close_minute"), F.col("zone"))
+    close = F.expr(wall_clock_to_utc("fecha_local", "close_minute", "zone"))
     published = _dated(history).select(*_SERIES_DAY).distinct().join(clocks, "series_id", "left")
     return published.select(*_SERIES_DAY, close.alias("close_utc"))
 

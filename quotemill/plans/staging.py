@@ -3,21 +3,22 @@
 Each payload is parsed once, by a declared layout whose leaves are text, and typed afterwards. No
 model here shuffles, so all of them work on streams as well. An unreadable value gives null and
 keeps its row; with ``strict`` it stops the job and names its file.
+
+A model is a chain of SQL projections, which serves a DataFrame and a catalog view alike.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill import feeds
-from quotemill.functions.clock import utc_day, wall_clock_to_utc
+from quotemill.functions.clock import utc_day_sql, wall_clock_to_utc
 from quotemill.functions.documents import (
-    allow_repeated_keys,
+    may_nest_under,
     may_round_wrongly,
     parse_document,
     quote_numbers,
@@ -34,26 +35,44 @@ from quotemill.functions.readers import (
 )
 from quotemill.operators.changes import union_labelled
 
+Projection = tuple[str, ...]
+
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Layout:
-    """Where the values of a feed lie in its documents, and how those that are no text are read.
+    """Where the values of a feed lie in its documents, how they are read, and what is staged.
 
     ``path`` leads to the outer array. If its elements hold the values in an array of their own,
-    ``inner`` is the key of that one.
+    ``inner`` is the key of that one. ``columns`` are computed from the keys, once typed.
     """
 
     schema: str
     readers: Mapping[str, Reader]
+    columns: Projection
     path: tuple[str, ...] = ()
     inner: str | None = None
     first_only: bool = False
 
 
+_CLOSE = wall_clock_to_utc("fecha", feeds.OFFICIAL_CLOSE_MINUTE, f"'{feeds.OFFICIAL_ZONE}'")
+_MIDNIGHT = wall_clock_to_utc("fecha", 0, f"'{feeds.SERIES_ZONE}'")
+_UPDATED = (
+    "fechaActualizacion AS fecha_utc",
+    f"{utc_day_sql('fechaActualizacion')} AS fecha_local",
+)
+
 OFFICIAL = Layout(
     "struct<results:array<struct<"
     "idVariable:string, detalle:array<struct<fecha:string, valor:string>>>>>",
     {"idVariable": read_int, "fecha": read_iso_date, "valor": read_price},
+    (
+        "idVariable AS id_variable",
+        "fecha AS fecha_local",
+        f"{_CLOSE} AS fecha_utc",
+        "valor",
+        "'ARS' AS moneda",
+        f"'{feeds.OFFICIAL_SOURCE}' AS fuente",
+    ),
     path=("results",),
     inner="detalle",
     first_only=True,
@@ -62,71 +81,68 @@ PARALLEL = Layout(
     "array<struct<"
     "casa:string, nombre:string, compra:string, venta:string, fechaActualizacion:string>>",
     {"compra": read_price, "venta": read_price, "fechaActualizacion": read_instant},
+    ("casa", "nombre", "compra", "venta", *_UPDATED, "'ARS' AS moneda"),
 )
 SELL_PRICES = Layout(
     "array<struct<casa:string, venta:string, fechaActualizacion:string>>",
     {"venta": read_price, "fechaActualizacion": read_instant},
+    ("casa", "venta", *_UPDATED),
 )
 SERIES = Layout(
     "struct<bmx:struct<series:array<struct<"
     "idSerie:string, titulo:string, datos:array<struct<fecha:string, dato:string>>>>>>",
     {"fecha": read_day_first_date, "dato": read_price},
+    (
+        "idSerie AS id_serie",
+        "titulo",
+        "fecha AS fecha_local",
+        f"{_MIDNIGHT} AS fecha_utc",
+        "dato AS valor",
+        "'MXN' AS moneda",
+    ),
     path=("bmx", "series"),
     inner="datos",
 )
 
 _LAYOUTS = {"official": OFFICIAL, "parallel": PARALLEL, "series": SERIES}
 _ORIGIN = ("raw_id", "market_id", "source_file", "ingested_at")
+_PAYLOAD = "raw_payload"
 
 
 def stage_official(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The official rates in each document's first result, dated at the local close."""
-    close = wall_clock_to_utc(F.col("fecha"), feeds.OFFICIAL_CLOSE_MINUTE, feeds.OFFICIAL_ZONE)
-    return _typed(raw, OFFICIAL, strict).select(
-        *_ORIGIN,
-        F.col("idVariable").alias("id_variable"),
-        F.col("fecha").alias("fecha_local"),
-        close.alias("fecha_utc"),
-        "valor",
-        F.lit("ARS").alias("moneda"),
-        F.lit(feeds.OFFICIAL_SOURCE).alias("fuente"),
-    )
+    return _projected(raw, _model(OFFICIAL, strict))
 
 
 def stage_parallel(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The buy and sell price of every quote in each snapshot, dated by its UTC day."""
-    return _dated(_typed(raw, PARALLEL, strict)).withColumn("moneda", F.lit("ARS"))
+    return _projected(raw, _model(PARALLEL, strict))
 
 
 def stage_series(raw: DataFrame, *, strict: bool = False) -> DataFrame:
     """The values of every series in each document, dated at local midnight."""
-    return _typed(raw, SERIES, strict).select(
-        *_ORIGIN,
-        F.col("idSerie").alias("id_serie"),
-        "titulo",
-        F.col("fecha").alias("fecha_local"),
-        wall_clock_to_utc(F.col("fecha"), 0, feeds.SERIES_ZONE).alias("fecha_utc"),
-        F.col("dato").alias("valor"),
-        F.lit("MXN").alias("moneda"),
-    )
+    return _projected(raw, _model(SERIES, strict))
 
 
 MODELS = {"official": stage_official, "parallel": stage_parallel, "series": stage_series}
 
 
+def model_sql(feed: str, raw_table: str, *, strict: bool = False) -> str:
+    """The staging model of ``feed`` as a Spark SQL query over ``raw_table``."""
+    query = f"SELECT * FROM {raw_table}"
+    for projection in _model(_LAYOUTS[feed], strict):
+        query = f"SELECT {', '.join(projection)} FROM ({query})"
+    return query
+
+
 def stage_rates(raw: Mapping[str, DataFrame], *, strict: bool = False) -> dict[str, DataFrame]:
     """The staged rows of the given rate feeds, as far as the marts and their checks use them.
 
     Catalyst prunes unused columns but not the layout of a parse. So the names and buy prices of
     the quotes, a quarter of the work, are left out here unless ``strict`` has to vet them.
     """
-    staged = {}
-    for feed, documents in raw.items():
-        if feed == "parallel" and not strict:
-            staged[feed] = _dated(_typed(documents, SELL_PRICES, strict))
-        else:
-            staged[feed] = MODELS[feed](documents, strict=strict)
-    return staged
+    layouts = _LAYOUTS if strict else _LAYOUTS | {"parallel": SELL_PRICES}
+    return {feed: _projected(raw[feed], _model(layouts[feed], strict)) for feed in raw}
 
 
 def as_quotes(parallel: DataFrame) -> DataFrame:
@@ -135,21 +151,39 @@ def as_quotes(parallel: DataFrame) -> DataFrame:
     return stage_parallel(parallel).select(*columns)
 
 
+def totals(staged: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``model`` and market: the staged rows, their documents and days, and their values' sum."""
+    values = {
+        f"stage_{feed}": rows.withColumnRenamed("venta", "valor") for feed, rows in staged.items()
+    }
+    return (
+        union_labelled(values, "model")
+        .groupBy("model", "market_id")
+        .agg(
+            F.count("*").alias("staged_rows"),
+            F.count_distinct("raw_id").alias("documents"),
+            F.min("fecha_local").alias("first_day"),
+            F.max("fecha_local").alias("last_day"),
+            F.sum("valor").alias("value_sum"),
+        )
+    )
+
+
 def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
     """The dates and prices that are present but unreadable, counted per document, as written."""
     rejects = {}
     for feed, documents in raw.items():
         layout = _LAYOUTS[feed]
-        unreadable = (
-            F.when(
-                is_unreadable(F.col(key), reader),
-                F.struct(F.lit(key).alias("field"), F.col(key).alias("raw_text")),
-            )
-            for key, reader in layout.readers.items()
-            if reader is not read_int
+        readers = {key: read for key, read in layout.readers.items() if read is not read_int}
+        nested = may_nest_under(_PAYLOAD, readers)
+        text = f"if({nested}, {_PAYLOAD}, {quote_numbers(_PAYLOAD)})"
+        unreadable = ", ".join(
+            f"if({is_unreadable(key, read)}, struct('{key}' AS field, {key} AS raw_text), NULL)"
+            for key, read in readers.items()
         )
-        texts = _texts(documents, layout, verbatim=True)
-        rejects[feed] = texts.select("raw_id", "market_id", F.inline(F.array(*unreadable)))
+        texts = _unnested(layout, parse_document(text, layout.schema, verbatim_if=nested))
+        listed = ("raw_id", "market_id", f"inline(array({unreadable}))")
+        rejects[feed] = _projected(documents, [*texts, listed])
     return (
         union_labelled(rejects, "feed")
         .where(F.col("field").isNotNull())
@@ -158,41 +192,30 @@ def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _dated(quotes: DataFrame) -> DataFrame:
-    renamed = quotes.withColumnRenamed("fechaActualizacion", "fecha_utc")
-    return renamed.withColumn("fecha_local", utc_day(F.col("fecha_utc")))
-
-
-def _typed(raw: DataFrame, layout: Layout, strict: bool) -> DataFrame:
-    texts = _texts(raw, layout, verbatim=False)
-    return texts.withColumns(_typed_columns(raw.sparkSession, layout, strict))
-
-
-def _texts(raw: DataFrame, layout: Layout, *, verbatim: bool) -> DataFrame:
-    """One row per innermost element, with a text column for each JSON key around or in it."""
-    allow_repeated_keys(raw.sparkSession)
-    documents = raw.withColumnRenamed("id", "raw_id")
-    rows = documents.select(*_ORIGIN, F.inline(_outer_array(raw.sparkSession, layout, verbatim)))
-    return rows.select("*", F.inline(layout.inner)).drop(layout.inner) if layout.inner else rows
-
-
-# These columns take thousands of calls to the JVM to build, so each session builds them once.
-@lru_cache(maxsize=16)
-def _outer_array(_: SparkSession, layout: Layout, verbatim: bool) -> Column:
-    """With ``verbatim`` every number keeps its spelling; otherwise only its rounded value."""
-    payload = F.col("raw_payload")
-    quoted = quote_numbers(payload, tuple(layout.readers))
-    text = quoted if verbatim else F.when(may_round_wrongly(payload), quoted).otherwise(payload)
-    array = parse_document(text, layout.schema)
-    for key in layout.path:
-        array = array[key]
-    return F.slice(array, 1, 1) if layout.first_only else array
-
-
-@lru_cache(maxsize=16)
-def _typed_columns(_: SparkSession, layout: Layout, strict: bool) -> dict[str, Column]:
-    origin = F.format_string("%s of market %d", "source_file", "market_id")
-    return {
-        key: (strictly(reader, origin) if strict else reader)(F.col(key))
-        for key, reader in layout.readers.items()
-    }
+def _model(layout: Layout, strict: bool) -> list[Projection]:
+    origin = "format_string('%s of market %d', source_file, market_id)"
+    typed = (
+        f"{(strictly(read, origin) if strict else read)(key)} AS {key}"
+        for key, read in layout.readers.items()
+    )
+    document = parse_document(_PAYLOAD, layout.schema, verbatim_if=may_round_wrongly(_PAYLOAD))
+    return [
+        *_unnested(layout, document),
+        (f"* EXCEPT ({', '.join(layout.readers)})", *typed),
+        (*_ORIGIN, *layout.columns),
+    ]
+
+
+def _unnested(layout: Layout, document: str) -> list[Projection]:
+    """To one row per innermost element, with a text column for each JSON key around or in it."""
+    array = ".".join([document, *layout.path])
+    if layout.first_only:
+        array = f"slice({array}, 1, 1)"
+    outer = ("id AS raw_id", *_ORIGIN[1:], f"inline({array})")
+    return [outer, ("*", f"inline({layout.inner})")] if layout.inner else [outer]
+
+
+def _projected(raw: DataFrame, projections: Iterable[Projection]) -> DataFrame:
+    for projection in projections:
+        raw = raw.selectExpr(*projection)
+    return raw

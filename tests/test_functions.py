@@ -15,7 +15,9 @@ from tests.helpers import evaluate
 
 
 def assert_maps(spark, function, expected):
-    results = evaluate(spark, function(F.col("text")), "text string", zip(expected))
+    value = function("text")
+    column = F.expr(value) if isinstance(value, str) else value
+    results = evaluate(spark, column, "text string", zip(expected))
     assert dict(zip(expected, results)) == expected
 
 
@@ -26,6 +28,12 @@ def test_prices(spark):
     assert_maps(spark, readers.read_price, readable | rounded | dict.fromkeys(unreadable))
 
 
+def test_exponents_of_any_size(spark):
+    zeros = dict.fromkeys(["0e50", "1e-99999", "-0.0E+99999999999", "1e-99999999999"], 0)
+    shifted = {f"0.{'0' * 10_000}25e10002": 25, "5e-5": 0.0001, "1e99999999999": None}
+    assert_maps(spark, readers.read_price, zeros | shifted)
+
+
 def test_whole_numbers(spark):
     unreadable = dict.fromkeys(["2147483648", "4.5", "cuatro", ""])
     assert_maps(spark, readers.read_int, {"4": 4, " -7 ": -7} | unreadable)
@@ -69,6 +77,14 @@ def test_json_validity(spark):
     assert_maps(spark, is_json, expected)
 
 
+def test_json_of_any_depth_and_length_is_valid(spark):
+    valid = ["[" * 50_000 + "]" * 50_000, "9" * 1001, '{"a":' * 1200 + "1" + "}" * 1200]
+    broken = ["[" * 1200 + "]" * 1199, "[" * 1200 + "1,]" + "]" * 1199, "1, 2", '1], "a": [2']
+    assert_maps(spark, is_json, dict.fromkeys(valid, True) | dict.fromkeys(broken, False))
+    huge = spark.range(1).selectExpr("""'"' || repeat('a', 21000000 + int(id)) || '"' AS t""")
+    assert huge.where(is_json("t")).count() == 1
+
+
 @pytest.mark.parametrize(
     ("fragment", "containing", "others"),
     [
@@ -80,6 +96,7 @@ def test_json_validity(spark):
         ('{"a": 1.50}', ['{"a": 1.5}', '{"a": 15e-1}'], ['{"a": "1.5"}', '{"a": [1.5]}']),
         ('{"a": true}', ['{"a": 0, "a": true}'], ['{"a": true, "a": 0}', '{"a": true} x']),
         ("[[2], 1]", ["[1, 1, [3, 2]]"], ["[1, 2]", "[[2]]"]),
+        ("[1]", ["[" * 1200 + "]" * 1199 + ", 1]"], ["[" * 1200 + "1" + "]" * 1200]),
         ("{}", ['{"a": 1}'], ["[]", "null"]),
     ],
 )
@@ -105,7 +122,7 @@ def test_wall_clocks_around_every_clock_change(spark):
         wall = datetime(*day.timetuple()[:3], *divmod(minute, 60), tzinfo=ZoneInfo(zone))
         return f"{max(wall.replace(fold=fold).astimezone(UTC) for fold in (0, 1)):%F %R}"
 
-    instant = clock.wall_clock_to_utc(F.col("day"), F.col("minute"), F.col("zone"))
+    instant = F.expr(clock.wall_clock_to_utc("day", "minute", "zone"))
     results = evaluate(spark, instant, "day date, minute int, zone string", cases)
     assert results == [later_reading(*case) for case in cases]
 
