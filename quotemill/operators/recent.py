@@ -83,7 +83,7 @@ def _picked(
 
 def _sifted(rows: DataFrame, few: DataFrame, time: str, reaches: _TimeTest, how: str) -> DataFrame:
     """Join on hashes of the keys, which have a known size but may agree by chance."""
-    hashed = F.xxhash64(*few.drop(time).columns)
+    hashed = F.xxhash64(F.lit(0), *few.drop(time).columns)
     sieve = few.select(hashed.alias("_hash"), F.col(time).alias("_time"))
     may_match = [hashed == F.col("_hash"), reaches(F.col(time), F.col("_time"))]
     return rows.join(F.broadcast(sieve), may_match, how)

@@ -17,10 +17,10 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(path) or ()]
 
 
-def anything_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether a file or folder matches the glob ``pattern``."""
-    filesystem, path = _resolve(spark, pattern)
-    return bool(filesystem.globStatus(path))
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder at ``location``, and those above it."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.mkdirs(path)
 
 
 def make_empty_file(spark: SparkSession, location: str) -> None:
@@ -29,8 +29,14 @@ def make_empty_file(spark: SparkSession, location: str) -> None:
     filesystem.createNewFile(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` with its scheme and host, so that it means the same in every session."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
-    """``location`` with its scheme and host, so that it means the same on every machine."""
+    """The ``qualified`` location as a URI, for readers other than Spark."""
     filesystem, path = _resolve(spark, location)
     return filesystem.makeQualified(path).toUri().toASCIIString()
 

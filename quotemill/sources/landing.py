@@ -1,112 +1,157 @@
-"""The landing zone: one JSON file per pull, at ``<root>/<market id>/<feed>/<file name>``."""
+"""The landing zone: one JSON file per pull, at ``<root>/<market id>/<feed>/<file name>``.
+
+Spark's own file sources list on one machine, and pass over empty files and names that begin with a
+dot or an underscore. Here the executors list, read and write, and every file is seen.
+"""
 
 from __future__ import annotations
 
-import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from datetime import datetime
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from quotemill.feeds import FEEDS, require_feed
+from quotemill.feeds import require_feed
 from quotemill.operators.partitioning import deal_out
 from quotemill.session import ship_with_tasks
-from quotemill.sources.filesystem import anything_matches, full_uri
-from quotemill.sources.scratch import materialize
-from quotemill.sources.stored import empty_frame
+from quotemill.sources.filesystem import full_uri
 
-logger = logging.getLogger(__name__)
 ship_with_tasks(__name__)
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_PATH = ["market_id", "feed", "file_name"]
+# What tells that a file is still the one that was seen before.
+FILE_VERSION = ["folder", "file_name", "file_bytes", "modified_ns"]
+
+_ENTRY = [
+    StructField("file_name", StringType()),
+    StructField("file_bytes", LongType()),
+    StructField("modified_ns", LongType()),
+]
+# Small files take mostly waiting, so each task has several under way.
+_FILES_AT_ONCE = 8
+_FILES_PER_BATCH = 256
 
 
 def write_documents(documents: DataFrame, root: str) -> DataFrame:
-    """Store each row's ``body`` as a UTF-8 file when the result, the other columns, is computed.
+    """Store each ``body`` that is not null as a UTF-8 file, when the other columns are computed.
 
-    The executors write the files. Each appears under its name only when it is whole, and a task
-    that runs twice writes the same bytes twice.
+    Each file appears under its name only when it is whole, and a task that runs twice writes the
+    same bytes twice. The rows are written where they are, without a shuffle.
     """
-    uri = full_uri(documents.sparkSession, root).replace("s3a://", "s3://", 1)
-    dealt = deal_out(documents, *_FILE_PATH)
-    return dealt.mapInArrow(partial(_write_files, uri), documents.drop("body").schema)
+    write = partial(_write_files, _uri(documents.sparkSession, root))
+    return documents.mapInArrow(write, documents.drop("body").schema)
 
 
-def read_landing_zone(
-    spark: SparkSession, root: str, feeds: Sequence[str], offered_at: datetime
-) -> DataFrame:
-    """The files of ``feeds`` in every market's folder under ``root``, as offers to the loader.
+def zone_folders(spark: SparkSession, root: str, feeds: Sequence[str]) -> DataFrame:
+    """The ``market_id``, ``feed`` and ``folder`` of ``feeds`` for each subfolder of ``root``.
 
-    Each file is read once, now, so the loader stores the very text that it has validated.
+    A subfolder whose name is not a number has a null market.
     """
-    files = _read_files(spark, [f"{root}/*/{require_feed(feed)}" for feed in feeds])
-    return materialize(_as_offers(files, _market_in_path(), _path_part(-2), F.lit(offered_at)))
-
-
-def read_feed_folder(
-    spark: SparkSession, folder: str, feed: str, market_id: int, offered_at: datetime
-) -> DataFrame:
-    """The files in one folder of any name, as one market's offers to the loader."""
-    name = F.lit(require_feed(feed))
-    files = _read_files(spark, [folder])
-    return materialize(_as_offers(files, F.lit(market_id), name, F.lit(offered_at)))
-
-
-def stream_landing_zone(spark: SparkSession, root: str) -> DataFrame:
-    """The files of all feeds as they land, each offered at the time of its micro-batch."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-    files = reader.option("pathGlobFilter", "*.json").load(f"{root}/*/{{{','.join(FEEDS)}}}")
-    return _as_offers(files, _market_in_path(), _path_part(-2), F.current_timestamp())
-
-
-def _read_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """Spark passes over files of zero bytes; they are offered once they have content."""
-    found = empty_frame(spark, _FILE_SCHEMA)
-    reader = spark.read.format("binaryFile")
-    for folders in patterns:
-        if anything_matches(spark, folders) and not (files := reader.load(folders)).isEmpty():
-            found = found.union(files)
-        else:
-            logger.warning("no files to load in %s", folders)
-    return found
-
-
-def _as_offers(files: DataFrame, market_id: Column, feed: Column, offered_at: Column) -> DataFrame:
-    offers = files.select(
-        F.xxhash64("path").alias("offer_id"),
-        market_id.cast("bigint").alias("market_id"),
-        feed.alias("feed"),
-        _path_part(-1).alias("file_name"),
-        offered_at.alias("offered_at"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+    start = spark.range(1, numPartitions=1)
+    markets = start.mapInArrow(partial(_list_markets, _uri(spark, root)), "name string")
+    feed = F.explode(F.lit([require_feed(feed) for feed in feeds])).alias("feed")
+    return deal_out(markets.select("name", feed), "name", "feed").select(
+        F.col("name").try_cast("bigint").alias("market_id"),
+        "feed",
+        F.concat_ws("/", "name", "feed", F.lit("")).alias("folder"),
     )
-    return offers.where(F.col("market_id").isNotNull())
 
 
-def _market_in_path() -> Column:
-    return _path_part(-3).try_cast("bigint")
+def single_folder(spark: SparkSession, feed: str, market_id: int) -> DataFrame:
+    """Like ``zone_folders``, for a root that itself holds one market's files of one feed."""
+    return spark.range(1, numPartitions=1).select(
+        F.lit(market_id).cast("bigint").alias("market_id"),
+        F.lit(require_feed(feed)).alias("feed"),
+        F.lit("").alias("folder"),
+    )
+
+
+def list_files(folders: DataFrame, root: str) -> DataFrame:
+    """A row for each file in ``folders``, with its name, size and time. None is opened.
+
+    A missing or empty folder has one row, whose ``file_name`` is null.
+    """
+    schema = StructType([*folders.schema, *_ENTRY])
+    return folders.mapInArrow(partial(_list_files, _uri(folders.sparkSession, root)), schema)
 
 
-def _path_part(position: int) -> Column:
-    return F.split_part("path", F.lit("/"), F.lit(position))
+def read_files(files: DataFrame, root: str) -> DataFrame:
+    """Listed ``files`` with their ``file_text``, which is null if it is gone or is not UTF-8."""
+    schema = StructType([*files.schema, StructField("file_text", BinaryType())])
+    read = partial(_read_files, _uri(files.sparkSession, root))
+    contents = deal_out(files, "folder", "file_name").mapInArrow(read, schema)
+    return contents.withColumn("file_text", F.try_validate_utf8(F.col("file_text").cast("string")))
+
+
+def _uri(spark: SparkSession, root: str) -> str:
+    return full_uri(spark, root).replace("s3a://", "s3://", 1)
+
+
+def _entries(filesystem: FileSystem, folder: str, kind: FileType) -> list[FileInfo]:
+    found = filesystem.get_file_info(FileSelector(folder, allow_not_found=True))
+    return [entry for entry in found if entry.type == kind]
+
+
+def _list_markets(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(uri)
+    for _ in batches:
+        names = [entry.base_name for entry in _entries(filesystem, root, FileType.Directory)]
+        yield pa.record_batch({"name": pa.array(names, pa.string())})
+
+
+def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(uri)
+
+    def describe(folder: str) -> list[tuple]:
+        files = _entries(filesystem, f"{root}/{folder}", FileType.File)
+        return [(file.base_name, file.size, file.mtime_ns) for file in files] or [(None,) * 3]
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for batch in batches:
+            for row, files in enumerate(pool.map(describe, batch["folder"].to_pylist())):
+                listed = batch.take([row] * len(files))
+                for field, kind, values in zip(_ENTRY, ("string", "int64", "int64"), zip(*files)):
+                    listed = listed.append_column(field.name, pa.array(values, kind))
+                yield listed
+
+
+def _read_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    filesystem, root = FileSystem.from_uri(uri)
+
+    def read(file: dict) -> bytes | None:
+        try:
+            with filesystem.open_input_file(f"{root}/{file['folder']}{file['file_name']}") as data:
+                return data.read()
+        except FileNotFoundError:
+            return None
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for batch in batches:
+            for start in range(0, len(batch), _FILES_PER_BATCH):
+                files = batch.slice(start, _FILES_PER_BATCH)
+                contents = pool.map(read, files.select(["folder", "file_name"]).to_pylist())
+                yield files.append_column("file_text", pa.array(contents, pa.binary()))
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = FileSystem.from_uri(uri)
-    for batch in batches:
-        files = batch.select([*_FILE_PATH, "body"]).to_pylist()
-        folders = [f"{root}/{file['market_id']}/{file['feed']}" for file in files]
-        for folder in set(folders):
-            filesystem.create_dir(folder)
-        for folder, file in zip(folders, files):
-            unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with filesystem.open_output_stream(unfinished) as stream:
-                stream.write(file["body"].encode("utf-8"))
-            filesystem.move(unfinished, f"{folder}/{file['file_name']}")
-        yield batch.drop_columns("body")
+
+    def write(folder: str, file: dict) -> None:
+        unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+        with filesystem.open_output_stream(unfinished) as stream:
+            stream.write(file["body"].encode("utf-8"))
+        filesystem.move(unfinished, f"{folder}/{file['file_name']}")
+
+    with ThreadPoolExecutor(_FILES_AT_ONCE) as pool:
+        for batch in batches:
+            landing = batch.filter(batch["body"].is_valid())
+            files = landing.select(["market_id", "feed", "file_name", "body"]).to_pylist()
+            folders = [f"{root}/{file['market_id']}/{file['feed']}" for file in files]
+            list(pool.map(filesystem.create_dir, set(folders)))
+            list(pool.map(write, folders, files))
+            yield batch.drop_columns("body")

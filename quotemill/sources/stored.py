@@ -4,8 +4,8 @@ Writing in place cannot be repeated safely. An overwrite deletes the old rows be
 exist, and an append that is killed leaves task output behind which the next append commits too.
 Here every write goes to a new subfolder and counts once Spark has put ``_SUCCESS`` there::
 
-    daily_rates/00000001-full-9c1f02ab/      the whole table
-    daily_rates/00000002-upsert-52d0e7c4/    only the rows that changed since
+    daily_rates/write=00000001-full-9c1f02ab/                     the whole table
+    daily_rates/write=00000002-months-52d0e7c4/month=2026-06-01/  one month, as it is since
 
 So a write happens completely or not at all, a DataFrame keeps showing the table as it was when it
 was read, and nothing is ever deleted. A table takes one writing application at a time.
@@ -15,32 +15,32 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from quotemill.functions.clock import utc_month
 from quotemill.operators.changes import DELETE
-from quotemill.operators.latest import latest_by
 from quotemill.operators.recent import rows_at, rows_except, rows_since
-from quotemill.sources.filesystem import make_empty_file, matching_paths
+from quotemill.sources.filesystem import make_folder, matching_paths
+from quotemill.sources.scratch import cached
 
-# A table with a key is rewritten whole after this many upserts, which keeps reading it cheap.
-MAX_UPSERTS = 24
+FULL, APPEND, MONTHS = "full", "append", "months"
+WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_FULL, _APPEND, _UPSERT = "full", "append", "upsert"
-_DELETED = "_deleted"
-_WRITE_OPTIONS = {"compression": "zstd", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _FINISHED_WRITE = re.compile(
-    rf"(?P<path>.*/(?P<number>\d+)-(?P<kind>{_FULL}|{_APPEND}|{_UPSERT})"
+    rf"(?P<path>.*/write=(?P<number>\d+)-(?P<kind>{FULL}|{APPEND}|{MONTHS})"
     r"(?:-batch(?P<batch_id>\d+))?-[0-9a-f]+)/_SUCCESS"
 )
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """A finished write."""
+
     number: int
     path: str
     kind: str
@@ -69,7 +69,6 @@ class Table:
         self.time = time
         self.spark = spark
         self._schema = schema
-        self._views: dict[str, Callable[[DataFrame], DataFrame]] = {}
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -85,78 +84,58 @@ class Table:
         return batch_ids[-1] if batch_ids else None
 
     def read(self) -> DataFrame:
-        """The rows of the table as it is now."""
+        """The rows of the table as it is now. Each file is scanned once, and nothing is joined."""
         writes = self._live_writes()
-        rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
-        upserts = [write for write in writes if write.kind == _UPSERT]
-        if not upserts:
+        rows = self._scan([write.path for write in writes if write.kind != MONTHS])
+        if not (months := self._rewritten_months(writes)):
             return rows
-        changes = self._row_versions(upserts, rows.schema)
-        if self.time in self.key:
-            untouched = rows_except(rows, changes.select(self.key), self.time)
-        else:
-            untouched = rows.join(changes, self.key, "left_anti").select(rows.columns)
-        return untouched.unionByName(self._current(changes))
+        untouched = rows.where(~self._month(rows).isin(*months))
+        return untouched.unionByName(self._scan(list(months.values()), rows.schema))
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree with one of ``wanted`` in the columns ``on``, a part of the key."""
+        rows = self.read()
         if self.time in on:
-            return self._read_part(lambda rows: rows_at(rows, wanted.select(*on), self.time))
-        return self._read_part(lambda rows: rows.join(wanted, list(on), "left_semi"))
+            return rows_at(rows, wanted.select(*on), self.time)
+        return rows.join(wanted, list(on), "left_semi").select(rows.columns)
 
     def read_since(self, starts: DataFrame) -> DataFrame:
         """The rows of each group in ``starts``, from the ``time`` given there on."""
-        return self._read_part(lambda rows: rows_since(rows, starts, self.time))
+        return rows_since(self.read(), starts, self.time)
 
     def appended_after(self, version: int) -> DataFrame:
         """The rows appended since the table was at ``version``. Older files are not opened."""
         later = [write for write in self._writes() if write.number > version]
-        return self._scan([write.path for write in later if write.kind == _APPEND])
-
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream. The table must have been given a ``schema``."""
-        return self.spark.readStream.schema(self._schema).parquet(f"{self.path}/*-{_APPEND}-*")
+        return self._scan([write.path for write in later if write.kind == APPEND])
 
     def replace(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        return self._scan([self._write(rows, _FULL, batch_id)])
+        return self._write(rows, self._next_folder(FULL, batch_id))
 
     def append(self, rows: DataFrame, *, batch_id: int | None = None) -> DataFrame:
         """Add ``rows``, and return them as stored."""
         if self.key:
             raise ValueError(f"{self.path} has a key; use upsert")
-        return self._scan([self._write(rows, _APPEND, batch_id)])
-
-    def adopt_stopped_append(self) -> None:
-        """Let the files count that a stopped append had already put in place.
-
-        A ``stream`` may have read them, and would get their rows twice if they were written again.
-        This suits a writer that then adds only what the table lacks.
-        """
-        unfinished = f"{self.path}/{self.version() + 1:08d}-{_APPEND}-*"
-        for folder in matching_paths(self.spark, unfinished):
-            make_empty_file(self.spark, f"{folder}/_SUCCESS")
+        return self._write(rows, self._next_folder(APPEND, batch_id))
 
     def upsert(
         self, rows: DataFrame, *, deleted: str | None = None, batch_id: int | None = None
     ) -> None:
-        """Insert or replace ``rows`` by key, writing only them.
+        """Insert or replace ``rows`` by key. With a ``time``, only their months are written anew.
 
         ``deleted`` names an extra boolean column; rows that have it set remove their key instead.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key; use append")
-        if deleted is None:
-            marked = rows.withColumn(_DELETED, F.lit(False))
-        else:
-            marked = rows.withColumnRenamed(deleted, _DELETED)
-        earlier_writes = len(self._live_writes())
-        if earlier_writes:
-            self._write(marked, _UPSERT, batch_id)
-        else:
-            self._write(marked.where(~F.col(_DELETED)).drop(_DELETED), _FULL, batch_id)
-        if earlier_writes >= MAX_UPSERTS:
-            self.plain_folder()
+        with cached(rows):
+            new = rows if deleted is None else rows.where(~F.col(deleted)).drop(deleted)
+            if not self.exists():
+                self.replace(new, batch_id=batch_id)
+            elif self.time is None:
+                others = self.read().join(rows, self.key, "left_anti")
+                self.replace(new.unionByName(others).hint("rebalance"), batch_id=batch_id)
+            else:
+                self._rewrite_months(rows.select(self.key), new, batch_id)
 
     def apply(self, changes: DataFrame, *, batch_id: int | None = None) -> None:
         """Insert, update and delete rows as the result of ``changed_rows`` says."""
@@ -172,62 +151,77 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to clear."""
         live = self._live_writes()
-        return [write.path for write in self._writes() if write not in live]
+        current = self._rewritten_months(live).values()
+        months = [folder for folder in self._month_folders(live) if folder not in current]
+        return [write.path for write in self._writes() if write not in live] + months
 
-    def follow(self, view: str, model: Callable[[DataFrame], DataFrame]) -> None:
-        """Offer ``model`` of this table as a temporary view that each write brings up to date."""
-        self._views[view] = model
-        model(self.read()).createOrReplaceTempView(view)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> str:
+    def _next_folder(self, kind: str, batch_id: int | None = None) -> str:
         batch = "" if batch_id is None else f"-batch{batch_id}"
-        path = f"{self.path}/{self.version() + 1:08d}-{kind}{batch}-{uuid.uuid4().hex[:8]}"
-        if self.time is not None:
-            rows = rows.sortWithinPartitions(self.time)
-        rows.write.options(**_WRITE_OPTIONS).parquet(path)
-        self._schema = StructType([field for field in rows.schema if field.name != _DELETED])
-        for view, model in self._views.items():
-            model(self.read()).createOrReplaceTempView(view)
-        return path
-
-    def _writes(self) -> list[_Write]:
+        return f"{self.path}/write={self.version() + 1:08d}-{kind}{batch}-{uuid.uuid4().hex[:8]}"
+
+    def _write(self, rows: DataFrame, folder: str) -> DataFrame:
+        ordered = rows if self.time is None else rows.sortWithinPartitions(self.time)
+        ordered.write.options(**WRITE_OPTIONS).parquet(folder)
+        self._schema = rows.schema
+        return self._scan([folder])
+
+    def _rewrite_months(self, keys: DataFrame, new: DataFrame, batch_id: int | None) -> None:
+        month = self._month(keys)
+        months = sorted(name for (name,) in keys.select(month).distinct().collect())
+        if not months:
+            return
+        # Unlike the test of the month, this loose bound reaches the files' statistics.
+        start = F.date_sub(F.array_min(F.lit(months).cast("array<date>")), 1)
+        stored = self.read().where((F.col(self.time) >= start) & month.isin(*months))
+        rows = rows_except(stored, keys, self.time).unionByName(new).withColumn("month", month)
+
+        folder = self._next_folder(MONTHS, batch_id)
+        for name in months:
+            # A month that has lost all its rows gets no file, and must still count as rewritten.
+            make_folder(self.spark, f"{folder}/month={name}")
+        partitioned_writer(rows, ["month"], self.time).mode("append").parquet(folder)
+
+    def _month(self, rows: DataFrame) -> Column:
+        at, is_day = F.col(self.time), dict(rows.dtypes)[self.time] == "date"
+        return (F.trunc(at, "month") if is_day else utc_month(at)).cast("string")
+
+    def _writes(self) -> list[Write]:
         markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
         writes = []
         for found in filter(None, map(_FINISHED_WRITE.fullmatch, markers)):
             batch_id = None if found["batch_id"] is None else int(found["batch_id"])
-            writes.append(_Write(int(found["number"]), found["path"], found["kind"], batch_id))
+            writes.append(Write(int(found["number"]), found["path"], found["kind"], batch_id))
         return sorted(writes)
 
-    def _live_writes(self) -> list[_Write]:
+    def _live_writes(self) -> list[Write]:
         writes = self._writes()
-        start = max((at for at, write in enumerate(writes) if write.kind == _FULL), default=0)
+        start = max((at for at, write in enumerate(writes) if write.kind == FULL), default=0)
         return writes[start:]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if self._schema is None:
+    def _month_folders(self, writes: list[Write]) -> list[str]:
+        finished = {write.path for write in writes if write.kind == MONTHS}
+        folders = matching_paths(self.spark, f"{self.path}/*/month=*") if finished else []
+        return sorted(folder for folder in folders if folder.rpartition("/")[0] in finished)
+
+    def _rewritten_months(self, writes: list[Write]) -> dict[str, str]:
+        """The newest folder of each month that one of ``writes`` has."""
+        return {folder.rpartition("=")[2]: folder for folder in self._month_folders(writes)}
+
+    def _scan(self, paths: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or self._schema
+        if schema is None:
             if not paths:
                 raise FileNotFoundError(f"nothing to read in the table at {self.path}")
             return self.spark.read.parquet(*paths)
         if not paths:
-            return empty_frame(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*paths)
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _read_part(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Rows are picked by key before upserts are applied, so that the others are not moved."""
-        writes = self._live_writes()
-        rows = self._scan([write.path for write in writes if write.kind != _UPSERT])
-        if all(write.kind != _UPSERT for write in writes):
-            return pick(rows).select(rows.columns)
-        return self._current(pick(self._row_versions(writes, rows.schema))).select(rows.columns)
-
-    def _row_versions(self, writes: list[_Write], schema: StructType) -> DataFrame:
-        marked = StructType([*schema, StructField(_DELETED, BooleanType())])
-        rows = self.spark.read.schema(marked).parquet(*(write.path for write in writes))
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
-
-    def _current(self, row_versions: DataFrame) -> DataFrame:
-        newest = latest_by(row_versions, self.key, ["_file"])
-        return newest.where(f"{_DELETED} IS NOT TRUE").drop("_file", _DELETED)
+
+def partitioned_writer(rows: DataFrame, by: Sequence[str], order: str) -> DataFrameWriter:
+    """A writer of evenly sized files sorted by ``order``, in a subfolder per value of ``by``."""
+    gathered = rows.hint("rebalance", *by).sortWithinPartitions(*by, order)
+    return gathered.write.options(**WRITE_OPTIONS).partitionBy(*by)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:

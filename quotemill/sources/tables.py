@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from quotemill.feeds import FEEDS
 from quotemill.operators.partitioning import use_all_cores
@@ -56,11 +57,16 @@ def for_parsing(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {feed: use_all_cores(documents, "id") for feed, documents in raw.items()}
 
 
+def file_stream(spark: SparkSession, schema: str) -> DataStreamReader:
+    """A reader that takes files of any age. By default one a week behind the newest is lost."""
+    return spark.readStream.schema(schema).option("maxFileAge", "1000000d")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The input table ``name`` as a stream of its files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = file_stream(spark, SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but takes a pattern that matches it.

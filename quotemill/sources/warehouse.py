@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -9,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import FEEDS, RATE_FEEDS
 from quotemill.session import in_parallel
+from quotemill.sources.filesystem import qualified
+from quotemill.sources.raw import RawTable
 from quotemill.sources.scratch import scratch_folder
 from quotemill.sources.stored import Table
-from quotemill.sources.tables import RAW_SCHEMA, SCHEMAS
+from quotemill.sources.tables import SCHEMAS
 
 WAREHOUSE_SETTING = "spark.quotemill.warehouse"
 
 # The versions of the raw tables when ``import_raw`` has made their first write.
 IMPORTED = dict.fromkeys(FEEDS, 1)
 
+_SEEN_FILES = "folder string, file_name string, file_bytes long, modified_ns long, refusal string"
 _BAR_END = "struct<fecha_utc:timestamp, ingested_at:timestamp, venta:decimal(12,4)>"
 
 # The tables that streams keep can be read, as empty, before their first batch has arrived.
@@ -94,7 +98,7 @@ class Warehouse:
         self.failed_loads = table("logs/failed_loads")
         self.run_log = table("logs/runs")
 
-        self.raw = {feed: table(f"raw/{feed}", schema=RAW_SCHEMA) for feed in FEEDS}
+        self.raw = {feed: RawTable(spark, f"{root}/raw/{feed}") for feed in FEEDS}
 
         self.merged = merge_state("marts")
         self.merged_versions = table("marts/merged_versions")
@@ -102,11 +106,14 @@ class Warehouse:
         self.daily_spreads = table("marts/daily_spreads", "market_id", "fecha", time="fecha")
         self.replayed_spreads = table("marts/replayed_spreads")
         self.catalog = table("marts/catalog")
+        self.recovered_values = table("marts/recovered_values")
         self.value_versions = table("marts/value_versions")
 
         self.critical_report = table("quality/critical_report")
+        self.partial_report = table("quality/partial_report")
         self.anomaly_report = table("quality/anomaly_report")
         self.spread_anomalies = table("quality/spread_anomalies")
+        self.file_audit = table("quality/file_audit")
         self.malformed_files = table("quarantine/malformed_files")
         self.rejected_values = table("quarantine/rejected_values")
         self.rejected_quotes = table("quarantine/rejected_quotes")
@@ -119,10 +126,11 @@ class Warehouse:
         self.latest_quotes = live("latest_quotes", *quote_type, "fecha_local", time="fecha_local")
         self.live_merged = merge_state("live")
         self.live_spreads = live("spreads", "market_id", "fecha", time="fecha")
-        self.feed_sessions = live("feed_sessions", "feed", "market_id", "session_start")
+        session = ("feed", "market_id", "session_start")
+        self.feed_sessions = live("feed_sessions", *session, time="session_start")
         self.ticks = live("ticks", time="fecha_utc")
         self.bars = live("bars", *quote_type, "window_start", time="window_start")
-        self.check_counts = live("check_counts", "window_start")
+        self.check_counts = live("check_counts", "window_start", time="window_start")
         self.failing_quotes = live("failing_quotes")
         self.spread_alerts = live("spread_alerts")
         self.spread_history = table("live/spread_history", "market_id")
@@ -154,6 +162,11 @@ class Warehouse:
         """The documents of each feed in ``versions`` that were loaded after that version."""
         return {feed: self.raw[feed].appended_after(version) for feed, version in versions.items()}
 
+    def seen_files(self, landing_zone: str, feed: str) -> Table:
+        """A feed's files as the last load from ``landing_zone`` saw them, and its verdicts."""
+        zone = hashlib.sha256(qualified(self.spark, landing_zone).encode()).hexdigest()[:16]
+        return Table(self.spark, self.progress_folder(f"zone-{zone}/{feed}"), schema=_SEEN_FILES)
+
     def progress_folder(self, stream: str) -> str:
         """Where the stream of that name saves how far it has read."""
         return f"{self.root}/progress/{stream}"

@@ -7,12 +7,13 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from quotemill.operators.ordering import BLOCK_ROWS_SETTING
 from quotemill.operators.partitioning import BROADCAST_ROWS_SETTING
 from quotemill.session import session_builder
 from quotemill.sources.warehouse import WAREHOUSE_SETTING, Warehouse
+from tests.helpers import physical_plan
 from tests.rough_data import write_rough_tables
 
 
@@ -39,6 +40,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -70,6 +73,19 @@ def lasting_warehouse(spark: SparkSession, warehouse: Warehouse) -> Iterator[War
     spark.conf.unset(WAREHOUSE_SETTING)
 
 
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The plan of each frame that is written as Parquet during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the routes meant for oversized keys and dimensions."""

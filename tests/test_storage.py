@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
-from quotemill.sources import stored
+from quotemill.jobs.load import load_offers
+from quotemill.sources.raw import documents_named
 from quotemill.sources.scratch import SHARED_FOLDER_SETTING, Scratch
 from quotemill.sources.stored import Table
-from tests.helpers import frame, rows
+from quotemill.sources.tables import SCHEMAS
+from tests.helpers import frame, physical_plan, raw_table, rows
 
 SCHEMA = "key int, x string"
 
@@ -20,7 +24,7 @@ def test_a_write_without_its_marker_does_not_count(spark, tmp_path):
     table.append(frame(spark, SCHEMA, [(1, "kept")]))
     unfinished = frame(spark, SCHEMA, [(2, "lost")]).write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "00000002-append-0123abcd"))
+    unfinished.parquet(str(tmp_path / "write=00000002-append-0123abcd"))
     table.append(frame(spark, SCHEMA, [(3, "added")]))
     assert rows(table.read()) == [(1, "kept"), (3, "added")]
     assert rows(table.appended_after(1)) == [(3, "added")]
@@ -35,8 +39,7 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
     assert rows(spark.read.parquet(*table.superseded_folders())) == [(1, "old")]
 
 
-def test_upserts_apply_in_order_and_are_folded_in_time(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_UPSERTS", 3)
+def test_upserts_apply_in_order(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["key"])
 
     def upsert(batch_id, *records):
@@ -49,14 +52,65 @@ def test_upserts_apply_in_order_and_are_folded_in_time(spark, tmp_path, monkeypa
     assert rows(table.read()) == [(1, "e"), (2, "c")]
     wanted = frame(spark, "key int", [(1,), (3,), (9,)])
     assert rows(table.read_matching(wanted, ["key"])) == [(1, "e")]
-    assert table.superseded_folders() == []
 
     upsert(3, (2, None, False))
-    assert len(table.superseded_folders()) == 4
+    assert len(table.superseded_folders()) == 3
     assert rows(spark.read.parquet(table.plain_folder())) == [(1, "e"), (2, None)]
     assert table.last_batch_id() == 3
 
 
+def test_an_upsert_writes_only_its_own_months(spark, tmp_path):
+    table = Table(spark, str(tmp_path), key=["day"], time="day")
+
+    def upsert(*records):
+        before = set(tmp_path.rglob("*.parquet"))
+        table.upsert(frame(spark, "day date, x int, gone boolean", records), deleted="gone")
+        return {path.parent.name for path in set(tmp_path.rglob("*.parquet")) ^ before}
+
+    days = ["2026-01-31", "2026-02-01", "2026-02-28", "2026-03-01"]
+    upsert(*((day, 0, False) for day in days))
+    for number in range(1, 4):
+        assert upsert(("2026-02-01", number, False)) == {"month=2026-02-01"}
+    assert upsert(("2026-03-01", None, True), ("2026-04-09", 9, False)) == {"month=2026-04-01"}
+
+    current = Table(spark, str(tmp_path), key=["day"], time="day").read()
+    assert rows(current) == [*zip(days, (0, 3, 0)), ("2026-04-09", 9)]
+    assert "Join" not in physical_plan(current)
+    assert len(table.superseded_folders()) == 2
+
+
+def test_raw_documents_are_found_without_opening_other_months(spark, warehouse):
+    table = warehouse.raw["series"]
+    old, late, new = (f"a_2026{day}_120000.json" for day in ("0105", "0205", "0605"))
+    table.append(raw_table(spark, (1, old, "2026-01-05", "1"), (1, late, "2026-06-05", "2")))
+    table.append(raw_table(spark, (1, new, "2026-06-06", "3"), (1, "x.json", "2026-06-07", "4")))
+    for january in Path(table.path).glob("*/loaded=2026-01-01/*/*.parquet"):
+        january.write_text("spoiled for the test, so that opening it fails")
+
+    june = table.loaded_between(*(datetime(2026, 6, day, tzinfo=UTC) for day in (5, 7)))
+    assert rows(june, "source_file") == [(late,), (new,)]
+    wanted = [("series", 1, name) for name in (late, late, "x.json", "unknown.json")]
+    names = frame(spark, "feed string, market_id bigint, source_file string", wanted)
+    assert rows(documents_named(warehouse.raw, names), "raw_payload") == [("2",), ("4",)]
+
+
+def test_a_load_prunes_the_stored_names_and_scans_no_old_ids(spark, warehouse, written_plans):
+    table = warehouse.raw["series"]
+
+    def load(*days):
+        names = (f"a_2026{day}_120000.json" for day in days)
+        files = [(n, 1, "series", name, "2026-06-09", "{}") for n, name in enumerate(names)]
+        return load_offers(warehouse, frame(spark, SCHEMAS["landing_files"], files))
+
+    ids = [rows(load(day).added, "id") for day in ("0105", "0205")]
+    for january in Path(table.path).glob("*/*/stamped=2026-01-01/*.parquet"):
+        january.write_text("spoiled for the test, so that opening it fails")
+    result = load("0205", "0605")
+    assert result.counts == {("series", "inserted"): 1, ("series", "skipped"): 1}
+    assert ids[0] < ids[1] < rows(result.added, "id")
+    assert any(re.search(r"PartitionFilters: \[stamped", plan) for plan in written_plans)
+
+
 def test_a_table_takes_only_its_own_kind_of_change(spark, tmp_path):
     records = frame(spark, SCHEMA, [(1, "a")])
     with pytest.raises(ValueError, match="use upsert"):

@@ -16,6 +16,7 @@ from quotemill.streaming import batches, documents, quotes
 from tests.helpers import arrow_table, assert_same_table, official, parallel, rows, run_sql
 
 BATCHES = 3
+THIRTY_DAYS = 30 * 24 * 60 * 60
 IN_ORDER = ["stream_load_files", "stream_new_ticks", "stream_spread_alerts"]
 IN_ANY_ORDER = [
     "stream_latest_quotes",
@@ -74,6 +75,23 @@ def test_resuming_neither_loses_nor_doubles_input(spark, rough_dir, tmp_path, mo
     assert_same_table(result.toArrow(), run_sql(getattr(streams_sql, name.upper()), rough_dir))
 
 
+@pytest.mark.usefixtures("lasting_warehouse")
+@pytest.mark.parametrize("name", IN_ORDER + IN_ANY_ORDER)
+def test_a_file_thirty_days_older_than_the_last_batch_is_read(spark, rough_dir, tmp_path, name):
+    data_dir = cut_into_batches(rough_dir, tmp_path / "input", name in IN_ORDER)
+    query, hidden = getattr(streams, name), []
+    for table in Path(data_dir).iterdir():
+        *early, late = sorted(table.iterdir())
+        hidden.append((late.rename(table / "_not_yet"), late))
+        for path in early:
+            os.utime(path, (THIRTY_DAYS + BATCHES,) * 2)
+    query(spark, data_dir)
+    for path, arrived in hidden:
+        path.rename(arrived)
+    result = query(spark, data_dir)
+    assert_same_table(result.toArrow(), run_sql(getattr(streams_sql, name.upper()), rough_dir))
+
+
 def test_losing_the_saved_progress_counts_nothing_twice(
     spark, rough_dir, lasting_warehouse, tmp_path, monkeypatch
 ):
