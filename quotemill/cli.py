@@ -8,18 +8,17 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.feeds import FEEDS, RATE_FEEDS
-from quotemill.jobs import land, load, marts, merge, quality, views
-from quotemill.jobs.refresh import refresh
+from quotemill.jobs import folders, land, marts, merge, quality, views
+from quotemill.jobs.refresh import RunReport, bootstrap, refresh
 from quotemill.plans import staging
 from quotemill.plans.quality import markets_with_documents
 from quotemill.queries.listing import Query, all_queries
 from quotemill.session import session_builder
-from quotemill.sources.landing import read_landing_zone, stream_landing_zone
 from quotemill.sources.tables import SCHEMAS, for_parsing
 from quotemill.sources.warehouse import WAREHOUSE_SETTING, Warehouse
 from quotemill.streaming import documents, quotes
@@ -59,30 +58,40 @@ def _land(spark: SparkSession, options: argparse.Namespace) -> None:
     land.land_pulls(Warehouse(spark, options.warehouse), pulls, options.landing_zone)
 
 
+def _bootstrap(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Fill a warehouse from feed responses alone: land, load, build both marts and check them."""
+    warehouse = Warehouse(spark, options.warehouse)
+    pulls = spark.read.schema(SCHEMAS["feed_pulls"]).parquet(options.pulls)
+    return _status(bootstrap(warehouse, pulls, options.landing_zone, options.as_of, options.now))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the files of one feed into its raw table, each name once."""
     warehouse = Warehouse(spark, options.warehouse)
     if options.market is None:
-        offers = read_landing_zone(spark, options.folder, [options.feed], options.now)
-        load.load_feed(warehouse, options.feed, offers)
+        folders.load_zone(warehouse, options.folder, [options.feed], options.now)
     else:
-        load.load_folder(warehouse, options.feed, options.folder, options.market, options.now)
+        folders.load_folder(warehouse, options.feed, options.folder, options.market, options.now)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load all feeds, rebuild both marts, run the critical checks and flag anomalies."""
     warehouse = Warehouse(spark, options.warehouse)
-    report = refresh(
-        warehouse,
-        lambda feeds: read_landing_zone(spark, options.landing_zone, feeds, options.now),
-        options.as_of,
-        options.now,
-        strict=options.strict,
-    )
+    load = partial(folders.load_zone, warehouse, options.landing_zone, now=options.now)
+    return _status(refresh(warehouse, load, options.as_of, options.now, strict=options.strict))
+
+
+def _status(report: RunReport) -> int:
     quality.enforce(report.findings)
     return FEED_DOWN if report.failed_feeds else OK
 
 
+def _rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild both marts in full, without loading or checking, and show what that changed."""
+    changes = marts.rebuild_marts(Warehouse(spark, options.warehouse), options.as_of, options.now)
+    _deliver(changes, options.output)
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring both marts up to date from the documents loaded since the last merge."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -97,12 +106,13 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> None:
     markets = markets_with_documents(raw)
     if options.only == "anomalies":
         report = quality.run_anomaly_check(warehouse, markets)
-    else:
-        if options.loaded_since is not None:
-            is_new = F.col("ingested_at") >= options.loaded_since
-            raw = {feed: loaded.where(is_new) for feed, loaded in raw.items()}
+    elif options.loaded_since is None:
         run = quality.run_critical_checks if options.only else quality.run_all_checks
         report = run(warehouse, staging.stage_rates(for_parsing(raw)), markets)
+    else:
+        if options.only is None:
+            quality.findings(quality.run_anomaly_check(warehouse, markets))
+        report = quality.check_loaded_since(warehouse, options.loaded_since, markets)
     quality.enforce(quality.findings(report))
 
 
@@ -119,16 +129,22 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     views.publish_marts(Warehouse(spark, options.warehouse), options.database)
 
 
+def _views(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish the three staging models as catalog views that follow the raw tables."""
+    views.publish_staging_views(Warehouse(spark, options.warehouse), options.namespace)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the landing zone or the raw tables, and keep one live table current."""
     warehouse, every = Warehouse(spark, options.warehouse), options.every
     raw = {feed: warehouse.raw[feed].stream() for feed in RATE_FEEDS}
     match options.name:
+        case "files" if options.landing_zone is None:
+            raise SystemExit("the stream of files needs --landing-zone")
+        case "files" if every is None:
+            folders.load_zone(warehouse, options.landing_zone)
         case "files":
-            if options.landing_zone is None:
-                raise SystemExit("the stream of files needs --landing-zone")
-            files = stream_landing_zone(spark, options.landing_zone)
-            finish(documents.load_files(warehouse, files, every))
+            finish(documents.watch_landing_zone(warehouse, options.landing_zone, every))
         case "latest-quotes":
             finish(documents.keep_latest_quotes(warehouse, raw["parallel"], every))
         case "daily-spreads":
@@ -190,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_land, "warehouse", "pulls", "landing_zone")
+    command(_bootstrap, "warehouse", "pulls", "landing_zone", dated=True)
 
     loading = command(_load, "warehouse")
     loading.add_argument("feed", choices=FEEDS)
@@ -206,6 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_merge, "warehouse", dated=True)
     command(_replay, "warehouse", dated=True).add_argument("cutoff", type=_instant)
     command(_publish, "warehouse", "database")
+    command(_views, "warehouse").add_argument("--namespace", default="staging")
 
     streaming = command(_stream, "warehouse")
     streaming.add_argument("name", choices=_STREAMS)
@@ -219,7 +237,8 @@ def _parser() -> argparse.ArgumentParser:
     querying.add_argument("--set", action="append", default=[], metavar="PARAMETER=VALUE")
     querying.add_argument("--warehouse", help="where to keep the tables that the query writes")
 
-    for asking in (querying, command(_sql, "warehouse", "statement")):
+    rebuilding = command(_rebuild, "warehouse", dated=True)
+    for asking in (querying, rebuilding, command(_sql, "warehouse", "statement")):
         asking.add_argument("--output", help="a new folder for the whole result as Parquet")
     return parser
 

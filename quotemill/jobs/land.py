@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quotemill.plans import ingest
 from quotemill.session import together
 from quotemill.sources.landing import write_documents
+from quotemill.sources.scratch import Scratch
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -18,17 +19,16 @@ def land_pulls(warehouse: Warehouse, pulls: DataFrame, landing_zone: str) -> Dat
     """Write a file for each successful pull and return the list of files.
 
     The pulls that did not land are kept in ``failed_pulls`` and counted in the log. Names and
-    contents follow from the pulls alone, so running again leaves the same files.
+    contents follow from the pulls alone, so running again leaves the same files. Each body is
+    validated once and shuffled once.
     """
-
-    def land() -> DataFrame:
-        files = write_documents(ingest.snapshots(pulls), landing_zone)
-        return warehouse.landed_pulls.replace(files)
-
-    def report_failures() -> None:
-        failed = warehouse.failed_pulls.replace(ingest.failed_pulls(pulls))
-        for reason, count in sorted(failed.groupBy("reason").count().collect()):
-            logger.warning("%d pulls did not land: %s", count, reason)
-
-    landed, _ = together(warehouse.spark, land, report_failures)
+    with Scratch(warehouse.spark) as scratch:
+        settled = scratch.keep("pulls", write_documents(ingest.settled_pulls(pulls), landing_zone))
+        landed, failed = together(
+            warehouse.spark,
+            lambda: warehouse.landed_pulls.replace(ingest.landed_files(settled)),
+            lambda: warehouse.failed_pulls.replace(ingest.failed_pulls(settled)),
+        )
+    for reason, count in sorted(failed.groupBy("reason").count().collect()):
+        logger.warning("%d pulls did not land: %s", count, reason)
     return landed

@@ -7,10 +7,9 @@ be started again with the same or more files, and neither loses nor doubles a do
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +19,10 @@ from quotemill.operators.changes import union_labelled
 from quotemill.operators.partitioning import use_all_cores
 from quotemill.plans import ingest
 from quotemill.session import in_parallel, together
-from quotemill.sources.landing import read_feed_folder
+from quotemill.sources.raw import documents_named
 from quotemill.sources.scratch import Scratch
+from quotemill.sources.stored import empty_frame
+from quotemill.sources.tables import RAW_SCHEMA
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -31,18 +32,19 @@ StatusCounts = dict[tuple[str, str], int]
 
 @dataclass(frozen=True)
 class LoadResult:
-    """The documents ``added``, as stored and with their feed, and the offers by feed and status."""
+    """The documents ``added``, with their feed, and the offers' logged ``outcomes`` and counts."""
 
     added: DataFrame
+    outcomes: DataFrame
     counts: StatusCounts
 
 
 @dataclass(frozen=True)
 class Load:
-    """A load whose ``outcomes`` are settled, against the raw tables as they were ``stored``."""
+    """A load of some ``feeds`` whose ``outcomes`` are settled."""
 
     warehouse: Warehouse
-    stored: Mapping[str, DataFrame]
+    feeds: Sequence[str]
     offers: DataFrame
     outcomes: DataFrame
     counts: StatusCounts
@@ -53,16 +55,16 @@ class Load:
 
         def append(feed: str) -> DataFrame:
             if (feed, ingest.INSERTED) not in self.counts:
-                return self.stored[feed].limit(0)
-            new = ingest.as_raw_documents(inserted.where(F.col("feed") == feed), self.stored[feed])
-            return self.warehouse.raw[feed].append(new)
+                return empty_frame(self.warehouse.spark, RAW_SCHEMA)
+            table, own = self.warehouse.raw[feed], inserted.where(F.col("feed") == feed)
+            return table.append(ingest.as_raw_documents(own, table.greatest_id()))
 
-        return union_labelled(in_parallel(self.warehouse.spark, append, self.stored), "feed")
+        return union_labelled(in_parallel(self.warehouse.spark, append, self.feeds), "feed")
 
-    def record(self) -> None:
-        """Write the load log, and set the malformed files aside."""
+    def record(self) -> DataFrame:
+        """Set the malformed files aside, write the load log, and return the outcomes as logged."""
         log = self.warehouse.load_log
-        together(self.warehouse.spark, lambda: log.append(self.outcomes), self._set_aside)
+        return together(log.spark, lambda: log.append(self.outcomes), self._set_aside)[0]
 
     def _set_aside(self) -> None:
         if all(status != ingest.MALFORMED for _, status in self.counts):
@@ -77,43 +79,57 @@ class Load:
 
 @contextmanager
 def begin_load(
-    warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS
+    warehouse: Warehouse,
+    offers: DataFrame,
+    feeds: Sequence[str] = FEEDS,
+    settled: DataFrame | None = None,
 ) -> Iterator[Load]:
     """Settle and report what becomes of each offer, but store none of them yet.
 
-    Offers of the other feeds are left for their own load.
+    Offers of other feeds are left for their own load, or for one of all feeds. ``settled`` are
+    further offers that need no text, as their ``refusal`` is known.
     """
-    for feed in feeds:
-        warehouse.raw[require_feed(feed)].adopt_stopped_append()
-    stored = {feed: warehouse.raw[feed].read() for feed in feeds}
-    offers = offers.where(~F.col("feed").isin([feed for feed in FEEDS if feed not in feeds]))
+    tables = {feed: warehouse.raw[require_feed(feed)] for feed in feeds}
+    for table in tables.values():
+        table.adopt_stopped_append()
+    if len(tables) < len(FEEDS):
+        offers = offers.where(F.col("feed").isin(*feeds))
+    screened = ingest.screen_offers(use_all_cores(offers, "offer_id"))
+    if settled is not None:
+        screened = screened.union(settled.select(screened.columns))
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.keep("screened", ingest.screen_offers(use_all_cores(offers, "offer_id")))
-        outcomes = scratch.keep("outcomes", ingest.load_outcomes(screened, stored))
-        yield Load(warehouse, stored, offers, outcomes, report_outcomes(outcomes))
+        screened = scratch.keep("screened", screened)
+        taken = documents_named(tables, ingest.loadable_names(screened))
+        outcomes = scratch.keep("outcomes", ingest.load_outcomes(screened, taken))
+        yield Load(warehouse, feeds, offers, outcomes, report_outcomes(outcomes))
 
 
 def load_offers(
-    warehouse: Warehouse, offers: DataFrame, feeds: Sequence[str] = FEEDS
+    warehouse: Warehouse,
+    offers: DataFrame,
+    feeds: Sequence[str] = FEEDS,
+    settled: DataFrame | None = None,
 ) -> LoadResult:
     """Load the offered files of ``feeds``. Malformed ones are set aside and the load goes on."""
-    with begin_load(warehouse, offers, feeds) as load:
-        added = load.store()
-        load.record()
-    return LoadResult(added, load.counts)
+    with begin_load(warehouse, offers, feeds, settled) as load:
+        return LoadResult(load.store(), load.record(), load.counts)
 
 
 def load_feed(warehouse: Warehouse, feed: str, offers: DataFrame) -> LoadResult:
     """Load the offered files of one feed. An unknown name raises ``ValueError``."""
-    return load_offers(warehouse, offers.where(F.col("feed") == require_feed(feed)), [feed])
+    return load_offers(warehouse, offers, [feed])
 
 
-def load_folder(
-    warehouse: Warehouse, feed: str, folder: str, market_id: int, now: datetime | None = None
-) -> LoadResult:
-    """Load each JSON file in ``folder`` as one document. No files is a warning, not a failure."""
-    offers = read_feed_folder(warehouse.spark, folder, feed, market_id, now or datetime.now(UTC))
-    return load_feed(warehouse, feed, offers)
+def audit_offers(warehouse: Warehouse, offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare ``offers`` with the ``stored`` documents of their names, and write the verdicts.
+
+    Changed and unreadable files are counted in the log. No document is touched.
+    """
+    audit = warehouse.file_audit.replace(ingest.compared_with_stored(offers, stored))
+    faulty = audit.where(F.col("verdict").isin(ingest.CHANGED, ingest.UNREADABLE))
+    for feed, verdict, count in sorted(faulty.groupBy("feed", "verdict").count().collect()):
+        logger.warning("feed %s: %d files are %s since they were loaded", feed, count, verdict)
+    return audit
 
 
 def report_outcomes(outcomes: DataFrame) -> StatusCounts:

@@ -8,9 +8,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.changes import union_labelled
 from quotemill.plans import marts
 from quotemill.plans.staging import stage_rates
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import Scratch
+from quotemill.sources.tables import for_parsing
 from quotemill.sources.warehouse import Warehouse
 
 
@@ -30,6 +32,26 @@ def rebuild_daily_spreads(
     return warehouse.daily_spreads.replace(stamped)
 
 
+def rebuild_marts(warehouse: Warehouse, as_of: date, calculated_at: datetime) -> DataFrame:
+    """Replace both marts from the stored documents, and tell per market what that changed.
+
+    No file is loaded and no check is run. A mart that was not there counts as empty.
+    """
+    tables = {
+        "daily_rates_mart": warehouse.daily_rates,
+        "daily_spreads_mart": warehouse.daily_spreads,
+    }
+    before = {name: table.read() for name, table in tables.items() if table.exists()}
+    rebuild_daily_rates(warehouse, stage_rates(for_parsing(warehouse.rate_documents())), as_of)
+    rebuild_daily_spreads(warehouse, calculated_at)
+
+    reports = {}
+    for name, table in tables.items():
+        after = table.read().drop("calculated_at")
+        reports[name] = marts.changes_by_market(before.get(name, after.limit(0)), after)
+    return union_labelled(reports, "mart")
+
+
 def replay_spreads(
     warehouse: Warehouse, raw: Mapping[str, DataFrame], cutoff: datetime, as_of: date
 ) -> DataFrame:
@@ -38,5 +60,6 @@ def replay_spreads(
     Both states come from one pass over the documents.
     """
     last_day = (cutoff.astimezone(UTC) - timedelta.resolution).date()
-    divided = materialize(marts.observations_around(stage_rates(raw), cutoff))
-    return warehouse.replayed_spreads.replace(marts.replayed_spreads(divided, last_day, as_of))
+    with Scratch(warehouse.spark) as scratch:
+        divided = scratch.keep("divided", marts.observations_around(stage_rates(raw), cutoff))
+        return warehouse.replayed_spreads.replace(marts.replayed_spreads(divided, last_day, as_of))

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.feeds import RATE_FEEDS
 from quotemill.operators.checks import ERROR, PASS, failing_rows, run_checks
 from quotemill.plans import marts, quality
+from quotemill.plans.staging import stage_rates
+from quotemill.sources.tables import for_parsing
 from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -41,11 +45,18 @@ def run_critical_checks(
     warehouse: Warehouse, staged: Mapping[str, DataFrame], markets: DataFrame
 ) -> DataFrame:
     """Write and return the report of all checks but the one for anomalies, on the stored marts."""
-    suites = [
-        *quality.staging_suites(staged),
-        *quality.mart_suites(warehouse.daily_rates.read(), warehouse.daily_spreads.read()),
-    ]
-    return warehouse.critical_report.replace(run_checks(suites, markets))
+    return warehouse.critical_report.replace(_critical_report(warehouse, staged, markets))
+
+
+def check_loaded_since(warehouse: Warehouse, since: datetime, markets: DataFrame) -> DataFrame:
+    """Run the critical checks on the stored marts and on only the documents loaded from then on.
+
+    That says nothing about older documents, so the full report stays as it is. This one goes to
+    ``partial_report``, with its scope in ``loaded_since``.
+    """
+    raw = {feed: warehouse.raw[feed].loaded_between(since) for feed in RATE_FEEDS}
+    report = _critical_report(warehouse, stage_rates(for_parsing(raw)), markets)
+    return warehouse.partial_report.replace(report.withColumn("loaded_since", F.lit(since)))
 
 
 def run_anomaly_check(warehouse: Warehouse, markets: DataFrame) -> DataFrame:
@@ -106,3 +117,13 @@ def quarantine_null_quotes(warehouse: Warehouse, quotes: DataFrame) -> dict[str,
     for column, count in failures.items():
         logger.log(logging.WARNING if count else logging.INFO, "%d quotes lack %s", count, column)
     return failures
+
+
+def _critical_report(
+    warehouse: Warehouse, staged: Mapping[str, DataFrame], markets: DataFrame
+) -> DataFrame:
+    suites = [
+        *quality.staging_suites(staged),
+        *quality.mart_suites(warehouse.daily_rates.read(), warehouse.daily_spreads.read()),
+    ]
+    return run_checks(suites, markets)

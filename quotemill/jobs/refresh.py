@@ -10,12 +10,14 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quotemill.feeds import FEEDS
 from quotemill.jobs import quality
-from quotemill.jobs.load import load_feed, load_offers
+from quotemill.jobs.folders import load_zone
+from quotemill.jobs.land import land_pulls
 from quotemill.jobs.marts import rebuild_daily_rates, rebuild_daily_spreads
 from quotemill.operators.checks import ERROR
 from quotemill.plans.quality import markets_with_documents, used_or_failing
@@ -28,8 +30,8 @@ from quotemill.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Gives the offered files of some feeds, or raises if those of one cannot be reached.
-OfferSource = Callable[[Sequence[str]], DataFrame]
+# Loads the files of some feeds, or raises if those of one cannot be reached.
+Loader = Callable[[Sequence[str]], object]
 
 
 @dataclass(frozen=True)
@@ -52,17 +54,17 @@ class RunReport:
 
 def refresh(
     warehouse: Warehouse,
-    offers_of: OfferSource,
+    load: Loader,
     as_of: date,
     calculated_at: datetime,
     *,
     strict: bool = False,
 ) -> RunReport:
-    """Run every step on the files that ``offers_of`` gives.
+    """Run every step, beginning with ``load``.
 
     Failed checks remove no rows and skip no step; they make the report ``failed``.
     """
-    failed_feeds = load_every_feed(warehouse, offers_of)
+    failed_feeds = load_every_feed(warehouse, load)
     raw = warehouse.rate_documents()
     checks = rebuild_and_check(warehouse, raw, as_of, calculated_at, strict=strict)
     report = RunReport(failed_feeds, quality.findings(checks))
@@ -73,7 +75,19 @@ def refresh(
     return report
 
 
-def load_every_feed(warehouse: Warehouse, offers_of: OfferSource) -> dict[str, Exception]:
+def bootstrap(
+    warehouse: Warehouse, pulls: DataFrame, landing_zone: str, as_of: date, now: datetime
+) -> RunReport:
+    """Fill a warehouse from feed responses alone: land them, and refresh from those files.
+
+    All four raw tables exist afterwards. Running it again adds no document.
+    """
+    land_pulls(warehouse, pulls, landing_zone)
+    in_parallel(warehouse.spark, lambda feed: warehouse.raw[feed].create(), FEEDS)
+    return refresh(warehouse, partial(load_zone, warehouse, landing_zone, now=now), as_of, now)
+
+
+def load_every_feed(warehouse: Warehouse, load: Loader) -> dict[str, Exception]:
     """Load all feeds and return those that failed; their files stay for the next run.
 
     They are loaded in one pass. Only if that fails is each tried by itself, so that a broken feed
@@ -82,14 +96,14 @@ def load_every_feed(warehouse: Warehouse, offers_of: OfferSource) -> dict[str, E
 
     def load_alone(feed: str) -> Exception | None:
         try:
-            load_feed(warehouse, feed, offers_of([feed]))
+            load([feed])
         except Exception as error:
             logger.error("feed %s was not loaded: %s", feed, error)
             return error
         return None
 
     try:
-        load_offers(warehouse, offers_of(FEEDS))
+        load(FEEDS)
         return {}
     except Exception as error:
         logger.warning("loading the feeds one by one, as their joint load failed: %s", error)

@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.feeds import RATE_FEEDS
 from quotemill.plans import staging
+from quotemill.sources.filesystem import qualified
 from quotemill.sources.stored import Table
 from quotemill.sources.warehouse import Warehouse
 
 
-def publish_staging_views(warehouse: Warehouse, *, strict: bool = False) -> None:
-    """Offer ``stage_official``, ``stage_parallel`` and ``stage_series`` as temporary views.
+def publish_staging_views(
+    warehouse: Warehouse, namespace: str | None = "staging", *, strict: bool = False
+) -> None:
+    """Offer ``stage_official``, ``stage_parallel`` and ``stage_series`` in a catalog ``namespace``.
 
-    They hold no data, and show each document as soon as this warehouse has loaded it.
+    The views are plain SQL over the raw tables' folders. They hold no rows, any session of the
+    catalog can query them, and they show what any writer appends. Without a namespace they are
+    temporary views of this session.
     """
-    for feed, model in staging.MODELS.items():
-        warehouse.raw[feed].follow(f"stage_{feed}", partial(model, strict=strict))
+    if namespace is not None:
+        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
+    for feed in RATE_FEEDS:
+        warehouse.raw[feed].create()
+        staging_view(warehouse.spark, feed, warehouse.raw[feed].path, namespace, strict=strict)
+
+
+def staging_view(
+    spark: SparkSession, feed: str, path: str, namespace: str | None = None, *, strict: bool = False
+) -> None:
+    """Define ``stage_<feed>`` over the raw documents that lie at ``path`` whenever it is read."""
+    name = f"stage_{feed}"
+    view = f"TEMPORARY VIEW {name}" if namespace is None else f"VIEW {_quoted(namespace)}.{name}"
+    query = staging.model_sql(feed, _files(spark, path), strict=strict)
+    spark.sql(f"CREATE OR REPLACE {view} AS {query}")
 
 
 def open_for_sql(warehouse: Warehouse) -> None:
     """Offer the staging views, ``raw_<feed>`` and every other written table as temporary views."""
-    publish_staging_views(warehouse)
+    publish_staging_views(warehouse, namespace=None)
     for feed, table in warehouse.raw.items():
         table.read().createOrReplaceTempView(f"raw_{feed}")
     for name, table in vars(warehouse).items():
@@ -38,9 +57,19 @@ def publish_marts(warehouse: Warehouse, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     tables = {"daily_rates": warehouse.daily_rates, "daily_spreads": warehouse.daily_spreads}
     for name, table in tables.items():
-        files = f"parquet.{_quoted(table.plain_folder())}"
+        files = _files(spark, table.plain_folder())
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM {files}")
 
 
+def staging_totals(spark: SparkSession, namespace: str = "staging") -> DataFrame:
+    """What the published views show now, per ``model`` and market: rows, days and sum of values."""
+    views = {feed: spark.table(f"{_quoted(namespace)}.stage_{feed}") for feed in RATE_FEEDS}
+    return staging.totals(views)
+
+
+def _files(spark: SparkSession, path: str) -> str:
+    return f"parquet.{_quoted(qualified(spark, path))}"
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from quotemill.feeds import FEEDS, FILE_STEMS
 from quotemill.functions.clock import utc_day, utc_stamp
 from quotemill.functions.documents import digest, is_json
-from quotemill.functions.readers import read_file_stamp
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.latest import latest_by
 from quotemill.operators.ordering import Ordering, following, last_known
-from quotemill.operators.recent import rows_at
+from quotemill.operators.shapes import leaf_differences
 
 INSERTED, SKIPPED, MALFORMED, IGNORED = "inserted", "skipped", "error", "ignored"
+IDENTICAL, EQUIVALENT, CHANGED, UNREADABLE = "identical", "equivalent", "changed", "unreadable"
+OFFER_COLUMNS = ["offer_id", "market_id", "feed", "file_name", "offered_at", "file_bytes"]
 FILE_KEY = ["feed", "market_id", "file_name"]
 TEXT_KEY = [*FILE_KEY, "digest"]
 
@@ -30,7 +31,7 @@ def pull_failure() -> Column:
         F.when(~F.col("feed").isin(*FEEDS), "unknown_feed")
         .when(F.col("http_status").isNull(), "no_answer")
         .when(F.col("http_status") >= 400, "http_error")
-        .when(~is_json(F.col("body")), "malformed_body")
+        .when(~F.expr(is_json("body")), "malformed_body")
     )
 
 
@@ -39,11 +40,6 @@ def judged_pulls(pulls: DataFrame) -> DataFrame:
     return pulls.withColumn("reason", pull_failure()).drop("body")
 
 
-def failed_pulls(pulls: DataFrame) -> DataFrame:
-    """The pulls that do not land, each with the ``reason``."""
-    return judged_pulls(pulls).where(F.col("reason").isNotNull())
-
-
 def outages(judged: DataFrame) -> DataFrame:
     """One row per run of failed pulls of a feed, and when it ``recovered_at``, if it has.
 
@@ -67,46 +63,98 @@ def outages(judged: DataFrame) -> DataFrame:
     ).drop("last_success")
 
 
-def snapshots(pulls: DataFrame) -> DataFrame:
-    """One row per file to land, with its ``body``.
+def settled_pulls(pulls: DataFrame) -> DataFrame:
+    """One row per file to land, with its ``body``, and one per failed pull, with its ``reason``.
 
     Names are stamped to the second, so of several pulls within one second the last one stays and
     the others count as ``overwritten``.
     """
     stems = F.map_from_arrays(F.lit(list(FILE_STEMS)), F.lit(list(FILE_STEMS.values())))
     name = F.format_string("%s_%s.json", stems[F.col("feed")], utc_stamp(F.col("fetched_at")))
-    landing = pulls.where(pull_failure().isNull()).withColumn("file_name", name)
-    winners = latest_by(landing, FILE_KEY, ["fetched_at", "pull_id"], overwritten=F.count("*") - 1)
+    lands = F.col("reason").isNull()
+    judged = pulls.withColumn("reason", pull_failure()).withColumns(
+        {
+            "file_name": F.when(lands, name),
+            "body": F.when(lands, F.col("body")),
+            "failure": F.when(~lands, F.col("pull_id")),
+        }
+    )
+    key, order = [*FILE_KEY, "failure"], ["fetched_at", "pull_id"]
+    return latest_by(judged, key, order, overwritten=F.count("*") - 1).drop("failure")
+
+
+def landed_files(settled: DataFrame) -> DataFrame:
+    """The files among ``settled_pulls``."""
     day = utc_day(F.col("fetched_at")).alias("snapshot_date")
-    return winners.select("market_id", "feed", "file_name", "pull_id", day, "overwritten", "body")
+    landed = settled.where(F.col("reason").isNull())
+    return landed.select("market_id", "feed", "file_name", "pull_id", day, "overwritten")
+
+
+def failed_pulls(settled: DataFrame) -> DataFrame:
+    """The pulls among ``settled_pulls`` that do not land, each with the ``reason``."""
+    return settled.where(F.col("reason").isNotNull()).drop("body", "file_name", "overwritten")
+
+
+def is_routed() -> Column:
+    """Whether an offer is a JSON file in the folder of a market and a feed."""
+    is_known = F.col("market_id").isNotNull() & F.col("feed").isin(*FEEDS)
+    return is_known & F.col("file_name").endswith(".json")
 
 
 def screen_offers(offers: DataFrame) -> DataFrame:
-    """The offers without their texts, and a ``refusal`` for those that can never be loaded."""
-    is_routed = F.col("feed").isin(*FEEDS) & F.col("file_name").endswith(".json")
-    refusal = F.when(~is_routed, IGNORED).when(~is_json(F.col("file_text")), MALFORMED)
-    return offers.withColumn("refusal", refusal).drop("file_text")
+    """The offers without their texts, and a ``refusal`` for those that can never be loaded.
 
+    Offers that do not bring their ``file_bytes`` get those of their text.
+    """
+    refusal = F.when(~is_routed(), IGNORED).when(~F.expr(is_json("file_text")), MALFORMED)
+    if "file_bytes" not in offers.columns:
+        offers = offers.withColumn("file_bytes", F.octet_length("file_text").cast("bigint"))
+    return offers.select(*OFFER_COLUMNS, refusal.alias("refusal"))
 
-def load_outcomes(screened: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The ``status`` of each screened offer, given the raw tables by feed.
+
+def loadable_names(screened: DataFrame) -> DataFrame:
+    """The feed, market_id and source_file of each offer that is loaded unless its name is."""
+    loadable = screened.where(F.col("refusal").isNull())
+    return loadable.select("feed", "market_id", F.col("file_name").alias("source_file"))
+
+
+def load_outcomes(screened: DataFrame, taken: DataFrame) -> DataFrame:
+    """The ``status`` of each screened offer, given the documents that have ``taken`` their names.
 
     The first loadable offer of a name that its table lacks is inserted; all other loadable ones
     are skipped. Offers are reduced per name before any join and found again by their own id, so a
-    file that is offered without end makes no hot key. Most offered names bear a recent stamp, which
-    spares the older stored names the shuffle.
+    file that is offered without end makes no hot key.
     """
     names = (
         screened.where(F.col("refusal").isNull())
         .groupBy(*FILE_KEY)
         .agg(F.min(F.struct("offered_at", "offer_id"))["offer_id"].alias("offer_id"))
     )
-    stored = union_labelled(raw, "feed").withColumnRenamed("source_file", "file_name")
-    taken = rows_at(_stamped(stored), _stamped(names), "stamp")
-    new = names.join(taken, FILE_KEY, "left_anti").select("offer_id", F.lit(INSERTED).alias("new"))
+    free = names.join(taken.withColumnRenamed("source_file", "file_name"), FILE_KEY, "left_anti")
+    new = free.select("offer_id", F.lit(INSERTED).alias("new"))
     status = F.coalesce("refusal", "new", F.lit(SKIPPED))
-    return screened.join(new, "offer_id", "left").select(
-        "offer_id", "market_id", "feed", "file_name", "offered_at", status.alias("status")
+    return screened.join(new, "offer_id", "left").select(*OFFER_COLUMNS, status.alias("status"))
+
+
+def compared_with_stored(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each offer of a name beside each ``stored`` document of it, and the ``verdict`` on its text.
+
+    That is identical, unreadable, equivalent, or changed at so many ``differences``. Only the few
+    pairs of valid texts that are not the same are taken apart.
+    """
+    offered, kept = F.col("file_text"), F.col("raw_payload")
+    pairs = offers.join(stored.withColumnRenamed("source_file", "file_name"), FILE_KEY)
+    are_json = F.expr(f"{is_json('file_text')} AND {is_json('raw_payload')}")
+    plain = F.when(offered == kept, IDENTICAL).when(~are_json, UNREADABLE)
+    verdict, count = F.col("verdict"), F.col("differences")
+    differences = leaf_differences(*(F.when(verdict.isNull(), text) for text in (offered, kept)))
+    compared = pairs.withColumn("verdict", plain).withColumn("differences", differences)
+    return compared.select(
+        "offer_id",
+        F.col("id").alias("raw_id"),
+        *FILE_KEY,
+        F.coalesce(verdict, F.when(count == 0, EQUIVALENT).otherwise(CHANGED)).alias("verdict"),
+        F.when(verdict == IDENTICAL, 0).otherwise(count).alias("differences"),
     )
 
 
@@ -124,9 +172,8 @@ def distinct_texts(offers: DataFrame) -> DataFrame:
     )
 
 
-def as_raw_documents(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """``offers`` as rows of a raw table, with ids above those of the ``stored`` rows."""
-    greatest_id = F.coalesce(stored.select(F.max("id")).scalar(), F.lit(0))
+def as_raw_documents(offers: DataFrame, greatest_id: int) -> DataFrame:
+    """``offers`` as rows of a raw table, with ids above its ``greatest_id``."""
     return offers.select(
         (greatest_id + 1 + F.monotonically_increasing_id()).alias("id"),
         "market_id",
@@ -147,9 +194,3 @@ def document_counts(parts: Mapping[str, Mapping[str, DataFrame]]) -> DataFrame:
             F.max("source_file").alias("last_file"),
         )
     )
-
-
-def _stamped(files: DataFrame) -> DataFrame:
-    """The keys of ``files`` and the ``stamp`` in each name. A name without one counts as old."""
-    stamp = F.coalesce(read_file_stamp(F.col("file_name")), F.timestamp_seconds(F.lit(0)))
-    return files.select(*FILE_KEY, stamp.alias("stamp"))

@@ -44,11 +44,12 @@ def is_daily_rate(feed: str) -> Column:
     return F.col("id_serie") == FIX_SERIES if feed == "series" else F.lit(True)
 
 
-def rate_reports(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """The staged values that feed the daily table, each in the column of its rate."""
+def rate_reports(staged: Mapping[str, DataFrame], rates: Sequence[str] = (*FLAGS,)) -> DataFrame:
+    """The staged values that feed the daily table's ``rates``, each in the column of its rate."""
     return union_all(
         _reports(staged[feed].where(is_daily_rate(feed)), value, rate)
         for rate, (feed, value) in _SOURCES.items()
+        if rate in rates
     )
 
 
@@ -140,6 +141,25 @@ def replayed_spreads(divided: DataFrame, then: date, now: date) -> DataFrame:
     return past.join(today, DAY_KEY, "left").withColumn("changed", changed)
 
 
+def changes_by_market(old: DataFrame, new: DataFrame) -> DataFrame:
+    """How many days of each market two versions of a daily table have, and how many differ."""
+    values = F.struct(*(name for name in new.columns if name not in DAY_KEY))
+    before, after = F.col("before"), F.col("after")
+    days = old.select(*DAY_KEY, values.alias("before")).join(
+        new.select(*DAY_KEY, values.alias("after")), DAY_KEY, "full"
+    )
+    new_day = F.when(after.isNotNull(), F.col("fecha"))
+    return days.groupBy("market_id").agg(
+        F.count(before).alias("rows_before"),
+        F.count(after).alias("rows_after"),
+        F.count_if(before.isNull()).alias("added"),
+        F.count_if(after.isNull()).alias("removed"),
+        F.count_if(before != after).alias("changed"),
+        F.min(new_day).alias("first_day"),
+        F.max(new_day).alias("last_day"),
+    )
+
+
 def cross_rates(rates: DataFrame) -> DataFrame:
     """The first currency's price of the second, at the official and at the parallel rate."""
 

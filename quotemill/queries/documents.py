@@ -8,9 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.feeds import FEEDS, LOOKBACK_DAYS, LOOKBACK_FEEDS
+from quotemill.jobs.views import staging_view
 from quotemill.operators.changes import union_labelled
 from quotemill.operators.shapes import path_profile
-from quotemill.plans import catalog, payloads, pulls, staging
+from quotemill.plans import catalog, payloads, pulls, recovery, staging
 from quotemill.queries import inputs
 from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import read_raw, read_table
@@ -59,6 +60,15 @@ def staging_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.of_session(spark).rejected_values.replace(rejects)
 
 
+def recover_other_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the values of documents in older layouts, which staging passes over.
+
+    The raw layer kept them, so no feed has to be called again. They go to a table of their own.
+    """
+    recovered = recovery.recovered_values(inputs.documents(spark, data_dir))
+    return Warehouse.of_session(spark).recovered_values.replace(recovered)
+
+
 def payload_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each raw document holds.
 
@@ -147,7 +157,6 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _staging_view(spark: SparkSession, data_dir: str, feed: str, strict: bool) -> DataFrame:
-    """The view ``stage_<feed>`` holds no data; ``REFRESH TABLE`` shows files added to the table."""
-    staged = staging.MODELS[feed](inputs.documents(spark, data_dir, feed)[feed], strict=strict)
-    staged.createOrReplaceTempView(f"stage_{feed}")
-    return staged
+    """The staged rows, which the temporary view ``stage_<feed>`` gives too as the table grows."""
+    staging_view(spark, feed, f"{data_dir}/raw_{feed}.parquet", strict=strict)
+    return staging.MODELS[feed](inputs.documents(spark, data_dir, feed)[feed], strict=strict)

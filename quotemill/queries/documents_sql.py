@@ -5,6 +5,7 @@ from __future__ import annotations
 from quotemill.queries.inputs_sql import (
     RAW,
     STAGING,
+    STORED_DOCUMENTS,
     TODAY,
     elements,
     member,
@@ -124,7 +125,8 @@ numbered AS (
     FROM raw
 )
 SELECT feed, market_id, min(source_file) AS first_file, max(source_file) AS last_file,
-    count(*) AS documents, length(raw_payload) AS payload_length
+    count(*) AS documents, length(raw_payload) AS payload_length,
+    first(id ORDER BY source_file, id) AS first_id
 FROM numbered GROUP BY feed, market_id, raw_payload, run HAVING count(*) > 1
 """
 
@@ -195,7 +197,7 @@ listings AS (
     FROM raw_catalog
 ),
 catalogs AS (
-    SELECT market_id, source_file, ingested_at, results,
+    SELECT id, market_id, source_file, ingested_at, results,
         row_number() OVER (PARTITION BY market_id ORDER BY ingested_at, source_file, id) AS edition,
         count(*) OVER (PARTITION BY market_id) AS editions
     FROM listings WHERE len(results) > 0
@@ -233,6 +235,42 @@ compared AS (
         earlier.descripcion AS old_descripcion, variables.descripcion AS new_descripcion
     FROM earlier FULL JOIN variables USING (market_id, edition, id_variable)
 )
-SELECT market_id, source_file, id_variable, change, old_descripcion, new_descripcion
+SELECT market_id, source_file, id_variable, change, old_descripcion, new_descripcion, id AS raw_id
 FROM compared JOIN catalogs USING (market_id, edition) WHERE edition > 1 AND change IS NOT NULL
 """
+
+_RESULT = f"""{elements(member("root", "results"))}[1]"""
+
+# Each record is put where staging looks for it, and is then staged like any other.
+_REPACKED = f"""
+WITH roots AS (
+    SELECT *, {parsed("raw_payload")} AS root, {_RESULT} AS result,
+        {member("result", "detalle")} AS detalle, {member("root", "cotizaciones")} AS quotes
+    FROM ({STORED_DOCUMENTS})
+),
+repacked AS (
+    SELECT feed, id, market_id, ingested_at, unnest(CASE
+        WHEN feed = 'official' AND 'fecha' IN json_keys(result)
+            AND NOT list_contains(json_keys(result), 'detalle')
+        THEN [('flat', '{{"results": [{{"detalle": [' || result || ']}}]}}')]
+        WHEN feed = 'official' AND json_type(detalle) = 'OBJECT'
+        THEN [('single', '{{"results": [{{"detalle": [' || detalle || ']}}]}}')]
+        WHEN feed = 'parallel' AND json_type(quotes) = 'ARRAY' THEN [('wrapped', '' || quotes)]
+        WHEN feed = 'parallel' AND 'casa' IN json_keys(root) THEN [('single', '[' || root || ']')]
+        WHEN feed = 'series' THEN [('wrapped', '' || one) FOR one IN {elements("root")}]
+    END) AS found
+    FROM roots
+)
+SELECT * EXCLUDE (found), found[1] AS source_file, found[2] AS raw_payload FROM repacked
+"""
+
+RECOVER_OTHER_LAYOUTS = f"""
+WITH raw AS ({_REPACKED}), {STAGING}
+SELECT 'official' AS feed, raw_id, market_id, source_file AS layout, NULL AS item,
+    fecha_local, valor
+FROM staged_official
+UNION ALL
+SELECT 'parallel', raw_id, market_id, source_file, casa, fecha_local, venta FROM staged_parallel
+UNION ALL
+SELECT 'series', raw_id, market_id, source_file, id_serie, fecha_local, valor FROM staged_series
+"""

@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.jobs.land import land_pulls
-from quotemill.jobs.load import begin_load, load_offers, report_outcomes
-from quotemill.jobs.marts import rebuild_daily_rates, rebuild_daily_spreads
+from quotemill.jobs.load import audit_offers, begin_load, load_offers, report_outcomes
 from quotemill.jobs.quality import read_report
-from quotemill.jobs.refresh import load_every_feed, refresh
+from quotemill.jobs.refresh import bootstrap, refresh
+from quotemill.operators.changes import union_labelled
 from quotemill.operators.partitioning import use_all_cores
 from quotemill.plans import ingest
 from quotemill.plans.quality import checked_spreads
-from quotemill.plans.staging import stage_rates
 from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
-from quotemill.sources.scratch import materialize
-from quotemill.sources.tables import for_parsing, read_raw, read_table
+from quotemill.sources.raw import documents_named, with_names
+from quotemill.sources.scratch import Scratch, materialize
+from quotemill.sources.tables import read_raw, read_table
 from quotemill.sources.warehouse import IMPORTED, Warehouse
 
 
@@ -62,11 +63,41 @@ def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     the load log, and no document is stored.
     """
     offers = use_all_cores(inputs.offers(spark, data_dir), "offer_id")
-    screened = materialize(ingest.screen_offers(offers))
-    outcomes = ingest.load_outcomes(screened, read_raw(spark, data_dir))
-    logged = Warehouse.of_session(spark).load_log.append(outcomes)
+    with Scratch(spark) as scratch:
+        screened = scratch.keep("screened", ingest.screen_offers(offers))
+        taken = with_names(read_raw(spark, data_dir), ingest.loadable_names(screened))
+        logged = Warehouse.of_session(spark).load_log.append(ingest.load_outcomes(screened, taken))
     report_outcomes(logged)
-    return logged.drop("offered_at")
+    return logged.drop("offered_at", "file_bytes")
+
+
+def audit_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each file that is offered again with the document that was stored from it.
+
+    The loader skips a known name whatever the file now holds, so an edit would go unnoticed.
+    """
+    offers = inputs.offers(spark, data_dir)
+    stored = with_names(read_raw(spark, data_dir), _names(offers))
+    return audit_offers(Warehouse.of_session(spark), offers, stored)
+
+
+def raw_document_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    loaded_from: datetime = datetime(2026, 6, 21, 12, tzinfo=UTC),
+    loaded_before: datetime = datetime(2026, 6, 28, 12, tzinfo=UTC),
+) -> DataFrame:
+    """Fetch stored documents by their load time, and by the names of the offered files.
+
+    The raw tables are partitioned for both, so neither lookup reads the other months.
+    """
+    tables = inputs.warehouse_with_raw(spark, data_dir).raw
+    by_time = {feed: tables[feed].loaded_between(loaded_from, loaded_before) for feed in tables}
+    found = {
+        "load_time": union_labelled(by_time, "feed"),
+        "file_name": documents_named(tables, _names(inputs.offers(spark, data_dir))),
+    }
+    return union_labelled(found, "found_by").withColumnRenamed("id", "raw_id")
 
 
 def load_resume_after_stop(
@@ -102,9 +133,24 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     marks the run as failed in the run log but holds back no rows.
     """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
-    refresh(warehouse, lambda _: inputs.offers(spark, data_dir), as_of, inputs.end_of(as_of))
-    spreads = warehouse.daily_spreads.read().drop("calculated_at")
-    return checked_spreads(spreads, warehouse.spread_anomalies.read(), read_report(warehouse))
+    load = partial(load_offers, warehouse, inputs.offers(spark, data_dir))
+    refresh(warehouse, load, as_of, inputs.end_of(as_of))
+    return _checked_spreads(warehouse)
+
+
+def bootstrap_from_pulls(
+    spark: SparkSession, data_dir: str, now: datetime = inputs.end_of(AS_OF)
+) -> DataFrame:
+    """Set up a new installation from feed responses alone, through files to checked spreads.
+
+    Each day comes back as in ``scheduled_refresh``, with the number of its market's documents.
+    """
+    warehouse = Warehouse.of_session(spark)
+    pulls = read_table(spark, data_dir, "feed_pulls")
+    bootstrap(warehouse, pulls, f"{warehouse.root}/landing_zone", now.astimezone(UTC).date(), now)
+    by_market = union_labelled(warehouse.read_raw(), "feed").groupBy("market_id")
+    documents = by_market.agg(F.count("*").alias("documents"))
+    return _checked_spreads(warehouse).join(documents, "market_id")
 
 
 def refresh_with_feed_down(
@@ -117,13 +163,19 @@ def refresh_with_feed_down(
     """
     warehouse = inputs.warehouse_with_raw(spark, data_dir)
 
-    def offers_of(feeds: Sequence[str]) -> DataFrame:
+    def load(feeds: Sequence[str]) -> None:
         if down in feeds:
             raise ConnectionError(f"the files of feed {down} cannot be reached")
-        return inputs.offers(spark, data_dir)
+        load_offers(warehouse, inputs.offers(spark, data_dir), feeds)
 
-    load_every_feed(warehouse, offers_of)
-    staged = stage_rates(for_parsing(warehouse.rate_documents()))
-    rates = rebuild_daily_rates(warehouse, staged, as_of)
-    rebuild_daily_spreads(warehouse, inputs.end_of(as_of))
-    return rates
+    refresh(warehouse, load, as_of, inputs.end_of(as_of))
+    return warehouse.daily_rates.read()
+
+
+def _names(offers: DataFrame) -> DataFrame:
+    return offers.withColumnRenamed("file_name", "source_file")
+
+
+def _checked_spreads(warehouse: Warehouse) -> DataFrame:
+    spreads = warehouse.daily_spreads.read().drop("calculated_at")
+    return checked_spreads(spreads, warehouse.spread_anomalies.read(), read_report(warehouse))

@@ -87,15 +87,82 @@ FROM attempts GROUP BY ALL
 
 _AFTER_THE_LOAD = f"WITH {_OUTCOMES} SELECT * FROM loaded UNION ALL SELECT * FROM added"
 
-SCHEDULED_REFRESH = f"""
-WITH {marts(_AFTER_THE_LOAD)},
+_CHECKED_SPREADS = """
 worst AS (
     SELECT market_id,
         arg_max(status, list_position(['pass', 'warn', 'error'], status)) AS check_status
     FROM report GROUP BY ALL
+),
+checked AS (
+    SELECT daily_spreads.*, anomalies.sigma IS NOT NULL AS is_anomaly, check_status
+    FROM daily_spreads LEFT JOIN anomalies USING (market_id, fecha) JOIN worst USING (market_id)
+)"""
+
+SCHEDULED_REFRESH = f"WITH {marts(_AFTER_THE_LOAD)}, {_CHECKED_SPREADS} SELECT * FROM checked"
+
+_LANDED_DOCUMENTS = f"""
+    SELECT feed, pull_id AS id, market_id, file_name AS source_file,
+        TIMESTAMPTZ '2026-06-30 23:59:59Z' AS ingested_at, body AS raw_payload
+    FROM ({LAND_SNAPSHOTS}) JOIN feed_pulls USING (pull_id, market_id, feed)
+"""
+
+BOOTSTRAP_FROM_PULLS = f"""
+WITH {marts(_LANDED_DOCUMENTS)}, {_CHECKED_SPREADS}
+SELECT * FROM checked
+JOIN (SELECT market_id, count(*) AS documents FROM raw GROUP BY ALL) USING (market_id)
+"""
+
+RAW_DOCUMENT_LOOKUP = f"""
+WITH raw AS (SELECT * RENAME (id AS raw_id) FROM ({STORED_DOCUMENTS}))
+SELECT 'load_time' AS found_by, * FROM raw
+WHERE ingested_at >= TIMESTAMPTZ '2026-06-21 12:00:00Z'
+    AND ingested_at < TIMESTAMPTZ '2026-06-28 12:00:00Z'
+UNION ALL
+SELECT 'file_name', * FROM raw
+WHERE (feed, market_id, source_file) IN (SELECT (feed, market_id, file_name) FROM landing_files)
+"""
+
+AUDIT_CHANGED_FILES = f"""
+WITH RECURSIVE pairs AS (
+    SELECT offer_id, id AS raw_id, feed, market_id, file_name, file_text, raw_payload,
+        CASE
+            WHEN file_text = raw_payload THEN 'identical'
+            WHEN NOT ({is_json("file_text")} AND {is_json("raw_payload")}) THEN 'unreadable'
+        END AS plain
+    FROM landing_files JOIN (SELECT *, source_file AS file_name FROM ({STORED_DOCUMENTS}))
+    USING (feed, market_id, file_name)
+),
+nodes(offer_id, raw_id, address, node) AS (
+    SELECT offer_id, raw_id, '$', TRY_CAST(unnest([file_text, raw_payload]) AS JSON)
+    FROM pairs WHERE plain IS NULL
+    UNION ALL
+    SELECT offer_id, raw_id, address || coalesce('.' || to_json(keys[place]), '[' || place), child
+    FROM (
+        SELECT *, unnest(children) AS child, generate_subscripts(children, 1) AS place
+        FROM (
+            SELECT *, json_keys(node) AS keys,
+                json_extract(node, '$.*') || json_extract(node, '$[*]') AS children
+            FROM nodes
+        )
+    )
+    WHERE NOT coalesce(list_contains(keys[place + 1:], keys[place]), false)
+),
+leaves AS (
+    SELECT *,
+        CASE WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN CAST(CAST(node AS DOUBLE) + 0 AS VARCHAR) ELSE CAST(json(node) AS VARCHAR)
+        END AS leaf
+    FROM nodes WHERE len(json_keys(node)) + json_array_length(node) = 0
+),
+differing AS (
+    SELECT offer_id, raw_id, address FROM leaves
+    GROUP BY ALL HAVING count(*) = 1 OR min(leaf) <> max(leaf)
 )
-SELECT daily_spreads.*, anomalies.sigma IS NOT NULL AS is_anomaly, check_status
-FROM daily_spreads LEFT JOIN anomalies USING (market_id, fecha) JOIN worst USING (market_id)
+SELECT offer_id, raw_id, feed, market_id, file_name,
+    coalesce(plain, if(count(address) = 0, 'equivalent', 'changed')) AS verdict,
+    if(plain = 'unreadable', NULL, count(address)) AS differences
+FROM pairs LEFT JOIN differing USING (offer_id, raw_id)
+GROUP BY offer_id, raw_id, feed, market_id, file_name, plain
 """
 
 _WITH_PARALLEL_DOWN = f"{_AFTER_THE_LOAD} WHERE feed <> 'parallel'"

@@ -12,9 +12,10 @@ from quotemill.jobs import marts as jobs
 from quotemill.jobs import quality
 from quotemill.jobs.merge import merge_daily_rates
 from quotemill.jobs.refresh import rebuild_and_check
-from quotemill.plans import dashboard, lineage, marts
+from quotemill.plans import dashboard, lineage, marts, replay
 from quotemill.queries import inputs
 from quotemill.queries.inputs import AS_OF
+from quotemill.sources.scratch import materialize
 from quotemill.sources.tables import read_raw
 from quotemill.sources.warehouse import Warehouse
 
@@ -84,6 +85,18 @@ def replay_marts_as_of(
     return jobs.replay_spreads(warehouse, inputs.documents(spark, data_dir), cutoff, as_of)
 
 
+def replay_warning_history(
+    spark: SparkSession, data_dir: str, first_run: date = date(2026, 1, 1), last_run: date = AS_OF
+) -> DataFrame:
+    """Which of the daily runs warned of each day's spread, from the documents that each had.
+
+    Bounds move and values are restated, so a warning can be raised late, or be withdrawn.
+    """
+    staged = inputs.staged(spark, data_dir, "official", "parallel")
+    versions = materialize(replay.spread_versions(staged, first_run, last_run))
+    return replay.warning_history(versions, last_run)
+
+
 def incremental_rates_merge(
     spark: SparkSession, data_dir: str, stored_as_of: date = date(2026, 6, 21), as_of: date = AS_OF
 ) -> DataFrame:
@@ -107,7 +120,7 @@ def dashboard_rate_lines(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
     The form is long, one row per line and day, as charting tools want it.
     """
-    return dashboard.rate_lines(daily_rates_mart(spark, data_dir, as_of))
+    return dashboard.rate_lines(_stored_rates(spark, data_dir, as_of))
 
 
 def dashboard_spread_line(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -115,12 +128,12 @@ def dashboard_spread_line(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
     A point is marked when either of its two rates was carried.
     """
-    return dashboard.spread_line(daily_spreads_mart(spark, data_dir, as_of))
+    return dashboard.spread_line(_stored_spreads(spark, data_dir, as_of))
 
 
 def dashboard_fix_line(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Chart points for the second currency's fix, read from the written daily rates."""
-    return dashboard.fix_line(daily_rates_mart(spark, data_dir, as_of))
+    return dashboard.fix_line(_stored_rates(spark, data_dir, as_of))
 
 
 def dashboard_quality_table(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -128,7 +141,7 @@ def dashboard_quality_table(spark: SparkSession, data_dir: str, as_of: date = AS
 
     A rate is real, filled or missing. ``position`` counts back from the newest day, for paging.
     """
-    return dashboard.summary_table(daily_spreads_mart(spark, data_dir, as_of))
+    return dashboard.summary_table(_stored_spreads(spark, data_dir, as_of))
 
 
 def fill_coverage(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -188,3 +201,21 @@ def _with_daily_rates(spark: SparkSession, data_dir: str, as_of: date) -> Wareho
     warehouse = Warehouse.of_session(spark)
     jobs.rebuild_daily_rates(warehouse, inputs.staged(spark, data_dir), as_of)
     return warehouse
+
+
+def _stored_rates(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The written daily rates through ``as_of``. They are built only if there are none."""
+    warehouse = Warehouse.of_session(spark)
+    if not warehouse.daily_rates.exists():
+        return daily_rates_mart(spark, data_dir, as_of)
+    return warehouse.daily_rates.read().where(F.col("fecha") <= as_of)
+
+
+def _stored_spreads(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
+    """The written spreads through ``as_of``. Only the marts that are missing are built."""
+    warehouse = Warehouse.of_session(spark)
+    if not warehouse.daily_rates.exists():
+        jobs.rebuild_daily_rates(warehouse, inputs.staged(spark, data_dir), as_of)
+    if not warehouse.daily_spreads.exists():
+        jobs.rebuild_daily_spreads(warehouse, inputs.end_of(as_of))
+    return warehouse.daily_spreads.read().where(F.col("fecha") <= as_of)

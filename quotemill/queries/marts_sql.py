@@ -11,6 +11,7 @@ from quotemill.queries.inputs_sql import (
     month_of,
     percent_over,
     quotient,
+    utc_day,
 )
 
 
@@ -285,3 +286,43 @@ SELECT market_id, fecha, published.rate AS bcra_oficial, quoted.rate AS quoted_o
     END AS status
 FROM published FULL JOIN quoted USING (market_id, fecha)
 """
+
+REPLAY_WARNING_HISTORY = f"""
+WITH {RAW}, {STAGING},
+runs AS (SELECT DATE '2026-01-01' + CAST(unnest(range(181)) AS INTEGER) AS run),
+reports AS (
+    SELECT market_id, 'official' AS source, fecha_local AS day, valor AS rate, ingested_at,
+        source_file
+    FROM staged_official
+    UNION ALL
+    SELECT market_id, 'blue', fecha_local, venta, ingested_at, source_file
+    FROM staged_parallel WHERE casa = 'blue'
+),
+seen AS (
+    SELECT market_id, run, source, day,
+        last(rate ORDER BY ingested_at, source_file, rate NULLS FIRST) AS rate
+    FROM reports JOIN runs ON {utc_day("ingested_at")} <= run
+    GROUP BY market_id, run, source, day
+    QUALIFY day >= min(day) FILTER (source = 'official') OVER (PARTITION BY market_id, run)
+),
+shown AS (
+    SELECT market_id, run, day + age AS fecha,
+        arg_max(rate, day) FILTER (source = 'official') AS official,
+        arg_max(rate, day) FILTER (source = 'blue') AS blue
+    FROM (SELECT *, unnest([0, 1, 2, 3]) AS age FROM seen WHERE rate IS NOT NULL)
+    WHERE fecha <= run GROUP BY ALL
+),
+warned AS (
+    SELECT * FROM (SELECT market_id, run, fecha, {percent_over("blue", "official")} AS spread
+        FROM shown)
+    WINDOW history AS (PARTITION BY market_id, run)
+    QUALIFY abs(spread - avg(spread) OVER history) > 2 * stddev_samp(spread) OVER history + 1e-9
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY market_id, fecha ORDER BY run) AS turn FROM warned
+)
+SELECT market_id, fecha, min(run) AS first_run, max(run) AS last_run, count(*) AS runs,
+    count(DISTINCT run - CAST(turn AS INTEGER)) AS spells, arg_min(spread, run) AS first_spread_pct,
+    max(run) = {TODAY} AS standing
+FROM numbered GROUP BY market_id, fecha
+"""

@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.documents import allow_repeated_keys
+from quotemill.jobs.folders import load_zone
 from quotemill.jobs.load import load_offers
 from quotemill.jobs.merge import revising
 from quotemill.operators.changes import union_labelled
@@ -29,6 +29,15 @@ def load_files(warehouse: Warehouse, offers: DataFrame, every: str | None = None
     )
 
 
+def watch_landing_zone(warehouse: Warehouse, root: str, every: str) -> StreamingQuery:
+    """Load from the landing zone ``every`` so often. The stream serves only as the clock.
+
+    A file source would offer each path once, and so never take a file that has been repaired.
+    """
+    clock = warehouse.spark.readStream.format("rate").option("numPartitions", 1).load()
+    return start(warehouse, "landing_zone", clock, lambda _: load_zone(warehouse, root), every)
+
+
 def keep_latest_quotes(
     warehouse: Warehouse, snapshots: DataFrame, every: str | None = None
 ) -> StreamingQuery:
@@ -44,7 +53,6 @@ def keep_latest_quotes(
         quotes = staging.stage_parallel(use_all_cores(batch.rows, "id"))
         batch.merge(table, identified(newest(quotes)), newest)
 
-    allow_repeated_keys(snapshots.sparkSession)
     return start(warehouse, "latest_quotes", snapshots, handle, every)
 
 

@@ -51,9 +51,49 @@ def test_a_check_can_pass_over_the_documents_of_earlier_runs(spark, warehouse):
     clean = (1, "b.json", "2026-06-02 20:00", official({"2026-06-02": 100}))
     warehouse.raw["official"].append(raw_table(spark, faulty, clean))
     assert run("merge", warehouse.root, "--as-of=2026-06-02") == cli.OK
+    assert run("check", warehouse.root, "--only=critical") == cli.CHECKS_FAILED
+    full_report = rows(warehouse.critical_report.read())
+
     check = ("check", warehouse.root, "--only=critical", "--loaded-since")
     assert run(*check, "2026-06-01T20:00") == cli.CHECKS_FAILED
     assert run(*check, "2026-06-02") == cli.OK
+    assert rows(warehouse.critical_report.read()) == full_report
+    partial_report = rows(warehouse.partial_report.read(), "status", "loaded_since")
+    assert set(partial_report) == {("pass", "2026-06-02 00:00")}
+
+
+def test_a_refresh_with_a_feed_down_builds_the_marts_and_says_so(warehouse, landing_zone):
+    folder = landing_zone / "1/parallel"
+    unreachable = folder.rename(landing_zone / "1/elsewhere")
+    folder.symlink_to(folder)
+    refresh = ("refresh", warehouse.root, landing_zone, "--as-of=2026-06-01")
+    assert run(*refresh) == cli.FEED_DOWN
+    assert rows(warehouse.failed_loads.read(), "feed") == [("parallel",)]
+    assert rows(warehouse.daily_rates.read(), "bcra_oficial", "dolar_blue") == [(100, None)]
+
+    folder.unlink()
+    unreachable.rename(folder)
+    assert run(*refresh) == cli.OK
+    assert rows(warehouse.daily_rates.read(), "bcra_oficial", "dolar_blue") == [(100, 150)]
+    assert rows(warehouse.run_log.read(), "status") == [("incomplete",), ("succeeded",)]
+
+
+def test_a_bootstrap_and_then_a_rebuild_of_only_the_marts(spark, warehouse, landing_zone, tmp_path):
+    start = ("bootstrap", warehouse.root, tmp_path / "pulls.parquet", tmp_path / "other zone")
+    assert run(*start, "--as-of=2026-06-03") == cli.OK
+    assert all(table.exists() for table in warehouse.raw.values())
+    untouched = [*warehouse.raw.values(), warehouse.critical_report, warehouse.load_log]
+    versions = [table.version() for table in untouched]
+
+    changes = str(tmp_path / "changes")
+    assert run("rebuild", warehouse.root, "--as-of=2026-06-02", "--output", changes) == cli.OK
+    assert rows(spark.read.parquet(changes)) == [
+        (mart, 1, 3, 2, 0, 1, 0, "2026-06-01", "2026-06-02")
+        for mart in ("daily_rates_mart", "daily_spreads_mart")
+    ]
+    assert run("views", warehouse.root, "--namespace=typed") == cli.OK
+    assert rows(spark.table("typed.stage_series"), "valor") == [(17.5,)]
+    assert [table.version() for table in untouched] == versions
 
 
 def test_streams_follow_the_landing_zone_through_the_raw_tables(warehouse, landing_zone):

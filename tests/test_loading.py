@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from quotemill.jobs import quality
+from quotemill.jobs.folders import load_folder
 from quotemill.jobs.land import land_pulls
-from quotemill.jobs.load import load_feed, load_folder, load_offers
+from quotemill.jobs.load import load_feed, load_offers
 from quotemill.jobs.refresh import load_every_feed, refresh
+from quotemill.queries.loading import land_snapshots
 from quotemill.sources.landing import write_documents
+from quotemill.sources.stored import WRITE_OPTIONS
 from quotemill.sources.tables import SCHEMAS
 from quotemill.streaming.batches import finish
 from quotemill.streaming.documents import keep_feed_sessions
@@ -44,6 +48,12 @@ def test_landing_twice_leaves_the_same_files(spark, warehouse, tmp_path):
     assert failures == [(3, "http_error"), (4, "malformed_body")]
 
 
+def test_landing_reads_and_shuffles_the_bodies_once(spark, sample_dir, written_plans):
+    land_snapshots(spark, sample_dir)
+    (plan,) = (plan for plan in written_plans if "body" in plan)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+
+
 def test_tasks_that_run_twice_leave_each_file_and_document_once(spark, warehouse, tmp_path):
     def fail_after_the_first_attempt(batches):
         yield from batches
@@ -111,7 +121,8 @@ def test_a_feed_that_breaks_midway_holds_up_no_other(spark, warehouse, tmp_path)
     text = F.when(F.col("feed") == "parallel", F.raise_error("bad disk")).otherwise("{}")
     unreadable = spark.read.parquet(str(tmp_path / "offers")).withColumn("file_text", text)
 
-    assert list(load_every_feed(warehouse, lambda _: unreadable)) == ["parallel"]
+    load = partial(load_offers, warehouse, unreadable)
+    assert list(load_every_feed(warehouse, load)) == ["parallel"]
     assert rows(warehouse.failed_loads.read(), "feed") == [("parallel",)]
     assert warehouse.raw["official"].read().count() == 1
     assert rows(load_offers(warehouse, files).added, "feed") == [("parallel",)]
@@ -131,10 +142,10 @@ def test_a_run_that_stopped_is_repaired_by_the_next_and_reports_failed_checks(
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(quality, "run_critical_checks", stop)
-        refresh(warehouse, lambda _: files, date(2026, 6, 2), NOW)
+        refresh(warehouse, partial(load_offers, warehouse, files), date(2026, 6, 2), NOW)
     assert warehouse.anomaly_report.exists()
 
-    report = refresh(warehouse, lambda _: files, date(2026, 6, 2), NOW)
+    report = refresh(warehouse, partial(load_offers, warehouse, files), date(2026, 6, 2), NOW)
     assert report.failed and not report.failed_feeds
     assert report.findings == [("error", "stage_parallel", "casa", "accepted_values", 1, 1)]
     assert warehouse.raw["official"].read().count() == 1
@@ -157,16 +168,17 @@ def test_every_null_rule_is_reported_even_without_failures(spark, warehouse):
     assert warehouse.rejected_quotes.read().count() == 4
 
 
-def test_a_load_that_stopped_within_its_commit_reaches_streams_once(spark, warehouse):
+def test_a_load_that_stopped_within_its_commit_reaches_streams_once(spark, warehouse, monkeypatch):
     table = warehouse.raw["series"]
 
     def streamed_documents():
         finish(keep_feed_sessions(warehouse, {"series": table.stream()}))
         return rows(warehouse.feed_sessions.read(), "documents")
 
-    half = raw_table(spark, (1, "a.json", "2026-06-02", "{}")).write
-    half.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    half.parquet(f"{table.path}/00000001-append-0123abcd")
+    with monkeypatch.context() as patch:
+        patch.setitem(WRITE_OPTIONS, "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        table.append(raw_table(spark, (1, "a.json", "2026-06-02", "{}")))
+    assert not table.exists()
     assert streamed_documents() == [(1,)]
 
     load_offers(warehouse, offers(spark, ("series", "a.json", "{}"), ("series", "b.json", "{}")))

@@ -70,9 +70,10 @@ def test_copies_are_reduced_before_the_first_shuffle(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_the_sample_tables(spark, sample_dir, name):
+def test_on_the_sample_tables(spark, sample_dir, written_plans, name):
     result = QUERIES[name](spark, sample_dir)
-    assert [step for step in UNSCALABLE if step in physical_plan(result)] == []
+    plans = "".join([*written_plans, physical_plan(result)])
+    assert [step for step in UNSCALABLE if step in plans] == []
     expected = run_sql(SQL[name], sample_dir)
     assert len(expected) > 0
     assert_same_table(result.toArrow(), expected)

@@ -11,6 +11,7 @@ from quotemill.operators.shapes import path_profile
 from quotemill.plans import staging
 from quotemill.queries import documents
 from quotemill.sources.tables import RAW_SCHEMA
+from quotemill.sources.warehouse import Warehouse
 from tests.helpers import arrow_table, fix, official, parallel, physical_plan, raw_table, rows
 
 
@@ -80,6 +81,38 @@ def test_rejects_keep_their_spelling(spark):
     ]
 
 
+def test_nested_rejects_are_cut_from_the_text_as_written(spark):
+    nested = ['{"venta": 5, "x": 1.50}', "[1,\n 2.50]", '["]\\"", {}]', "[" * 1200 + "]" * 1200]
+    text = "[" + ", ".join(f'{{"compra": 1, "venta": {value}}}' for value in nested) + "]"
+    rejects = staging.rejected_values({"parallel": payloads(spark, text)})
+    assert rows(rejects, "raw_text") == sorted(zip(nested))
+
+
+def test_a_value_beyond_the_usual_limits_costs_no_row(spark):
+    deep = "[" * 5000 + "]" * 5000
+    members = (f'"compra": {"9" * 1001}', f'"compra": {deep}', f'"extra": {deep}')
+    texts = (f'[{{{member}, "venta": 2.5}}, {{"venta": 3}}]' for member in members)
+    staged = staging.stage_parallel(payloads(spark, *texts))
+    assert rows(staged, "compra", "venta") == [(None, 2.5)] * 3 + [(None, 3)] * 3
+
+
+def test_an_id_reads_alike_in_regular_and_irregular_documents(spark):
+    texts = (
+        f'{{"results": [{{"idVariable": {number}, "detalle": [{element}]}}]}}'
+        for number in ("4", "4.0")
+        for element in ("{}", "false")
+    )
+    staged = staging.stage_official(payloads(spark, *texts))
+    assert rows(staged, "raw_id", "id_variable") == [(1, 4), (2, 4), (3, None), (4, None)]
+
+
+def test_a_shape_keeps_its_keys_and_all_its_levels(spark):
+    raw = payloads(spark, '{"a:1, \\"2" : -1.5e3}', "[" * 1200 + "]" * 1200)
+    profile = rows(path_profile(raw, "source_file", "raw_payload", "ingested_at"), "path", "kind")
+    levels = [("$" + "[]" * depth, "array") for depth in range(1200)]
+    assert profile == sorted([("$", "object"), ('$.a:1, "2', "number"), *levels])
+
+
 def test_shapes_are_profiled_to_any_depth(spark):
     raw = payloads(spark, '{"a": 1, "a": [[true, "1"], {}], "": null}', "[NaN]")
     profile = path_profile(raw, "source_file", "raw_payload", "ingested_at")
@@ -100,11 +133,20 @@ def test_a_filter_does_not_repeat_the_parse(spark, sample_dir):
     assert filtered.count("from_json") == physical_plan(staged).count("from_json")
 
 
-def test_the_views_of_a_warehouse_follow_its_loads(spark, warehouse):
+def test_published_views_show_other_sessions_what_other_writers_append(spark, warehouse):
+    publish_staging_views(warehouse)
+    reader, writer = spark.newSession(), Warehouse(spark, warehouse.root).raw["parallel"]
+    assert rows(reader.table("staging.stage_parallel")) == []
+
+    irregular = '[{"casa": "bolsa", "venta": 1, "venta": 8}, 5]'
+    writer.append(payloads(spark, parallel("2026-06-01", blue=7), irregular))
+    staged = reader.table("staging.stage_parallel")
+    assert rows(staged, "casa", "venta") == [(None, None), ("blue", 7), ("bolsa", 8)]
+    assert rows(staged) == rows(staging.stage_parallel(writer.read()))
+
+    versions = warehouse.raw_versions()
     publish_staging_views(warehouse)
-    assert rows(spark.table("stage_parallel")) == []
-    warehouse.raw["parallel"].append(payloads(spark, parallel("2026-06-01", blue=7)))
-    assert rows(spark.sql("SELECT casa, venta FROM stage_parallel")) == [("blue", 7)]
+    assert warehouse.raw_versions() == versions
 
 
 def test_the_view_of_an_input_table_follows_new_files(spark, tmp_path):
@@ -118,5 +160,4 @@ def test_the_view_of_an_input_table_follows_new_files(spark, tmp_path):
     add_file(1)
     documents.stage_parallel(spark, str(tmp_path))
     add_file(2)
-    spark.sql("REFRESH TABLE stage_parallel")
     assert rows(spark.table("stage_parallel"), "venta") == [(1,), (2,)]
