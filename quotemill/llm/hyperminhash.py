@@ -95,7 +95,7 @@ def _densified(registers: np.ndarray) -> np.ndarray:
     """Each register with its bucket's number. An empty bucket borrows from a filled one.
 
     All sets try the buckets in the same random order, so borrowed registers agree as often as real
-    ones (Shrivastava, "Optimal Densification"), and short texts get bands as selective as long ones.
+    ones (Shrivastava, "Optimal Densification"), and short texts get equally selective bands.
     """
     tagged = np.where(registers, registers | np.arange(BUCKETS, dtype=np.uint32) << 16, 0).ravel()
     dense = tagged.copy()

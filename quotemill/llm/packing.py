@@ -43,8 +43,8 @@ def pack(
     def pack_shard(shard: tuple, members: pa.Table) -> pa.Table:
         members = members.sort_by("row")
         sequences, offsets = place(members["size"].to_numpy(), capacity)
-        first = shard[0].as_py() << 32
-        return pa.table({"row": members["row"], "sequence_id": first + sequences, "offset": offsets})
+        sequences += shard[0].as_py() << 32
+        return pa.table({"row": members["row"], "sequence_id": sequences, "offset": offsets})
 
     shards = max(1, math.ceil(count / pieces_per_shard))
     sizes = numbered.select("row", "size", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))

@@ -98,10 +98,12 @@ def redact_secrets(
     mask: str = "[REDACTED]",
     max_expansion: int = MAX_EXPANSION,
     text: str = "text",
+    length: str = "n_chars",
 ) -> DataFrame:
     """``documents`` with ``mask`` in place of each secret, or of each run of overlapping ones.
 
-    An encoded secret takes its whole base64 run with it. All else stays as it is, null texts too.
+    An encoded secret takes its whole base64 run with it. If there is a column ``length``, a changed
+    text's characters are counted anew. All else stays as it is, null texts too.
     """
 
     def redact(texts: pa.Array) -> pa.Array:
@@ -110,7 +112,11 @@ def redact_secrets(
             changed[row] = _masked(texts[row].as_py(), findings, mask)
         return pa.array(changed, pa.string())
 
-    return documents.withColumn(text, F.coalesce(map_texts(redact, "string", text), F.col(text)))
+    masked = map_texts(redact, "string", text)
+    changes = {text: F.coalesce(masked, text)}
+    if length in documents.columns:
+        changes[length] = F.coalesce(F.length(masked), length)
+    return documents.withColumns(changes)
 
 
 def scan(

@@ -21,7 +21,7 @@ from tests.helpers import rows
 from tests.llm import corpus
 
 # Both ends of every range of bytes that UTF-8 tells apart.
-EDGE_BYTES = bytes.fromhex("41 7f 80 8f 90 9f a0 bf c0 c1 c2 df e0 e1 ec ed ee ef f0 f1 f3 f4 f5 ff")
+EDGE_BYTES = bytes.fromhex("417f 808f 909f a0bf c0c1 c2df e0 e1ec ed eeef f0 f1f3 f4 f5ff")
 CHUNKS = st.lists(st.lists(st.sampled_from(EDGE_BYTES), max_size=6).map(bytes), max_size=6)
 
 

@@ -47,7 +47,7 @@ def test_no_text_or_role_can_forge_a_marker(spark, template):
 
 def test_nulls_ties_repeats_and_long_texts(spark):
     texts = [*corpus.ODD_TEXTS, corpus.very_long_text()]
-    odd = [(None, "user", "c"), (0, "user", "b"), (0, "user", "a"), (0, "user", "a"), (-1, None, "")]
+    odd = [(None, "user", "c"), (0, "user", "b"), *[(0, "user", "a")] * 2, (-1, None, "")]
     records = [(1, n, "assistant", text) for n, text in enumerate(texts)]
     table = turns(spark, records + [(None, *turn) for turn in odd])
     read_back = chat_round_trip(corpus.with_extras(table, "block", "part", "key", "turns"))

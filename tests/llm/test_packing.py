@@ -56,7 +56,7 @@ def test_a_perfect_packing_that_longest_first_best_fit_misses():
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
-    exact = ["a " * 62 + "a", "a " * 63 + "a", "It's \u0301x 12<|endoftext|>y", corpus.prose(1, 300)]
+    exact = ["a " * 63, "a " * 64, "It's \u0301x 12<|endoftext|>y", corpus.prose(1, 300)]
     texts = [*corpus.ODD_TEXTS, *exact, "a \x01 b\x01"]
     settings = {"capacity": 64, "end_id": 1, "by_word": name == WORD_TOKENIZER}
     pieces = token_pieces(corpus.documents(spark, texts), tokenizer_file(name), **settings)

@@ -45,7 +45,8 @@ def found_by_spark(spark, texts):
 
 
 def test_plain_secrets_on_random_and_odd_texts(spark):
-    bits = ["TOKEN", "to\u212aen", "api_key", "passwd", "=", ": ", '"', "AKIA", "0A" * 4, "ab12" * 3]
+    bits = ["TOKEN", "to\u212aen", "api_key", "passwd", "=", ": ", '"', "AKIA"]
+    bits += ["0A" * 4, "ab12" * 3]
     random = Random(1)
     texts = ["".join(random.choices([*bits, "😀", "\n"], k=30)) for _ in range(400)]
     texts += [*corpus.ODD_TEXTS, f"{corpus.very_long_text()} {SECRET}"]
