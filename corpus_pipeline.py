@@ -7,8 +7,9 @@ input gives an empty result.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.llm.language_id import drop_rejected_languages, fit_languages
 from quotemill.llm.near_duplicates import drop_near_duplicates
@@ -18,6 +19,7 @@ from quotemill.llm.queries import SEQUENCE_TOKENS, checksummed_pieces
 from quotemill.llm.secret_scan import redact_secrets
 from quotemill.llm.tables import read_table
 from quotemill.operators.partitioning import use_all_cores
+from quotemill.session import session_builder
 from quotemill.sources.scratch import Scratch
 
 
@@ -37,15 +39,15 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, plain or encoded, and count ``n_chars`` anew. Every row stays."""
-    masked = redact_secrets(docs)
-    if "n_chars" not in docs.columns:
-        return masked
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask credentials, plain or encoded, and keep ``n_chars`` in step. Every row stays."""
+    return redact_secrets(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's pieces, with their token ids and their places in the sequences."""
+    """Each document's pieces, with their token ids and their places in the sequences.
+
+    A null text is the end id alone, and each of repeated rows is packed.
+    """
     return pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
 
 
@@ -69,3 +71,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch.keep(name, stage(spark, use_all_cores(docs, "doc_id"), sf_dir))
     return docs
+
+
+def main() -> None:
+    """Pack the documents of a data folder, and write the pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
