@@ -46,7 +46,8 @@ def _load(
 ) -> LoadResult:
     seen = {feed: warehouse.seen_files(root, feed) for feed in feeds}
     earlier = union_labelled({feed: table.read() for feed, table in seen.items()}, "feed")
-    listing = landing.list_files(folders, root).join(earlier, ["feed", *landing.FILE_VERSION], "left")
+    same_file = ["feed", *landing.FILE_VERSION]
+    listing = landing.list_files(folders, root).join(earlier, same_file, "left")
     offered = {
         "offer_id": F.monotonically_increasing_id(),
         "offered_at": F.lit(now or datetime.now(UTC)),

@@ -152,7 +152,7 @@ def as_quotes(parallel: DataFrame) -> DataFrame:
 
 
 def totals(staged: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``model`` and market: the staged rows, their documents and days, and their values' sum."""
+    """Per ``model`` and market: the staged rows, their documents and days, and their sum."""
     values = {
         f"stage_{feed}": rows.withColumnRenamed("venta", "valor") for feed, rows in staged.items()
     }

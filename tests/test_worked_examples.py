@@ -156,7 +156,8 @@ def test_record_counts(spark, tables):
         raw_series=['{"bmx": {"series": [{"datos": [{}, {}]}, {}, {"datos": [{}]}]}}'],
         raw_catalog=['{"results": [{}'],
     )
-    assert rows(documents.payload_record_counts(spark, data), "feed", "records", "series_count") == [
+    counts = documents.payload_record_counts(spark, data)
+    assert rows(counts, "feed", "records", "series_count") == [
         ("catalog", 0, None),
         ("official", 2, None),
         ("parallel", 0, None),
@@ -253,7 +254,8 @@ def test_margins_and_bars(spark, tables):
     ticks = [("10:00", 100, 98), ("10:00", 100, 98), ("11:00", 200, 202.5), ("12:00", 50, None)]
     history = [quote("blue", sell, f"2026-06-01 {at}", buy) for at, sell, buy in ticks]
     data = tables(quote_history=history)
-    assert rows(quotes.buy_sell_margins(spark, data)) == [(1, "blue", june(1), 2, 1, -1.25, 2, 0.375)]
+    margins = rows(quotes.buy_sell_margins(spark, data))
+    assert margins == [(1, "blue", june(1), 2, 1, -1.25, 2, 0.375)]
     (bar,) = rows(quotes.daily_quote_bars(spark, data))
     assert bar == (1, "blue", june(1), 3, 100, 50, 50, 200, approx(sqrt(5) * log(2)))
 
