@@ -211,13 +211,30 @@ class _Search:
         suspects = members.join(divided, "group", "left_semi").join(roots, "node", "left")
         root = F.coalesce("root", "node").alias("root")
         suspects = suspects.select(F.col("band").alias("group"), "node", "n_shingles", root)
-        loners = _loners(sets.join(suspects, "node", "left_semi"), threshold)
-        suspects = keep("suspects", suspects.join(loners, "node", "left_anti"))
-        unsettled = keep("unsettled", _unsettled(suspects, self.block_size))
-        if unsettled.isEmpty():
+        return self._settled(keep("suspects", suspects), sets, roots)
+
+    def _settled(self, members: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:
+        """``roots`` once the ``members`` of each group have met those of its other components."""
+        keep, threshold = self.scratch.keep, self.similarity.exact_threshold
+        groups = keep("unsettled", _unsettled(members, self.block_size))
+        most_blocks = groups.agg(F.max("lefts")).first()[0]
+        if most_blocks is None:
+            return roots
+        if most_blocks > 1:
+            crowd = members.join(groups.where(F.col("lefts") > 1), "group", "left_semi")
+            loners = _loners(sets.join(crowd, "node", "left_semi"), threshold)
+            spared = crowd.join(loners, "node", "left_semi")
+            members = keep("linkable", members.join(spared, ["group", "node"], "left_anti"))
+            groups = keep("still-unsettled", _unsettled(members, self.block_size))
+
+        seats = seat_outsiders(members.join(groups, "group"))
+        links = keep("late-links", confirmed_links(seats, sets, threshold))
+        if links.isEmpty():
             return roots
-        links = confirmed_links(seat_outsiders(suspects.join(unsettled, "group")), sets, threshold)
-        return connected_components(roots.union(links), self.scratch, "whole")
+        merged = connected_components(links, self.scratch, "late")
+        renamed = merged.select(F.col("node").alias("root"), F.col("root").alias("merged"))
+        moved = roots.join(renamed, "root", "left").select("node", F.coalesce("merged", "root"))
+        return merged.union(moved)
 
 
 def _identity(key: str, text: str) -> Column:
