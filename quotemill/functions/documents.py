@@ -33,9 +33,10 @@ _RFC_8259 = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
-_ANY_LENGTH = {"maxNumLen": 2**31 - 1, "maxStringLen": 2**31 - 1}
+_NO_LIMIT = 2**31 - 1
+_ANY_LENGTH = {"maxNumLen": _NO_LIMIT, "maxStringLen": _NO_LIMIT}
 # Only for skipping over values. Reading them takes the stack, and the default limit guards that.
-_ANY_DEPTH = {"maxNestingDepth": 2**31 - 1}
+_ANY_DEPTH = {"maxNestingDepth": _NO_LIMIT}
 _SEARCHED_DEPTH = 500
 _SCALAR_MARK = "_"
 
@@ -71,36 +72,32 @@ def digest(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def parse_document(text: str, layout: str, verbatim_if: str = "false") -> str:
+def parse_document(
+    text: str, layout: str, *, quote_if: str = "false", verbatim_if: str = "false"
+) -> str:
     """Read ``text`` by the declared ``layout`` (a DDL type).
 
     Malformed text gives null. A value of another kind than declared reads as null where it stands
     and leaves its neighbours intact. Only such documents, those beyond the parser's usual limits
     and those for which ``verbatim_if`` holds pay for a second, slower reading. It goes level by
-    level, and keeps numbers and whatever lies below the layout as they were written.
+    level, and keeps numbers and whatever lies below the layout as they were written. Where
+    ``quote_if`` holds, the first reading keeps numbers as written too.
     """
     depth = max(accumulate((mark == "<") - (mark == ">") for mark in layout))
-    marked = quote_numbers(_quote_below(text, depth), _SCALAR_MARK)
-    careful = _read_by_level(rf"btrim({marked}, ' \t\r\n')", DataType.fromDDL(layout))
-    regular = f"if({verbatim_if}, NULL, {_read(text, layout, {})})"
+    marked = _quote_numbers(_quote_below(text, depth), _SCALAR_MARK)
+    by_level = _read_by_level("root", DataType.fromDDL(layout))
+    careful = rf"transform(array(btrim({marked}, ' \t\r\n')), root -> {by_level})[0]"
+    quoted = f"if({quote_if}, {_quote_numbers(text)}, {text})"
+    regular = f"if({verbatim_if}, NULL, {_read(quoted, layout, {})})"
     return f"coalesce({regular}, if({is_json(text)}, {careful}, NULL))"
 
 
 def verbatim_variant(text: str, depth: int) -> str:
     """A VARIANT of ``depth`` levels, in which numbers and deeper parts are strings as written."""
-    shallow = quote_numbers(_quote_below(text, depth))
+    shallow = _quote_numbers(_quote_below(text, depth))
     return f"if({is_json(text)}, {_read(shallow, 'variant', _ANY_LENGTH)}, NULL)"
 
 
-def quote_numbers(text: str, mark: str = "") -> str:
-    """Put quotes around all numbers, so that parsing keeps them as written.
-
-    Every string, keys and these included, then begins with ``mark``.
-    """
-    string_or_number = rf'"({_CHARACTERS})"|({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
-    return f"""regexp_replace({text}, r'{string_or_number}', '"{mark}$1$2"')"""
-
-
 def may_round_wrongly(text: str) -> str:
     """Whether ``text`` may hold a number that is rounded correctly only if read as written.
 
@@ -168,22 +165,32 @@ def _read_by_level(value: str, kind: DataType) -> str:
 
     It is the JSON text of a container, or a string whose mark tells it from such text.
     """
+
+    def opened(bracket: str, schema: str) -> str:
+        container = f"if(startswith({value}, '{bracket}'), {value}, NULL)"
+        return f"from_json({container}, '{schema}', map('maxStringLen', '{_NO_LIMIT}'))"
+
     if isinstance(kind, ArrayType):
-        opening, schema = "[", "array<string>"
-        typed = f"transform(parts, part -> {_read_by_level('part', kind.elementType)})"
-    elif isinstance(kind, StructType):
-        members = {field: f"{_SCALAR_MARK}{field.name}" for field in kind}
-        opening, schema = "{", f"struct<{', '.join(f'{name}:string' for name in members.values())}>"
-        fields = (
-            f"'{field.name}', {_read_by_level(f'parts.{name}', field.dataType)}"
-            for field, name in members.items()
-        )
-        typed = f"if(parts IS NULL, NULL, named_struct({', '.join(fields)}))"
-    else:
+        element = _read_by_level("element", kind.elementType)
+        return f"transform({opened('[', 'array<string>')}, element -> {element})"
+    if not isinstance(kind, StructType):
         return f"substr({value}, 1 + int(startswith({value}, '{_SCALAR_MARK}')))"
-    parts = f"from_json(own, '{schema}', {_options(_ANY_LENGTH)})"
-    opened = f"transform(array({value}), own -> if(startswith(own, '{opening}'), {parts}, NULL))"
-    return f"transform({opened}, parts -> {typed})[0]"
+    keys = ", ".join(f"{_SCALAR_MARK}{name}:string" for name in kind.names)
+    fields = ", ".join(
+        f"'{field.name}', {_read_by_level(f'members.{_SCALAR_MARK}{field.name}', field.dataType)}"
+        for field in kind
+    )
+    members = opened("{", f"struct<{keys}>")
+    return f"transform(array({members}), members -> nvl2(members, named_struct({fields}), NULL))[0]"
+
+
+def _quote_numbers(text: str, mark: str = "") -> str:
+    """Put quotes around all numbers, so that parsing keeps them as written.
+
+    Every string, keys and these included, then begins with ``mark``.
+    """
+    string_or_number = rf'"({_CHARACTERS})"|({_NUMBER})(?=\s*+(?:[,\]}}]|\z))'
+    return f"""regexp_replace({text}, r'{string_or_number}', '"{mark}$1$2"')"""
 
 
 def _quote_below(text: str, depth: int) -> str:

@@ -21,7 +21,6 @@ from quotemill.functions.documents import (
     may_nest_under,
     may_round_wrongly,
     parse_document,
-    quote_numbers,
 )
 from quotemill.functions.readers import (
     Reader,
@@ -176,14 +175,13 @@ def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
         layout = _LAYOUTS[feed]
         readers = {key: read for key, read in layout.readers.items() if read is not read_int}
         nested = may_nest_under(_PAYLOAD, readers)
-        text = f"if({nested}, {_PAYLOAD}, {quote_numbers(_PAYLOAD)})"
+        document = parse_document(_PAYLOAD, layout.schema, quote_if="true", verbatim_if=nested)
         unreadable = ", ".join(
             f"if({is_unreadable(key, read)}, struct('{key}' AS field, {key} AS raw_text), NULL)"
             for key, read in readers.items()
         )
-        texts = _unnested(layout, parse_document(text, layout.schema, verbatim_if=nested))
         listed = ("raw_id", "market_id", f"inline(array({unreadable}))")
-        rejects[feed] = _projected(documents, [*texts, listed])
+        rejects[feed] = _projected(documents, [*_unnested(layout, document), listed])
     return (
         union_labelled(rejects, "feed")
         .where(F.col("field").isNotNull())
@@ -198,7 +196,7 @@ def _model(layout: Layout, strict: bool) -> list[Projection]:
         f"{(strictly(read, origin) if strict else read)(key)} AS {key}"
         for key, read in layout.readers.items()
     )
-    document = parse_document(_PAYLOAD, layout.schema, verbatim_if=may_round_wrongly(_PAYLOAD))
+    document = parse_document(_PAYLOAD, layout.schema, quote_if=may_round_wrongly(_PAYLOAD))
     return [
         *_unnested(layout, document),
         (f"* EXCEPT ({', '.join(layout.readers)})", *typed),
