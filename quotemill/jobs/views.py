@@ -12,16 +12,14 @@ from quotemill.sources.warehouse import Warehouse
 
 
 def publish_staging_views(
-    warehouse: Warehouse, namespace: str | None = "staging", *, strict: bool = False
+    warehouse: Warehouse, namespace: str = "staging", *, strict: bool = False
 ) -> None:
     """Offer ``stage_official``, ``stage_parallel`` and ``stage_series`` in a catalog ``namespace``.
 
     The views are plain SQL over the raw tables' folders. They hold no rows, any session of the
-    catalog can query them, and they show what any writer appends. Without a namespace they are
-    temporary views of this session.
+    catalog can query them, and they show what any writer appends.
     """
-    if namespace is not None:
-        warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
+    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
     for feed in RATE_FEEDS:
         warehouse.raw[feed].create()
         staging_view(warehouse.spark, feed, warehouse.raw[feed].path, namespace, strict=strict)
@@ -39,9 +37,10 @@ def staging_view(
 
 def open_for_sql(warehouse: Warehouse) -> None:
     """Offer the staging views, ``raw_<feed>`` and every other written table as temporary views."""
-    publish_staging_views(warehouse, namespace=None)
-    for feed, table in warehouse.raw.items():
-        table.read().createOrReplaceTempView(f"raw_{feed}")
+    for feed, documents in warehouse.read_raw().items():
+        documents.createOrReplaceTempView(f"raw_{feed}")
+        if feed in staging.MODELS:
+            staging.MODELS[feed](documents).createOrReplaceTempView(f"stage_{feed}")
     for name, table in vars(warehouse).items():
         if isinstance(table, Table) and table.exists():
             table.read().createOrReplaceTempView(name)
