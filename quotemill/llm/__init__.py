@@ -1,7 +1,7 @@
 """Preparing text corpora for language-model training: filters, scores, tokens and packing.
 
-The operators take DataFrames and keep the columns that they do not use. Where the name of a result
-column is taken already, the result replaces that column.
+The operators take DataFrames and read whole texts of any length. Where the name of a result column
+is taken already, the result replaces that column. An empty table gives an empty result.
 """
 
 from quotemill.session import ship_with_tasks

@@ -87,6 +87,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
     """``documents`` with the ``ids`` of each whole text.
 
     No string is a special token. Null and empty texts have no ids; repeated rows have equal ones.
+    A column of that name is replaced, and an empty table stays empty.
     """
 
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -105,6 +106,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> Data
     """``rows`` with the text ``decoded`` from their ``ids``.
 
     A null list gives the empty text. Null or unknown ids and broken UTF-8 give U+FFFD.
+    A column of that name is replaced, and an empty table stays empty.
     """
 
     def to_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

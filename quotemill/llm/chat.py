@@ -87,7 +87,7 @@ def format_conversations(
 
     A null role or text is empty. Null turn numbers come last, ties go by role and text, and
     repeated rows are repeated turns. Rows without a conv_id form one conversation. Other columns
-    are ignored.
+    are ignored, texts may have any length, and an empty table gives no rows.
     """
     in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     parts = (

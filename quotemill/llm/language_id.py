@@ -132,6 +132,7 @@ def identify_languages(
     expect; it still gets the nearest language, the first by name in a tie. A text that is null or
     has no letter is ``und``, scores 0 and is rejected. A model without languages calls all texts
     ``und`` and rejects only those. Whole texts are read, and repeated rows fare alike.
+    Columns of these names are replaced, and an empty table stays empty.
     """
     return with_fields(documents, _verdict(model, tolerance, text))
 

@@ -122,7 +122,7 @@ def score_texts(
     - ``score``: the log10 probability under the maximum-entropy model.
 
     A null or empty text is the end token alone. Keys may be null or repeated: each row is scored
-    by itself. Other columns are ignored.
+    by itself. Other columns are ignored, and an empty table gives no rows.
     """
     lexicon, context = model.lexicon, model.context
 

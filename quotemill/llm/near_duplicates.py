@@ -82,7 +82,7 @@ def near_duplicate_classes(
     A component is named by the least key that links lead to, and the row with that key is kept.
     Null, empty and wordless texts have no shingles and are linked with nothing. Rows are told apart
     by their texts, so keys may repeat; a null key names a component only if it has no other. Other
-    columns are ignored.
+    columns are ignored, texts count to their ends, and an empty table gives no rows.
     """
     with Scratch(documents.sparkSession) as scratch:
         rows = _Search(documents, similarity, block_size, key, text, scratch).classified()

@@ -131,6 +131,7 @@ def nearest_neighbours(
     the search exact. Scores are those of the original vectors in double precision, and ties go to
     the smaller id. A query meets only rows of its own dimension, and with ``exclude_self`` not the
     one with its own key. Odd and repeated queries are treated like such rows in ``build_index``.
+    Other columns are ignored, and without rows or queries the result is empty.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -2,8 +2,8 @@
 
 Each sequence starts with the longest piece left. A subset-sum table, held as the bits of one
 integer, finds the available lengths that fill the rest best, and those pieces are removed (Gupta
-and Ho; Fleszar and Hindi). Only lengths are shuffled, into evenly mixed shards that are packed
-side by side; a shard costs at most its last, partly filled sequence.
+and Ho; Fleszar and Hindi). Only lengths reach the packer, in evenly mixed shards that are packed
+side by side. Each shard ends with a partly filled sequence of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def pack(
 
     Every row is placed, repeated ones too, and pieces of equal length are interchangeable. A null
     length counts as 0. One that is negative or above ``capacity`` is an error.
+    Columns of these names are replaced, and an empty table stays empty.
     """
     size = F.zeroifnull(F.col(length).cast("long")).alias("size")
     # The numbers are fixed by the write, so both sides of the join see the same ones.

@@ -37,7 +37,7 @@ def token_pieces(
 
     A document is the ids of its whole text and then ``end_id``, which is all that a null or empty
     text has. Only one longer than ``capacity`` is cut, into full pieces and a rest. Repeated rows
-    each have their pieces.
+    each have their pieces. Columns of these names are replaced, and an empty table stays empty.
 
     Set ``by_word`` for a tokenizer that splits at white space and drops it. The ids are the same
     then, and each task encodes a frequent word only once.

@@ -125,7 +125,7 @@ def score_quality(
 
     ``predicted`` is 1 from a score of 0.5 on, else 0. Every row is scored on its whole text alone,
     so equal texts get equal scores. A null or empty text has the zero vector, which leaves its
-    score to the bias.
+    score to the bias. Columns of these names are replaced, and an empty table stays empty.
     """
     subwords, bias, column = model.subwords, model.bias, model.classes.index(positive)
     # The layer is linear, so it can be applied to each vector before they are averaged.

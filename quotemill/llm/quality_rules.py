@@ -184,6 +184,7 @@ def apply_quality_rules(
     - ``kept``: not ``base_failed``, and a share of ``min_content_share`` or more.
 
     Null and empty texts measure zero and fail. Rows are judged one by one, repeated ones alike.
+    Columns of these names are replaced, and an empty table stays empty.
     """
     return with_fields(documents, _verdict(model, limits, text))
 

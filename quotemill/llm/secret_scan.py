@@ -81,6 +81,7 @@ def find_secrets(
     """``documents`` with ``secrets``, the findings of ``scan`` in each whole text.
 
     Null and empty texts have none. Rows are scanned one by one, repeated ones alike.
+    A column of that name is replaced, and an empty table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:
