@@ -80,7 +80,8 @@ def test_resuming_neither_loses_nor_doubles_input(spark, rough_dir, tmp_path, mo
 def test_a_file_thirty_days_older_than_the_last_batch_is_read(spark, rough_dir, tmp_path, name):
     data_dir = cut_into_batches(rough_dir, tmp_path / "input", name in IN_ORDER)
     query, hidden = getattr(streams, name), []
-    for table in Path(data_dir).iterdir():
+    # The loader's raw tables are its starting point, and not a stream.
+    for table in Path(data_dir).glob("landing_*" if name == "stream_load_files" else "*"):
         *early, late = sorted(table.iterdir())
         hidden.append((late.rename(table / "_not_yet"), late))
         for path in early:
