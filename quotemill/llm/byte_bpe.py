@@ -14,11 +14,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import as_lists, offsets_of
-from quotemill.llm.columns import struct_of, text_of, text_slices, with_fields
+from quotemill.llm.columns import map_batches, struct_of, text_of, text_slices, with_fields
 from quotemill.llm.memo import Memo
 from quotemill.llm.strings import from_bytes, to_bytes
 from quotemill.llm.transducer import Transducer
@@ -99,7 +99,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text")
             data, offsets = to_bytes(pa.array(encoded, pa.binary()))
             yield struct_of(ids=as_lists(data.view("<i4"), offsets // 4))
 
-    return with_fields(documents, F.arrow_udf(to_ids, "ids array<int>")(text_of(text)))
+    return with_fields(documents, map_batches(to_ids, "ids array<int>", text_of(text)))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> DataFrame:
@@ -108,9 +108,14 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids: str = "ids") -> Data
     A null list gives the empty text. Null or unknown ids and broken UTF-8 give U+FFFD.
     A column of that name is replaced, and an empty table stays empty.
     """
+    return rows.withColumn("decoded", decoded_text(vocabulary, ids))
 
-    def to_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = StreamDecoder(vocabulary)
-        return (struct_of(decoded=decoder.texts(id_lists)) for id_lists in batches)
 
-    return with_fields(rows, F.arrow_udf(to_texts, "decoded string")(ids))
+def decoded_text(vocabulary: Vocabulary, ids: str = "ids") -> Column:
+    """``decode`` as a column. It shares its Python worker with other columns of one ``select``."""
+    decoder = StreamDecoder(vocabulary)
+
+    def to_texts(id_lists: pa.Array) -> pa.Array:
+        return decoder.texts(id_lists)
+
+    return F.arrow_udf(to_texts, "string")(ids)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import as_lists, offsets_of, owners, ranges, row_sums, slices
-from quotemill.llm.columns import SLICE_BYTES, struct_of, text_of, with_fields
+from quotemill.llm.columns import SLICE_BYTES, map_batches, struct_of, text_of, with_fields
 from quotemill.llm.strings import from_bytes, to_bytes
 from quotemill.operators.partitioning import look_up
 
@@ -110,7 +110,7 @@ def format_conversations(
             for rows in slices(row_sums(sizes, offsets), SLICE_BYTES):
                 yield _assemble(batch[rows], template)
 
-    return with_fields(parts, F.arrow_udf(assemble, _FORMATTED)("turns")).drop("turns")
+    return with_fields(parts, map_batches(assemble, _FORMATTED, "turns")).drop("turns")
 
 
 def format_in_sequence(

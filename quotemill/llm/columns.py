@@ -7,11 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import slices
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 SLICE_BYTES = 1 << 20
 # Each row counts as this much longer than it is, so that a slice has at most 4,096 of them.
 _ROW_BYTES = 256
@@ -27,6 +28,23 @@ def text_slices(batches: Iterable[pa.Array], limit: int = SLICE_BYTES) -> Iterat
     for texts in batches:
         for rows in slices(pc.binary_length(texts).to_numpy() + _ROW_BYTES, limit):
             yield texts[rows]
+    # The worker outlives the task, and would keep what its allocator has gathered.
+    pa.default_memory_pool().release_unused()
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Python get four megabytes at a time, unless the session has a limit of its own.
+
+    Spark's default of 64 is held several times over outside the heap, by the JVM and by the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
+def map_batches(work: Callable, result_type: str, values: Column | str) -> Column:
+    """``work``, which turns an iterator of arrays into another, applied to ``values``."""
+    limit_batches(SparkSession.active())
+    return F.arrow_udf(work, result_type)(values)
 
 
 def map_texts(work: Callable[[pa.Array], pa.Array], result_type: str, text: str) -> Column:
@@ -35,7 +53,7 @@ def map_texts(work: Callable[[pa.Array], pa.Array], result_type: str, text: str)
     def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return map(work, text_slices(batches))
 
-    return F.arrow_udf(by_slice, result_type)(text_of(text))
+    return map_batches(by_slice, result_type, text_of(text))
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:

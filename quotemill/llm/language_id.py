@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.llm.arrays import offsets_of, owners, row_sums, window_hashes
-from quotemill.llm.columns import map_texts, struct_of, text_of, text_slices, with_fields
+from quotemill.llm.columns import (
+    limit_batches,
+    map_texts,
+    struct_of,
+    text_of,
+    text_slices,
+    with_fields,
+)
 from quotemill.llm.sampling import labelled_sample
 from quotemill.llm.strings import padded_characters
 from quotemill.operators.partitioning import deal_out
@@ -204,6 +211,7 @@ def _inverse_frequencies(texts: DataFrame, orders: tuple[int, ...]) -> np.ndarra
         used = np.flatnonzero(holders)
         yield pa.record_batch({"bucket": used, "holders": holders[used]})
 
+    limit_batches(texts.sparkSession)
     partial = texts.mapInArrow(count, "bucket long, holders long")
     totals = partial.groupBy("bucket").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(_BUCKETS + 1)

@@ -93,12 +93,11 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text decoded from them."""
     vocabulary = byte_bpe.Vocabulary.from_file(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary)
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         digests.ids_sha256("ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(byte_bpe.decoded_text(vocabulary), 256).alias("decoded_sha256"),
     )
 
 
@@ -113,8 +112,9 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The place of each piece of each document in sequences of 4,096 tokens."""
-    pieces = checksummed_pieces(_texts(spark, data_dir), tokenizer_dir)
-    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
+    pieces = document_pieces(_texts(spark, data_dir), tokenizer_dir)
+    checksummed = pieces.withColumn("ids_crc32", digests.ids_crc32("ids")).drop("ids")
+    return pack(checksummed, SEQUENCE_TOKENS)
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,8 +123,8 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(_texts(spark, data_dir), similarity)
 
 
-def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of ``documents`` under the word tokenizer, each with its ids and their CRC-32."""
+def document_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``documents`` under the word tokenizer, each with its ids."""
     pieces = token_pieces(
         documents.select("doc_id", "text"),
         tokenizer_file(WORD_TOKENIZER, tokenizer_dir),
@@ -132,7 +132,7 @@ def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -
         end_id=END_OF_DOCUMENT,
         by_word=True,
     )
-    return pieces.drop("text").withColumn("ids_crc32", digests.ids_crc32("ids"))
+    return pieces.drop("text")
 
 
 def _texts(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
