@@ -11,11 +11,12 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.llm.digests import ids_crc32
 from quotemill.llm.language_id import drop_rejected_languages, fit_languages
 from quotemill.llm.near_duplicates import drop_near_duplicates
 from quotemill.llm.packing import pack
 from quotemill.llm.quality_rules import drop_low_quality, fit_line_model
-from quotemill.llm.queries import SEQUENCE_TOKENS, checksummed_pieces
+from quotemill.llm.queries import SEQUENCE_TOKENS, document_pieces
 from quotemill.llm.secret_scan import redact_secrets
 from quotemill.llm.tables import read_table
 from quotemill.operators.partitioning import use_all_cores
@@ -48,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null text is the end id alone, and each of repeated rows is packed.
     """
-    return pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return pack(document_pieces(docs), SEQUENCE_TOKENS).withColumn("ids_crc32", ids_crc32("ids"))
 
 
 STAGES = [
