@@ -74,11 +74,10 @@ class MaxEnt:
             batch = order[start : start + _BATCH]
             for used, gradient, actual in self._factors(rows[:, batch], symbols[batch]):
                 gradient.reshape(-1)[actual] -= 1
-                np.add.at(hits, used.ravel(), 1)
+                np.add.at(hits, used.ravel(), np.ones(used.size, hits.dtype))
                 steps = (-_LEARNING_RATE / np.sqrt(hits[used] + _INITIAL_HITS)).astype(np.float32)
                 for own, step in zip(used, steps):
-                    cells = (WIDTH * own[:, None] + np.arange(WIDTH)).ravel()
-                    np.add.at(self.weights.reshape(-1), cells, (gradient * step[:, None]).ravel())
+                    _add_rows(self.weights, own, gradient * step[:, None])
 
     def _feature_rows(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The row of each template's feature at each position. Templates share no rows."""
@@ -137,6 +136,16 @@ def train_round(
     return replace(model, weights=model.weights + change), hits + new_hits
 
 
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add ``values`` to ``rows``, which may repeat.
+
+    Numpy does that quickly only in one dimension, and quicker still two floats at a time.
+    """
+    pairs = WIDTH // 2
+    cells = (pairs * rows[:, None] + np.arange(pairs)).ravel()
+    np.add.at(table.view(np.complex64).reshape(-1), cells, values.view(np.complex64).ravel())
+
+
 def _to_blocks(hits: np.ndarray, changes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The blocks of rows that were hit, with their changes in half precision."""
     blocks = np.unique(np.flatnonzero(hits) // _BLOCK_ROWS).astype(np.int32)
