@@ -54,6 +54,12 @@ class MaxEnt:
             np.zeros((len(templates) << bits, WIDTH), np.float32),
         )
 
+    def __reduce__(self) -> tuple:
+        """Tasks get the weights compressed and in half precision, a fraction of their size."""
+        packed = pa.compress(self.weights.astype(np.float16), "zstd", asbytes=True)
+        biases = self.class_bias, self.member_bias
+        return _unpack, (self.templates, *biases, packed, self.weights.size)
+
     def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's chance, given those before it in its sequence."""
         rows, logs = self._feature_rows(symbols, offsets), np.zeros(len(symbols))
@@ -136,6 +142,13 @@ def train_round(
     return replace(model, weights=model.weights + change), hits + new_hits
 
 
+def _unpack(
+    templates: tuple, class_bias: np.ndarray, member_bias: np.ndarray, packed: bytes, size: int
+) -> MaxEnt:
+    weights = np.frombuffer(pa.decompress(packed, 2 * size, "zstd"), np.float16)
+    return MaxEnt(templates, class_bias, member_bias, weights.astype(np.float32).reshape(-1, WIDTH))
+
+
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add ``values`` to ``rows``, which may repeat.
 
