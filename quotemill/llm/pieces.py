@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quotemill.llm.arrays import as_lists, offsets_of, ranges
-from quotemill.llm.columns import struct_of, text_of, text_slices, with_rows
+from quotemill.llm.columns import map_batches, struct_of, text_of, text_slices, with_rows
 from quotemill.llm.strings import to_bytes, words
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: array<int>>>"
 _REMEMBERED_BYTES, _ENTRY_BYTES = 128 << 20, 120
-# A call costs as much as a word, so many words go into one, with a rare word between them.
-_DIVIDER, _WORDS_PER_CALL = " \x01 ", 200
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
 
 
 def token_pieces(
@@ -39,8 +37,8 @@ def token_pieces(
     text has. Only one longer than ``capacity`` is cut, into full pieces and a rest. Repeated rows
     each have their pieces. Columns of these names are replaced, and an empty table stays empty.
 
-    Set ``by_word`` for a tokenizer that splits at white space and drops it. The ids are the same
-    then, and each task encodes a frequent word only once.
+    Set ``by_word`` for a tokenizer that splits at white space, which it drops, and between a letter
+    and punctuation. The ids are the same then, and each task encodes a frequent word only once.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -53,7 +51,7 @@ def token_pieces(
             ended = np.insert(ids, offsets[1:], end_id)
             yield _cut(ended, offsets + np.arange(len(offsets)), capacity)
 
-    return with_rows(documents, F.arrow_udf(cut, _PIECES)(text_of(text)))
+    return with_rows(documents, map_batches(cut, _PIECES, text_of(text)))
 
 
 class _Encoder:
@@ -63,7 +61,10 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._divider = np.frombuffer(self._ids(_DIVIDER), np.int32)
+        self._model = self._tokenizer.model
+        added = [own.content for own in self._tokenizer.get_added_tokens_decoder().values()]
+        self._marks = "".join(set(string.punctuation).difference(*added)).encode()
+        self._spellings = self._letter_spellings(added)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
 
@@ -76,25 +77,35 @@ class _Encoder:
         """The same from the texts' words, of which only the new ones are encoded."""
         if self._known_bytes > _REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        found = words(texts)
+        found = words(texts, self._marks)
         coded = found.strings().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         new = [word for word in distinct if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._together(some)))
+        self._known.update(zip(new, map(self._word_ids, new)))
         self._known_bytes += _ENTRY_BYTES * len(new) + 4 * sum(map(len, new))
         encoded = pa.array([self._known[word] for word in distinct], pa.binary())
         data, offsets = to_bytes(encoded.take(coded.indices))
         return data.view(np.int32), offsets[found.offsets] // 4
 
-    def _together(self, some: list[str]) -> list[bytes]:
-        """The ids of each word, from one call unless the divider's id is not its alone."""
-        ids = self._ids(_DIVIDER.join(["", *some, ""]))
-        cuts = 4 * np.flatnonzero(np.isin(np.frombuffer(ids, np.int32), self._divider))
-        if len(self._divider) != 1 or len(cuts) != len(some) + 1:
-            return list(map(self._ids, some))
-        return [ids[start + 4 : end] for start, end in pairwise(cuts.tolist())]
+    def _word_ids(self, word: str) -> bytes:
+        """A word of Latin letters goes straight to the model, which takes half the time."""
+        if not self._spellings or word.strip(_LATIN_LETTERS):
+            return self._ids(word)
+        tokens = self._model.tokenize(word.translate(self._spellings))
+        return array("i", [token.id for token in tokens]).tobytes()
+
+    def _letter_spellings(self, added: list[str]) -> dict[int, str]:
+        """What each Latin letter is to the model; nothing if its neighbours could change that."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or any(map(str.isalpha, added)):
+            return {}
+
+        def prepared(text: str) -> list[str]:
+            return [own for own, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        spellings = {ord(letter): "".join(prepared(letter)) for letter in _LATIN_LETTERS}
+        run = _LATIN_LETTERS + _LATIN_LETTERS[::-1]
+        return spellings if prepared(run) == [run.translate(spellings)] else {}
 
     def _ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)

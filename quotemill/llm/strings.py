@@ -60,13 +60,20 @@ def from_bytes(data: np.ndarray | pa.Buffer, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, positions, pa.py_buffer(data))
 
 
-def words(texts: pa.Array) -> Spans:
-    """The longest runs of anything but space, tab, line feed, vertical tab, form feed or return."""
+def words(texts: pa.Array, marks: bytes = b"") -> Spans:
+    """The longest runs of anything but space, tab, line feed, vertical tab, form feed or return.
+
+    A word also ends between an ASCII letter and one of ``marks``.
+    """
     data, bounds = to_bytes(texts)
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
+    if marks:
+        before = np.flatnonzero(np.isin(np.arange(256), list(marks)).take(data[1:]))
+        lower = data[before] | 0x20
+        joined[before[(lower >= ord("a")) & (lower <= ord("z"))] + 1] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     return Spans(data, starts, ends, np.searchsorted(starts, bounds))

@@ -58,6 +58,8 @@ def test_a_perfect_packing_that_longest_first_best_fit_misses():
 def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
     exact = ["a " * 63, "a " * 64, "It's \u0301x 12<|endoftext|>y", corpus.prose(1, 300)]
     texts = [*corpus.ODD_TEXTS, *exact, "a \x01 b\x01"]
+    random, bits = Random(1), [*"aZs7é' \n.,!=<|#\u0338\u0301", "'ll", "<|endoftext|>"]
+    texts += ["".join(random.choices(bits, k=30)) for _ in range(500)]
     settings = {"capacity": 64, "end_id": 1, "by_word": name == WORD_TOKENIZER}
     pieces = token_pieces(corpus.documents(spark, texts), tokenizer_file(name), **settings)
     assert rows(pieces.drop("text")) == list(expected_pieces(name, enumerate(texts), 64))
