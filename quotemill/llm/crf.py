@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+_SCORE_UNITS = 1 << 24
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -20,26 +23,18 @@ class ChainModel:
     def decode(self, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The best labels of the chains that begin at ``offsets``, by the Viterbi algorithm.
 
-        All chains advance together, one position a step. Ties go to label 0.
+        Both of its passes are prefix scans (Hassan et al., "Temporal Parallelization of Inference
+        in Hidden Markov Models"), so one chain of a million places takes no longer than many short
+        ones. Scores are added as integers, so no chain depends on the others. Ties go to label 0.
         """
-        lengths = np.diff(offsets)
-        longest_first = np.argsort(-lengths, kind="stable")
-        starts = offsets[longest_first]
-        running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-
-        best = self._emissions(features)
-        came_from = np.zeros(best.shape, np.int8)
-        for position in range(1, len(running)):
-            at = starts[: running[position]] + position
-            paths = best[at - 1, :, None] + self.transitions
-            came_from[at] = paths[:, 1] > paths[:, 0]
-            best[at] += np.maximum(paths[:, 0], paths[:, 1])
-
-        labels = best.argmax(axis=1)
-        for position in range(len(running) - 1, 0, -1):
-            at = starts[: running[position]] + position
-            labels[at - 1] = came_from[at, labels[at]]
-        return labels
+        moves = np.tile(_fixed_point(self.transitions), (len(features) + 1, 1, 1))
+        moves[offsets] = 0
+        steps = moves[:-1] + _fixed_point(self._emissions(features))[:, None]
+        best = _scan(steps, _best_paths)[:, 0]
+
+        onward = best[:, :, None] + moves[1:]
+        given_next = onward[:, 1] > onward[:, 0]
+        return _scan(given_next[::-1], _traced_back)[::-1, 0].astype(np.int64)
 
     def expectations(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The chance of label 1 at each place, and the expected number of each transition.
@@ -86,5 +81,28 @@ def fit_chains(
     return model
 
 
+def _fixed_point(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * _SCORE_UNITS).astype(np.int64)
+
+
+def _scan(items: np.ndarray, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Each item combined with all before it, by an associative ``combine`` of whole arrays."""
+    totals = items.copy()
+    if len(items) > 1:
+        totals[1::2] = _scan(combine(items[:-1:2], items[1::2]), combine)
+        totals[2::2] = combine(totals[1:-1:2], items[2::2])
+    return totals
+
+
+def _best_paths(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The best score from each label to each label over two successive stretches."""
+    return np.maximum(first[:, :, :1] + second[:, :1], first[:, :, 1:] + second[:, 1:])
+
+
+def _traced_back(later: np.ndarray, earlier: np.ndarray) -> np.ndarray:
+    """The label that each label leads back to through two successive stretches."""
+    return np.where(later, earlier[:, 1:], earlier[:, :1])
+
+
 def _normalised(pairs: np.ndarray) -> np.ndarray:
     return pairs / (pairs[..., :1] + pairs[..., 1:])

@@ -39,6 +39,14 @@ def test_viterbi_finds_the_likeliest_labels_of_uneven_chains():
     assert MODEL.decode(features, offsets).tolist() == expected.tolist()
 
 
+def test_the_last_place_of_a_very_long_chain_can_decide_all_before_it():
+    sticky = ChainModel(np.ones(1), np.array([[0, -1.0], [-1.0, 0]]))
+    offsets = offsets_of([300_001, 5, 200_000])
+    features = np.zeros((offsets[-1], 1))
+    features[offsets[1:] - 1, 0] = [0.5, 0, -0.5]
+    assert np.array_equal(sticky.decode(features, offsets), np.repeat([1, 0, 0], np.diff(offsets)))
+
+
 def test_fitting_recovers_the_model_that_made_the_labels():
     random = np.random.default_rng(2)
     features = random.normal(0, 1, (3000, 5, 2))
