@@ -22,7 +22,7 @@ _HEX = "[0-9A-Fa-f]"
 ESCAPES = {
     "url": f"%[C-Fc-f]{_HEX}(?:%[89ABab]{_HEX}){{1,3}}|%[0-7]{_HEX}",
     "unicode": (
-        rf"[\\%]u{_HEX}{{4}}|\\U000{_HEX}{{5}}|\\u\{{{_HEX}{{1,5}}\}}|\\x{_HEX}{{2}}|\\[\\/\"']"
+        rf"[\\%]u{_HEX}{{4}}|\\U000{_HEX}{{5}}|\\u\{{{_HEX}{{1,5}}\}}|\\x{_HEX}{{2}}|\\[\\/\"'nrt]"
         f"|[\uff01-\uff5e{_INVISIBLE}]"
     ),
     "html": f"&(?:#[0-9]{{1,7}}|#[Xx]{_HEX}{{1,6}}|amp|apos|colon|equals|quot);",
@@ -30,12 +30,15 @@ ESCAPES = {
 BASE64_RUN = "[A-Za-z0-9+/_-]{16,}"
 # Something that no ordinary word has, whether in small letters, in capitals or capitalised.
 UNLIKE_A_WORD = "[a-z][A-Z]|[A-Z][A-Z][a-z]|[0-9+/_]"
+# A secret may be escaped only in part, so this many words on each side are read with an escape.
+CONTEXT_WORDS = 8
 
 _ESCAPE = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in ESCAPES.items()))
 # Mail and key files break their base64 after 60 characters or more.
 _BASE64 = re.compile(rf"(?:[A-Za-z0-9+/]{{60,}}\r?\n)+[A-Za-z0-9+/]*=*|{BASE64_RUN}=*")
 _UNLIKE_A_WORD = re.compile(UNLIKE_A_WORD)
 _READABLE = re.compile("[^\x00-\x08\ufffd]{8,}")
+_CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 _STANDARD_ALPHABET = str.maketrans("-_", "+/", "\r\n=")
 
 # The compressed formats: name, leading bytes and a maker of decompressors.
@@ -87,14 +90,29 @@ def unwrap(layer: Layer, max_size: int) -> Iterator[Layer]:
         yield from _decompress(layer, max_size)
         yield _read(layer)
     else:
-        yield from _unescape(layer)
+        yield from map(_unescape, _around_escapes(layer))
         yield from _decode_base64(layer)
 
 
-def _unescape(layer: Layer) -> Iterator[Layer]:
-    """The whole text with each escape replaced, since a secret may be escaped only in part."""
-    if not _ESCAPE.search(layer.content):
+def _around_escapes(layer: Layer) -> Iterator[Layer]:
+    """The stretches within ``CONTEXT_WORDS`` of an escape. The rest would read as it did before.
+
+    Only spaces part words here, which keeps the lines of wrapped base64 together.
+    """
+    escapes = [escape.start() for escape in _ESCAPE.finditer(layer.content)]
+    if not escapes:
         return
+    spaces = np.frombuffer(layer.content.encode("ascii", "replace"), np.uint8) == ord(" ")
+    cuts = np.concatenate([[0], np.flatnonzero(spaces[1:] & ~spaces[:-1]) + 1, [len(spaces)]])
+    words = np.searchsorted(cuts, escapes, "right") - 1
+    for near in np.split(words, np.flatnonzero(np.diff(words) > 2 * CONTEXT_WORDS) + 1):
+        reach = [near[0] - CONTEXT_WORDS, near[-1] + CONTEXT_WORDS + 1]
+        own = slice(*cuts.take(reach, mode="clip"))
+        yield Layer(layer.content[own], layer.starts[own], layer.ends[own], layer.path)
+
+
+def _unescape(layer: Layer) -> Layer:
+    """The text with each escape replaced."""
     widths, ends, used = np.ones(len(layer.content), np.int8), layer.ends.copy(), set()
 
     def replace(escape: re.Match) -> str:
@@ -107,7 +125,7 @@ def _unescape(layer: Layer) -> Iterator[Layer]:
 
     text = _ESCAPE.sub(replace, layer.content)
     path = (*layer.path, "+".join(sorted(used)))
-    yield Layer(text, np.repeat(layer.starts, widths), np.repeat(ends, widths), path)
+    return Layer(text, np.repeat(layer.starts, widths), np.repeat(ends, widths), path)
 
 
 def _meaning(encoding: str, escape: str) -> str:
@@ -117,7 +135,9 @@ def _meaning(encoding: str, escape: str) -> str:
         return html.unescape(escape)
     if len(escape) == 1:
         return "" if escape in _INVISIBLE else unicodedata.normalize("NFKC", escape)
-    return escape[1] if len(escape) == 2 else chr(int(escape[2:].strip("{}"), 16))
+    if len(escape) == 2:
+        return _CONTROLS.get(escape[1], escape[1])
+    return chr(int(escape[2:].strip("{}"), 16))
 
 
 def _decode_base64(layer: Layer) -> Iterator[Layer]:

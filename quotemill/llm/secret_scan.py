@@ -26,6 +26,7 @@ class Rule(NamedTuple):
     """Matches of ``pattern`` whose ``secret_group`` has ``min_length`` characters or more.
 
     The pattern must suit both Python's ``re`` and RE2. Its classes and cases are those of ASCII.
+    A match that holds an escape may reach ``layers.CONTEXT_WORDS`` words to either side of it.
     """
 
     kind: str

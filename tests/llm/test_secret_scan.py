@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import bz2
 import gzip
+import json
 import lzma
 import zlib
 from functools import reduce
@@ -86,6 +87,34 @@ def test_partly_hidden_secrets(spark, hidden):
     assert [finding.kind for finding in found_by_spark(spark, [hidden])[0]] == ["assign"]
 
 
+def test_wrapped_base64_inside_a_json_string():
+    hidden = json.dumps(base64.encodebytes(f"{'x' * 50} {SECRET}".encode()).decode())
+    assert [(own.kind, own.encodings) for own in scan(hidden)] == [("assign", "unicode/base64")]
+
+
+def test_deep_nesting_costs_its_own_length_and_condemns_no_clean_text():
+    clean, equals = corpus.prose(1, 2_000), "&" + "amp;" * 300 + "#61;"
+    assert scan(f"{clean} {equals} {clean}") == []
+    hidden = f"token   {equals}   abcdefg"
+    (finding,) = scan(f"{clean} {hidden} {clean}")
+    assert finding[:3] == ("assign", len(clean) + 1, len(clean) + 1 + len(hidden))
+
+
+def test_reading_around_escapes_finds_what_reading_whole_texts_does(monkeypatch):
+    random = Random(3)
+    escapers = [ENCODERS[name] for name in ("url", "unicode", "html")]
+
+    def speckled(text):
+        return "".join(random.choice(escapers)(c) if random.random() < 0.01 else c for c in text)
+
+    parts = [corpus.prose(4, 3), 'token" = "abcdefg', in_base64(SECRET.encode())]
+    texts = [speckled(speckled(" ".join(random.choices(parts, k=12)))) for _ in range(100)]
+    found = list(map(scan, texts))
+    monkeypatch.setattr(layers, "CONTEXT_WORDS", 10**6)
+    for own, whole in zip(found, map(scan, texts)):
+        assert [finding[:5] for finding in own] == [finding[:5] for finding in whole]
+
+
 def test_harmless_encodings_are_left_alone():
     assert [scan(encode(corpus.prose(1))) for encode in ENCODERS.values()] == [[]] * len(ENCODERS)
 
