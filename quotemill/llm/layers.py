@@ -48,6 +48,7 @@ _COMPRESSIONS = (
     ("bzip2", (b"BZh",), bz2.BZ2Decompressor),
     ("xz", (b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
 )
+_ALL_LEADS = tuple(lead for _, leads, _ in _COMPRESSIONS for lead in leads)
 
 
 class Layer(NamedTuple):
@@ -88,7 +89,7 @@ def unwrap(layer: Layer, max_size: int) -> Iterator[Layer]:
     """The layers right under ``layer``. Decompression stops after ``max_size`` bytes."""
     if isinstance(layer.content, bytes):
         yield from _decompress(layer, max_size)
-        yield _read(layer)
+        yield layer.inner(_readable(layer.content), (0, len(layer.content)))
     else:
         yield from map(_unescape, _around_escapes(layer))
         yield from _decode_base64(layer)
@@ -148,8 +149,10 @@ def _decode_base64(layer: Layer) -> Iterator[Layer]:
         # A path or a name may run into the encoded part, so each alignment is tried.
         for skipped in range(4):
             usable = digits[skipped : len(digits) - ((len(digits) - skipped) % 4 == 1)]
-            padded = usable + "=" * (-len(usable) % 4)
-            yield layer.inner(base64.b64decode(padded), run.span(), "base64")
+            data = base64.b64decode(usable + "=" * (-len(usable) % 4))
+            # Most runs are long names or paths, whose bytes lead nowhere.
+            if data.startswith(_ALL_LEADS) or _readable(data):
+                yield layer.inner(data, run.span(), "base64")
 
 
 def _decompress(layer: Layer, max_size: int) -> Iterator[Layer]:
@@ -167,10 +170,8 @@ def _decompress(layer: Layer, max_size: int) -> Iterator[Layer]:
         yield layer.inner(decompressor.unused_data, whole)
 
 
-def _read(layer: Layer) -> Layer:
+def _readable(data: bytes) -> str:
     """The readable stretches of bytes, which are taken as UTF-16 if a third of them are zero."""
-    data = layer.content
     if 3 * data.count(0) > len(data):
         data = re.sub(b"\x00{2,}", b"\n", data).replace(b"\x00", b"")
-    text = "\n".join(_READABLE.findall(data.decode(errors="replace")))
-    return layer.inner(text, (0, len(layer.content)))
+    return "\n".join(_READABLE.findall(data.decode(errors="replace")))
