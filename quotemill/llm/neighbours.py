@@ -5,12 +5,16 @@ longest matching prefix, and all trees then ascend together (Bawa et al., "LSH F
 as near as the last of its best is unlikely to have been missed (Aumüller et al., "PUFFINN").
 
 The rows are dealt by id into shards of bounded size, each with a forest of its own, so that copies
-of one vector spread out. Every block of queries visits every shard.
+of one vector spread out. Every block of queries visits every shard, twice. The first visit takes
+only the longest matches, whose scores give each query a floor. The second ascends just as far as
+that floor needs, so a shard with none of a query's neighbours is not searched for its own best.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,8 @@ from quotemill.operators.partitioning import deal_out
 from quotemill.sources.scratch import materialize
 
 _BITS = 32
+# How many of a shard's longest matches are always scored.
+_FIRST_CANDIDATES = 64
 _INDEX = (
     "dimensions int, shard long, trees int, longest double, "
     "ids binary, vectors binary, hashes binary, leaves binary"
@@ -34,8 +40,10 @@ class Forest:
     def __init__(self, shard: dict) -> None:
         self.trees, self.longest = shard["trees"], shard["longest"]
         self.ids = np.frombuffer(shard["ids"], np.int64)
-        self.vectors = np.frombuffer(shard["vectors"]).reshape(len(self.ids), -1)
-        self.leaves = np.frombuffer(shard["leaves"], np.int32)
+        width = len(shard["vectors"]) // (len(self.ids) * shard["dimensions"])
+        vectors = np.frombuffer(shard["vectors"], f"f{width}")
+        self.vectors = vectors.astype(np.float64).reshape(len(self.ids), -1)
+        self.leaves = np.frombuffer(shard["leaves"], np.min_scalar_type(len(self.ids)))
         self.tree_keys = np.arange(self.trees) << _BITS
         hashes = np.frombuffer(shard["hashes"], np.uint32).reshape(self.trees, -1)
         self.keys = (self.tree_keys[:, None] | hashes).ravel()
@@ -46,27 +54,43 @@ class Forest:
         return _hashes(np.pad(scaled, [(0, 0), (0, 1)]), self.trees).T
 
     def nearest(
-        self, query: np.ndarray, hashes: np.ndarray, seen: np.ndarray, k: int, recall: float
+        self,
+        query: np.ndarray,
+        hashes: np.ndarray,
+        seen: np.ndarray,
+        k: int,
+        recall: float,
+        *,
+        floor: float = -math.inf,
+        min_candidates: int = 0,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best rows found. Rows ``seen`` are passed over."""
+        """The ids and scores of the ``k`` best rows found that reach ``floor``.
+
+        Rows ``seen`` are passed over. With a ``recall`` of 0, ``min_candidates`` end the ascent.
+        """
         keys = self.tree_keys | hashes
         low = high = np.searchsorted(self.keys, keys)
-        rows, scores = np.empty(0, np.intp), np.empty(0)
+        rows, scores, candidates = np.empty(0, np.intp), np.empty(0), 0
         scale, depth = self.longest * math.hypot(*query), _BITS + 1
         while depth:
             beside = self.keys.take([low - 1, high], mode="wrap")
             depth = min(depth - 1, max(_BITS - int((beside ^ keys).min()).bit_length(), 0))
-            if len(rows) == k and self._chance_seen(scores[-1] / scale, depth + 1) > recall:
-                break
+            if depth < _BITS and candidates >= min_candidates:
+                to_beat = scores[-1] if len(rows) == k else np.float64(floor)
+                if not recall or self._chance_seen(to_beat / scale, depth + 1) > recall:
+                    break
             first = keys >> _BITS - depth << _BITS - depth
             low, high = np.searchsorted(self.keys, [first, first + (1 << _BITS - depth)])
+            if depth and (high - low).sum() < min_candidates:
+                continue
             before = seen.copy()
             seen[self.leaves[ranges(low, high - low)] if depth else slice(None)] = True
             new = np.flatnonzero(seen ^ before)
-            rows = np.concatenate([rows, new])
+            candidates += len(new)
             # Unlike a matrix product, this rounds alike wherever a row stands, so copies tie.
-            scores = np.append(scores, np.einsum("rd,d->r", self.vectors.take(new, 0), query))
-            rows, scores = _best(rows, scores, k)
+            products = np.einsum("rd,d->r", self.vectors.take(new, 0), query)
+            good = ~(products < floor)
+            rows, scores = _best(np.append(rows, new[good]), np.append(scores, products[good]), k)
         return self.ids[rows], scores
 
     def _chance_seen(self, cosine: float, depth: int) -> float:
@@ -98,10 +122,11 @@ def build_index(
         # One more coordinate makes all rows equally long, so that angles order inner products.
         lifted = np.column_stack([vectors / longest, np.sqrt(1 - (lengths / longest) ** 2)])
         hashes = _hashes(lifted, trees)
-        leaves = np.argsort(hashes, axis=1).astype(np.int32)
+        leaves = np.argsort(hashes, axis=1).astype(np.min_scalar_type(len(members)))
+        single = members["vector"].type.value_type == pa.float32()
         arrays = {
             "ids": members["id"].to_numpy(),
-            "vectors": vectors,
+            "vectors": vectors.astype(np.float32) if single else vectors,
             "hashes": np.take_along_axis(hashes, leaves, axis=1),
             "leaves": leaves,
         }
@@ -137,32 +162,51 @@ def nearest_neighbours(
         raise ValueError("k must be at least 1")
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     cores = index.sparkSession.sparkContext.defaultParallelism
-    blocks = math.ceil(max(queries.count() / queries_per_block, cores / shards))
+    blocks = max(1, math.ceil(queries.count() / queries_per_block))
+    search = partial(_search, min_candidates=max(k, _FIRST_CANDIDATES), exclude_self=exclude_self)
+    asked = _usable(queries, key, vector).withColumn("floor", F.lit(None).cast("double"))
+    if shards > 1:
+        # Any k scores make a valid floor, so a shard need report little more than its share.
+        share = min(k, 2 + 2 * k // shards)
+        scouted = _visit_shards(index, asked, shards, blocks, search(share, recall=0))
+        last = scouted.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+        asked = asked.drop("floor").join(materialize(last), "id", "left")
+    blocks = max(blocks, math.ceil(cores / shards))
+    return _visit_shards(index, asked, shards, blocks, search(k, recall)).where(F.col("rank") <= k)
+
+
+def _search(k: int, recall: float, *, min_candidates: int, exclude_self: bool) -> Callable:
+    """What a task does with one shard and one block of queries."""
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         askers, found, scores = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
         if len(shard) and len(block):
             forest, vectors = Forest(shard.to_pylist()[0]), _matrix(block)
-            for asker, query, own in zip(block["id"].to_numpy(), vectors, forest.hashes(vectors)):
+            nearest = partial(forest.nearest, k=k, recall=recall, min_candidates=min_candidates)
+            keys, floors = block["id"].to_numpy(), block["floor"].fill_null(-math.inf).to_numpy()
+            for asker, query, hashes, floor in zip(keys, vectors, forest.hashes(vectors), floors):
                 excluded = (forest.ids == asker) & exclude_self
-                ids, products = forest.nearest(query, own, excluded, k, recall)
+                ids, products = nearest(query, hashes, excluded, floor=floor)
                 askers.append(np.full(len(ids), asker))
                 found.append(ids)
                 scores.append(products)
         columns = {"query_id": askers, "vec_id": found, "score": scores}
         return pa.table({name: np.concatenate(parts) for name, parts in columns.items()})
 
+    return search
+
+
+def _visit_shards(
+    index: DataFrame, asked: DataFrame, shards: int, blocks: int, search: Callable
+) -> DataFrame:
+    """What ``search`` finds for each block of queries in each shard, ranked for each query."""
     cell = ("dimensions", "shard", "block")
     forests = index.withColumn("block", _each_of(blocks))
-    asked = _usable(queries, key, vector).withColumn("block", _one_of(blocks))
-    visits = asked.withColumn("shard", _each_of(shards))
+    visits = asked.withColumn("block", _one_of(blocks)).withColumn("shard", _each_of(shards))
     cells = deal_out(forests, *cell).groupBy(*cell).cogroup(deal_out(visits, *cell).groupBy(*cell))
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        cells.applyInArrow(search, "query_id long, vec_id long, score double")
-        .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+    found = cells.applyInArrow(search, "query_id long, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score")
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:

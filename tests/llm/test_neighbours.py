@@ -17,6 +17,13 @@ def table(spark, records):
     return spark.createDataFrame(list(records), "vec_id bigint, embedding array<double>")
 
 
+def clusters():
+    """A hundred tight clusters of thirty unit vectors, one cluster after the other."""
+    random = np.random.default_rng(2)
+    points = np.repeat(random.normal(size=(100, 32)), 30, 0) + random.normal(0, 0.1, (3000, 32))
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
 def recall(found, vectors, k):
     pairs = set(rows(found, "query_id", "vec_id"))
     queries = [key for key in vectors if key % 20 == 0]
@@ -46,15 +53,37 @@ def test_recall_over_shards_with_uneven_lengths_and_a_third_of_copies(spark, tar
 
 
 def test_a_query_in_a_cluster_looks_at_few_rows(spark):
-    random = np.random.default_rng(2)
-    points = np.repeat(random.normal(size=(100, 32)), 30, 0) + random.normal(0, 0.1, (3000, 32))
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    points = clusters()
     forest = Forest(build_index(table(spark, enumerate(points.tolist()))).first().asDict())
     seen = np.zeros(len(points), bool)
     ids, _ = forest.nearest(points[0], forest.hashes(points[:1])[0], seen, 10, 0.95)
     assert max(ids) < 30 and seen.sum() <= 60
 
 
+def test_a_floor_spares_a_shard_that_has_none_of_the_neighbours(spark):
+    points = clusters()
+    forest = Forest(build_index(table(spark, enumerate(points[30:].tolist()))).first().asDict())
+    hashes, floor = forest.hashes(points[:1])[0], np.sort(points[1:30] @ points[0])[-10]
+    alone, with_floor = np.zeros((2, len(forest.ids)), bool)
+    forest.nearest(points[0], hashes, alone, 10, 0.95)
+    ids, _ = forest.nearest(points[0], hashes, with_floor, 10, 0.95, floor=floor)
+    assert len(ids) == 0 and with_floor.sum() <= 10 and alone.sum() >= 500
+
+
+@pytest.mark.parametrize("k", [10, 100])
+def test_clusters_that_are_scattered_over_many_shards_are_found(spark, k):
+    vectors = dict(enumerate(clusters().tolist()))
+    given = table(spark, vectors.items())
+    index = build_index(given, rows_per_shard=250)
+    assert recall(nearest_neighbours(index, given.where("vec_id % 20 = 0"), k), vectors, k) >= 0.95
+
+
+def test_fewer_rows_than_asked_for_all_come_back_from_their_shards(spark):
+    given = table(spark, [(n, [float(n), 1.0]) for n in range(-2, 3)])
+    found = nearest_neighbours(build_index(given, rows_per_shard=1), given.where("vec_id = 1"), 20)
+    assert rows(found, "rank", "vec_id", "score") == [(1, 2, 3), (2, 0, 1), (3, -1, 0), (4, -2, -1)]
+
+
 def test_odd_vectors_ties_and_repeated_keys(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0]), (5, [9.0])]
