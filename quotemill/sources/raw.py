@@ -61,14 +61,15 @@ class RawTable(Table):
 
     def greatest_id(self) -> int:
         """The greatest id, or 0. It is noted beside the last write, so none is scanned twice."""
-        writes = self._writes()
-        notes = matching_paths(self.spark, f"{self.path}/*/{_ID_NOTE}*")
-        folder, _, noted = max(notes, default="0").rpartition(f"/{_ID_NOTE}")
-        unread = [write.path for write in writes if write.path > folder]
-        if not unread:
-            return int(noted)
-        greatest = max(int(noted), self._scan(unread).agg(F.max("id")).first()[0] or 0)
-        make_empty_file(self.spark, f"{unread[-1]}/{_ID_NOTE}{greatest}")
+        greatest, unread = 0, []
+        for write in reversed(self._writes()):
+            if notes := matching_paths(self.spark, f"{write.path}/{_ID_NOTE}*"):
+                greatest = int(notes[0].rpartition(_ID_NOTE)[2])
+                break
+            unread.append(write.path)
+        if unread:
+            greatest = max(greatest, self._scan(unread).agg(F.max("id")).first()[0] or 0)
+            make_empty_file(self.spark, f"{unread[0]}/{_ID_NOTE}{greatest}")
         return greatest
 
     def stream(self) -> DataFrame:

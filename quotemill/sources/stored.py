@@ -69,6 +69,7 @@ class Table:
         self.time = time
         self.spark = spark
         self._schema = schema
+        self._known: list[Write] = []
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -150,6 +151,7 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """The subfolders that new readers no longer use, for a retention job to clear."""
+        self._known = []
         live = self._live_writes()
         current = self._rewritten_months(live).values()
         months = [folder for folder in self._month_folders(live) if folder not in current]
@@ -186,7 +188,21 @@ class Table:
         return (F.trunc(at, "month") if is_day else utc_month(at)).cast("string")
 
     def _writes(self) -> list[Write]:
-        markers = matching_paths(self.spark, f"{self.path}/*/_SUCCESS")
+        """The finished writes. All are listed once; then only the last and the next are tried."""
+        known = self._known
+        while known:
+            last = known[-1]
+            recent = self._listed(f"{{{last.number:08d},{last.number + 1:08d}}}")
+            if last not in recent:
+                break
+            if last == recent[-1]:
+                return known
+            self._known = known = known + recent[recent.index(last) + 1 :]
+        self._known = known = self._listed("*")
+        return known
+
+    def _listed(self, numbers: str) -> list[Write]:
+        markers = matching_paths(self.spark, f"{self.path}/write={numbers}-*/_SUCCESS")
         writes = []
         for found in filter(None, map(_FINISHED_WRITE.fullmatch, markers)):
             batch_id = None if found["batch_id"] is None else int(found["batch_id"])

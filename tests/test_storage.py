@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from quotemill.jobs.load import load_offers
+from quotemill.sources.filesystem import matching_paths
 from quotemill.sources.raw import documents_named
 from quotemill.sources.scratch import SHARED_FOLDER_SETTING, Scratch
 from quotemill.sources.stored import Table
@@ -39,6 +40,27 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, tmp_path):
     assert rows(spark.read.parquet(*table.superseded_folders())) == [(1, "old")]
 
 
+def test_a_table_follows_other_writers_without_listing_its_past_again(spark, tmp_path, monkeypatch):
+    def finish(number):
+        (folder := tmp_path / f"write={number:08d}-append-0123abcd").mkdir()
+        (folder / "_SUCCESS").touch()
+        return folder / "_SUCCESS"
+
+    def note_and_match(session, pattern):
+        listed.extend(found := matching_paths(session, pattern))
+        return found
+
+    table, listed = Table(spark, str(tmp_path)), []
+    markers = list(map(finish, range(1, 100)))
+    assert table.version() == 99
+    monkeypatch.setattr("quotemill.sources.stored.matching_paths", note_and_match)
+    markers += map(finish, (100, 101))
+    assert table.version() == table.version() == 101
+    assert len(listed) < 10
+    markers[-1].unlink()
+    assert table.version() == 100
+
+
 def test_upserts_apply_in_order(spark, tmp_path):
     table = Table(spark, str(tmp_path), key=["key"])
 
