@@ -1,8 +1,9 @@
 """Scoring texts by a maximum-entropy language model that is trained on the corpus.
 
-A text's tokens are its words with A-Z in lower case, and then an end token. The commonest tokens
-are symbols of their own, and the others are grouped into symbols by their endings. The chance of a
-token is that of its symbol in context (see ``maxent``) times its share of the symbol's counts.
+A text's tokens are its words with A-Z in lower case, and then an end token. Every token seen in
+training is a word of the model (see ``maxent``), as context and as target. The commonest tokens are
+symbols of their own, and the others are classed into symbols by their endings. Each ending has one
+more word, which stands for the unseen tokens.
 
 The vocabulary has no limit and stays a table. Its frequent part, of bounded size, travels with the
 tasks, and only occurrences of the remaining tokens are joined with it.
@@ -11,8 +12,9 @@ tasks, and only occurrences of the remaining tokens are joined with it.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -21,51 +23,59 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import as_lists, mix, row_sums
-from quotemill.llm.columns import map_texts, struct_of, text_of, text_slices, with_fields
-from quotemill.llm.maxent import SYMBOLS, MaxEnt, train_round
+from quotemill.llm.arrays import as_lists, mix, offsets_of, row_sums
+from quotemill.llm.columns import (
+    SLICE_BYTES,
+    map_batches,
+    map_texts,
+    struct_of,
+    text_of,
+    text_slices,
+    with_fields,
+)
+from quotemill.llm.maxent import MaxEnt, train_round
 from quotemill.llm.strings import Spans, to_bytes, words
-from quotemill.sources.scratch import materialize
+from quotemill.llm.word_tree import SYMBOLS, WordTree
+from quotemill.sources.scratch import Scratch, materialize
 
 # A bigram, a trigram and two skip features, each given as distances from the predicted token.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
 
 _ENDINGS = SYMBOLS // 2
 _ENDING_BYTES = 2
-_LEVELS_PER_DOUBLING = 8
+_LEAST_BITS = 15
 _COUNTED_BYTES = 4 << 20
-_TALLY = "n_tokens long, n_known long, log_counts double, log_symbols double, rare array<string>"
+_ENCODED = "words binary, rare array<struct<at: long, token: string>>"
+_TALLY = "n_tokens long, n_known long, log_counts double, score double"
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The frequent tokens' hashes, ``counts`` and own ``symbols``, and the symbols of endings.
-
-    ``counts`` and ``symbols`` end with an entry for any other token. A symbol's mass is the sum of
-    its tokens' counts plus one each, and one more in each ending for the unknown tokens.
-    """
+    """The frequent tokens' ``hashes`` and ``words``, and the ``unknown`` word of each ending."""
 
     hashes: pd.Index
-    counts: np.ndarray
-    symbols: np.ndarray
-    ending_symbols: np.ndarray
-    masses: np.ndarray
+    words: np.ndarray
+    unknown: np.ndarray
 
-    def look_up(self, tokens: Spans) -> tuple[np.ndarray, np.ndarray]:
-        """The symbol of each token, and its count if it is frequent, else 0."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each text's words as bytes, and its rare tokens, which stand there as unknown."""
+        tokens = _tokens(texts)
         entries = self.hashes.get_indexer(tokens.hashes().view(np.int64))
-        own = self.symbols[entries]
-        return np.where(own < 0, self.ending_symbols[_endings(tokens)], own), self.counts[entries]
+        numbers, frequent = self.unknown[_endings(tokens)], entries >= 0
+        numbers[frequent] = self.words[entries[frequent]]
+        bounds = pa.array(numbers.itemsize * tokens.offsets, pa.int32()).buffers()
+        packed = pa.Array.from_buffers(pa.binary(), len(texts), [*bounds, pa.py_buffer(numbers)])
 
-    def to_symbols(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The symbols of all ``texts``, and their offsets."""
-        tokens = _tokens(texts)
-        return self.look_up(tokens)[0], tokens.offsets
+        rare = np.flatnonzero(~frequent)
+        offsets = np.searchsorted(rare, tokens.offsets)
+        at = rare - np.repeat(tokens.offsets[:-1], np.diff(offsets))
+        listed = as_lists(struct_of(at=at, token=tokens.strings(rare)), offsets)
+        return struct_of(words=packed, rare=listed)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``vocabulary`` table of token and count, its totals, and the parts that tasks hold."""
+    """The ``vocabulary`` table of token, count and word, its totals, and what tasks hold."""
 
     vocabulary: DataFrame
     tokens: int
@@ -78,38 +88,36 @@ def train_language_model(
     documents: DataFrame,
     *,
     templates: tuple[tuple[int, ...], ...] = TEMPLATES,
-    bits: int = 15,
+    bits: int | None = None,
     rounds: int = 2,
     max_frequent: int = 1 << 19,
     text: str = "text",
 ) -> LanguageModel:
     """Count and learn from every token of ``documents``.
 
-    Each text takes part in one of the ``rounds`` of gradient updates. ``max_frequent`` bounds the
-    tokens that are sent to the tasks. A null text is empty and has the end token, and repeated rows
-    count each time. Without any row, all tokens are unknown and all endings equally likely.
+    Each text takes part in one of the ``rounds`` of gradient updates. There are ``2 ** bits`` rows
+    of weights for each template, which by default grow with the square root of the tokens.
+    ``max_frequent`` bounds the tokens that are sent to the tasks, not those that are learned.
+    A null text is empty and has the end token, and repeated rows count each time. Without any row,
+    all tokens are unknown and all endings equally likely.
     """
     texts = documents.select(text_of(text).alias("text"))
-    vocabulary = materialize(_count_tokens(texts))
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("count"))
-    census = (
-        vocabulary.groupBy("ending", level.alias("level"))
-        .agg(F.count("*").alias("types"), F.sum("count").alias("tokens"))
-        .toArrow()
-        .to_pandas()
-    )
-    from_level_up = census.groupby("level")["types"].sum()[::-1].cumsum()
-    lowest = min(from_level_up.index[from_level_up <= max_frequent], default=math.inf)
-    frequent = vocabulary.where(level >= lowest).select("hash", "count", "ending").toArrow()
-    lexicon = _lexicon(frequent, census)
-
-    context = MaxEnt.unigram(lexicon.masses, templates, bits)
-    hits = np.zeros(len(context.weights), np.int64)
-    for number in range(rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
-        context, hits = train_round(context, hits, share, lexicon.to_symbols)
-    totals = (int(census[name].sum()) for name in ("tokens", "types"))
-    return LanguageModel(vocabulary.select("token", "count"), *totals, lexicon, context)
+    with Scratch(documents.sparkSession) as scratch:
+        vocabulary, tree = _number_words(scratch.keep("counts", _count_tokens(texts)))
+        lexicon = _lexicon(vocabulary, tree, max_frequent)
+        tokens = int(np.diff(tree.starts) @ tree.counts)
+        if bits is None:
+            bits = max(_LEAST_BITS, (8 * math.isqrt(tokens)).bit_length())
+
+        keyed = texts.withColumn("key", F.pmod(F.xxhash64("text"), F.lit(max(rounds, 1))))
+        encoded = _with_rare_words(scratch.keep("texts", _encode(keyed, lexicon)), vocabulary)
+        context = MaxEnt.unigram(tree, templates, bits)
+        hits = np.zeros(len(context.weights), np.int64)
+        for number in range(rounds):
+            share = encoded.where(F.col("key") == number).select("text")
+            context, hits = train_round(context, hits, share, partial(_decode, size=tree.size))
+    known = vocabulary.select("token", "count", "word")
+    return LanguageModel(known, tokens, tree.size - _ENDINGS, lexicon, context)
 
 
 def score_texts(
@@ -124,42 +132,65 @@ def score_texts(
     A null or empty text is the end token alone. Keys may be null or repeated: each row is scored
     by itself. Other columns are ignored, and an empty table gives no rows.
     """
-    lexicon, context = model.lexicon, model.context
-
-    def tally(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts)
-        symbols, counts = lexicon.look_up(tokens)
-        logs = context.log_probabilities(symbols, tokens.offsets) - np.log(lexicon.masses[symbols])
-        rare = np.flatnonzero(counts == 0)
-        return struct_of(
-            n_tokens=np.diff(tokens.offsets),
-            n_known=row_sums(counts > 0, tokens.offsets),
-            log_counts=row_sums(np.log10(counts + 1), tokens.offsets, np.float64),
-            log_symbols=row_sums(logs, tokens.offsets, np.float64) / math.log(10),
-            rare=as_lists(tokens.strings(rare), np.searchsorted(rare, tokens.offsets)),
-        )
+    context, tree = model.context, model.context.tree
+
+    def tally(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for numbers, offsets in _decode(batches, tree.size):
+            counts = tree.counts[tree.runs(numbers)]
+            logs = context.log_probabilities(numbers, offsets)
+            yield struct_of(
+                n_tokens=np.diff(offsets),
+                n_known=row_sums(counts > 0, offsets),
+                log_counts=row_sums(np.log10(counts + 1), offsets, np.float64),
+                score=row_sums(logs, offsets, np.float64) / math.log(10),
+            )
 
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    tallied = with_fields(texts, map_texts(tally, _TALLY, "text")).drop("text")
-    # The numbers are fixed by the write, so both sides of the join see the same ones.
-    tallies = materialize(tallied.withColumn("row", F.monotonically_increasing_id()))
-    rare = (
-        tallies.select("row", F.explode("rare").alias("token"))
-        .join(model.vocabulary, "token")
-        .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
-    )
-    log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
+    encoded = _with_rare_words(materialize(_encode(texts, model.lexicon)), model.vocabulary)
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
-    return tallies.join(rare, "row", "left").select(
+    return with_fields(encoded, map_batches(tally, _TALLY, "text")).select(
         F.col("key").alias(key),
         "n_tokens",
-        (F.col("n_known") + F.zeroifnull("n_rare")).alias("n_known"),
-        (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-        (log_counts + F.col("log_symbols")).alias("score"),
+        "n_known",
+        (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+        "score",
     )
 
 
+def _encode(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The encoded ``texts`` with row numbers, which must be fixed by a write before any join."""
+    encoded = with_fields(texts, map_texts(lexicon.encode, _ENCODED, "text")).drop("text")
+    return encoded.withColumn("row", F.monotonically_increasing_id())
+
+
+def _with_rare_words(encoded: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Each key and ``text``: its words, and those that were ``found`` for its rare tokens."""
+    found = (
+        encoded.select("row", F.inline("rare"))
+        .join(vocabulary, "token")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("at", "word")).alias("found"))
+    )
+    joined = encoded.join(found, "row", "left")
+    return joined.select("key", F.struct("words", "found").alias("text"))
+
+
+def _decode(batches: Iterable[pa.Array], size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words and offsets of slices of texts, under a vocabulary of ``size`` words."""
+    for texts in batches:
+        done = 0
+        for part in text_slices([texts.field("words")], SLICE_BYTES // 2):
+            data, bounds = to_bytes(part)
+            packed = data.view(np.min_scalar_type(size))
+            numbers, offsets = packed.astype(np.int64), bounds // packed.itemsize
+            found = texts.field("found").slice(done, len(part))
+            at, rare = (field.to_numpy() for field in found.flatten().flatten())
+            lengths = found.value_lengths().fill_null(0).to_numpy()
+            numbers[np.repeat(offsets[:-1], lengths) + at] = rare
+            done += len(part)
+            yield numbers, offsets
+
+
 def _tokens(texts: pa.Array) -> Spans:
     """The words of each text and its end token, which is the empty string."""
     data, starts, ends, offsets = words(pc.ascii_lower(texts))
@@ -190,26 +221,55 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
         tokens = Spans(data, offsets[:-1], offsets[1:], np.arange(len(offsets)))
         return struct_of(hash=tokens.hashes().view(np.int64), ending=_endings(tokens))
 
-    partial = texts.mapInArrow(count, "token string, count long")
-    counts = partial.groupBy("token").agg(F.sum("count").alias("count"))
+    subtotals = texts.mapInArrow(count, "token string, count long")
+    counts = subtotals.groupBy("token").agg(F.sum("count").alias("count"))
     return with_fields(counts, map_texts(describe, "hash long, ending int", "token"))
 
 
-def _lexicon(frequent: pa.Table, census: pd.DataFrame) -> Lexicon:
-    """Give the commonest tokens symbols. Numbering all by mass makes the classes frequency bins."""
-    frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
-    hashes, counts, endings = (column.to_numpy() for column in frequent.columns)
-    own = min(len(counts), SYMBOLS - _ENDINGS)
-
-    masses = np.zeros(SYMBOLS)
-    masses[:_ENDINGS] = 1
-    np.add.at(masses, census["ending"].to_numpy(), (census["tokens"] + census["types"]).to_numpy())
-    np.subtract.at(masses, endings[:own], counts[:own] + 1)
-    masses[_ENDINGS : _ENDINGS + own] = counts[:own] + 1
-
-    by_mass = np.argsort(-masses, kind="stable")
-    numbers = np.argsort(by_mass).astype(np.int16)
-    symbols = np.full(len(counts) + 1, -1, np.int16)
-    symbols[:own] = numbers[_ENDINGS : _ENDINGS + own]
-    counts = np.append(counts, 0)
-    return Lexicon(pd.Index(hashes), counts, symbols, numbers[:_ENDINGS], masses[by_mass])
+def _number_words(counts: DataFrame) -> tuple[DataFrame, WordTree]:
+    """``counts`` with each token's number as a ``word``, and the tree of those.
+
+    Numbering the symbols by mass makes the classes frequency bins.
+    """
+    spark = counts.sparkSession
+
+    def small(**columns: np.ndarray) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(pa.table(columns)))
+
+    commonest = counts.select("count", "hash").orderBy(F.desc("count"), "hash")
+    hashes = commonest.limit(SYMBOLS - _ENDINGS).toArrow()["hash"].to_numpy()
+    unseen = spark.range(_ENDINGS, numPartitions=1).selectExpr("id AS group", "0L AS count")
+    grouped = (
+        counts.join(small(hash=hashes, own=_ENDINGS + np.arange(len(hashes))), "hash", "left")
+        .select("token", "count", "hash", F.coalesce("own", "ending").alias("group"))
+        .unionByName(unseen, allowMissingColumns=True)
+    )
+    census = grouped.groupBy("group", "count").agg(F.count("*").alias("types")).toArrow()
+    groups, run_counts, types = (column.to_numpy() for column in census.columns)
+    masses = np.bincount(groups, types * (run_counts + 1), SYMBOLS)
+    symbols = np.argsort(np.argsort(-masses, kind="stable"))
+    runs = np.lexsort((-run_counts, symbols[groups]))
+    tree = WordTree(offsets_of(types[runs]), symbols[groups[runs]], run_counts[runs])
+
+    # Ids are consecutive within each range of the sort, and a shift closes the gaps between those.
+    ordered = materialize(
+        grouped.join(small(group=np.arange(SYMBOLS), symbol=symbols), "group")
+        .orderBy("symbol", F.desc("count"), "hash")
+        .select("token", "count", "hash")
+        .withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()})
+    )
+    extents = ordered.groupBy("part").agg(F.min("id"), F.count("*")).toArrow().sort_by("part")
+    parts, first_ids, sizes = (column.to_numpy() for column in extents.columns)
+    shifted = ordered.join(small(part=parts, shift=offsets_of(sizes)[:-1] - first_ids), "part")
+    word = (F.col("id") + F.col("shift")).alias("word")
+    return shifted.where(F.col("count") > 0).select("token", "count", "hash", word), tree
+
+
+def _lexicon(vocabulary: DataFrame, tree: WordTree, max_frequent: int) -> Lexicon:
+    """The tokens from the lowest count on that leaves no more than ``max_frequent``."""
+    from_count_up = pd.Series(np.diff(tree.starts)).groupby(tree.counts).sum()[::-1].cumsum()
+    lowest = min(from_count_up.index[from_count_up <= max_frequent], default=math.inf)
+    frequent = vocabulary.where(F.col("count") >= lowest).select("hash", "word").toArrow()
+    hashes, numbers = (column.to_numpy() for column in frequent.columns)
+    unknown, narrow = tree.starts[:-1][tree.counts == 0], np.min_scalar_type(tree.size)
+    return Lexicon(pd.Index(hashes), numbers.astype(narrow), unknown.astype(narrow))

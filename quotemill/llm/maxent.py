@@ -1,13 +1,14 @@
-"""A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
+"""A hashed maximum-entropy model of the next word, with a class-factored softmax.
 
-The symbols form ``WIDTH`` classes of ``WIDTH`` members, so a prediction takes two small softmaxes
-(Goodman, "Classes for Fast Maximum Entropy Training"). Each context feature hashes to a row of
-weights for the classes, and the rows after it hold the weights for each class's members.
+A prediction takes one small softmax for each level of a ``WordTree`` (Goodman, "Classes for Fast
+Maximum Entropy Training"). A context feature and a node hash to a row of weights for the node's
+branches. Features are made of whole words. The choice of a symbol also has the same features made
+of symbols, which carry over to contexts that are rare or unseen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -15,155 +16,156 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.llm.arrays import mix, ranges
-from quotemill.llm.columns import text_slices
-
-WIDTH = 32
-SYMBOLS = WIDTH * WIDTH
+from quotemill.llm.word_tree import SYMBOL_LEVELS, WIDTH, WordTree
 
 _BATCH = 2_048
 _LEARNING_RATE = 0.6
 # A row's first steps are as small as if it had been updated this often already.
 _INITIAL_HITS = 30
 _BLOCK_ROWS = 128
+_BLOCKS_PER_BATCH = 128
 _UPDATES = "block int, hits binary, changes binary"
+_ROW = np.dtype((np.void, 4 * WIDTH))
 
 
 @dataclass(frozen=True)
 class MaxEnt:
-    """Weights for the ``templates``, each of which lists how far back its symbols lie.
+    """Weights for the ``templates``, each of which lists how far back its words lie.
 
-    The biases are the logarithms of the symbols' shares, so zero weights give the unigram model.
+    The biases are the logarithms of the branches' shares, so zero weights give the unigram model.
     """
 
     templates: tuple[tuple[int, ...], ...]
-    class_bias: np.ndarray
-    member_bias: np.ndarray
+    tree: WordTree
     weights: np.ndarray
 
     @classmethod
-    def unigram(
-        cls, masses: np.ndarray, templates: tuple[tuple[int, ...], ...], bits: int
-    ) -> MaxEnt:
+    def unigram(cls, tree: WordTree, templates: tuple[tuple[int, ...], ...], bits: int) -> MaxEnt:
         """The model before training, with ``2 ** bits`` rows for each template."""
-        masses = masses.reshape(WIDTH, WIDTH).clip(min=1e-9)
-        totals = masses.sum(axis=1)
-        return cls(
-            templates,
-            np.log(totals / totals.sum()).astype(np.float32),
-            np.log(masses / totals[:, None]).astype(np.float32),
-            np.zeros((len(templates) << bits, WIDTH), np.float32),
-        )
+        return cls(templates, tree, np.zeros((len(templates) << bits, WIDTH), np.float32))
 
     def __reduce__(self) -> tuple:
         """Tasks get the weights compressed and in half precision, a fraction of their size."""
         packed = pa.compress(self.weights.astype(np.float16), "zstd", asbytes=True)
-        biases = self.class_bias, self.member_bias
-        return _unpack, (self.templates, *biases, packed, self.weights.size)
-
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's chance, given those before it in its sequence."""
-        rows, logs = self._feature_rows(symbols, offsets), np.zeros(len(symbols))
-        for start in range(0, len(symbols), _BATCH):
-            batch = slice(start, start + _BATCH)
-            for _, chances, actual in self._factors(rows[:, batch], symbols[batch]):
-                logs[batch] += np.log(chances.take(actual).clip(1e-38, 1))
+        return _unpack, (self.templates, self.tree, packed, self.weights.size)
+
+    def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each word's chance, given those before it in its sequence."""
+        logs = np.zeros(len(words))
+        for at, _, chances, actual in self._factors(words, offsets, np.arange(len(words))):
+            logs[at] += np.log(chances.take(actual).clip(1e-38, 1))
         return logs
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> None:
+    def learn(self, words: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> None:
         """One pass of mini-batch gradient descent, which changes the weights and ``hits`` in place.
 
         As in AdaGrad, a row's steps shrink with the square root of the number of its ``hits``.
         """
-        rows = self._feature_rows(symbols, offsets)
-        order = np.random.RandomState(0).permutation(len(symbols))
-        for start in range(0, len(symbols), _BATCH):
-            batch = order[start : start + _BATCH]
-            for used, gradient, actual in self._factors(rows[:, batch], symbols[batch]):
-                gradient.reshape(-1)[actual] -= 1
-                np.add.at(hits, used.ravel(), np.ones(used.size, hits.dtype))
-                steps = (-_LEARNING_RATE / np.sqrt(hits[used] + _INITIAL_HITS)).astype(np.float32)
-                for own, step in zip(used, steps):
-                    _add_rows(self.weights, own, gradient * step[:, None])
-
-    def _feature_rows(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The row of each template's feature at each position. Templates share no rows."""
-        positions = ranges(0, np.diff(offsets))
-        size = len(self.weights) // len(self.templates)
-        rows = np.empty((len(self.templates), len(symbols)), np.intp)
-        for number, distances in enumerate(self.templates):
-            context = np.zeros(len(symbols), np.int64)
-            for distance in distances:
-                earlier = np.where(positions < distance, SYMBOLS, np.roll(symbols, distance))
-                context = context * (SYMBOLS + 1) + earlier
-            fraction = mix(context.view(np.uint64)) >> 32
-            rows[number] = number * size + (fraction * (size - WIDTH) >> 32)
-        return rows
-
-    def _factors(self, rows: np.ndarray, symbols: np.ndarray) -> Iterator[tuple]:
-        """For class and member: the rows used, all chances, and where the true ones lie in them."""
-        classes, members = np.divmod(symbols, WIDTH)
-        for used, logits, outcomes in (
-            (rows, np.tile(self.class_bias, (len(symbols), 1)), classes),
-            (rows + 1 + classes, self.member_bias.take(classes, axis=0), members),
-        ):
-            for own in used:
-                logits += self.weights.take(own, axis=0)
-            chances = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-            chances /= np.einsum("ij->i", chances)[:, None]
-            yield used, chances, WIDTH * np.arange(len(symbols)) + outcomes
+        order = np.random.RandomState(0).permutation(len(words))
+        marks = np.empty(len(hits), np.int16)
+        for _, used, gradient, actual in self._factors(words, offsets, order):
+            gradient.reshape(-1)[actual] -= 1
+            np.add.at(hits, used.ravel(), np.ones(used.size, hits.dtype))
+            steps = (-_LEARNING_RATE / np.sqrt(hits[used] + _INITIAL_HITS)).astype(np.float32)
+            for own, step in zip(used, steps):
+                _add_rows(self.weights, own, np.einsum("ij,i->ij", gradient, step), marks)
+
+    def _features(self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """At each position, a hash of each template's words, and then of each one's symbols."""
+        positions, features = ranges(0, np.diff(offsets)), []
+        for values in (words, symbols):
+            for distances in self.templates:
+                feature = mix(np.full(len(words), len(features) + 1, np.uint64))
+                for distance in distances:
+                    earlier = np.where(positions < distance, -1, np.roll(values, distance))
+                    feature = mix(feature + earlier.astype(np.uint64))
+                features.append(feature)
+        return np.array(features)
+
+    def _factors(
+        self, words: np.ndarray, offsets: np.ndarray, order: np.ndarray
+    ) -> Iterator[tuple]:
+        """Batches of choices: positions, rows used, all chances, and where the true ones lie."""
+        symbols = self.tree.symbols[self.tree.runs(words)]
+        features = self._features(words, symbols, offsets).take(order, axis=1)
+        for number, level in enumerate(self.tree.levels(words[order], symbols[order])):
+            if number == SYMBOL_LEVELS:
+                features = features[: len(self.templates)]
+            salts = mix(mix(level.firsts.astype(np.uint64) + 1) + number) | 1
+            for start in range(0, len(level.at), _BATCH):
+                batch = slice(start, start + _BATCH)
+                at, nodes = level.at[batch], level.nodes[batch]
+                fractions = features.take(at, axis=1) * salts[nodes] >> 32
+                used = (fractions * len(self.weights) >> 32).view(np.int64)
+                logits = level.biases.take(nodes, axis=0)
+                for own in used:
+                    logits += self.weights.take(own, axis=0)
+                chances = np.exp(logits.clip(-60, 60, out=logits), out=logits)
+                chances /= np.einsum("ij->i", chances)[:, None]
+                yield order[at], used, chances, WIDTH * np.arange(len(at)) + level.branches[batch]
 
 
 def train_round(
     model: MaxEnt,
     hits: np.ndarray,
     texts: DataFrame,
-    to_symbols: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]],
+    to_words: Callable[[Iterable[pa.Array]], Iterator[tuple[np.ndarray, np.ndarray]]],
 ) -> tuple[MaxEnt, np.ndarray]:
     """The model and its rows' ``hits`` after one round of parameter mixing over all ``texts``.
 
-    Every task descends from the same weights through its own partition. The changes are shuffled
+    Every core descends from the same weights through its own partitions. The changes are shuffled
     in blocks of rows and averaged, each weighted by how often its task met the row. Only that
-    average, of the model's fixed size, is collected.
+    average, of the model's size, is collected.
     """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local, local_hits = replace(model, weights=model.weights.copy()), hits.copy()
-        for part in text_slices(batch.column(0) for batch in batches):
-            local.learn(*to_symbols(part), local_hits)
-        yield from _to_blocks(local_hits - hits, local.weights - model.weights)
+        for words, offsets in to_words(batch.column(0) for batch in batches):
+            local.learn(words, offsets, local_hits)
+        changes = np.subtract(local.weights, model.weights, out=local.weights)
+        yield from _to_blocks(local_hits - hits, changes)
 
     rows = len(model.weights)
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _to_blocks(*_mean_change(batches, rows))
 
+    # A task sends about a whole table however little it has read, so there is one for each core.
+    texts = texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism)
     updates = texts.mapInArrow(descend, _UPDATES).repartition("block").mapInArrow(average, _UPDATES)
     new_hits, change = _mean_change(updates.toArrow().to_batches(), rows)
     return replace(model, weights=model.weights + change), hits + new_hits
 
 
-def _unpack(
-    templates: tuple, class_bias: np.ndarray, member_bias: np.ndarray, packed: bytes, size: int
-) -> MaxEnt:
-    weights = np.frombuffer(pa.decompress(packed, 2 * size, "zstd"), np.float16)
-    return MaxEnt(templates, class_bias, member_bias, weights.astype(np.float32).reshape(-1, WIDTH))
+def _unpack(templates: tuple, tree: WordTree, packed: bytes, size: int) -> MaxEnt:
+    weights = np.frombuffer(pa.decompress(packed, 2 * size, "zstd", asbytes=True), np.float16)
+    return MaxEnt(templates, tree, weights.astype(np.float32).reshape(-1, WIDTH))
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add ``values`` to ``rows``, which may repeat.
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, marks: np.ndarray) -> None:
+    """Add ``values`` to ``rows``, which may repeat. ``marks`` has room for a number for each row.
 
-    Numpy does that quickly only in one dimension, and quicker still two floats at a time.
+    One value for each row is added by copying whole rows. Numpy adds the repeats quickly only in
+    one dimension, and quicker still two floats at a time.
     """
-    pairs = WIDTH // 2
-    cells = (pairs * rows[:, None] + np.arange(pairs)).ravel()
-    np.add.at(table.view(np.complex64).reshape(-1), cells, values.view(np.complex64).ravel())
+    marks[rows] = places = np.arange(len(rows), dtype=marks.dtype)
+    chosen = marks[rows]
+    sums = table.take(rows, axis=0)
+    sums += values.take(chosen, axis=0)
+    table.view(_ROW).put(rows, sums.view(_ROW))
+
+    repeats, pairs = np.flatnonzero(chosen != places), WIDTH // 2
+    cells = (pairs * rows[repeats, None] + np.arange(pairs)).ravel()
+    rest = values.take(repeats, axis=0).view(np.complex64).ravel()
+    np.add.at(table.view(np.complex64).reshape(-1), cells, rest)
 
 
 def _to_blocks(hits: np.ndarray, changes: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The blocks of rows that were hit, with their changes in half precision."""
-    blocks = np.unique(np.flatnonzero(hits) // _BLOCK_ROWS).astype(np.int32)
-    spans = [slice(_BLOCK_ROWS * block, _BLOCK_ROWS * (block + 1)) for block in blocks]
-    if spans:
+    touched = np.unique(np.flatnonzero(hits) // _BLOCK_ROWS).astype(np.int32)
+    for start in range(0, len(touched), _BLOCKS_PER_BATCH):
+        blocks = touched[start : start + _BLOCKS_PER_BATCH]
+        spans = [slice(_BLOCK_ROWS * block, _BLOCK_ROWS * (block + 1)) for block in blocks]
         yield pa.record_batch(
             {
                 "block": blocks,

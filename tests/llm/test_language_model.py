@@ -11,12 +11,13 @@ import pyarrow as pa
 import pytest
 
 from quotemill.llm.language_model import score_texts, train_language_model
-from quotemill.llm.maxent import SYMBOLS
 from quotemill.llm.queries import text_likelihoods
 from quotemill.llm.queries_sql import UNIGRAM_SCORES
 from tests.helpers import assert_same_table, rows
 from tests.llm import brute_force, corpus
 
+PAIRS = 1_500
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -28,6 +29,15 @@ def model(spark):
     return train_language_model(corpus.documents(spark, texts).repartition(3))
 
 
+@pytest.fixture(scope="module", params=[0, 1 << 19])
+def paired_model(spark, request):
+    """Trained on made-up pairs of words that all end alike, and are joined or sent to the tasks."""
+    pairs = [f"a{n}ing b{n}ing" for n in range(PAIRS)] * 40
+    Random(1).shuffle(pairs)
+    texts = (" ".join(pairs[start::200]) for start in range(200))
+    return train_language_model(corpus.documents(spark, texts), max_frequent=request.param)
+
+
 @pytest.mark.parametrize("max_frequent", [0, 40, 1 << 19])
 def test_counts_are_exact_however_few_tokens_travel_with_the_tasks(spark, max_frequent):
     training = [*corpus.ODD_TEXTS, *(corpus.prose(n % 20) for n in range(30))]
@@ -40,14 +50,34 @@ def test_counts_are_exact_however_few_tokens_travel_with_the_tasks(spark, max_fr
     assert all(-math.inf < row[-1] < 0 for row in scored)
 
 
-def test_the_symbols_after_any_context_have_a_total_chance_of_one(model):
+def assert_total_chance_of_one(model):
+    size = model.context.tree.size
     for context in ([], [3], [7, 0, 1, 30]):
-        sequences = np.array([[*context, symbol] for symbol in range(SYMBOLS)])
-        offsets = np.arange(SYMBOLS + 1) * sequences.shape[1]
+        sequences = np.array([[*context, word] for word in range(size)])
+        offsets = np.arange(size + 1) * sequences.shape[1]
         logs = model.context.log_probabilities(sequences.ravel(), offsets)
         assert np.exp(logs[offsets[1:] - 1]).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_words_after_any_context_have_a_total_chance_of_one(model):
+    assert_total_chance_of_one(model)
+
+
+def test_every_token_is_a_word_of_its_own(paired_model):
+    numbers, counts = np.array(rows(paired_model.vocabulary, "word", "count")).T
+    tree = paired_model.context.tree
+    assert len(set(numbers)) == paired_model.distinct_tokens == 2 * PAIRS + 1
+    assert tree.counts[tree.runs(numbers)].tolist() == counts.tolist()
+    assert_total_chance_of_one(paired_model)
+
+
+def test_thousands_of_words_of_one_ending_predict_each_other(spark, paired_model):
+    texts = [f"a{n}ing b{(n + shift) % PAIRS}ing" for shift in (0, 1) for n in range(PAIRS)]
+    scored = rows(score_texts(corpus.documents(spark, texts), paired_model))
+    right, wrong = np.array([row[-1] for row in scored]).reshape(2, PAIRS)
+    assert np.mean(right > wrong + 1) > 0.95
+
+
 def test_a_skip_feature_learns_across_an_unknown_word(spark, model):
     texts = ["open1 unseen close1", "open1 unseen close2"]
     right, wrong = score_texts(corpus.documents(spark, texts), model).sort("doc_id").collect()
