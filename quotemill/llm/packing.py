@@ -3,7 +3,9 @@
 Each sequence starts with the longest piece left. A subset-sum table, held as the bits of one
 integer, finds the available lengths that fill the rest best, and those pieces are removed (Gupta
 and Ho; Fleszar and Hindi). Only lengths reach the packer, in evenly mixed shards that are packed
-side by side. Each shard ends with a partly filled sequence of its own.
+side by side. The pieces of all underfilled sequences are then pooled and packed again, until they
+meet in one shard. Where lengths leave most sequences underfilled however they are packed, the pool
+stops shrinking, and the passes go on with the emptiest sequence of each shard.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +25,10 @@ from quotemill.llm.arrays import offsets_of, owners
 from quotemill.operators.partitioning import deal_out
 from quotemill.sources.scratch import materialize
 
+_PLACED = (
+    "row long, size long, sequence_id long, offset long, underfilled boolean, emptiest boolean"
+)
+
 
 def pack(
     pieces: DataFrame, capacity: int, *, pieces_per_shard: int = 50_000, length: str = "length"
@@ -41,16 +48,8 @@ def pack(
     if misfits:
         raise ValueError(f"{misfits} pieces have a length outside 0 to {capacity}")
 
-    def pack_shard(shard: tuple, members: pa.Table) -> pa.Table:
-        members = members.sort_by("row")
-        sequences, offsets = place(members["size"].to_numpy(), capacity)
-        sequences += shard[0].as_py() << 32
-        return pa.table({"row": members["row"], "sequence_id": sequences, "offset": offsets})
-
-    shards = max(1, math.ceil(count / pieces_per_shard))
-    sizes = numbered.select("row", "size", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
-    groups = deal_out(sizes, "shard").groupBy("shard")
-    places = groups.applyInArrow(pack_shard, "row long, sequence_id long, offset long")
+    alone = numbered.selectExpr("row", "size", "row AS sequence_id", "0L AS offset")
+    places = _pack_in_passes(alone, count, capacity, pieces_per_shard)
     kept = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     return numbered.join(places, "row").select(
         *(F.col("piece")[name].alias(name) for name in kept), "sequence_id", "offset"
@@ -108,6 +107,52 @@ def fullest_combination(lengths: list[int], stock: Counter, room: int) -> list[i
     return chosen
 
 
+def _pack_in_passes(pool: DataFrame, count: int, capacity: int, per_shard: int) -> DataFrame:
+    """The sequence and offset of each of the ``count`` rows of ``pool``."""
+    settled, first_shard, shrinking = [], 0, True
+    shards = max(1, math.ceil(count / per_shard))
+    while shards > 1:
+        placed = materialize(_repack(pool, capacity, first_shard, shards))
+        first_shard += shards
+        again = F.col("underfilled") & (F.lit(shrinking) | F.col("emptiest"))
+        settled.append(placed.where(~again))
+        pool = placed.where(again)
+        needed = math.ceil(pool.count() / per_shard)
+        if shrinking:
+            shrinking, shards = needed <= math.ceil(shards / 2), needed
+        else:
+            shards = min(needed, shards // 2)
+    settled.append(_repack(pool, capacity, first_shard, 1))
+    return reduce(DataFrame.union, settled).select("row", "sequence_id", "offset")
+
+
+def _repack(pool: DataFrame, capacity: int, first_shard: int, shards: int) -> DataFrame:
+    """Deal whole sequences to ``shards`` and pack their pieces anew, unless that takes more."""
+
+    def pack_shard(shard: tuple, members: pa.Table) -> pa.Table:
+        members = members.sort_by("row")
+        sizes = members["size"].to_numpy()
+        sequences, offsets = place(sizes, capacity)
+        _, earlier = np.unique(members["sequence_id"].to_numpy(), return_inverse=True)
+        if sequences.max() > earlier.max():
+            sequences, offsets = earlier, members["offset"]
+        fills = np.bincount(sequences, sizes)
+        return pa.table(
+            {
+                "row": members["row"],
+                "size": sizes,
+                "sequence_id": sequences + (shard[0].as_py() << 32),
+                "offset": offsets,
+                "underfilled": fills[sequences] < capacity,
+                "emptiest": sequences == fills.argmin(),
+            }
+        )
+
+    shard = first_shard + F.pmod(F.xxhash64("sequence_id"), F.lit(shards))
+    groups = deal_out(pool.withColumn("shard", shard), "shard").groupBy("shard")
+    return groups.applyInArrow(pack_shard, _PLACED)
+
+
 def _fill_sequences(stock: Counter, capacity: int) -> Iterator[list[int]]:
     """The lengths in each sequence. A combination is used again for as long as its pieces last."""
     lengths = sorted(stock)

@@ -72,6 +72,14 @@ def test_each_shard_wastes_at_most_a_sequence_although_a_third_is_one_length(spa
     assert sequence_count(placed, 512) <= sum(row[2] for row in placed) / 512 + 4
 
 
+@pytest.mark.parametrize(("length", "per_shard"), [(64, 100), (37, 300)])
+def test_the_leftovers_of_all_shards_are_packed_together(spark, length, per_shard):
+    pieces = spark.range(1040).selectExpr(f"{length} AS length")
+    placed = rows(pack(pieces, 512, pieces_per_shard=per_shard), "sequence_id", "offset", "length")
+    assert len(placed) == 1040
+    assert sequence_count(placed, 512) == 1040 // (512 // length)
+
+
 def test_repeated_rows_and_clashing_columns_end_up_in_sequences(spark):
     table = corpus.keyed(spark, [(None, "a"), (7, "a"), (7, "a"), (8, None)])
     table = corpus.with_extras(table, "length", "offset", "row", "size", "piece")
