@@ -6,18 +6,20 @@ counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.documents import digest, parse_document
 from quotemill.functions.readers import read_int
 from quotemill.operators.latest import latest_by
 from quotemill.operators.ordering import Ordering, following, previous
+from quotemill.operators.partitioning import task_count
 
 CATALOG_LAYOUT = (
     "struct<results:array<struct<idVariable:string, descripcion:string, categoria:string>>>"
 )
 _EDITION_ORDER = ["ingested_at", "source_file", "id"]
+_ENTRIES_PER_TASK = 250_000
 
 
 def read_editions(raw: DataFrame) -> DataFrame:
@@ -36,25 +38,26 @@ def current_variables(editions: DataFrame) -> DataFrame:
     return variables.select("market_id", "id_variable", *texts, "source_file", "ingested_at")
 
 
-def variable_changes(editions: DataFrame) -> DataFrame:
+def variable_changes(editions: DataFrame, entries_per_task: int = _ENTRIES_PER_TASK) -> DataFrame:
     """The variables added, removed or redescribed from each edition to the market's next.
 
-    An edition is the new side of its own comparison and the old side of the next one's. Where two
-    neighbours have the same text, as most do, neither is unnested for it.
+    Comparisons are dealt out singly, whatever their market. There is a task for every
+    ``entries_per_task`` entries, so a longer history takes more tasks and not larger ones. Left to
+    itself Spark would go by their compressed size, a small part of what they take in a sort.
     """
-    own = F.struct("id", "source_file", "digest")
-    in_order = Ordering(editions, ["market_id"], _EDITION_ORDER)
-    linked = in_order.scan(editions, before=previous(F.col("digest")), after=following(own))
-    sides = F.array(
-        F.when(F.col("after.digest") != F.col("digest"), F.col("after")),
-        F.when(F.col("before") != F.col("digest"), own),
+    entries = editions.agg(F.sum(F.size("results.idVariable"))).first()[0] or 0
+    tasks = max(task_count(editions.sparkSession), -(-entries // entries_per_task))
+    listings = editions.select(_heading(), "results").repartition(tasks, "heading")
+    compared = (
+        listings.join(_comparisons(editions.drop("results")).hint("shuffle_hash"), "heading")
+        .select("heading.market_id", "heading.id", "later", "results")
+        .repartition(tasks, "later")
     )
-    compared = linked.withColumn("later", F.explode(sides)).where(F.col("later").isNotNull())
 
     is_new, listing = F.col("later.id") == F.col("id"), F.struct("position", "entry.descripcion")
     variables = (
         _entries(compared)
-        .groupBy("market_id", "later.id", "id_variable", "later.source_file")
+        .groupBy("market_id", "later", "id_variable")
         .agg(
             F.max(F.when(~is_new, listing)).alias("old"),
             F.max(F.when(is_new, listing)).alias("new"),
@@ -68,15 +71,36 @@ def variable_changes(editions: DataFrame) -> DataFrame:
     )
     return variables.where(change.isNotNull()).select(
         "market_id",
-        "source_file",
+        "later.source_file",
         "id_variable",
         change.alias("change"),
         old["descripcion"].alias("old_descripcion"),
         new["descripcion"].alias("new_descripcion"),
-        F.col("id").alias("raw_id"),
+        F.col("later.id").alias("raw_id"),
     )
 
 
+def _comparisons(editions: DataFrame) -> DataFrame:
+    """An edition's ``heading`` for each comparison that it is in, with that one's ``later`` side.
+
+    An edition is the new side of its own comparison and the old side of the next one's. Where two
+    neighbours have the same text, as most do, there is nothing to compare.
+    """
+    own = F.struct("id", "source_file", "digest")
+    in_order = Ordering(editions, ["market_id"], _EDITION_ORDER)
+    linked = in_order.scan(editions, before=previous(F.col("digest")), after=following(own))
+    sides = F.array(
+        F.when(F.col("after.digest") != F.col("digest"), F.struct("after.id", "after.source_file")),
+        F.when(F.col("before") != F.col("digest"), F.struct("id", "source_file")),
+    )
+    return linked.select(_heading(), F.explode(sides).alias("later")).dropna(subset="later")
+
+
+def _heading() -> Column:
+    """What tells editions apart. As a struct it matches itself even where a part is null."""
+    return F.struct("market_id", *_EDITION_ORDER, "digest").alias("heading")
+
+
 def _entries(editions: DataFrame) -> DataFrame:
     """One row per ``entry`` that has a readable id, with its ``position``."""
     entries = editions.select("*", F.posexplode("results").alias("position", "entry"))
