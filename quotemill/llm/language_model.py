@@ -36,7 +36,7 @@ from quotemill.llm.columns import (
 from quotemill.llm.maxent import MaxEnt, train_round
 from quotemill.llm.strings import Spans, to_bytes, words
 from quotemill.llm.word_tree import SYMBOLS, WordTree
-from quotemill.sources.scratch import Scratch, materialize
+from quotemill.sources.scratch import Scratch, materialize, short_lived_shuffles
 
 # A bigram, a trigram and two skip features, each given as distances from the predicted token.
 TEMPLATES = ((1,), (1, 2), (2,), (3,))
@@ -101,8 +101,8 @@ def train_language_model(
     A null text is empty and has the end token, and repeated rows count each time. Without any row,
     all tokens are unknown and all endings equally likely.
     """
-    texts = documents.select(text_of(text).alias("text"))
-    with Scratch(documents.sparkSession) as scratch:
+    spark, texts = documents.sparkSession, documents.select(text_of(text).alias("text"))
+    with Scratch(spark) as scratch, short_lived_shuffles(spark):
         vocabulary, tree = _number_words(scratch.keep("counts", _count_tokens(texts)))
         lexicon = _lexicon(vocabulary, tree, max_frequent)
         tokens = int(np.diff(tree.starts) @ tree.counts)

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.llm.arrays import mix, ranges
+from quotemill.llm.arrays import mix, owners
 from quotemill.llm.word_tree import SYMBOL_LEVELS, WIDTH, WordTree
 
 _BATCH = 2_048
@@ -42,7 +42,7 @@ class MaxEnt:
     @classmethod
     def unigram(cls, tree: WordTree, templates: tuple[tuple[int, ...], ...], bits: int) -> MaxEnt:
         """The model before training, with ``2 ** bits`` rows for each template."""
-        return cls(templates, tree, np.zeros((len(templates) << bits, WIDTH), np.float32))
+        return cls(templates, tree, _zero_rows(len(templates) << bits))
 
     def __reduce__(self) -> tuple:
         """Tasks get the weights compressed and in half precision, a fraction of their size."""
@@ -52,8 +52,8 @@ class MaxEnt:
     def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's chance, given those before it in its sequence."""
         logs = np.zeros(len(words))
-        for at, _, chances, actual in self._factors(words, offsets, np.arange(len(words))):
-            logs[at] += np.log(chances.take(actual).clip(1e-38, 1))
+        for at, _, odds, totals, actual in self._factors(words, offsets, np.arange(len(words))):
+            logs[at] += np.log((odds.take(actual) / totals).clip(1e-38, 1))
         return logs
 
     def learn(self, words: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> None:
@@ -62,47 +62,94 @@ class MaxEnt:
         As in AdaGrad, a row's steps shrink with the square root of the number of its ``hits``.
         """
         order = np.random.RandomState(0).permutation(len(words))
-        marks = np.empty(len(hits), np.int16)
-        for _, used, gradient, actual in self._factors(words, offsets, order):
+        adder = _RowAdder(self.weights)
+        for _, used, gradient, totals, actual in self._factors(words, offsets, order):
+            gradient /= totals[:, None]
             gradient.reshape(-1)[actual] -= 1
             np.add.at(hits, used.ravel(), np.ones(used.size, hits.dtype))
-            steps = (-_LEARNING_RATE / np.sqrt(hits[used] + _INITIAL_HITS)).astype(np.float32)
-            for own, step in zip(used, steps):
-                _add_rows(self.weights, own, np.einsum("ij,i->ij", gradient, step), marks)
-
-    def _features(self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """At each position, a hash of each template's words, and then of each one's symbols."""
-        positions, features = ranges(0, np.diff(offsets)), []
+            steps = (-_LEARNING_RATE / np.sqrt(hits.take(used) + _INITIAL_HITS)).astype(np.float32)
+            adder.add(used, steps, gradient)
+
+    def _features(
+        self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray
+    ) -> np.ndarray:
+        """At each position of ``order``, a hash of each template's words, then of its symbols."""
+        reach = max(max(distances, default=0) for distances in self.templates)
+        gaps, places = offsets[:-1].repeat(reach), order + reach * owners(offsets).take(order)
+        features, number = np.empty((2 * len(self.templates), len(words)), np.uint64), 0
         for values in (words, symbols):
+            padded = np.insert(values.astype(np.int64, copy=False), gaps, -1).view(np.uint64)
             for distances in self.templates:
-                feature = mix(np.full(len(words), len(features) + 1, np.uint64))
+                feature = mix(np.array([number + 1], np.uint64))
                 for distance in distances:
-                    earlier = np.where(positions < distance, -1, np.roll(values, distance))
-                    feature = mix(feature + earlier.astype(np.uint64))
-                features.append(feature)
-        return np.array(features)
+                    feature = mix(feature + padded[reach - distance :].take(places))
+                features[number] = feature
+                number += 1
+        return features
 
     def _factors(
         self, words: np.ndarray, offsets: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple]:
-        """Batches of choices: positions, rows used, all chances, and where the true ones lie."""
-        symbols = self.tree.symbols[self.tree.runs(words)]
-        features = self._features(words, symbols, offsets).take(order, axis=1)
-        for number, level in enumerate(self.tree.levels(words[order], symbols[order])):
+        """Batches of choices: places in ``order``, rows used, odds, their totals, and true cells.
+
+        Each batch's odds overwrite those of the one before.
+        """
+        symbols = self.tree.symbols.take(self.tree.runs(words))
+        features = self._features(words, symbols, offsets, order)
+        room = _zero_rows(2 * _BATCH).reshape(2, _BATCH, WIDTH)
+        for number, level in enumerate(self.tree.levels(words.take(order), symbols.take(order))):
             if number == SYMBOL_LEVELS:
                 features = features[: len(self.templates)]
             salts = mix(mix(level.firsts.astype(np.uint64) + 1) + number) | 1
             for start in range(0, len(level.at), _BATCH):
                 batch = slice(start, start + _BATCH)
                 at, nodes = level.at[batch], level.nodes[batch]
-                fractions = features.take(at, axis=1) * salts[nodes] >> 32
-                used = (fractions * len(self.weights) >> 32).view(np.int64)
-                logits = level.biases.take(nodes, axis=0)
-                for own in used:
-                    logits += self.weights.take(own, axis=0)
-                chances = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-                chances /= np.einsum("ij->i", chances)[:, None]
-                yield order[at], used, chances, WIDTH * np.arange(len(at)) + level.branches[batch]
+                own = features[:, batch] if number < SYMBOL_LEVELS else features.take(at, axis=1)
+                used = own * salts.take(nodes)
+                used >>= 32
+                used *= len(self.weights)
+                used >>= 32
+                used = used.view(np.int64)
+                logits, taken = room[:, : len(at)]
+                level.biases.take(nodes, axis=0, out=logits, mode="clip")
+                for rows in used:
+                    logits += self.weights.take(rows, axis=0, out=taken, mode="clip")
+                odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
+                actual = np.arange(0, odds.size, WIDTH) + level.branches[batch]
+                yield at, used, odds, np.einsum("ij->i", odds), actual
+
+
+class _RowAdder:
+    """Adds to rows of a ``table``, in working arrays that are made once and stay in the cache."""
+
+    def __init__(self, table: np.ndarray) -> None:
+        self._table = table
+        self._marks = np.empty(len(table), np.int16)
+        self._room = _zero_rows(2 * _BATCH).reshape(2, _BATCH, WIDTH)
+        self._columns = np.tile(np.arange(WIDTH // 2), _BATCH)
+
+    def add(self, used: np.ndarray, steps: np.ndarray, gradient: np.ndarray) -> None:
+        """Add each feature's ``steps`` times the ``gradient`` to its rows, which may repeat.
+
+        The last value for each row is added by copying whole rows. Numpy adds the others quickly
+        only in one dimension, and quicker still two floats at a time.
+        """
+        table, marks = self._table, self._marks
+        values, sums = self._room[:, : len(gradient)]
+        whole_rows, whole_sums = table.view(_ROW), sums.view(_ROW)
+        pairs, value_pairs = table.view(np.complex64).reshape(-1), values.view(np.complex64)
+        places = np.arange(len(gradient), dtype=marks.dtype)
+        for rows, step in zip(used, steps):
+            np.multiply(gradient, step[:, None], out=values)
+            table.take(rows, axis=0, out=sums, mode="clip")
+            sums += values
+            whole_rows.put(rows, whole_sums, mode="clip")
+
+            marks.put(rows, places, mode="clip")
+            (repeats,) = (marks.take(rows) != places).nonzero()
+            cells = (WIDTH // 2 * rows.take(repeats)).repeat(WIDTH // 2)
+            cells += self._columns[: len(cells)]
+            np.add.at(pairs, cells, value_pairs.take(repeats, axis=0).ravel())
 
 
 def train_round(
@@ -119,7 +166,7 @@ def train_round(
     """
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        local, local_hits = replace(model, weights=model.weights.copy()), hits.copy()
+        local, local_hits = replace(model, weights=_aligned(model.weights)), hits.copy()
         for words, offsets in to_words(batch.column(0) for batch in batches):
             local.learn(words, offsets, local_hits)
         changes = np.subtract(local.weights, model.weights, out=local.weights)
@@ -139,25 +186,20 @@ def train_round(
 
 def _unpack(templates: tuple, tree: WordTree, packed: bytes, size: int) -> MaxEnt:
     weights = np.frombuffer(pa.decompress(packed, 2 * size, "zstd", asbytes=True), np.float16)
-    return MaxEnt(templates, tree, weights.astype(np.float32).reshape(-1, WIDTH))
+    return MaxEnt(templates, tree, _aligned(weights.reshape(-1, WIDTH)))
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray, marks: np.ndarray) -> None:
-    """Add ``values`` to ``rows``, which may repeat. ``marks`` has room for a number for each row.
+def _zero_rows(count: int) -> np.ndarray:
+    """Rows that each begin at a cache line. As numpy places them, each would touch one more."""
+    room = np.zeros((count + 1) * WIDTH, np.float32)
+    start = -room.ctypes.data % _ROW.itemsize // room.itemsize
+    return room[start : start + count * WIDTH].reshape(count, WIDTH)
 
-    One value for each row is added by copying whole rows. Numpy adds the repeats quickly only in
-    one dimension, and quicker still two floats at a time.
-    """
-    marks[rows] = places = np.arange(len(rows), dtype=marks.dtype)
-    chosen = marks[rows]
-    sums = table.take(rows, axis=0)
-    sums += values.take(chosen, axis=0)
-    table.view(_ROW).put(rows, sums.view(_ROW))
-
-    repeats, pairs = np.flatnonzero(chosen != places), WIDTH // 2
-    cells = (pairs * rows[repeats, None] + np.arange(pairs)).ravel()
-    rest = values.take(repeats, axis=0).view(np.complex64).ravel()
-    np.add.at(table.view(np.complex64).reshape(-1), cells, rest)
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    copy = _zero_rows(len(weights))
+    copy[:] = weights
+    return copy
 
 
 def _to_blocks(hits: np.ndarray, changes: np.ndarray) -> Iterator[pa.RecordBatch]:

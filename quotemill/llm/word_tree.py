@@ -19,6 +19,9 @@ WIDTH = 32
 SYMBOLS = WIDTH * WIDTH
 SYMBOL_LEVELS = 2
 
+_WIDTH_BITS = WIDTH.bit_length() - 1
+_GUESSES = 1 << 20
+
 
 class Level(NamedTuple):
     """The choices at one level: the words ``at`` these places take ``branches`` at ``nodes``.
@@ -47,28 +50,48 @@ class WordTree:
         return int(self.starts[-1])
 
     def runs(self, words: np.ndarray) -> np.ndarray:
-        """The run of each of ``words``."""
-        return np.searchsorted(self.starts, words, "right") - 1
+        """The run of each of ``words``. Common words begin their runs, and need no search."""
+        guesses = np.zeros(_GUESSES, np.min_scalar_type(len(self.counts)))
+        guesses[self.starts[:-1] & (_GUESSES - 1)] = np.arange(len(self.counts))
+        runs = guesses.take(words & (_GUESSES - 1)).astype(np.int64)
+        others = np.flatnonzero(self.starts.take(runs) != words)
+        runs[others] = np.searchsorted(self.starts, words.take(others), "right") - 1
+        return runs
 
     def levels(self, words: np.ndarray, symbols: np.ndarray) -> Iterator[Level]:
         """All choices that lead to ``words``. A word's mass is its count plus one."""
         bounds = self.starts[np.searchsorted(self.symbols, np.arange(SYMBOLS + 1))]
-        mass_before = offsets_of(np.diff(self.starts) * (self.counts + 1))
+        starts = self.starts.astype(np.float64)
+        mass_before = offsets_of(np.diff(self.starts) * (self.counts + 1)).astype(np.float64)
         steps = np.arange(WIDTH + 1)
 
         def described(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            masses = np.diff(np.interp(edges, self.starts, mass_before)).astype(np.float32)
-            return edges[:, 0], np.log((masses / masses.sum(axis=1)[:, None].clip(1)).clip(1e-20))
+            masses = np.diff(np.interp(edges, starts, mass_before)).astype(np.float32)
+            masses /= masses.sum(axis=1)[:, None].clip(1)
+            return edges[:, 0], np.log(masses.clip(1e-20, 1, out=masses), out=masses)
 
-        at, (classes, members) = np.arange(len(words)), np.divmod(symbols, WIDTH)
+        at, classes, members = np.arange(len(words)), symbols >> _WIDTH_BITS, symbols & (WIDTH - 1)
         yield Level(at, np.zeros_like(at), classes, *described(bounds[None, ::WIDTH]))
         yield Level(at, classes, members, *described(bounds[WIDTH * steps[:-1, None] + steps]))
 
-        ranks, sizes, span = words - bounds[symbols], np.diff(bounds)[symbols], 1
-        while len(at := np.flatnonzero(sizes > span)):
-            within = ranks[at] % (span * WIDTH)
-            firsts, nodes = np.unique(words[at] - within, return_inverse=True)
-            ends = bounds[np.searchsorted(bounds, firsts, "right")]
-            edges = np.minimum(firsts[:, None] + span * steps, ends[:, None])
-            yield Level(at, nodes, within // span, *described(edges))
+        # ``paths`` hold the choices that are left, the next one in the lowest bits.
+        paths, sizes, span = words - bounds.take(symbols), np.diff(bounds), 1
+        while len(deeper := np.flatnonzero((sizes > span).take(symbols))):
+            at, symbols, paths = at.take(deeper), symbols.take(deeper), paths.take(deeper)
+            branches, paths = paths & (WIDTH - 1), paths >> _WIDTH_BITS
+            nodes_before = offsets_of(-(-sizes // (span * WIDTH)))
+            met, nodes = _distinct(nodes_before.take(symbols) + paths, nodes_before[-1])
+            above = np.searchsorted(nodes_before, met, "right") - 1
+            firsts = bounds[above] + (met - nodes_before[above]) * (span * WIDTH)
+            edges = np.minimum(firsts[:, None] + span * steps, bounds[above + 1, None])
+            yield Level(at, nodes, branches, *described(edges))
             span *= WIDTH
+
+
+def _distinct(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values``, all under ``limit``, and each one's place among them. No sort."""
+    present, places = np.zeros(limit, bool), np.empty(limit, np.int64)
+    present[values] = True
+    distinct = np.flatnonzero(present)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(values)

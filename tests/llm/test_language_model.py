@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import math
+import time
 import zlib
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from quotemill.llm.arrays import offsets_of
 from quotemill.llm.language_model import score_texts, train_language_model
+from quotemill.llm.maxent import MaxEnt, _RowAdder
 from quotemill.llm.queries import text_likelihoods
 from quotemill.llm.queries_sql import UNIGRAM_SCORES
+from quotemill.llm.word_tree import WIDTH, WordTree
+from quotemill.sources.scratch import SHUFFLE_CLEANUP_SETTING
 from tests.helpers import assert_same_table, rows
 from tests.llm import brute_force, corpus
 
@@ -96,6 +102,45 @@ def test_repeated_rows_clashing_columns_and_empty_tables(spark, model):
     assert rows(untrained, "n_tokens", "n_known", "base_score") == [(3, 0, 0)] * 3
 
 
+def test_training_leaves_no_shuffle_files_behind(spark):
+    disk = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(name) for name in disk.localDirsString()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    train_language_model(corpus.documents(spark, map(corpus.prose, range(30))))
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None
+
+
+def test_rows_of_weights_begin_at_cache_lines_also_in_tasks(model):
+    untrained = MaxEnt.unigram(model.context.tree, model.context.templates, 17)
+    unpack, parts = untrained.__reduce__()
+    assert [own.weights.ctypes.data % 128 for own in (untrained, unpack(*parts))] == [0, 0]
+
+
+def test_every_update_of_a_shared_row_counts():
+    random = np.random.default_rng(1)
+    used, steps = random.integers(40, size=(3, 100)), random.random((3, 100), np.float32)
+    gradient = random.random((100, WIDTH), np.float32)
+    table, expected = np.ones((50, WIDTH), np.float32), np.ones((50, WIDTH))
+    _RowAdder(table).add(used, steps, gradient)
+    np.add.at(expected, used, steps[:, :, None] * gradient)
+    assert table == pytest.approx(expected, rel=1e-5)
+
+
+def test_each_of_millions_of_words_finds_its_run():
+    lengths = np.tile([1, 1, 62], 40_000)
+    runs = np.arange(len(lengths))
+    tree = WordTree(offsets_of(lengths), np.zeros_like(runs), runs[::-1])
+    assert np.array_equal(tree.runs(np.arange(tree.size)), runs.repeat(lengths))
+
+
 def test_on_the_sample_tables(spark, sample_dir):
     scores = text_likelihoods(spark, sample_dir).toArrow()
     held_out = [zlib.crc32(str(key).encode()) % 7 == 2 for key in scores["doc_id"].to_pylist()]
