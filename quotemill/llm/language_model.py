@@ -110,11 +110,12 @@ def train_language_model(
             bits = max(_LEAST_BITS, (8 * math.isqrt(tokens)).bit_length())
 
         keyed = texts.withColumn("key", F.pmod(F.xxhash64("text"), F.lit(max(rounds, 1))))
-        encoded = _with_rare_words(scratch.keep("texts", _encode(keyed, lexicon)), vocabulary)
+        encoded = scratch.keep("texts", _encode(keyed, lexicon))
         context = MaxEnt.unigram(tree, templates, bits)
         hits = np.zeros(len(context.weights), np.int64)
         for number in range(rounds):
-            share = encoded.where(F.col("key") == number).select("text")
+            own = encoded.where(F.col("key") == number)
+            share = _with_rare_words(own, vocabulary).select("text")
             context, hits = train_round(context, hits, share, partial(_decode, size=tree.size))
     known = vocabulary.select("token", "count", "word")
     return LanguageModel(known, tokens, tree.size - _ENDINGS, lexicon, context)

@@ -8,6 +8,7 @@ of symbols, which carry over to contexts that are rare or unseen.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from quotemill.llm.arrays import mix, owners
-from quotemill.llm.word_tree import SYMBOL_LEVELS, WIDTH, WordTree
+from quotemill.llm.word_tree import SYMBOL_LEVELS, WIDTH, WIDTHS, WordTree
 
 _BATCH = 2_048
 _LEARNING_RATE = 0.6
@@ -25,7 +26,7 @@ _INITIAL_HITS = 30
 _BLOCK_ROWS = 128
 _BLOCKS_PER_BATCH = 128
 _UPDATES = "block int, hits binary, changes binary"
-_ROW = np.dtype((np.void, 4 * WIDTH))
+_ROW_BYTES = 4 * WIDTH
 
 
 @dataclass(frozen=True)
@@ -51,9 +52,11 @@ class MaxEnt:
 
     def log_probabilities(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each word's chance, given those before it in its sequence."""
-        logs = np.zeros(len(words))
-        for at, _, odds, totals, actual in self._factors(words, offsets, np.arange(len(words))):
-            logs[at] += np.log((odds.take(actual) / totals).clip(1e-38, 1))
+        logs, room = np.zeros(len(words)), _zero_rows(_BATCH)
+        for at, used, biases, actual in self._choices(words, offsets, np.arange(len(words))):
+            taken = _part(room, *biases.shape)
+            odds = _odds(biases, (_read(self.weights, rows, taken) for rows in used))
+            logs[at] += np.log((odds.take(actual) / np.einsum("ij->i", odds)).clip(1e-38, 1))
         return logs
 
     def learn(self, words: np.ndarray, offsets: np.ndarray, hits: np.ndarray) -> None:
@@ -62,13 +65,17 @@ class MaxEnt:
         As in AdaGrad, a row's steps shrink with the square root of the number of its ``hits``.
         """
         order = np.random.RandomState(0).permutation(len(words))
-        adder = _RowAdder(self.weights)
-        for _, used, gradient, totals, actual in self._factors(words, offsets, order):
-            gradient /= totals[:, None]
-            gradient.reshape(-1)[actual] -= 1
+        adder, room = _RowAdder(self.weights), _zero_rows(2 * len(self.templates) * _BATCH)
+        for _, used, biases, actual in self._choices(words, offsets, order):
+            # Unpickled hits take numpy's quick path only with ones of their very own dtype.
             np.add.at(hits, used.ravel(), np.ones(used.size, hits.dtype))
-            steps = (-_LEARNING_RATE / np.sqrt(hits.take(used) + _INITIAL_HITS)).astype(np.float32)
-            adder.add(used, steps, gradient)
+            roots = np.sqrt(hits.take(used, mode="clip") + _INITIAL_HITS)
+            steps = np.divide(-_LEARNING_RATE, roots, out=roots).astype(np.float32)
+            current = _read(self.weights, used, _part(room, len(used), *biases.shape))
+            gradient = _odds(biases, current)
+            gradient /= np.einsum("ij->i", gradient)[:, None]
+            gradient.reshape(-1)[actual] -= 1
+            adder.add(used, steps, gradient, current)
 
     def _features(
         self, words: np.ndarray, symbols: np.ndarray, offsets: np.ndarray, order: np.ndarray
@@ -87,36 +94,28 @@ class MaxEnt:
                 number += 1
         return features
 
-    def _factors(
+    def _choices(
         self, words: np.ndarray, offsets: np.ndarray, order: np.ndarray
     ) -> Iterator[tuple]:
-        """Batches of choices: places in ``order``, rows used, odds, their totals, and true cells.
+        """Batches of choices: places in ``order``, rows used, the branches' biases, and true cells.
 
-        Each batch's odds overwrite those of the one before.
+        Each batch's biases overwrite those of the one before.
         """
         symbols = self.tree.symbols.take(self.tree.runs(words))
-        features = self._features(words, symbols, offsets, order)
-        room = _zero_rows(2 * _BATCH).reshape(2, _BATCH, WIDTH)
+        features, room = self._features(words, symbols, offsets, order), _zero_rows(_BATCH)
         for number, level in enumerate(self.tree.levels(words.take(order), symbols.take(order))):
             if number == SYMBOL_LEVELS:
                 features = features[: len(self.templates)]
             salts = mix(mix(level.firsts.astype(np.uint64) + 1) + number) | 1
+            width = level.biases.shape[1]
             for start in range(0, len(level.at), _BATCH):
                 batch = slice(start, start + _BATCH)
                 at, nodes = level.at[batch], level.nodes[batch]
                 own = features[:, batch] if number < SYMBOL_LEVELS else features.take(at, axis=1)
-                used = own * salts.take(nodes)
-                used >>= 32
-                used *= len(self.weights)
-                used >>= 32
-                used = used.view(np.int64)
-                logits, taken = room[:, : len(at)]
-                level.biases.take(nodes, axis=0, out=logits, mode="clip")
-                for rows in used:
-                    logits += self.weights.take(rows, axis=0, out=taken, mode="clip")
-                odds = np.exp(logits.clip(-60, 60, out=logits), out=logits)
-                actual = np.arange(0, odds.size, WIDTH) + level.branches[batch]
-                yield at, used, odds, np.einsum("ij->i", odds), actual
+                used = _scaled(own * salts.take(nodes), len(self.weights))
+                biases = _part(room, len(at), width)
+                level.biases.take(nodes, axis=0, out=biases, mode="clip")
+                yield at, used, biases, np.arange(0, biases.size, width) + level.branches[batch]
 
 
 class _RowAdder:
@@ -124,32 +123,54 @@ class _RowAdder:
 
     def __init__(self, table: np.ndarray) -> None:
         self._table = table
-        self._marks = np.empty(len(table), np.int16)
-        self._room = _zero_rows(2 * _BATCH).reshape(2, _BATCH, WIDTH)
-        self._columns = np.tile(np.arange(WIDTH // 2), _BATCH)
-
-    def add(self, used: np.ndarray, steps: np.ndarray, gradient: np.ndarray) -> None:
+        self._marks = np.full(len(table), -1, np.int16)
+        self._room = _zero_rows(_BATCH)
+        self._columns = {width: np.tile(np.arange(width // 2), _BATCH) for width in WIDTHS}
+
+    def add(
+        self,
+        used: np.ndarray,
+        steps: np.ndarray,
+        gradient: np.ndarray,
+        current: np.ndarray | None = None,
+    ) -> None:
         """Add each feature's ``steps`` times the ``gradient`` to its rows, which may repeat.
 
-        The last value for each row is added by copying whole rows. Numpy adds the others quickly
-        only in one dimension, and quicker still two floats at a time.
+        The sums are made in a copy of the rows. A caller that has read their ``current`` weights
+        gives those up for it, and only rows that an earlier feature changed are read again. Numpy
+        adds a row's repeats quickly only in one dimension, and quicker still two floats at a time.
         """
-        table, marks = self._table, self._marks
-        values, sums = self._room[:, : len(gradient)]
-        whole_rows, whole_sums = table.view(_ROW), sums.view(_ROW)
-        pairs, value_pairs = table.view(np.complex64).reshape(-1), values.view(np.complex64)
-        places = np.arange(len(gradient), dtype=marks.dtype)
-        for rows, step in zip(used, steps):
-            np.multiply(gradient, step[:, None], out=values)
-            table.take(rows, axis=0, out=sums, mode="clip")
-            sums += values
-            whole_rows.put(rows, whole_sums, mode="clip")
-
-            marks.put(rows, places, mode="clip")
-            (repeats,) = (marks.take(rows) != places).nonzero()
-            cells = (WIDTH // 2 * rows.take(repeats)).repeat(WIDTH // 2)
-            cells += self._columns[: len(cells)]
+        count, width = gradient.shape
+        if current is None:
+            current = self._table[used, :width]
+        values = _part(self._room, count, width)
+        row = np.dtype((np.void, width * values.itemsize))
+        table, value_pairs = self._table.view(row), values.view(np.complex64)
+        features = zip(_pieces(used, width), steps[:, :, None], current, self._overlaps(used))
+        for rows, step, sums, (changed, repeats, lasts) in features:
+            whole_sums, pairs = sums.view(row), sums.view(np.complex64).reshape(-1)
+            whole_sums.put(changed, table.take(rows.take(changed)))
+            sums += np.multiply(gradient, step, out=values)
+            cells = np.multiply(lasts, width // 2, dtype=np.int64).repeat(width // 2)
+            cells += self._columns[width][: len(cells)]
             np.add.at(pairs, cells, value_pairs.take(repeats, axis=0).ravel())
+            table.put(rows, whole_sums, mode="clip")
+
+    def _overlaps(self, used: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each feature, where it has rows of earlier ones, its repeats, and their last places.
+
+        A repeat is any use of a row but the feature's last.
+        """
+        marks, overlaps = self._marks, []
+        places = np.arange(used.shape[1], dtype=marks.dtype)
+        for rows in used:
+            (changed,) = (marks.take(rows, mode="clip") >= 0).nonzero()
+            marks[rows] = places
+            lasts = marks.take(rows, mode="clip")
+            (repeats,) = (lasts != places).nonzero()
+            overlaps.append((changed, repeats, lasts.take(repeats)))
+        marks[used.ravel()] = -1
+        return overlaps
 
 
 def train_round(
@@ -192,10 +213,44 @@ def _unpack(templates: tuple, tree: WordTree, packed: bytes, size: int) -> MaxEn
 def _zero_rows(count: int) -> np.ndarray:
     """Rows that each begin at a cache line. As numpy places them, each would touch one more."""
     room = np.zeros((count + 1) * WIDTH, np.float32)
-    start = -room.ctypes.data % _ROW.itemsize // room.itemsize
+    start = -room.ctypes.data % _ROW_BYTES // room.itemsize
     return room[start : start + count * WIDTH].reshape(count, WIDTH)
 
 
+def _part(room: np.ndarray, *shape: int) -> np.ndarray:
+    """The beginning of ``room`` as a contiguous array of this ``shape``."""
+    return room.reshape(-1)[: math.prod(shape)].reshape(shape)
+
+
+def _scaled(hashes: np.ndarray, limit: int) -> np.ndarray:
+    """The high halves of ``hashes``, scaled in place to numbers under ``limit``."""
+    if limit.bit_count() == 1:
+        hashes >>= 65 - limit.bit_length()
+    else:
+        hashes >>= 32
+        hashes *= limit
+        hashes >>= 32
+    return hashes.view(np.int64)
+
+
+def _pieces(rows: np.ndarray, width: int) -> np.ndarray:
+    """The first piece of each of ``rows``, if their table is cut into pieces of this ``width``."""
+    return rows if width == WIDTH else rows * (WIDTH // width)
+
+
+def _read(table: np.ndarray, rows: np.ndarray, out: np.ndarray) -> np.ndarray:
+    """As many of the first columns of these ``rows`` as ``out`` has."""
+    width = out.shape[-1]
+    return table.reshape(-1, width).take(_pieces(rows, width), axis=0, out=out, mode="clip")
+
+
+def _odds(biases: np.ndarray, weights: Iterable[np.ndarray]) -> np.ndarray:
+    """The odds of choices with these ``weights`` for each feature, in place of their ``biases``."""
+    for rows in weights:
+        biases += rows
+    return np.exp(biases.clip(-60, 60), out=biases)
+
+
 def _aligned(weights: np.ndarray) -> np.ndarray:
     copy = _zero_rows(len(weights))
     copy[:] = weights

@@ -16,6 +16,7 @@ import numpy as np
 from quotemill.llm.arrays import offsets_of
 
 WIDTH = 32
+WIDTHS = (WIDTH // 4, WIDTH // 2, WIDTH)
 SYMBOLS = WIDTH * WIDTH
 SYMBOL_LEVELS = 2
 
@@ -27,6 +28,7 @@ class Level(NamedTuple):
     """The choices at one level: the words ``at`` these places take ``branches`` at ``nodes``.
 
     ``nodes`` index ``firsts``, each node's first word, and ``biases``, its branches' log shares.
+    The biases have the least of ``WIDTHS`` that holds every branch which leads to a word.
     """
 
     at: np.ndarray
@@ -83,7 +85,8 @@ class WordTree:
             met, nodes = _distinct(nodes_before.take(symbols) + paths, nodes_before[-1])
             above = np.searchsorted(nodes_before, met, "right") - 1
             firsts = bounds[above] + (met - nodes_before[above]) * (span * WIDTH)
-            edges = np.minimum(firsts[:, None] + span * steps, bounds[above + 1, None])
+            width = next((own for own in WIDTHS if sizes.max() <= span * own), WIDTH)
+            edges = np.minimum(firsts[:, None] + span * steps[: width + 1], bounds[above + 1, None])
             yield Level(at, nodes, branches, *described(edges))
             span *= WIDTH
 

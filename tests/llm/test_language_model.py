@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from quotemill.llm import language_model
 from quotemill.llm.arrays import offsets_of
 from quotemill.llm.language_model import score_texts, train_language_model
-from quotemill.llm.maxent import MaxEnt, _RowAdder
+from quotemill.llm.maxent import MaxEnt, _RowAdder, _scaled
 from quotemill.llm.queries import text_likelihoods
 from quotemill.llm.queries_sql import UNIGRAM_SCORES
 from quotemill.llm.word_tree import WIDTH, WordTree
@@ -134,6 +135,76 @@ def test_every_update_of_a_shared_row_counts():
     assert table == pytest.approx(expected, rel=1e-5)
 
 
+def small_model(size, count):
+    """A model with few rows and ``size`` words under one symbol, and ``count`` made-up words."""
+    tree = WordTree(offsets_of([1, 1, size]), np.arange(3), np.array([size, size, 1]))
+    words = np.random.default_rng(1).integers(tree.size, size=count)
+    words[::3] = 0
+    return MaxEnt.unigram(tree, language_model.TEMPLATES, 9), words, np.array([0, 5, count])
+
+
+def plain_chances(weights, used, biases):
+    """The softmax over all ``WIDTH`` branches, in double precision."""
+    missing = WIDTH - biases.shape[1]
+    biases = np.pad(biases, ((0, 0), (0, missing)), constant_values=math.log(1e-20))
+    odds = np.exp((biases + weights[used].sum(axis=0, dtype=np.float64)).clip(-60, 60))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+@pytest.mark.parametrize("size, width", [(256, 8), (257, 16), (512, 16), (513, 32), (1025, 8)])
+def test_the_last_level_is_no_wider_than_its_branches_need(size, width):
+    tree = small_model(size, 10)[0].tree
+    words = np.arange(tree.size)
+    *others, last = tree.levels(words, tree.symbols[tree.runs(words)])
+    assert {level.biases.shape[1] for level in others} == {WIDTH}
+    assert last.branches.max() < last.biases.shape[1] == width
+
+
+@pytest.mark.parametrize("size", [256, 512, 513])
+def test_learning_is_plain_gradient_descent(size):
+    context, words, offsets = small_model(size, 5_000)
+    weights, (hits, expected_hits) = np.zeros((1 << 11, WIDTH)), np.zeros((2, 1 << 11), np.int64)
+    order = np.random.RandomState(0).permutation(len(words))
+    for _, used, biases, actual in context._choices(words, offsets, order):
+        gradient = plain_chances(weights, used, biases)
+        gradient[np.divmod(actual, biases.shape[1])] -= 1
+        np.add.at(expected_hits, used, 1)
+        np.add.at(weights, used, -0.6 / np.sqrt(expected_hits[used, None] + 30) * gradient)
+    context.learn(words, offsets, hits)
+    assert np.array_equal(hits, expected_hits)
+    assert np.allclose(context.weights, weights, rtol=1e-4, atol=1e-4)
+
+
+@pytest.mark.parametrize("spread", [0.5, 3, 50])
+def test_scores_are_the_softmax_however_great_the_weights(spread):
+    context, words, offsets = small_model(1_024, 5_000)
+    context.weights[:] = np.random.default_rng(2).normal(0, spread, context.weights.shape)
+    expected = np.zeros(len(words))
+    for at, used, biases, actual in context._choices(words, offsets, np.arange(len(words))):
+        chances = plain_chances(context.weights, used, biases).take(actual)
+        expected[at] += np.log(chances.clip(1e-38))
+    assert context.log_probabilities(words, offsets) == pytest.approx(expected, rel=1e-5, abs=1e-4)
+
+
+def test_each_round_looks_up_only_its_own_rare_tokens(spark, monkeypatch):
+    look_up, sizes = language_model._with_rare_words, []
+
+    def count_and_look_up(encoded, vocabulary):
+        sizes.append(encoded.count())
+        return look_up(encoded, vocabulary)
+
+    monkeypatch.setattr(language_model, "_with_rare_words", count_and_look_up)
+    train_language_model(corpus.documents(spark, map(corpus.prose, range(30))), max_frequent=0)
+    assert max(sizes) < sum(sizes) == 30
+
+
+@pytest.mark.parametrize("limit", [1, 2, 3 << 15, 4 << 17])
+def test_hashes_are_scaled_alike_for_any_number_of_rows(limit):
+    hashes = np.random.default_rng(1).integers(1 << 64, size=100, dtype=np.uint64)
+    expected = [(own >> 32) * limit >> 32 for own in hashes.tolist()]
+    assert _scaled(hashes, limit).tolist() == expected
+
+
 def test_each_of_millions_of_words_finds_its_run():
     lengths = np.tile([1, 1, 62], 40_000)
     runs = np.arange(len(lengths))
