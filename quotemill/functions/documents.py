staging_rejects: parse only the documents that may hold a reject

Symptom: Listing unreadable dates and prices took 889 CPU seconds a GB on 0.05 GB of raw tables.
Evidence: One stage used 45 JVM CPU seconds to search, rewrite, parse and unnest all 680,000 documents, for 46,484 rows of rejects.
Fix: A filter at the scan passes over a document whose text shows every date and price to be null or certainly readable. Any doubtful document, such as one with an escaped key, is parsed as before.
Effect: at 1 GB of input CPU 949 -> 401 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 4137 -> 1517 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 80 -> 33 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 1 GB of input CPU 967 -> 396 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 47 -> 17 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
 from functools import reduce
 from itertools import accumulate
@@ -111,7 +111,16 @@ def may_round_wrongly(text: str) -> str:
 
 def may_nest_under(text: str, keys: Iterable[str]) -> str:
     """Whether ``text`` may hold an array or object under one of ``keys``, or an escaped letter."""
-    return rf"""rlike({text}, r'"(?:{"|".join(keys)})"\s*+:\s*+[\[{{]|\\u00[4-7]')"""
+    return _may_hold(text, dict.fromkeys(keys, r"[\[{]"))
+
+
+def may_depart_from(text: str, forms: Mapping[str, str]) -> str:
+    """Whether ``text`` may hold a value other than null that lacks the form given for its key.
+
+    ``forms`` are regular expressions for all of a number or of a string's content, as written.
+    """
+    others = {key: rf'(?!"(?:{form})"|(?:{form})[\s,}}]|null)' for key, form in forms.items()}
+    return _may_hold(text, others)
 
 
 def shape(text: str) -> str:
@@ -141,6 +150,19 @@ def contains_fragment(text: str, fragment: str) -> Column:
     return F.coalesce(F.when(mentioned, found), F.lit(False))
 
 
+def _may_hold(text: str, beginnings: Mapping[str, str]) -> str:
+    """Whether a value in ``text`` begins as given for its key, or an escaped letter may hide a key.
+
+    Each key has a search of its own, as one that starts with plain text skips most characters.
+    """
+    members = (
+        rf"""rlike({text}, r'"{key}"\s*+:\s*+{beginning}')"""
+        for key, beginning in beginnings.items()
+    )
+    escaped_letter = rf"contains({text}, r'\u00') AND rlike({text}, r'\\u00[4-7]')"
+    return f"({' OR '.join(members)} OR ({escaped_letter}))"
+
+
 def _options(limits: dict[str, int]) -> str:
     pairs = ", ".join(f"'{name}', '{value}'" for name, value in (_RFC_8259 | limits).items())
     return f"map({pairs})"

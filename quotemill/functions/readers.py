@@ -26,6 +26,17 @@ _SECONDS = r":\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _NAME_ENDING = rf"_{_YEAR}\d{{4}}_\d{{6}}\.json"
 
+# Narrower forms, in which every text is readable. They leave out whatever takes a cast to judge,
+# such as exponents, 29 February, and prices that could round up to a ninth digit.
+_DAY = r"(?:0[1-9]|[12]\d|3[01])"
+_MONTH = r"(?:0[1-9]|1[0-2])"
+_SHORT_MONTH = r"(?:0[2469]|11)"
+_SURE_PRICE = r"-?(?!9{8})\d{1,8}+(?:\.\d{1,20}+)?"
+_SURE_ISO_DATE = rf"{_YEAR}-(?!02-29|02-30|{_SHORT_MONTH}-31){_MONTH}-{_DAY}"
+_SURE_DAY_FIRST_DATE = rf"(?!29/02|30/02|31/{_SHORT_MONTH}){_DAY}/{_MONTH}/{_YEAR}"
+_SURE_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d{1,9}+)?)?"
+_SURE_ZONE = r"(?:Z|[+-](?:0\d|1[0-4]):[0-5]\d)"
+
 
 def read_price(text: str) -> str:
     """A number with optional outer spaces, sign, point and exponent, rounded to four places.
@@ -83,6 +94,16 @@ def read_file_stamp(name: str) -> str:
     return f"CASE WHEN {_is_written(ending, _NAME_ENDING)} THEN {stamp} END"
 
 
+def sure_form(reader: Reader) -> str:
+    """A regular expression for usual dates or prices, all of which ``reader`` can read."""
+    return {
+        read_price: _SURE_PRICE,
+        read_iso_date: _SURE_ISO_DATE,
+        read_day_first_date: _SURE_DAY_FIRST_DATE,
+        read_instant: f"{_SURE_ISO_DATE}T{_SURE_TIME}{_SURE_ZONE}?",
+    }[reader]
+
+
 def is_unreadable(text: str, reader: Reader) -> str:
     """Whether a value is there but ``reader`` can make nothing of it."""
     return f"({text} IS NOT NULL AND {reader(text)} IS NULL)"

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quotemill import feeds
 from quotemill.functions.clock import utc_day_sql, wall_clock_to_utc
 from quotemill.functions.documents import (
+    may_depart_from,
     may_nest_under,
     may_round_wrongly,
     parse_document,
@@ -31,6 +32,7 @@ from quotemill.functions.readers import (
     read_iso_date,
     read_price,
     strictly,
+    sure_form,
 )
 from quotemill.operators.changes import union_labelled
 
@@ -169,11 +171,16 @@ def totals(staged: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The dates and prices that are present but unreadable, counted per document, as written."""
+    """The dates and prices that are present but unreadable, counted per document, as written.
+
+    A document whose text shows all of them to be readable is not parsed.
+    """
     rejects = {}
     for feed, documents in raw.items():
         layout = _LAYOUTS[feed]
         readers = {key: read for key, read in layout.readers.items() if read is not read_int}
+        forms = {key: sure_form(read) for key, read in readers.items()}
+        suspects = documents.where(may_depart_from(_PAYLOAD, forms))
         nested = may_nest_under(_PAYLOAD, readers)
         document = parse_document(_PAYLOAD, layout.schema, quote_if="true", verbatim_if=nested)
         unreadable = ", ".join(
@@ -181,7 +188,7 @@ def rejected_values(raw: Mapping[str, DataFrame]) -> DataFrame:
             for key, read in readers.items()
         )
         listed = ("raw_id", "market_id", f"inline(array({unreadable}))")
-        rejects[feed] = _projected(documents, [*_unnested(layout, document), listed])
+        rejects[feed] = _projected(suspects, [*_unnested(layout, document), listed])
     return (
         union_labelled(rejects, "feed")
         .where(F.col("field").isNotNull())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, date, datetime, timedelta
+from itertools import product
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -21,6 +22,37 @@ def assert_maps(spark, function, expected):
     assert dict(zip(expected, results)) == expected
 
 
+def spellings(*parts):
+    return ["".join(own) for own in product(*parts)]
+
+
+YEARS = ["0000", "0001", "1582", "1900", "2024", "2026", "9999"]
+PAIRS = [f"{number:02}" for number in range(33)]
+NEAR_THE_LIMITS = {
+    readers.read_price: spellings(
+        ["", "-"],
+        ["0", "007", "9" * 7, "99999998", "9" * 8, "100000000"],
+        ["", ".5", ".99995", "." + "9" * 20, "." + "0" * 20, "." + "9" * 60, "e9"],
+    ),
+    readers.read_iso_date: spellings(YEARS, "-", PAIRS[:14], "-", PAIRS),
+    readers.read_day_first_date: spellings(PAIRS, "/", PAIRS[:14], "/", YEARS),
+    readers.read_instant: spellings(
+        ["0001-01-01T", "2026-02-29T", "2026-09-27T", "9999-12-31T"],
+        ["00:00", "02:30", "23:59", "23:60", "24:00"],
+        ["", ":59", ":60", ":00.5", ":59.999999999", ".5"],
+        ["", "Z", "+14:59", "-14:59", "-00:00", "+19:00", "+01:60"],
+    ),
+}
+
+
+@pytest.mark.parametrize("reader", NEAR_THE_LIMITS)
+def test_every_text_of_a_sure_form_is_readable(spark, reader):
+    sure = F.col("text").rlike(rf"\A{readers.sure_form(reader)}\z")
+    unreadable = F.when(sure, F.expr(readers.is_unreadable("text", reader)))
+    verdicts = evaluate(spark, unreadable, "text string", zip(NEAR_THE_LIMITS[reader]))
+    assert set(verdicts) == {None, False}
+
+
 def test_prices(spark):
     readable = {" 17.5 ": 17.5, "+.5": 0.5, "5.": 5, "-1.5e+2": -150, "1e-9": 0}
     rounded = {"1.00005": 1.0001, "-1.00005": -1.0001, "99999999.99994": 99999999.9999}

@@ -10,9 +10,9 @@ from quotemill.jobs.views import publish_staging_views
 from quotemill.operators.shapes import path_profile
 from quotemill.plans import staging
 from quotemill.queries import documents
-from quotemill.sources.tables import RAW_SCHEMA
+from quotemill.sources.tables import RAW_SCHEMA, read_raw
 from quotemill.sources.warehouse import Warehouse
-from tests.helpers import arrow_table, fix, official, parallel, physical_plan, raw_table, rows
+from tests.helpers import arrow_table, fix, frame, official, parallel, physical_plan, raw_table, rows
 
 
 def payloads(spark, *texts):
@@ -88,6 +88,48 @@ def test_nested_rejects_are_cut_from_the_text_as_written(spark):
     assert rows(rejects, "raw_text") == sorted(zip(nested))
 
 
+@pytest.mark.parametrize("feed", staging.MODELS)
+def test_documents_are_sifted_before_they_are_parsed_for_rejects(spark, sample_dir, feed):
+    plan = physical_plan(staging.rejected_values(read_raw(spark, sample_dir, [feed])))
+    assert "+- Filter" in plan[plan.rindex("from_json") :]
+
+
+def test_a_lone_reject_is_found_however_it_is_written(spark):
+    members = {
+        '"venta"\t\r\n :\n"x"': "x",
+        r'"vent\u0061": "x"': "x",
+        r'"venta": "1\"2"': '1"2',
+        '"venta": "null"': "null",
+        '"venta": ""': "",
+        '"venta": "1,5"': "1,5",
+        '"venta": 1e9': "1e9",
+        '"venta": 100000000': "100000000",
+        '"venta": 99999999.99995': "99999999.99995",
+        '"venta": 1, "venta": true': "true",
+        '"venta": true, "venta": 1': None,
+        '"other": {"venta": "x"}': None,
+        r'"venta": "\u0031"': None,
+        '"fechaActualizacion": "2024-02-29T10:00Z"': None,
+        '"fechaActualizacion": "2026-02-29T10:00Z"': "2026-02-29T10:00Z",
+        '"fechaActualizacion": "2026-02-28T10:00Z "': "2026-02-28T10:00Z ",
+    }
+    raw = payloads(spark, *(f'[{{"venta": 2.5}}, {{{member}}}]' for member in members))
+    expected = [(n, text) for n, text in enumerate(members.values(), 1) if text is not None]
+    assert rows(staging.rejected_values({"parallel": raw}), "raw_id", "raw_text") == expected
+
+
+def test_rejects_of_repeated_rows_add_up_and_null_keys_are_kept(spark):
+    dirty, clean = official({"2026-06-01": "N/E"}), official({"2026-06-01": 1})
+    given = [(1, 1, dirty), (1, 1, dirty), (1, 1, clean), (None, None, dirty)]
+    given += [(2, 1, None), (3, 1, ""), (4, 1, dirty[:-1])]
+    raw = frame(spark, RAW_SCHEMA, [(key, market, None, None, text) for key, market, text in given])
+    assert rows(staging.rejected_values({"official": raw})) == [
+        ("official", None, None, "valor", "N/E", 1),
+        ("official", 1, 1, "valor", "N/E", 2),
+    ]
+    assert rows(staging.rejected_values({"official": raw.limit(0)})) == []
+
+
 def test_a_value_beyond_the_usual_limits_costs_no_row(spark):
     deep = "[" * 5000 + "]" * 5000
     members = (f'"compra": {"9" * 1001}', f'"compra": {deep}', f'"extra": {deep}')
