embedding_neighbours (op5): meet each leaf of the forest only once

Symptom: The neighbour search took 1376 CPU seconds a GB on 0.02 GB of vectors, 1165 of them in Python.
Evidence: The two search stages took 21 and 4 task seconds. At every depth, each query searched all trees again and marked all the leaves that it had already met.
Fix: Look up where a prefix begins in offsets that are made once per shard, and add only the other branch of each node on the way up. Candidates, stopping depth and results are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 341 -> 232 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7443 -> 3051 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 148 -> 60 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 251 -> 243 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -13,7 +13,7 @@ that floor needs, so a shard with none of a query's neighbours is not searched f
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.llm.arrays import ranges
+from quotemill.llm.arrays import offsets_of, ranges
 from quotemill.operators.partitioning import deal_out
 from quotemill.sources.scratch import materialize
 
@@ -35,7 +35,11 @@ _INDEX = (
 
 
 class Forest:
-    """The trees of one shard, laid end to end: a key is the tree's number and then the hash."""
+    """The trees of one shard, laid end to end.
+
+    A tree's strings that share their first ``bucket_bits`` are a bucket, of a few on average.
+    ``starts`` tells where each bucket begins, and so where any shorter prefix does.
+    """
 
     def __init__(self, shard: dict) -> None:
         self.trees, self.longest = shard["trees"], shard["longest"]
@@ -44,9 +48,10 @@ class Forest:
         vectors = np.frombuffer(shard["vectors"], f"f{width}")
         self.vectors = vectors.astype(np.float64).reshape(len(self.ids), -1)
         self.leaves = np.frombuffer(shard["leaves"], np.min_scalar_type(len(self.ids)))
-        self.tree_keys = np.arange(self.trees) << _BITS
-        hashes = np.frombuffer(shard["hashes"], np.uint32).reshape(self.trees, -1)
-        self.keys = (self.tree_keys[:, None] | hashes).ravel()
+        self.strings = np.frombuffer(shard["hashes"], np.uint32)
+        self.bucket_bits = bits = max(len(self.ids).bit_length() - 2, 1)
+        prefixes = (tree >> _BITS - bits for tree in self.strings.reshape(self.trees, -1))
+        self.starts = offsets_of(np.hstack([np.bincount(p, minlength=1 << bits) for p in prefixes]))
 
     def hashes(self, queries: np.ndarray) -> np.ndarray:
         """The hash string of each query in each tree."""
@@ -68,31 +73,53 @@ class Forest:
 
         Rows ``seen`` are passed over. With a ``recall`` of 0, ``min_candidates`` end the ascent.
         """
-        keys = self.tree_keys | hashes
-        low = high = np.searchsorted(self.keys, keys)
         rows, scores, candidates = np.empty(0, np.intp), np.empty(0), 0
-        scale, depth = self.longest * math.hypot(*query), _BITS + 1
-        while depth:
-            beside = self.keys.take([low - 1, high], mode="wrap")
-            depth = min(depth - 1, max(_BITS - int((beside ^ keys).min()).bit_length(), 0))
-            if depth < _BITS and candidates >= min_candidates:
-                to_beat = scores[-1] if len(rows) == k else np.float64(floor)
-                if not recall or self._chance_seen(to_beat / scale, depth + 1) > recall:
-                    break
-            first = keys >> _BITS - depth << _BITS - depth
-            low, high = np.searchsorted(self.keys, [first, first + (1 << _BITS - depth)])
-            if depth and (high - low).sum() < min_candidates:
-                continue
+        scale = self.longest * math.hypot(*query.tolist())
+        for depth, met in self._ascent(hashes, min_candidates):
             before = seen.copy()
-            seen[self.leaves[ranges(low, high - low)] if depth else slice(None)] = True
-            new = np.flatnonzero(seen ^ before)
+            seen[met.astype(np.intp)] = True
+            (new,) = (seen ^ before).nonzero()
             candidates += len(new)
-            # Unlike a matrix product, this rounds alike wherever a row stands, so copies tie.
-            products = np.einsum("rd,d->r", self.vectors.take(new, 0), query)
-            good = ~(products < floor)
-            rows, scores = _best(np.append(rows, new[good]), np.append(scores, products[good]), k)
+            if len(new):
+                # Unlike a matrix product, this rounds alike wherever a row stands, so copies tie.
+                products = np.einsum("rd,d->r", self.vectors.take(new, 0), query)
+                good = ~(products < floor)
+                rows, scores = np.append(rows, new[good]), np.append(scores, products[good])
+                rows, scores = _best(rows, scores, k)
+            to_beat = scores[-1] if len(rows) == k else np.float64(floor)
+            if candidates < min_candidates:
+                continue
+            if not recall or self._chance_seen(to_beat / scale, depth) > recall:
+                break
         return self.ids[rows], scores
 
+    def _ascent(self, hashes: np.ndarray, at_least: int) -> Iterator[tuple[int, np.ndarray]]:
+        """Each depth up to the root, with the leaves that come to match ``hashes`` there.
+
+        No leaf comes twice. Within the query's own buckets, the ascent starts where ``at_least``
+        leaves match. Above them, each step adds the other branch of a node.
+        """
+        bits = self.bucket_bits
+        buckets = np.arange(self.trees) << bits | hashes >> _BITS - bits
+        low, high = self.starts.take(buckets), self.starts.take(buckets + 1)
+        places = ranges(low, high - low)
+        _, differing_bits = np.frexp(self.strings.take(places) ^ hashes.repeat(high - low))
+        leaves, matches = self.leaves.take(places), _BITS - differing_bits
+        first = _BITS
+        if at_least:
+            first = int(np.sort(matches)[-at_least]) if at_least <= len(matches) else bits
+        yield first, leaves[matches >= first]
+        for depth in reversed(range(bits, first)):
+            yield depth, leaves[matches == depth]
+
+        widths = 1 << np.arange(bits)[:, None]
+        branches = (buckets & -widths) ^ widths
+        lows = self.starts.take(branches)
+        sizes = self.starts.take(branches + widths) - lows
+        for depth, low, size in zip(reversed(range(1, bits)), lows, sizes):
+            yield depth, self.leaves.take(ranges(low, size))
+        yield 0, np.arange(len(self.ids))
+
     def _chance_seen(self, cosine: float, depth: int) -> float:
         """The chance that a row at this angle shares ``depth`` bits with the query in any tree."""
         same_side = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -24,6 +25,11 @@ def clusters():
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
+def forest_of(spark, points):
+    given = table(spark, enumerate(points.tolist()))
+    return Forest(build_index(given).first().asDict())
+
+
 def recall(found, vectors, k):
     pairs = set(rows(found, "query_id", "vec_id"))
     queries = [key for key in vectors if key % 20 == 0]
@@ -60,6 +66,23 @@ def test_a_query_in_a_cluster_looks_at_few_rows(spark):
     assert max(ids) < 30 and seen.sum() <= 60
 
 
+@pytest.mark.parametrize("size", [1, 256, 3000])
+def test_an_ascent_meets_each_leaf_once_at_the_depth_of_its_match(spark, size):
+    points = clusters()[:size]
+    points[::3] = points[0]
+    forest = forest_of(spark, points)
+    for hashes, at_least in product(forest.hashes(np.stack([points[0], -points[-1]])), [0, 64]):
+        differences = forest.strings ^ hashes.repeat(size)
+        *steps, (root, everything) = forest._ascent(hashes, at_least)
+        met = []
+        for depth, leaves in steps:
+            met.append(leaves)
+            matching = forest.leaves[differences < 1 << 32 - depth]
+            assert np.array_equal(np.sort(np.concatenate(met)), np.sort(matching))
+        assert [depth for depth, _ in steps] == list(range(len(steps), 0, -1))
+        assert root == 0 and everything.tolist() == list(range(size))
+
+
 def test_a_floor_spares_a_shard_that_has_none_of_the_neighbours(spark):
     points = clusters()
     forest = Forest(build_index(table(spark, enumerate(points[30:].tolist()))).first().asDict())
@@ -84,6 +107,14 @@ def test_fewer_rows_than_asked_for_all_come_back_from_their_shards(spark):
     assert rows(found, "rank", "vec_id", "score") == [(1, 2, 3), (2, 0, 1), (3, -1, 0), (4, -2, -1)]
 
 
+def test_null_empty_and_repeated_rows_change_no_neighbour_in_any_shard(spark):
+    vectors = dict(enumerate(clusters()[::50].tolist()))
+    odd = [(None, vectors[0]), (100, None), (120, []), *vectors.items()]
+    given = table(spark, [*vectors.items(), *odd])
+    index, queries = build_index(given, rows_per_shard=50), given.where("vec_id % 20 = 0")
+    assert recall(nearest_neighbours(index, queries, 5, recall=1), vectors, 5) == 1
+
+
 def test_odd_vectors_ties_and_repeated_keys(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     usable = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (3, [2.0, 1.0]), (4, [-1.0, 0.0]), (5, [9.0])]
