embedding_neighbours (op5): score exactly only candidates that can win

Symptom: The neighbour search still took 958 CPU seconds a GB on 0.02 GB of vectors, 740 of them in Python.
Evidence: The second search stage took 14 task seconds. Its costliest step copied and multiplied every candidate of the forest in double precision, though few of them come near the best scores.
Fix: Keep the vectors in their stored precision and test the candidates with a quick product first. Those within its rounding bound of the score to beat get the same double-precision score as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 341 -> 232 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7443 -> 3051 s, shuffle 4.36 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.74 -> 1.74 GB, longest task 148 -> 60 s, peak JVM execution memory of a task 106 -> 106 MB; with hot keys, at 0.6 GB of input CPU 251 -> 243 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,6 +28,9 @@ from quotemill.sources.scratch import materialize
 _BITS = 32
 # How many of a shard's longest matches are always scored.
 _FIRST_CANDIDATES = 64
+# Vectors of lengths between these multiply in single precision without leaving its range.
+_SHORTEST, _LONGEST = 1e-15, 1e15
+_EPSILON = float(np.finfo(np.float32).eps)
 _INDEX = (
     "dimensions int, shard long, trees int, longest double, "
     "ids binary, vectors binary, hashes binary, leaves binary"
@@ -45,8 +48,7 @@ class Forest:
         self.trees, self.longest = shard["trees"], shard["longest"]
         self.ids = np.frombuffer(shard["ids"], np.int64)
         width = len(shard["vectors"]) // (len(self.ids) * shard["dimensions"])
-        vectors = np.frombuffer(shard["vectors"], f"f{width}")
-        self.vectors = vectors.astype(np.float64).reshape(len(self.ids), -1)
+        self.vectors = np.frombuffer(shard["vectors"], f"f{width}").reshape(len(self.ids), -1)
         self.leaves = np.frombuffer(shard["leaves"], np.min_scalar_type(len(self.ids)))
         self.strings = np.frombuffer(shard["hashes"], np.uint32)
         self.bucket_bits = bits = max(len(self.ids).bit_length() - 2, 1)
@@ -74,19 +76,25 @@ class Forest:
         Rows ``seen`` are passed over. With a ``recall`` of 0, ``min_candidates`` end the ascent.
         """
         rows, scores, candidates = np.empty(0, np.intp), np.empty(0), 0
-        scale = self.longest * math.hypot(*query.tolist())
+        length, to_beat = math.hypot(*query.tolist()), np.float64(floor)
+        scale = self.longest * length
+        in_range = _SHORTEST < length < _LONGEST and _SHORTEST < self.longest < _LONGEST
         for depth, met in self._ascent(hashes, min_candidates):
             before = seen.copy()
             seen[met.astype(np.intp)] = True
             (new,) = (seen ^ before).nonzero()
             candidates += len(new)
+            if in_range and to_beat > -math.inf:
+                new = self._contenders(new, query, to_beat, scale)
             if len(new):
+                vectors = self.vectors.take(new, 0).astype(np.float64, copy=False)
                 # Unlike a matrix product, this rounds alike wherever a row stands, so copies tie.
-                products = np.einsum("rd,d->r", self.vectors.take(new, 0), query)
+                products = np.einsum("rd,d->r", vectors, query)
                 good = ~(products < floor)
                 rows, scores = np.append(rows, new[good]), np.append(scores, products[good])
                 rows, scores = _best(rows, scores, k)
-            to_beat = scores[-1] if len(rows) == k else np.float64(floor)
+                if len(rows) == k:
+                    to_beat = scores[-1]
             if candidates < min_candidates:
                 continue
             if not recall or self._chance_seen(to_beat / scale, depth) > recall:
@@ -120,6 +128,18 @@ class Forest:
             yield depth, self.leaves.take(ranges(low, size))
         yield 0, np.arange(len(self.ids))
 
+    def _contenders(
+        self, rows: np.ndarray, query: np.ndarray, to_beat: float, scale: float
+    ) -> np.ndarray:
+        """Those of ``rows`` that may reach ``to_beat``, by a quick product in their own precision.
+
+        Rounding moves a product by half an epsilon of ``scale``, the greatest possible score, for
+        each dimension at most. The margin is twice that, so no row that ties or wins is lost.
+        """
+        rough = self.vectors.take(rows, 0) @ query.astype(self.vectors.dtype)
+        margin = (len(query) + 2) * _EPSILON * scale
+        return rows[rough >= to_beat - margin]
+
     def _chance_seen(self, cosine: float, depth: int) -> float:
         """The chance that a row at this angle shares ``depth`` bits with the query in any tree."""
         same_side = 1 - math.acos(max(-1.0, min(cosine, 1.0))) / math.pi

@@ -8,6 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
+from quotemill.llm import neighbours
 from quotemill.llm.neighbours import Forest, build_index, nearest_neighbours
 from quotemill.llm.queries import embedding_neighbours
 from tests.helpers import rows
@@ -25,8 +26,9 @@ def clusters():
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def forest_of(spark, points):
+def forest_of(spark, points, element="double"):
     given = table(spark, enumerate(points.tolist()))
+    given = given.withColumn("embedding", given.embedding.cast(f"array<{element}>"))
     return Forest(build_index(given).first().asDict())
 
 
@@ -83,6 +85,34 @@ def test_an_ascent_meets_each_leaf_once_at_the_depth_of_its_match(spark, size):
         assert root == 0 and everything.tolist() == list(range(size))
 
 
+def test_few_of_many_candidates_are_scored_exactly(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(3000, 64))
+    forest, seen = forest_of(spark, points, "float"), np.zeros(len(points), bool)
+    best, ranked = neighbours._best, set()
+
+    def note_and_rank(contenders, scores, k):
+        ranked.update(contenders.tolist())
+        return best(contenders, scores, k)
+
+    monkeypatch.setattr(neighbours, "_best", note_and_rank)
+    forest.nearest(points[0], forest.hashes(points[:1])[0], seen, 10, 0.95)
+    assert len(ranked) < seen.sum() / 10
+
+
+@pytest.mark.parametrize("element", ["float", "double"])
+@pytest.mark.parametrize("size", [1e-25, 1, 1e25])
+def test_rows_closer_than_single_precision_are_ranked_exactly(spark, element, size):
+    random = np.random.default_rng(1)
+    points = size * (random.normal(size=64) + random.normal(0, 1e-7, (500, 64)))
+    points = points.astype(np.float32).astype(np.float64).repeat(2, axis=0)
+    forest, queries = forest_of(spark, points, element), size * random.normal(size=(20, 64))
+    for query, hashes in zip(queries, forest.hashes(queries)):
+        exact, seen = np.einsum("rd,d->r", points, query), np.zeros(len(points), bool)
+        expected = np.argsort(-exact, kind="stable")[:9]
+        ids, scores = forest.nearest(query, hashes, seen, 9, 1, floor=exact[expected[-1]])
+        assert np.array_equal(ids, expected) and np.array_equal(scores, exact[expected])
+
+
 def test_a_floor_spares_a_shard_that_has_none_of_the_neighbours(spark):
     points = clusters()
     forest = Forest(build_index(table(spark, enumerate(points[30:].tolist()))).first().asDict())
