@@ -12,7 +12,16 @@ from quotemill.plans import staging
 from quotemill.queries import documents
 from quotemill.sources.tables import RAW_SCHEMA, read_raw
 from quotemill.sources.warehouse import Warehouse
-from tests.helpers import arrow_table, fix, frame, official, parallel, physical_plan, raw_table, rows
+from tests.helpers import (
+    arrow_table,
+    fix,
+    frame,
+    official,
+    parallel,
+    physical_plan,
+    raw_table,
+    rows,
+)
 
 
 def payloads(spark, *texts):
